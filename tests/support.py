@@ -7,11 +7,15 @@ from datetime import date
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickloom.spec import Dataset
+
 FEEDS = (
     "stock_days",
     "stock_events",
@@ -51,7 +55,8 @@ def run_sql(statement: str, source_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with the feeds of a folder as views."""
     with duckdb.connect() as connection:
         for feed in FEEDS:
-            connection.execute(f"CREATE VIEW {feed} AS FROM read_parquet('{source_dir}/{feed}.parquet')")
+            files = f"read_parquet('{source_dir}/{feed}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {feed} AS FROM {files}")
         return pa.table(connection.sql(statement))
 
 
@@ -75,3 +80,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def current_frame(source_dir: str, dataset: Dataset) -> pd.DataFrame:
+    """The current rows of a dataset without null keys, worked out in pandas."""
+    rows = pq.read_table(f"{source_dir}/{dataset.feed}.parquet").to_pandas(date_as_object=False)
+    for column, value in dataset.selector.items():
+        rows = rows[rows[column] == value]
+    rows = rows.rename(columns=dict(dataset.renames)).dropna(subset=list(dataset.key))
+    return rows.sort_values(["batch", "seq"]).drop_duplicates(list(dataset.key), keep="last")
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas(date_as_object=False)

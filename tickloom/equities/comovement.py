@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.equities.market import MIN_RETURNS
+from tickloom.operators.clustering import k_means
 from tickloom.operators.neighbours import nearest_neighbours
-from tickloom.operators.vectors import k_means, leading_directions, to_column
+from tickloom.operators.vectors import leading_directions, to_column
 from tickloom.session import materialize
 
 
@@ -30,7 +31,7 @@ def clusters(days: DataFrame, count: int = 6) -> DataFrame:
     vectors = _unit_vectors(days)
     if vectors.isEmpty():
         return days.sparkSession.createDataFrame([], "permno bigint, cluster int, distance double")
-    return k_means(vectors, count).withColumnRenamed("id", "permno")
+    return k_means(vectors, count).select(F.col("id").alias("permno"), "cluster", "distance")
 
 
 def factors(days: DataFrame, count: int = 3) -> DataFrame:

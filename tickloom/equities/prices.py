@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.market import closing_price, market_cap
+from tickloom.operators.asof import validity_intervals
 
 
 def decoded(days: DataFrame) -> DataFrame:
@@ -34,3 +35,11 @@ def split_adjusted(days: DataFrame) -> DataFrame:
 def income_returns(days: DataFrame) -> DataFrame:
     """The part of each total return that came from dividends."""
     return days.select("permno", "date", "ret", "retx", (F.col("ret") - F.col("retx")).alias("income_ret"))
+
+
+def share_counts(days: DataFrame) -> DataFrame:
+    """The periods in which a security's number of shares stood still, with the market value on their first day."""
+    counted = days.where(F.col("shrout") > 0).select(
+        "permno", "date", (F.col("shrout") * 1000).alias("shares"), market_cap().alias("market_cap")
+    )
+    return validity_intervals(counted, ["shares"], by=["permno"], on="date")

@@ -70,6 +70,26 @@ def names_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return universe.with_names(days.select("permno", "date", "ret", "prc"), names, "namedt", *STOCK_NAMES.value_columns)
 
 
+def current_constituents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's index members with their names and industry classification."""
+    return universe.constituents(*current_tables(spark, source_dir, INDEX_MEMBERSHIP, STOCK_NAMES))
+
+
+def index_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many securities joined and left the index in each year."""
+    return universe.yearly_turnover(current_rows(spark, source_dir, INDEX_MEMBERSHIP))
+
+
+def classification_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each security's exchange, share type and industry, with the period for which they held."""
+    return universe.classifications(current_rows(spark, source_dir, STOCK_NAMES))
+
+
+def shares_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each security's shares outstanding, with the period for which the number held."""
+    return prices.share_counts(current_rows(spark, source_dir, STOCK_DAYS))
+
+
 def point_in_time_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored backtest panel: each day's index members with return, market value and name."""
     inputs = current_tables(spark, source_dir, STOCK_DAYS, DELISTINGS, INDEX_MEMBERSHIP, STOCK_NAMES)

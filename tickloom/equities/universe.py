@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tickloom.equities.returns import with_delistings
 from tickloom.functions.market import market_cap
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import asof_join, validity_intervals
 from tickloom.operators.filters import in_range
 from tickloom.operators.joins import keep_matching
+from tickloom.operators.merge import keep_last
 from tickloom.spec import YEAR, TableSpec, columns
 
 PANEL = TableSpec(
@@ -24,6 +25,8 @@ PANEL = TableSpec(
     split_by=YEAR,
 )
 
+_CODES = ("exchcd", "shrcd", "siccd")
+
 
 def spells_overlapping(spells: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The stays in the index that reach into a period."""
@@ -56,6 +59,34 @@ def panel(days: DataFrame, delistings: DataFrame, spells: DataFrame, names: Data
     return asof_join(facts, *histories, by=["permno"], on="date").where(_is_member()).select(*PANEL.columns)
 
 
+def classifications(names: DataFrame) -> DataFrame:
+    """The periods in which a security's exchange, share type and industry stayed the same."""
+    return validity_intervals(names.select("permno", "namedt", *_CODES), _CODES, by=["permno"], on="namedt")
+
+
+def constituents(spells: DataFrame, names: DataFrame) -> DataFrame:
+    """Today's index members, each with the start of its open spell and its newest name and codes."""
+    members = spells.where(F.isnull("ending")).groupBy("permno").agg(F.min("start").alias("member_since"))
+    newest = keep_last(names, ["permno"], ["namedt"]).select("permno", "ticker", "comnam", *_CODES)
+    return members.join(newest, "permno", "left")
+
+
+def yearly_turnover(spells: DataFrame) -> DataFrame:
+    """Entries to and exits from the index per year. Spells that overlap or adjoin are one stay."""
+    in_order = Window.partitionBy("permno").orderBy("date")
+    enters = F.coalesce(F.datediff("date", F.lag("member_until").over(in_order)) > 1, F.lit(True))
+    leaves = F.coalesce(F.datediff(F.lead("date").over(in_order), "member_until") > 1, F.lit(True))
+    moves = F.array(F.when(enters, F.col("date")), F.when(leaves, F.nullif("member_until", F.lit(date.max))))
+    return (
+        _membership_history(spells.where(F.isnull("ending") | (F.col("ending") >= F.col("start"))))
+        .select(moves.alias("moves"))
+        .select(F.posexplode("moves").alias("is_exit", "day"))
+        .where(F.isnotnull("day"))
+        .groupBy(F.year("day").alias("year"))
+        .agg(F.sum(1 - F.col("is_exit")).alias("entries"), F.sum("is_exit").alias("exits"))
+    )
+
+
 def _membership_history(spells: DataFrame) -> DataFrame:
     """From each entry on, the last day covered by any spell begun so far. Overlaps thus count once."""
     so_far = Window.partitionBy("permno").orderBy("start")

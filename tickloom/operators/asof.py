@@ -49,3 +49,19 @@ def calendar(rows: DataFrame, column: str) -> DataFrame:
     return days.select(F.posexplode(pairs).alias("day_number", "pair")).select(
         F.col("pair.days").alias(column), "day_number", F.col("pair.following").alias("next_day")
     )
+
+
+def validity_intervals(rows: DataFrame, values: Sequence[str], *, by: Sequence[str], on: str) -> DataFrame:
+    """Reduce one row per ``by`` and ``on`` to the rows at which ``values`` change.
+
+    ``on`` becomes ``valid_from``. ``valid_to`` is the day before the next change, or null for the last.
+    """
+    in_order = Window.partitionBy(*by).orderBy("valid_from")
+    state = F.struct(*values)
+    return (
+        rows.withColumnRenamed(on, "valid_from")
+        .withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
+        .where("_changed")
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(in_order), 1))
+        .select(*by, "valid_from", "valid_to", *[name for name in rows.columns if name not in (*by, on)])
+    )

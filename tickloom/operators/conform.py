@@ -102,28 +102,43 @@ def _conversion(value: Column, source: T.DataType, target: T.DataType) -> _Conve
 
     Even an ANSI cast cuts fractions off, overflows floats to infinity and drops digits of large integers.
     """
-    is_text = isinstance(source, T.StringType)
-    converted = value.try_cast(target)
-    if is_text and target == T.DateType():
+    is_number = isinstance(source, (T.NumericType, T.StringType))
+    loss = F.lit(None)
+    if is_number and target in _INTEGER_BITS:
+        converted, loss = _to_integer(value, source, target)
+    elif is_number and target in _MANTISSA_BITS:
+        converted, loss = _to_float(value, source, target)
+    elif (source, target) == (T.StringType(), T.DateType()):
         converted = parse_date(value)
-    elif source == T.TimestampType() and target == T.DateType():
+    elif (source, target) == (T.TimestampType(), T.DateType()):
         converted = utc_day(value)
-    losses = []
-    if isinstance(target, T.NumericType) and (is_text or isinstance(source, T.NumericType)):
-        number = parse_number(value) if is_text else value
-        if target in _INTEGER_BITS:
-            exact = value.try_cast("decimal(38, 18)") if is_text else value
-            converted = F.when(number.isNotNull(), exact.try_cast(target))
-            half = 2 ** (_INTEGER_BITS[target] - 1)
-            outside = number.isNotNull() & (converted.isNull() | ~number.between(-half, half - 1))
-            losses = [F.when(outside, "range"), F.when(exact != converted, "fraction")]
-        else:
-            converted = number.cast(target)
-            losses = [F.when((F.abs(converted) == float("inf")) & (converted != number), "range")]
-            if isinstance(source, T.IntegralType):
-                whole = 2 ** _MANTISSA_BITS[target]
-                losses.append(F.when(~value.between(-whole, whole), "precision"))
-    return _Conversion(converted, F.coalesce(*losses, F.when(value.isNotNull() & converted.isNull(), "format")))
+    else:
+        converted = value.try_cast(target)
+    return _Conversion(converted, F.coalesce(loss, F.when(value.isNotNull() & converted.isNull(), "format")))
+
+
+def _to_integer(value: Column, source: T.DataType, target: T.DataType) -> _Conversion:
+    number = exact = value
+    if source == T.StringType():
+        number = parse_number(value)
+        exact = F.when(number.isNotNull(), value.try_cast("decimal(38, 18)"))
+    converted = exact.try_cast(target)
+    half = 2 ** (_INTEGER_BITS[target] - 1)
+    outside = (number.isNotNull() & converted.isNull()) | ~exact.between(-half, half - 1)
+    if source in _MANTISSA_BITS:
+        # As a float, the greatest integer can't be told from the next one.
+        outside |= value >= float(half)
+    return _Conversion(converted, F.when(outside, "range").when(exact != converted, "fraction"))
+
+
+def _to_float(value: Column, source: T.DataType, target: T.DataType) -> _Conversion:
+    number = parse_number(value) if source == T.StringType() else value
+    converted = number.cast(target)
+    loss = F.when((F.abs(converted) == float("inf")) & (converted != number), "range")
+    if isinstance(source, T.IntegralType):
+        whole = 2 ** _MANTISSA_BITS[target]
+        loss = F.when(~value.between(-whole, whole), "precision")
+    return _Conversion(converted, loss)
 
 
 def _message(name: str, conversion: _Conversion) -> Column:

@@ -14,13 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators import joins
-from tickloom.operators.vectors import to_matrix
+from tickloom.operators.clustering import SEED_ROWS, assign, improve_centres, seed_centres
+from tickloom.operators.vectors import broadcastable_vectors, to_matrix
 from tickloom.session import materialize
 
 # Rows on either side of one task's product. Shipping a vector costs as much as hundreds of dot products,
@@ -28,7 +26,7 @@ from tickloom.session import materialize
 BLOCK_ROWS = 2_048
 
 _MIN_CELLS = 12
-_TRAINING_ROWS_PER_CELL = 200
+_REFINING_PASSES = 2
 _TRIAL_ROWS = 400
 _TRIAL_MATCHES = 50
 
@@ -57,10 +55,10 @@ def nearest_neighbours(rows: DataFrame, k: int, *, slack: float = 0.0, recall: f
     About a share ``recall`` of the matches is no more than ``slack`` below the row's true k-th best
     similarity. ``rows`` is read several times and should be stored.
     """
-    count = rows.count()
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count < 2:
         return rows.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    placed, blocks = _place_in_blocks(rows, count)
+    placed, blocks = _place_in_blocks(rows, count, width)
     trial = placed.orderBy(F.xxhash64("id")).limit(_TRIAL_ROWS).toArrow()
     depths = blocks.depth(to_matrix(trial["vector"]))
     reach = max(k, int(np.quantile(_depths_needed(placed, trial, depths, k, slack), recall, method="higher")))
@@ -70,25 +68,21 @@ def nearest_neighbours(rows: DataFrame, k: int, *, slack: float = 0.0, recall: f
     return _best(_search(placed, blocks, reach, lanes, k), k)
 
 
-def _place_in_blocks(rows: DataFrame, count: int) -> tuple[DataFrame, _Blocks]:
+def _place_in_blocks(rows: DataFrame, count: int, width: int) -> tuple[DataFrame, _Blocks]:
     """Cluster the rows into cells and cut every cell, however crowded, into blocks of bounded size."""
-    (width,) = rows.select(F.size("vector")).first()
-    cells = max(2, min(max(_MIN_CELLS, math.ceil(count / BLOCK_ROWS)), joins.BROADCAST_BYTES // (8 * width)))
-    featured = rows.withColumn("features", array_to_vector("vector"))
-    training = featured.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / count), seed=0)
-    model = KMeans(k=cells, initMode="random", maxIter=8, seed=0, predictionCol="cell").fit(training)
-    assigned = materialize(model.transform(featured).drop("features"), "cells")
-
-    cell_sizes = dict(assigned.groupBy("cell").count().collect())
-    pieces = np.array([math.ceil(cell_sizes.get(cell, 0) / BLOCK_ROWS) for cell in range(cells)])
-    cell = F.col("cell")
-    first_block = F.lit((pieces.cumsum() - pieces).tolist())[cell]
-    placed = assigned.select(
-        "id", "vector", (first_block + F.pmod(F.hash("id"), F.lit(pieces.tolist())[cell])).alias("block")
-    )
+    cells = min(max(_MIN_CELLS, math.ceil(count / BLOCK_ROWS)), broadcastable_vectors(width))
+    centres = seed_centres(rows, cells, starts=1)
+    for _ in range(_REFINING_PASSES if count > SEED_ROWS else 0):
+        centres, _ = improve_centres(rows, centres)
+    assigned = materialize(assign(rows, centres), "cells")
+
+    cell_sizes = dict(assigned.groupBy("cluster").count().collect())
+    pieces = np.array([math.ceil(cell_sizes.get(cell, 0) / BLOCK_ROWS) for cell in range(len(centres))])
+    first_block, own_pieces = (F.lit(table.tolist())[F.col("cluster")] for table in (pieces.cumsum() - pieces, pieces))
+    placed = assigned.select("id", "vector", (first_block + F.pmod(F.hash("id"), own_pieces)).alias("block"))
     block_sizes = dict(placed.groupBy("block").count().collect())
     size = np.array([block_sizes.get(block, 0) for block in range(pieces.sum())])
-    return placed, _Blocks(np.array(model.clusterCenters()), np.repeat(np.arange(cells), pieces), size)
+    return placed, _Blocks(centres, np.repeat(np.arange(len(centres)), pieces), size)
 
 
 def _depths_needed(placed: DataFrame, trial: pa.Table, depths: np.ndarray, k: int, slack: float) -> np.ndarray:

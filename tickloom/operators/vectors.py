@@ -1,23 +1,22 @@
-"""Clustering and factoring of a tall matrix whose rows are the ``vector`` column of a DataFrame.
+"""Linear algebra on a tall matrix whose rows are the ``vector`` column of a DataFrame.
 
-The rows stay distributed. Only centres and basis vectors, whose size doesn't depend on the number of rows,
-are collected or broadcast.
+The rows stay distributed. Only results whose size doesn't depend on the number of rows are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators import joins
-from tickloom.session import run_side_by_side
+
+Shared = TypeVar("Shared")
 
 _MIN_SPARE_DIRECTIONS = 8
 _SETTLED = 1e-7
@@ -37,26 +36,32 @@ def to_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def k_means(rows: DataFrame, k: int, starts: int = 5) -> DataFrame:
-    """Replace ``vector`` by the row's ``cluster`` and its ``distance`` from that cluster's mean.
+def broadcastable_vectors(width: int) -> int:
+    """How many vectors of this width fit the broadcast budget."""
+    return joins.BROADCAST_BYTES // (8 * width)
 
-    The best of several independently started fits is kept. ``rows`` is read often and should be stored.
-    """
-    featured = rows.withColumn("features", array_to_vector("vector"))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, initSteps=3, maxIter=200, predictionCol="cluster").fit(featured)
+def sum_over_blocks(rows: DataFrame, term: Callable[[np.ndarray, Shared], np.ndarray], shared: Shared) -> np.ndarray:
+    """Add up the matrix ``term(block, shared)`` over blocks of rows.
+
+    Each task sums its own blocks, and a shuffle adds the tasks' sums line by line.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(shared)
 
-    def quality(model: KMeansModel) -> tuple[int, float]:
-        return np.count_nonzero(model.summary.clusterSizes), -model.summary.trainingCost
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(term(to_matrix(batch["vector"]), sent.value) for batch in batches if batch.num_rows)
+        if np.ndim(total):
+            yield pa.record_batch({"line": np.arange(len(total)), "values": to_column(total)})
 
-    assigned = max(run_side_by_side(rows.sparkSession, fit, range(starts)), key=quality).transform(featured)
-    means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    gaps = F.zip_with("vector", "mean", lambda own, mean: own - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return assigned.join(F.broadcast(means), "cluster").select(
-        *rows.drop("vector").columns, "cluster", distance.alias("distance")
+    lines = (
+        rows.select("vector")
+        .mapInArrow(share, "line bigint, values array<double>")
+        .groupBy("line")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
+        .toArrow()
     )
+    sent.destroy()
+    return to_matrix(lines.sort_by("line")["values"])
 
 
 def leading_directions(rows: DataFrame, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,12 +70,12 @@ def leading_directions(rows: DataFrame, width: int, count: int) -> tuple[np.ndar
     Fewer are returned if the rank is lower. This is subspace iteration with as wide a basis as may be
     broadcast. Up to about 2,000 columns that is the whole space, and one pass over the rows is exact.
     """
-    size = min(width, max(count + _MIN_SPARE_DIRECTIONS, joins.BROADCAST_BYTES // (8 * width)))
+    size = min(width, max(count + _MIN_SPARE_DIRECTIONS, broadcastable_vectors(width)))
     whole_space = size == width
     basis = np.eye(width) if whole_space else np.linalg.qr(np.random.default_rng(0).normal(size=(width, size))).Q
     previous = 0.0
     while True:
-        image = _gram_times(rows, None if whole_space else basis)
+        image = sum_over_blocks(rows, _gram_times, None if whole_space else basis)
         values, rotation = np.linalg.eigh(basis.T @ image)
         values, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
         if whole_space or values.sum() - previous <= _SETTLED * values.sum():
@@ -79,22 +84,5 @@ def leading_directions(rows: DataFrame, width: int, count: int) -> tuple[np.ndar
         previous, basis = values.sum(), np.linalg.qr(image).Q
 
 
-def _gram_times(rows: DataFrame, basis: np.ndarray | None) -> np.ndarray:
-    """``X.T @ X @ basis``. Each task sums its own rows' share, and the shares are added line by line."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
-
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (to_matrix(batch["vector"]) for batch in batches if batch.num_rows)
-        total = sum(block.T @ (block if shared.value is None else block @ shared.value) for block in blocks)
-        if np.ndim(total):
-            yield pa.record_batch({"line": np.arange(len(total)), "values": to_column(total)})
-
-    lines = (
-        rows.select("vector")
-        .mapInArrow(share, "line bigint, values array<double>")
-        .groupBy("line")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
-        .toArrow()
-    )
-    shared.destroy()
-    return to_matrix(lines.sort_by("line")["values"])
+def _gram_times(block: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
+    return block.T @ (block if basis is None else block @ basis)

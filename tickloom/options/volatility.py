@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import starmap
+from math import comb
+from operator import add, mul
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.datasets import OPTION_QUOTES
 from tickloom.functions.pricing import implied_volatility
 from tickloom.functions.values import interpolate
-from tickloom.options.activity import is_call, is_put
+from tickloom.options.activity import is_call, is_put, strike_block
 from tickloom.session import materialize
 
 MIN_DELTAS_TO_FIT = 4
@@ -39,40 +44,28 @@ def constant_maturity(quotes: DataFrame, days: int = 30) -> DataFrame:
 
 
 def smiles(quotes: DataFrame) -> DataFrame:
-    """Each expiry's least-squares parabola of volatility in ``x``, the delta's distance from at-the-money.
-
-    The fit is built from central moments. Spark merges those across tasks, and unlike sums of powers they
-    keep their digits when the deltas lie close together.
-    """
-    delta, x, y = F.col("delta"), F.col("x"), F.col("impl_volatility")
+    """Each expiry's least-squares parabola of volatility in ``x``, the delta's distance from at-the-money."""
+    delta = F.col("delta")
     in_range = (is_call() & delta.between(0.05, 0.95)) | (is_put() & delta.between(-0.95, -0.05))
-    moments = (
-        quotes.where(in_range & (F.col("exdate") > F.col("date")) & (y > 0))
-        .withColumn("x", F.when(is_call(), delta - 0.5).otherwise(delta + 0.5))
-        .groupBy(*_EXPIRY)
-        .agg(
-            F.count_distinct(F.when(is_call(), delta)).alias("deltas"),
-            F.count("*").alias("quotes"),
-            F.avg(x).alias("centre"),
-            F.var_pop(x).alias("variance"),
-            F.skewness(x).alias("skewness"),
-            F.kurtosis(x).alias("kurtosis"),
-            F.avg(y).alias("mean"),
-            F.covar_pop(x, y).alias("with_x"),
-            F.covar_pop(x * x, y).alias("with_square"),
-        )
-        .where(F.col("deltas") >= MIN_DELTAS_TO_FIT)
+    points = quotes.where(in_range & (F.col("exdate") > F.col("date")) & (F.col("impl_volatility") > 0)).select(
+        *_EXPIRY,
+        strike_block(F.col("strike_price")).alias("block"),
+        F.when(is_call(), delta).alias("call_delta"),
+        F.when(is_call(), delta - 0.5).otherwise(delta + 0.5).alias("x"),
+        F.col("impl_volatility").alias("y"),
     )
-    # With u = x - centre, the terms 1, u and u**2 - tilt * u - variance are orthogonal and are fitted singly.
-    centre, variance, with_x = F.col("centre"), F.col("variance"), F.col("with_x")
-    tilt = F.col("skewness") * F.sqrt(variance)
-    square_length = variance**2 * (F.col("kurtosis") + 2 - F.col("skewness") ** 2)
-    curvature = F.try_divide(F.col("with_square") - (2 * centre + tilt) * with_x, square_length)
-    slope = F.try_divide(with_x, variance) - curvature * tilt
+    moments = _central_moments(points).where(F.col("deltas") >= MIN_DELTAS_TO_FIT)
+
+    # With u = x - centre, the terms 1, u and u**2 - tilt * u - u2 are orthogonal and can be fitted one by one.
+    centre, u1, u2, u3, u4, y0, y1, y2 = map(F.col, ("centre", "u1", "u2", "u3", "u4", "y0", "y1", "y2"))
+    y1 -= u1 * y0
+    tilt = F.try_divide(u3, u2)
+    curvature = F.try_divide(y2 - tilt * y1 - u2 * y0, u4 - tilt * u3 - u2 * u2)
+    slope = F.try_divide(y1, u2) - curvature * tilt
     return moments.select(
         *_EXPIRY,
         "quotes",
-        (F.col("mean") - slope * centre + curvature * (centre**2 - variance)).alias("level"),
+        (y0 - slope * centre + curvature * (centre * centre - u2)).alias("level"),
         (slope - 2 * curvature * centre).alias("skew"),
         curvature.alias("curvature"),
     )
@@ -102,3 +95,40 @@ def missing_volatilities(quotes: DataFrame) -> DataFrame:
     )
     solved = implied_volatility("mid", "forward", "strike_price", F.datediff("exdate", "date") / 365, is_call())
     return priced.where("missing").join(forwards, _EXPIRY).select(*OPTION_QUOTES.key, "forward", solved.alias("volatility"))
+
+
+def _central_moments(points: DataFrame) -> DataFrame:
+    """Per expiry, with u = x - centre, the means of u**k (``uk``) and of y * u**k (``yk``), and enough ``deltas``.
+
+    Powers of x itself would lose their digits when the deltas lie close together. Each block of strikes is
+    therefore summed around its own mean, and the sums are then moved to the expiry's by the binomial theorem.
+    """
+    block, expiry = Window.partitionBy(*_EXPIRY, "block"), Window.partitionBy(*_EXPIRY)
+    by_delta = block.orderBy(F.desc("call_delta"))
+    whole_block = by_delta.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    terms = [("u", k) for k in range(5)] + [("y", k) for k in range(3)]
+
+    def power(base: Column, k: int) -> Column:
+        return reduce(mul, [base] * k, F.lit(1.0))
+
+    def summed(name: str, k: int) -> Column:
+        term = power(F.col("x") - F.col("origin"), k)
+        return F.sum(term * F.col("y") if name == "y" else term).alias(f"{name}{k}")
+
+    def moved(name: str, k: int) -> Column:
+        parts = [comb(k, j) * power(F.col("origin") - F.col("centre"), k - j) * F.col(f"{name}{j}") for j in range(k + 1)]
+        return (F.sum(reduce(add, parts)) / F.sum("u0")).alias(f"{name}{k}")
+
+    greatest_deltas = [F.max(F.when(F.col("place") == n + 1, F.col("call_delta"))) for n in range(MIN_DELTAS_TO_FIT)]
+    return (
+        points.withColumns({"origin": F.avg("x").over(whole_block), "place": F.dense_rank().over(by_delta)})
+        .groupBy(*_EXPIRY, "block", "origin")
+        .agg(F.array_compact(F.array(*greatest_deltas)).alias("deltas"), *starmap(summed, terms))
+        .withColumn("centre", F.sum(F.col("origin") * F.col("u0")).over(expiry) / F.sum("u0").over(expiry))
+        .groupBy(*_EXPIRY, "centre")
+        .agg(
+            F.sum("u0").cast("bigint").alias("quotes"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("deltas")))).alias("deltas"),
+            *starmap(moved, terms),
+        )
+    )

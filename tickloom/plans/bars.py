@@ -15,7 +15,8 @@ from tickloom.operators.conform import require_columns
 from tickloom.operators.filters import in_range, only_listed
 from tickloom.operators.joins import keep_matching
 from tickloom.operators.merge import keep_last
-from tickloom.plans.batches import Listener, load_batches
+from tickloom.plans.batches import prepare_load
+from tickloom.plans.run_log import RunLog
 from tickloom.sources.feeds import delivered_rows
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, YEAR, Dataset, TableSpec, columns
@@ -60,7 +61,7 @@ def load_member_bars(
     start: date | None = None,
     end: date | None = None,
     tickers: Sequence[str] | DataFrame | None = None,
-    listener: Listener | None = None,
+    log: RunLog | None = None,
 ) -> Table:
     """Load the period's bars of every security that was in the index at some time in it.
 
@@ -68,13 +69,14 @@ def load_member_bars(
     that failed, and keying by the raw ticker keeps them apart from later users of their symbol.
     """
     membership = Table.under(spark, data_root, INDEX_MEMBERSHIP)
-    load_batches(membership, delivered_rows(spark, source_dir, INDEX_MEMBERSHIP), listener)
+    prepare_load(membership, delivered_rows(spark, source_dir, INDEX_MEMBERSHIP)).run()
     members = spells_overlapping(membership.read(), start, end)
 
     delivered = as_bars(delivered_rows(spark, source_dir, DAILY_BARS)).where(in_range("date", start, end))
     require_columns(delivered, ["permno"])
+    wanted = only_listed(only_listed(delivered, "ticker", tickers), "permno", members)
     bars = Table.under(spark, data_root, DAILY_BARS)
-    load_batches(bars, only_listed(only_listed(delivered, "ticker", tickers), "permno", members), listener)
+    prepare_load(bars, wanted).run(log.per_ticker(wanted) if log else None)
     return bars
 
 

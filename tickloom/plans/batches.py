@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -23,14 +23,18 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How the load of one batch ended. ``batch`` is None if the load failed outside any batch."""
+    """How the load of one batch ended. ``batch`` is None for an outcome of the load as a whole."""
 
     table: str
     batch: int | None
-    row_count: int = 0
+    row_count: int | None = 0
     error: str | None = None
     finished: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    @classmethod
+    def of_error(cls, table: str, error: Exception) -> Outcome:
+        return cls(table, None, error=f"{type(error).__name__}: {error}")
+
     @property
     def status(self) -> str:
         return SUCCESS if self.error is None else FAILED
@@ -39,16 +43,57 @@ class Outcome:
 Listener = Callable[[Table, Outcome], None]
 
 
-def load_batches(table: Table, delivered: DataFrame, listener: Listener | None = None) -> list[Outcome]:
-    """Upsert every batch of ``delivered``, in ascending order, into the table of a ``Dataset``.
+@dataclass(frozen=True)
+class Load:
+    """Deliveries for one table that have been checked but not yet written.
+
+    Attributes:
+        rows: The converted rows of all batches.
+        checks: What ``check_batches`` found, one entry per batch.
+        order_by: Decides between rows of one key.
+    """
 
-    A missing column fails the load before anything is written. A value that can't take its declared type
-    rejects its own batch only. ``listener`` is called after each batch.
+    table: Table
+    rows: DataFrame
+    checks: Sequence[Row]
+    order_by: Sequence[str] = ARRIVAL
+
+    def run(self, listener: Listener | None = None) -> list[Outcome]:
+        """Upsert the sound batches in ascending order and report the others. ``listener`` hears of each."""
+        outcomes = []
+        for check in sorted(self.checks, key=lambda found: found.batch):
+            outcomes.append(self._reject(check) if check.problems else self._upsert(check))
+            if listener:
+                listener(self.table, outcomes[-1])
+        return outcomes
+
+    def preview(self) -> dict[str, int]:
+        """How many keys ``run`` would insert, update and leave unchanged, and how many rows it would reject."""
+        accepted = F.col("batch").isin([check.batch for check in self.checks if not check.problems])
+        actions = self.table.preview(self.rows.where(accepted), self.order_by).groupBy("action").count()
+        rejected = sum(check.row_count for check in self.checks if check.problems)
+        return {"insert": 0, "update": 0, "unchanged": 0, **dict(actions.collect()), "rejected": rejected}
+
+    def _reject(self, check: Row) -> Outcome:
+        error = f"{check.problems} of {check.row_count} rows are invalid, for example: {check.example}"
+        logger.warning("%s: batch %s rejected: %s", self.table.spec.name, check.batch, error)
+        return Outcome(self.table.spec.name, check.batch, error=error)
+
+    def _upsert(self, check: Row) -> Outcome:
+        batch = self.rows.where(F.col("batch") == check.batch)
+        self.table.upsert(batch, self.order_by, footprint=Footprint(check.splits, check.key_bytes))
+        logger.info("%s: batch %s loaded, %s rows", self.table.spec.name, check.batch, check.row_count)
+        return Outcome(self.table.spec.name, check.batch, check.row_count)
+
+
+def prepare_load(table: Table, delivered: DataFrame) -> Load:
+    """Check the delivered batches of a ``Dataset`` against its declaration.
+
+    A missing column is an error. A value that can't take its declared type condemns its own batch only.
     """
     rows = convert(delivered, table.spec.schema, ARRIVAL)
     loads = in_loaded_years(table.spec)
-    checks = check_batches(rows, table.spec, loads)
-    return apply_batches(table, rows.where(loads), checks, ARRIVAL, listener)
+    return Load(table, rows.where(loads), check_batches(rows, table.spec, loads))
 
 
 def check_batches(rows: DataFrame, spec: TableSpec, loads: Column, per: Sequence[str] = ()) -> list[Row]:
@@ -64,24 +109,3 @@ def check_batches(rows: DataFrame, spec: TableSpec, loads: Column, per: Sequence
         )
         .collect()
     )
-
-
-def apply_batches(
-    table: Table, rows: DataFrame, checks: Iterable[Row], order_by: Sequence[str], listener: Listener | None
-) -> list[Outcome]:
-    """Upsert the batches that passed ``check_batches`` and report the others."""
-    outcomes = []
-    for check in sorted(checks, key=lambda found: found.batch):
-        if check.problems:
-            error = f"{check.problems} of {check.row_count} rows rejected, such as: {check.example}"
-            outcome = Outcome(table.spec.name, check.batch, error=error)
-            logger.warning("%s: batch %s not loaded: %s", outcome.table, outcome.batch, error)
-        else:
-            batch = rows.where(F.col("batch") == check.batch)
-            table.upsert(batch, order_by, footprint=Footprint(check.splits, check.key_bytes))
-            outcome = Outcome(table.spec.name, check.batch, check.row_count)
-            logger.info("%s: batch %s loaded, %s rows", outcome.table, outcome.batch, outcome.row_count)
-        if listener:
-            listener(table, outcome)
-        outcomes.append(outcome)
-    return outcomes

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tickloom.datasets import DATASETS, INDEX_MEMBERSHIP, SERIES_LATEST, SERIES_VINTAGES, dataset_named
-from tickloom.plans.batches import Listener, Outcome, load_batches
+from tickloom.plans.batches import Load, Outcome, prepare_load
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import load_series
+from tickloom.plans.series_loads import prepare_series_loads
 from tickloom.session import DEFAULT_WORKERS, run_side_by_side
 from tickloom.sources.feeds import delivered_rows, read_feed
 from tickloom.sources.folder import Folder
@@ -38,19 +38,21 @@ def load_datasets(
     log = RunLog(spark, data_root)
 
     def load_and_log(dataset: Dataset) -> list[Outcome]:
-        loads: list[tuple[Outcome, int | None]] = []
+        entries: list[tuple[Outcome, int | None]] = []
 
         def note(table: Table, outcome: Outcome) -> None:
-            loads.append((outcome, table.read().count()))
+            entries.append((outcome, table.read().count()))
 
         try:
-            load_dataset(spark, source_dir, data_root, dataset, note)
+            save_declaration(spark, data_root, dataset)
+            loads = prepare_loads(spark, source_dir, data_root, dataset)
+            run_side_by_side(spark, lambda load: load.run(note), loads, workers)
         except Exception as error:
             logger.exception("%s failed", dataset.name)
-            loads.append((Outcome(dataset.name, None, error=f"{type(error).__name__}: {error}"), None))
+            entries.append((Outcome.of_error(dataset.name, error), None))
         finally:
-            log.record(loads)
-        return [outcome for outcome, _ in loads]
+            log.record(entries)
+        return [outcome for outcome, _ in entries]
 
     first = [load_and_log(dataset) for dataset in chosen if dataset is INDEX_MEMBERSHIP]
     others = [dataset for dataset in chosen if dataset is not INDEX_MEMBERSHIP]
@@ -65,17 +67,28 @@ def choose_datasets(only: Sequence[str] | None = None, skip: Sequence[str] = ())
     return [dataset for name, dataset in DATASETS.items() if (only is None or name in only) and name not in skip]
 
 
-def load_dataset(
-    spark: SparkSession, source_dir: str, data_root: str, dataset: Dataset, listener: Listener | None = None
-) -> None:
-    """Load one dataset as its declaration says."""
-    save_declaration(spark, data_root, dataset)
+def preview_datasets(
+    spark: SparkSession,
+    source_dir: str,
+    data_root: str,
+    only: Sequence[str] | None = None,
+    skip: Sequence[str] = (),
+) -> dict[str, dict[str, int]]:
+    """What ``load_datasets`` would do to each table. Nothing under the data root changes."""
+    return {
+        load.table.spec.name: load.preview()
+        for dataset in choose_datasets(only, skip)
+        for load in prepare_loads(spark, source_dir, data_root, dataset)
+    }
+
+
+def prepare_loads(spark: SparkSession, source_dir: str, data_root: str, dataset: Dataset) -> list[Load]:
+    """Read and check a dataset as its declaration says, giving one load per table that it fills."""
     delivered = delivered_rows(spark, source_dir, dataset)
-    if dataset in (SERIES_LATEST, SERIES_VINTAGES):
-        catalog = read_feed(spark, source_dir, "series_catalog")
-        load_series(spread_for_parsing(delivered), catalog, dataset, data_root, listener)
-    else:
-        load_batches(Table.under(spark, data_root, dataset), delivered, listener)
+    if dataset not in (SERIES_LATEST, SERIES_VINTAGES):
+        return [prepare_load(Table.under(spark, data_root, dataset), delivered)]
+    catalog = read_feed(spark, source_dir, "series_catalog")
+    return list(prepare_series_loads(spread_for_parsing(delivered), catalog, dataset, data_root).values())
 
 
 def save_declaration(spark: SparkSession, data_root: str, spec: TableSpec) -> None:

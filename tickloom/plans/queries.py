@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import datasets
-from tickloom.operators.conform import conform
+from tickloom.operators.conform import PROBLEM, conform, convert
 from tickloom.operators.filters import in_loaded_years
 from tickloom.operators.merge import classify_changes
 from tickloom.plans import bars
 from tickloom.plans.actions import load_actions
 from tickloom.plans.backfill import backfill_from_feed, load_new_slices
-from tickloom.plans.batches import load_batches
+from tickloom.plans.batches import Load, prepare_load
 from tickloom.plans.data_root import load_datasets
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import load_series, refresh_series, stack_series
+from tickloom.plans.series_loads import prepare_series_loads, refresh_series, stack_series
 from tickloom.quality.coverage import coverage
 from tickloom.quality.runs import last_failures
 from tickloom.session import run_side_by_side, scratch_dir
@@ -41,7 +41,7 @@ class _Interruption(Exception):
 
 def _load(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     table = Table.in_scratch(spark, dataset)
-    load_batches(table, delivered_rows(spark, source_dir, dataset))
+    prepare_load(table, delivered_rows(spark, source_dir, dataset)).run()
     return table.read()
 
 
@@ -50,8 +50,9 @@ def _load_from_json(spark: SparkSession, source_dir: str, declared: Dataset) ->
     landing_dir = f"{root}/landing"
     pages.land_responses(pages.read_responses(spark, source_dir, declared.selector["kind"]), landing_dir)
     landed = pages.read_landed_responses(spark, landing_dir)
-    tables = load_series(landed, read_feed(spark, source_dir, "series_catalog"), declared, root)
-    return stack_series(spark, tables, declared)
+    loads = prepare_series_loads(landed, read_feed(spark, source_dir, "series_catalog"), declared, root)
+    run_side_by_side(spark, Load.run, loads.values())
+    return stack_series(spark, {dataset: load.table for dataset, load in loads.items()}, declared)
 
 
 def _fetch_from_copy(spark: SparkSession, source_dir: str, dataset: Dataset, year: int | None) -> DataFrame:
@@ -170,7 +171,7 @@ def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def load_and_log(dataset: Dataset) -> None:
         delivered = delivered_rows(spark, source_dir, dataset)
-        load_batches(Table.under(spark, root, dataset), delivered, log.per_ticker(delivered))
+        prepare_load(Table.under(spark, root, dataset), delivered).run(log.per_ticker(delivered))
 
     run_side_by_side(spark, load_and_log, [datasets.STOCK_DAYS, datasets.STOCK_NAMES])
     return log.read().select("dataset", "batch", "ticker", "status", "row_count", "timestamp", "error_message")
@@ -210,6 +211,16 @@ def resume_interrupted_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     return coverage(stopped.unionByName(restarted), ["stage", "permno"], "date", F.sum("vol").alias("total_vol"))
 
 
+def conform_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarterly statements that can take their declared types, one per key, without storing them.
+
+    Unlike a load it drops bad rows one by one, so it shows what a rejected batch would add once repaired.
+    """
+    quarterly = datasets.QUARTERLY_STATEMENTS
+    converted = convert(delivered_rows(spark, source_dir, quarterly), quarterly.schema, ARRIVAL)
+    return conform(converted.where(F.isnull(PROBLEM)), quarterly, ARRIVAL)
+
+
 def upsert_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many option quotes the updates would insert, change and leave alone in each year of the history."""
     quotes = datasets.OPTION_QUOTES

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,18 @@ class RunLog:
             arrow = pa.Table.from_pylist(entries, to_arrow_schema(LOG_SCHEMA))
             self._journal.append(self.spark.createDataFrame(arrow).hint("rebalance"))
 
+    @contextmanager
+    def attempt(self, dataset: str) -> Iterator[None]:
+        """Log how the enclosed load, which has no batches, ends. An error is logged and raised again."""
+        try:
+            yield
+        except Exception as error:
+            self.record([(Outcome.of_error(dataset, error), None)])
+            raise
+        self.record([(Outcome(dataset, None, None), None)])
+
     def per_ticker(self, delivered: DataFrame) -> Listener:
-        """A listener for ``load_batches`` that logs each batch of ``delivered`` ticker by ticker."""
+        """A listener for ``Load.run`` that logs each batch of ``delivered`` ticker by ticker."""
 
         def record_batch(_: Table, outcome: Outcome) -> None:
             counts = delivered.where(F.col("batch") == outcome.batch).groupBy("ticker").count()

@@ -5,72 +5,57 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.datasets import REVISED_SERIES_PREFIX
 from tickloom.operators.conform import PROBLEM
 from tickloom.operators.filters import in_range, only_listed
-from tickloom.plans.batches import Listener, apply_batches, check_batches
-from tickloom.session import materialize, run_side_by_side
-from tickloom.sources.pages import OBSERVATION_ORDER, VINTAGES, parse_observations, usable
+from tickloom.plans.batches import Load, check_batches
+from tickloom.session import materialize
+from tickloom.sources.pages import OBSERVATION_ORDER, catalogued_pages, parse_observations, usable
 from tickloom.sources.table import Table, empty_frame
 from tickloom.spec import Dataset
 
 
-def catalogued_pages(responses: DataFrame, catalog: DataFrame, declared: Dataset) -> DataFrame:
-    """The pages that feed ``declared``, labelled with ``dataset``, ``series_name`` and ``category``.
-
-    Joining whole pages is cheaper than joining their observations, and spares parsing unwanted series.
-    """
-    kind = declared.selector["kind"]
-    if kind == VINTAGES:
-        catalog = catalog.where(F.col("dataset").startswith(REVISED_SERIES_PREFIX))
-    labels = catalog.select(
-        "series_code", "dataset", F.col("description").alias("series_name"), F.col("name").alias("category")
-    )
-    return responses.where(F.col("kind") == kind).join(labels, "series_code")
+def series_table(spark: SparkSession, data_root: str, declared: Dataset, dataset: str) -> Table:
+    """The latest-value or history table of one catalog dataset."""
+    path = f"{data_root}/{declared.name}/dataset={quote(dataset, safe='')}"
+    return Table(spark, path, replace(declared, name=f"{declared.name}/{dataset}"))
 
 
-def load_series(
-    responses: DataFrame, catalog: DataFrame, declared: Dataset, data_root: str, listener: Listener | None = None
-) -> dict[str, Table]:
-    """Upsert responses batch by batch into one table per catalog dataset, and return those tables.
+def prepare_series_loads(
+    responses: DataFrame, catalog: DataFrame, declared: Dataset, data_root: str
+) -> dict[str, Load]:
+    """Check responses and divide them into one load per catalog dataset.
 
-    One unreadable page or observation rejects its batch for its own dataset only. Every body is parsed once,
-    however many datasets and batches there are.
+    One unreadable page or observation condemns its batch for its own dataset only. Every body is parsed
+    once, however many datasets and batches there are.
     """
-    spark = responses.sparkSession
     parsed = parse_observations(catalogued_pages(responses, catalog, declared))
     unreadable = F.isnotnull(PROBLEM)
     described = F.when(unreadable, F.format_string("unreadable %s in response %d", PROBLEM, "seq"))
-    rows = materialize(
-        parsed.select("dataset", *declared.columns, *OBSERVATION_ORDER, "has_value", described.alias(PROBLEM)),
-        "observations",
-        split_by=["batch"],
-    )
+    kept = ["dataset", *declared.columns, *OBSERVATION_ORDER, "has_value", described.alias(PROBLEM)]
+    rows = materialize(parsed.select(*kept), "observations", split_by=["batch"])
     checks = check_batches(rows, declared, F.col("has_value") | unreadable, per=["dataset"])
-
-    def load_one(name: str) -> Table:
-        path = f"{data_root}/{declared.name}/dataset={quote(name, safe='')}"
-        table = Table(spark, path, replace(declared, name=f"{declared.name}/{name}"))
-        own_rows = rows.where((F.col("dataset") == name) & F.col("has_value"))
-        own_checks = [check for check in checks if check.dataset == name]
-        apply_batches(table, own_rows, own_checks, OBSERVATION_ORDER, listener)
-        return table
-
-    names = sorted({check.dataset for check in checks})
-    return dict(zip(names, run_side_by_side(spark, load_one, names)))
+    return {
+        dataset: Load(
+            series_table(rows.sparkSession, data_root, declared, dataset),
+            rows.where((F.col("dataset") == dataset) & F.col("has_value")),
+            [check for check in checks if check.dataset == dataset],
+            OBSERVATION_ORDER,
+        )
+        for dataset in sorted({check.dataset for check in checks})
+    }
 
 
 def stack_series(spark: SparkSession, tables: Mapping[str, Table], declared: Dataset) -> DataFrame:
     """The rows of several series tables as one long table, each with the name of its ``dataset``."""
-    parts = {name: table.read() for name, table in tables.items()} or {"": empty_frame(spark, declared.schema)}
-    named = [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in parts.items()]
-    return reduce(DataFrame.unionByName, named)
+    stacked = empty_frame(spark, declared.schema).select(F.lit("").alias("dataset"), "*")
+    for dataset, table in tables.items():
+        stacked = stacked.unionByName(table.read().withColumn("dataset", F.lit(dataset)))
+    return stacked
 
 
 def refresh_series(

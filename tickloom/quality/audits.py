@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.market import is_split
+from tickloom.functions.market import closing_price, is_split
 from tickloom.operators.merge import keep_last
 
 SPLIT_TOLERANCE = 0.001
+RETURN_TOLERANCE = 0.001
 
 
 def corrections(delivered: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -60,3 +61,33 @@ def split_disagreements(days: DataFrame, distributions: DataFrame) -> DataFrame:
     return steps.where(F.abs(F.col("implied") - F.col("reported")) > SPLIT_TOLERANCE).select(
         "permno", "date", "previous_date", "implied", "reported", "splits"
     )
+
+
+def bar_faults(days: DataFrame) -> DataFrame:
+    """One row per stock day and ``rule`` that it breaks, with the ``found`` value and the ``expected`` one.
+
+    Open and close must lie between low and high, and the price return must be the change of the
+    split-adjusted close. The return is checked only where the previous row is the previous weekday's.
+    """
+    in_order = Window.partitionBy("permno").orderBy("date")
+    adjusted = F.when((closing_price() > 0) & (F.col("cfacshr") > 0), closing_price() / F.col("cfacshr"))
+    follows = F.datediff("date", F.lag("date").over(in_order)) <= F.when(F.weekday("date") == 0, 3).otherwise(1)
+    implied = F.when(follows, adjusted / F.lag(adjusted).over(in_order) - 1)
+    low, high = F.col("low"), F.col("high")
+
+    def overstepped(price: Column) -> Column:
+        return F.when(price < low, low).when(price > high, high)
+
+    mismatch = F.abs(F.col("retx") - F.col("implied")) > RETURN_TOLERANCE
+    rules = {
+        "low_above_high": (low, F.when(low > high, high)),
+        "open_outside_range": (F.col("open"), overstepped(F.col("open"))),
+        "close_outside_range": (closing_price(), overstepped(closing_price())),
+        "return_mismatch": (F.col("retx"), F.when(mismatch, F.col("implied"))),
+    }
+    findings = [
+        F.struct(F.lit(rule).alias("rule"), found.alias("found"), expected.alias("expected"))
+        for rule, (found, expected) in rules.items()
+    ]
+    checked = days.withColumn("implied", implied).select("permno", "date", F.inline(F.array(*findings)))
+    return checked.where(F.isnotnull("expected"))

@@ -14,6 +14,7 @@ from tickloom.operators import profile
 from tickloom.operators.conform import violations
 from tickloom.quality import audits, coverage, runs, suspects
 from tickloom.sources.feeds import current_rows, current_tables, read_feed
+from tickloom.spec import Dataset
 
 # Each feed and column whose values should all occur in another feed and column.
 _LINKS = (
@@ -55,6 +56,23 @@ def validation_checklist(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.checklist(*tables, read_feed(spark, source_dir, "run_log"))
 
 
+def membership_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of stays in the index, and of current members."""
+    return coverage.membership_totals(current_rows(spark, source_dir, datasets.INDEX_MEMBERSHIP, null_keys=True))
+
+
+def statement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual and quarterly statements, and the companies that filed them, counted by format."""
+    filed = (datasets.ANNUAL_STATEMENTS, datasets.QUARTERLY_STATEMENTS)
+    annual, quarterly = current_tables(spark, source_dir, *filed, null_keys=True)
+    return coverage.statement_totals(annual.unionByName(quarterly), ["freq", "indfmt"])
+
+
+def last_run_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each dataset was last tried, and when it last loaded."""
+    return runs.freshness(read_feed(spark, source_dir, "run_log"))
+
+
 def schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered code that isn't a 16-bit whole number: the reason why its batch is rejected."""
     codes: dict[str, T.StructType] = {}
@@ -104,6 +122,17 @@ def coverage_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.coverage(days, ["ticker"], "date", *missing)
 
 
+def coverage_by_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and date range of every security, bond and option underlying in the four large datasets."""
+
+    def report(dataset: Dataset) -> DataFrame:
+        keys = read_feed(spark, source_dir, dataset.feed).select(*dataset.key).distinct()
+        covered = coverage.coverage(keys.withColumnRenamed(dataset.key[0], "id"), ["id"], dataset.date_column)
+        return covered.withColumn("id", F.col("id").cast("string"))
+
+    return _by_source((dataset.feed, report(dataset)) for dataset in _LARGE_DATASETS)
+
+
 def corporate_action_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each security's number of dividends and splits, and the date of the last of each."""
     return coverage.action_totals(current_rows(spark, source_dir, datasets.DISTRIBUTIONS, null_keys=True), ["permno"])
@@ -138,6 +167,11 @@ def split_factor_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def bar_inconsistencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock days whose open, high, low, close and price return contradict each other."""
+    return audits.bar_faults(current_rows(spark, source_dir, datasets.STOCK_DAYS))
+
+
 def suspect_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock closes and bond trades that are probably vendor errors, worst first, to be checked by hand."""
     stocks = suspects.stock_scores(

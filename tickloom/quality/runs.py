@@ -24,6 +24,12 @@ def status_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def freshness(log: DataFrame) -> DataFrame:
+    """Each dataset's latest entry and latest success."""
+    succeeded_at = F.when(F.col("status") == SUCCESS, F.col("timestamp"))
+    return log.groupBy("dataset").agg(F.max("timestamp").alias("last_run"), F.max(succeeded_at).alias("last_success"))
+
+
 def last_failures(log: DataFrame, dataset: str) -> DataFrame:
     """Tickers whose latest attempt at ``dataset`` failed, with its time as ``failed_at``."""
     failed_at = F.max(F.when(F.col("status") == FAILED, F.col("timestamp")))

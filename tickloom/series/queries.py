@@ -19,11 +19,14 @@ from tickloom.sources.pages import (
     OBSERVATION_ORDER,
     RELEASE_LIST,
     VINTAGES,
+    catalogued_pages,
+    flatten,
     parse_observations,
     read_responses,
     release_lists,
     usable,
 )
+from tickloom.spec import Dataset
 
 
 def _latest_values(pages: DataFrame) -> DataFrame:
@@ -37,6 +40,27 @@ def _vintages(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.select(*SERIES_VINTAGES.key, "realtime_end", "value")
 
 
+def _long_table(spark: SparkSession, source_dir: str, declared: Dataset) -> DataFrame:
+    responses = read_responses(spark, source_dir, declared.selector["kind"])
+    pages = catalogued_pages(responses, read_feed(spark, source_dir, "series_catalog"), declared)
+    return usable(parse_observations(pages)).select(*declared.columns)
+
+
+def flatten_json_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every observation of every page as the text that was sent, to see what a rejected value looked like."""
+    return flatten(read_responses(spark, source_dir, LATEST, VINTAGES))
+
+
+def scan_series_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All delivered newest values of the catalogued series as one typed, labelled table, repeats included."""
+    return _long_table(spark, source_dir, SERIES_LATEST)
+
+
+def scan_vintage_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All delivered vintages of the macro series, from every request window, repeats included."""
+    return _long_table(spark, source_dir, SERIES_VINTAGES)
+
+
 def series_parse_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages and observations that can't be parsed: the reason why a series batch is rejected."""
     return requests.unreadable(parse_observations(read_responses(spark, source_dir, LATEST, VINTAGES)))
@@ -52,6 +76,12 @@ def vintage_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.release_windows(read_responses(spark, source_dir, RELEASE_LIST))
 
 
+def stale_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each catalogued series' last date, and whether it is overdue given how often it appears."""
+    observations = _latest_values(read_responses(spark, source_dir, LATEST))
+    return requests.staleness(observations, read_feed(spark, source_dir, "series_catalog"))
+
+
 def latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest-value table, derived from the revision history."""
     delivered = usable(parse_observations(read_responses(spark, source_dir, VINTAGES)))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.conform import PROBLEM
 from tickloom.operators.merge import keep_last
+from tickloom.session import materialize
 from tickloom.sources.pages import page_sizes, release_lists
 from tickloom.spec import ARRIVAL
 
@@ -52,3 +53,22 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     """The pages and observations that ``parse_observations`` could not read, each with its ``reason``."""
     reason = F.col(PROBLEM).alias("reason")
     return parsed.where(F.isnotnull(PROBLEM)).select("seq", "position", "batch", "series_code", "kind", reason)
+
+
+def staleness(observations: DataFrame, catalog: DataFrame, allowed_steps: int = 3) -> DataFrame:
+    """Per catalogued series, whether it has stopped arriving. ``observations`` has one row per series and date.
+
+    ``step_days`` is the series' median spacing, and ``days_behind`` the distance of its last date from the
+    newest date of any series. It is ``stale`` if it has no data, or lags by over a week plus ``allowed_steps``.
+    """
+    step = F.datediff("date", F.lag("date").over(Window.partitionBy("series_code").orderBy("date")))
+    rhythms = (
+        observations.withColumn("step", step)
+        .groupBy("series_code")
+        .agg(F.max("date").alias("last_date"), F.median("step").alias("step_days"))
+    )
+    listed = materialize(catalog.select("series_code", "dataset").join(rhythms, "series_code", "left"), "rhythms")
+    allowed = 7 + allowed_steps * F.coalesce("step_days", F.lit(0))
+    return listed.withColumn("days_behind", F.datediff(listed.agg(F.max("last_date")).scalar(), "last_date")).withColumn(
+        "stale", F.coalesce(F.col("days_behind") > allowed, F.lit(True))
+    )

@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.datasets import REVISED_SERIES_PREFIX
 from tickloom.functions.parsing import parse_date, parse_number
 from tickloom.operators.conform import PROBLEM, project
 from tickloom.sources.feeds import read_feed
-from tickloom.spec import ARRIVAL, columns
+from tickloom.spec import ARRIVAL, Dataset, columns
 
 LATEST = "latest"
 VINTAGES = "vintages"
@@ -76,6 +77,20 @@ def read_response_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return numbered.select(*RESPONSE_SCHEMA.fieldNames())
 
 
+def catalogued_pages(responses: DataFrame, catalog: DataFrame, declared: Dataset) -> DataFrame:
+    """The pages that feed ``declared``, labelled with ``dataset``, ``series_name`` and ``category``.
+
+    Joining whole pages is cheaper than joining their observations, and spares parsing unwanted series.
+    """
+    kind = declared.selector["kind"]
+    if kind == VINTAGES:
+        catalog = catalog.where(F.col("dataset").startswith(REVISED_SERIES_PREFIX))
+    labels = catalog.select(
+        "series_code", "dataset", F.col("description").alias("series_name"), F.col("name").alias("category")
+    )
+    return responses.where(F.col("kind") == kind).join(labels, "series_code")
+
+
 def page_sizes(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by the rows ``announced`` for the request and ``received``; null if unreadable."""
     parsed = pages.select("*", F.inline(F.array(_parse_body("count: string, observations: array<string>"))))
@@ -142,10 +157,10 @@ def release_lists(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def _parse_body(fields: str) -> Column:
-    """The given fields of ``body``; null fields unless it is exactly one JSON object.
+    """The given fields of ``body``; null unless it is exactly one JSON object.
 
-    Spark's parser ignores whatever follows the first value, so the body is parsed as a one-element array.
+    Spark's parser ignores whatever follows the first value, so the body is parsed as the first of a pair.
     Callers pass the result through a generator, which stops Spark from copying the parse into later filters.
     """
-    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+    pair = F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<struct<{fields}>>", _STRICT_JSON)
+    return F.transform(F.array(pair), lambda found: F.when(F.size(found) == 2, F.get(found, 0)))[0]

@@ -36,6 +36,7 @@ from tickloom.spec import YEAR, TableSpec
 
 _COMMITS = "_commits"
 _SPARK_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LONGEST_LABEL = 64
 
 # Label of the split for rows without a year or value, and of the only split of a table that has no others.
 _UNLABELLED = ""
@@ -144,6 +145,7 @@ class Table:
 
         Args:
             rows: Needs all declared columns. A value that can't take its type fails the whole upsert.
+                They are read more than once, so a source that can change must be stored first.
             order_by: Columns of ``rows`` that decide between its own rows with one key.
             footprint: Saves a pass over ``rows`` if the caller has already measured them.
             before_commit: Is shown the table as it is about to be, and can raise to call the upsert off.
@@ -233,12 +235,13 @@ def _commit_file(number: int) -> str:
 
 
 def _split_value(spec: TableSpec) -> Column:
-    """What names a row's folder. A key column also stays in the files: folders confuse null and ''."""
+    """What names a row's folder. Odd values, like null and '', may share one, so the column stays in the files."""
     if spec.split_by is None:
         return F.lit(None)
     if spec.split_by == YEAR:
         return F.year(spec.date_column)
-    return F.url_encode(F.col(spec.split_by).cast("string"))
+    safe_name = F.substring(F.url_encode(F.col(spec.split_by).cast("string")), 1, _LONGEST_LABEL)
+    return F.nullif(safe_name, F.lit(_SPARK_NULL_FOLDER))
 
 
 def _label_of(folder_name: str) -> str:

@@ -12,7 +12,6 @@ from tickloom.bonds import tape
 from tickloom.datasets import BOND_TRADES, OPTION_QUOTES, SERIES_VINTAGES
 from tickloom.functions.dates import utc_day
 from tickloom.operators.filters import in_loaded_years, on_days
-from tickloom.plans.series_loads import catalogued_pages
 from tickloom.quality.runs import daily_health
 from tickloom.series.requests import unreadable
 from tickloom.sources import pages
@@ -84,7 +83,7 @@ def follow_vintages(spark: SparkSession, landing: Landing, data_root: str, catal
     quarantine = Table.under(spark, data_root, QUARANTINE)
 
     def load(responses: DataFrame) -> None:
-        wanted = catalogued_pages(pages.spread_for_parsing(responses), catalog, SERIES_VINTAGES)
+        wanted = pages.catalogued_pages(pages.spread_for_parsing(responses), catalog, SERIES_VINTAGES)
         parsed = pages.parse_observations(wanted).persist()
         try:
             quarantine.upsert(unreadable(parsed))
