@@ -69,12 +69,15 @@ def test_actions_and_series_take_their_switches(spark, run, root, small_feeds):
     stored = series_table(spark, root, datasets.SERIES_LATEST, series["dataset"]).read().collect()
     assert {row.series_code for row in stored} == {series["series_code"]}
     assert max(row.date for row in stored).year == 2022
+    assert series["name"] in run(f"export series_latest/{series['dataset']} ROOT")
     assert RunLog(spark, root).read().where("status = 'success'").count() == 2
 
 
-def test_backfill_goes_on_where_it_stopped(run):
+def test_backfill_goes_on_where_it_stopped(run, tmp_path, expected):
     run("backfill treasury_days SOURCE ROOT --last-year 2021")
     assert run("backfill treasury_days SOURCE ROOT") == "years read: 2022 2023\n"
+    run(f"export treasury_days ROOT --output {tmp_path}/plain")
+    assert_same_rows(pq.read_table(tmp_path / "plain"), expected("load_treasury_days"))
 
 
 def test_a_database_table_is_inspected_and_fetched(spark, run, root, small_feeds, tmp_path, expected):

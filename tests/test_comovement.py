@@ -111,7 +111,8 @@ def test_a_matrix_too_wide_for_one_pass_is_factored_iteratively(spark, monkeypat
 def test_constant_short_and_identical_histories(spark):
     moves = np.random.default_rng(8).normal(size=60) / 100
     histories = {1: moves, 2: moves, 3: [0.01] * 60, 4: moves[:59]}
-    rows = [(permno, day("2022-01-01") + timedelta(n), ret) for permno in histories for n, ret in enumerate(histories[permno])]
+    dates = [day("2022-01-01") + timedelta(number) for number in range(60)]
+    rows = [(permno, date, ret) for permno, returns in histories.items() for date, ret in zip(dates, returns)]
     days = frame(spark, "permno bigint, date date, ret double", rows)
     assert sorted(row[:2] for row in comovement.peers(days).collect()) == [(1, 2), (2, 1)]
     assert sorted(row[:2] for row in comovement.clusters(days).collect()) == [(1, 0), (2, 0)]

@@ -54,6 +54,9 @@ def test_a_year_is_pushed_down_as_two_bounds(spark, small_feeds):
     assert rows_of(rows.where(in_year("date", 1993))) == [(dates[1],), (dates[2],)]
     assert rows_of(rows.where(on_days("date", [None, dates[0]]))) == [(None,), (dates[0],)]
     assert rows.where(on_days("date", [])).isEmpty()
+    wanted = [nth(number * number) for number in range(20)]
+    many = frame(spark, "date date", [(nth(number),) for number in range(400)])
+    assert [date for (date,) in rows_of(many.where(on_days("date", wanted)))] == wanted
     scan = spark.read.parquet(f"{small_feeds}/stock_days.parquet").where(in_year("date", 2022))
     assert "GreaterThanOrEqual(date,2022-01-01)" in plan_of(scan)
 
@@ -66,13 +69,13 @@ def test_a_list_of_entities_may_be_values_or_a_table(spark):
     assert only_listed(rows, "ticker", None).count() == 3
 
 
-@pytest.mark.parametrize("budget", [0, joins.BROADCAST_BYTES], ids=["shuffled", "broadcast"])
-def test_matching_keeps_or_drops_each_row_once(spark, monkeypatch, budget):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
+def test_rows_are_filtered_early_only_by_keys_that_fit_a_broadcast(spark, monkeypatch):
     rows = frame(spark, "id string, value int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
-    keys = frame(spark, "id string", [("a",), ("a",), (None,), ("z",)])
-    assert rows_of(joins.keep_matching(rows, keys)) == [(None, 4), ("a", 1), ("a", 2)]
-    assert rows_of(joins.drop_matching(rows, keys)) == [("b", 3)]
+    keys = frame(spark, "id string", [("a",), ("a",), (None,), ("z" * 1000,)])
+    assert rows_of(joins.prefilter(rows, keys)) == [(None, 4), ("a", 1), ("a", 2)]
+    assert rows_of(joins.prefilter(rows, keys, "left_anti")) == [("b", 3)]
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert joins.prefilter(rows, keys) is rows
 
 
 def test_a_lookup_treats_hot_and_ordinary_keys_alike(spark, monkeypatch):

@@ -89,10 +89,11 @@ def test_an_unreadable_page_rejects_its_batch_for_its_own_dataset_only(spark, tm
         {"batch": 1, "series_code": "7", "body": page(observation("4"))},
         {"batch": 2, "series_code": "unlisted", "body": None},
         {"batch": 2, "body": page(observation("."))},
+        {"batch": 3, "series_code": "7", "body": page()},
     )
     loads = prepare_series_loads(rows, catalog, SERIES_LATEST, str(tmp_path))
     assert [outcome.status for outcome in loads["fx.spot"].run()] == ["success", "failed", "success"]
-    assert [outcome.status for outcome in loads["macro/new"].run()] == ["success"]
+    assert [outcome.status for outcome in loads["macro/new"].run()] == ["success", "success"]
     assert rows_of(loads["fx.spot"].table.read()) == [("007", january(1), 2.0, "A rate", "fx")]
     assert rows_of(loads["macro/new"].table.read()) == [("7", january(1), 4.0, "Output", "gdp")]
 

@@ -31,7 +31,8 @@ def assert_percentile(values: pd.Series, found: float, share: float, error: floa
 
 def test_contract_counts(spark, feeds, quotes):
     keyed = quotes.dropna(subset=list(OPTION_QUOTES.key))
-    periods = {label: rows for form in ("%Y-%m", "%Y", "all") for label, rows in keyed.groupby(keyed.date.dt.strftime(form))}
+    labels = [keyed.date.dt.strftime(form) for form in ("%Y-%m", "%Y", "all")]
+    periods = {period: rows for label in labels for period, rows in keyed.groupby(label)}
     result = approx_contract_counts(spark, feeds).collect()
     assert sorted(row.period for row in result) == sorted(periods)
     for row in result:
@@ -44,7 +45,8 @@ def test_contract_counts(spark, feeds, quotes):
 
 def test_column_profile(spark, feeds, quotes):
     numeric = ["strike_price", *OPTION_QUOTES.value_columns]
-    groups = {(year, name): rows[name].dropna() for year, rows in quotes.groupby(quotes.date.dt.year) for name in numeric}
+    years = quotes.groupby(quotes.date.dt.year)
+    groups = {(year, name): rows[name].dropna() for year, rows in years for name in numeric}
     result = approx_column_profile(spark, feeds).collect()
     assert sorted(row[:2] for row in result) == sorted(key for key, values in groups.items() if len(values))
     for row in result:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -134,8 +135,15 @@ def test_a_damaged_table_is_an_error_not_an_empty_table(spark, table, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
     frame(spark, ROW, [(1, NEW, 1.0)]).write.parquet(f"{tmp_path}/foreign")
-    with pytest.raises(TableError, match="no commit"):
-        Table(spark, f"{tmp_path}/foreign", YEARLY).read()
+    shutil.copytree(table.folder.path, tmp_path / "partial", ignore=shutil.ignore_patterns("_commits"))
+    for name in ("foreign", "partial"):
+        with pytest.raises(TableError, match="no commit"):
+            Table(spark, f"{tmp_path}/{name}", YEARLY).read()
+
+
+def test_a_plain_read_fails_instead_of_mixing_states(spark, table):
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.folder.path)
 
 
 def test_a_declaration_may_gain_columns_but_not_change_its_key(spark, table):

@@ -23,8 +23,8 @@ TENORS = (0.25, 2.0, 5.0, 10.0, 30.0)
 DECAY_RANGE = (0.5, 10.0)
 MIN_MATURITIES_TO_FIT = 5
 
-_DECAYS_TRIED = 33
-_DECAY_REFINEMENTS = 3
+_COARSE_DECAYS = 64
+_FINE_DECAYS = 129
 _NEWTON_STEPS = 50
 
 
@@ -54,7 +54,8 @@ def constant_maturities(treasuries: DataFrame, tenors: Sequence[float] = TENORS)
         )
     )
     rate = interpolate(tenor, *map(F.col, ("x0", "y0", "x1", "y1")))
-    return bracketed.select("caldt", "tenor", rate.alias("rate"), (F.isnull("x0") | F.isnull("x1")).alias("extrapolated"))
+    one_sided = F.isnull("x0") | F.isnull("x1")
+    return bracketed.select("caldt", "tenor", rate.alias("rate"), one_sided.alias("extrapolated"))
 
 
 def with_nearest_yield(bonds: DataFrame, treasuries: DataFrame, day: str) -> DataFrame:
@@ -73,7 +74,9 @@ def with_nearest_yield(bonds: DataFrame, treasuries: DataFrame, day: str) -> Dat
     previous = F.lag("tdmat").over(Window.partitionBy("caldt").orderBy("tdmat"))
     past_halfway = F.date_add(previous, F.floor(F.datediff("tdmat", previous) / 2).cast("int") + 1)
     nearest_from = points.select(
-        "caldt", F.coalesce(past_halfway, F.expr("DATE '0001-01-01'")).alias("maturity"), F.col("rate").alias("treasury_yield")
+        "caldt",
+        F.coalesce(past_halfway, F.expr("DATE '0001-01-01'")).alias("maturity"),
+        F.col("rate").alias("treasury_yield"),
     )
     dated = bonds.join(F.broadcast(curve_of_day), day, "left")
     return asof_lookup(dated, nearest_from, by=["caldt"], on="maturity").select(*bonds.columns, "treasury_yield")
@@ -112,24 +115,29 @@ def _spread_by_day(points: DataFrame) -> DataFrame:
 
 
 def _fit_day(points: pd.DataFrame) -> pd.DataFrame:
-    """For a given decay the fit is linear, so only the decay is searched, on ever finer grids."""
+    """For a given decay the fit is linear, so only the decay is searched: on a grid, then around each dip."""
     if len(points) < MIN_MATURITIES_TO_FIT or not np.isfinite(points["rate"]).all():
         return pd.DataFrame()
-    issues = points["issues"].to_numpy()
+    years, issues = points["years"].to_numpy(), points["issues"].to_numpy()
     weights = np.sqrt(issues)[:, None]
     target = points[["rate"]].to_numpy() * weights
-    low, high = DECAY_RANGE
-    for _ in range(_DECAY_REFINEMENTS):
-        decays = np.geomspace(low, high, _DECAYS_TRIED)
-        x = points["years"].to_numpy() / decays[:, None]
+
+    def solve(decays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x = years / decays[:, None]
         slope = -np.expm1(-x) / x
         designs = np.stack([np.ones_like(x), slope, slope - np.exp(-x)], axis=-1) * weights
-        solutions = np.linalg.pinv(designs, rcond=1e-11) @ target
-        errors = ((designs @ solutions - target) ** 2).sum(axis=(1, 2))
-        best = errors.argmin()
-        low, high = decays[max(best - 1, 0)], decays[min(best + 1, _DECAYS_TRIED - 1)]
+        solutions = np.linalg.pinv(designs, rcond=1e-12) @ target
+        return solutions[..., 0], ((designs @ solutions - target) ** 2).sum(axis=(1, 2))
+
+    coarse = np.geomspace(*DECAY_RANGE, _COARSE_DECAYS)
+    errors = np.pad(solve(coarse)[1], 1, constant_values=np.inf)
+    dips = np.flatnonzero((errors[1:-1] < errors[:-2]) & (errors[1:-1] <= errors[2:]))
+    borders = np.pad(coarse, 1, mode="edge")
+    fine = np.geomspace(borders[dips], borders[dips + 2], _FINE_DECAYS).ravel()
+    solutions, errors = solve(fine)
+    best = errors.argmin()
     rmse = np.sqrt((errors[best] + issues @ points["variance"].to_numpy()) / issues.sum())
-    return pd.DataFrame([(points["caldt"].iloc[0], issues.sum(), *solutions[best, :, 0], decays[best], rmse)])
+    return pd.DataFrame([(points["caldt"].iloc[0], issues.sum(), *solutions[best], fine[best], rmse)])
 
 
 def _coupon_payment(price: Column) -> Column:
@@ -139,7 +147,8 @@ def _coupon_payment(price: Column) -> Column:
     first = periods - payments + 1
     rate = F.log1p(F.col("tdyld") / 200)
     annuity = F.exp(-rate * first) * F.coalesce(F.try_divide(F.expm1(-rate * payments), F.expm1(-rate)), payments)
-    implied = F.coalesce(F.try_divide(price - PAR * F.exp(-rate * periods), annuity), F.try_divide("tdaccint", 1 - first))
+    from_yield = F.try_divide(price - PAR * F.exp(-rate * periods), annuity)
+    implied = F.coalesce(from_yield, F.try_divide("tdaccint", 1 - first))
     return F.when(implied < 0, 0.0).otherwise(implied)
 
 

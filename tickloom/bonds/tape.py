@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.datasets import BOND_TRADES
 from tickloom.functions.parsing import parse_second_of_day
+from tickloom.operators.joins import prefilter
 from tickloom.operators.merge import keep_last
 from tickloom.operators.ordered import with_greatest_before
 from tickloom.spec import ARRIVAL, YEAR, TableSpec, columns
@@ -63,10 +64,11 @@ def key_collisions(reports: DataFrame) -> DataFrame:
 
 def match_cancellations(reports: DataFrame) -> DataFrame:
     """Each cancel or reversal with ``trade_seq``, the last valid report of its trade that came before it."""
-    distinct = reports.where(F.col("trc_st").isin(VALID, *UNDOING)).select(*SIDED_KEY, "trc_st", *ARRIVAL).distinct()
+    relevant = reports.where(F.col("trc_st").isin(VALID, *UNDOING)).select(*SIDED_KEY, "trc_st", *ARRIVAL)
+    undone = relevant.where(F.col("trc_st") != VALID).select(*SIDED_KEY)
     arrival = F.struct(*ARRIVAL)
     matched = with_greatest_before(
-        distinct,
+        prefilter(relevant, undone).distinct(),
         "trade",
         F.when(F.col("trc_st") == VALID, arrival),
         group=SIDED_KEY,

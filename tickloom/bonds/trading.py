@@ -76,7 +76,8 @@ def missing_yields(trades: DataFrame, issues: DataFrame) -> DataFrame:
     terms = issue_terms(issues, "coupon", "maturity").where(F.col("coupon") >= 0)
     priced = lookup_join(materialize(unreported.select(*BOND_TRADES.key), "trades"), terms, "cusip_id")
     solved = bond_yield("rptd_pr", "coupon", years_between("trd_exctn_dt", "maturity"))
-    return priced.where(F.col("maturity") > F.col("trd_exctn_dt")).select(*BOND_TRADES.key, solved.alias("solved_yield"))
+    outstanding = priced.where(F.col("maturity") > F.col("trd_exctn_dt"))
+    return outstanding.select(*BOND_TRADES.key, solved.alias("solved_yield"))
 
 
 def _by_volume(name: str, only: Column | None = None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import all_queries
-from tickloom.datasets import DATASETS, SERIES_LATEST, SERIES_VINTAGES
+from tickloom.datasets import DATASETS, SERIES_LATEST, SERIES_VINTAGES, dataset_named
 from tickloom.operators.filters import only_listed
 from tickloom.operators.profile import profile
 from tickloom.plans import bars
@@ -142,6 +142,17 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
         rows.show(3)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Show a stored dataset, or write it as plain Parquet for other tools."""
+    name, _, series_dataset = options.table.partition("/")
+    dataset = dataset_named(name)
+    if series_dataset:
+        table = series_table(spark, options.root, dataset, series_dataset)
+    else:
+        table = Table.under(spark, options.root, dataset)
+    _deliver(table.read(options.start, options.end, commit=options.commit), options.output)
+
+
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Summarise the run log of a data root and list its failures."""
     log = RunLog(spark, options.root).read()
@@ -151,11 +162,14 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query. Without any command, they are listed."""
-    result = all_queries()[options.name](spark, options.source)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_queries()[options.name](spark, options.source), options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        _show(result)
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
@@ -177,6 +191,7 @@ def _parser() -> ArgumentParser:
         "--root": {"help": "folder of stored tables"},
         "--database": {"type": _database_from, "metavar": "FILE", "help": "JSON file of connection settings"},
         "--table": {"help": "table in the database; by default the dataset's name"},
+        "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
         "--start": {"type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
         "--end": {"type": date.fromisoformat, "help": "last date, as YYYY-MM-DD"},
     }
@@ -230,9 +245,12 @@ def _parser() -> ArgumentParser:
     inspect.add_argument("--counts", action="store_true", help="count values and distinct values")
     inspect.add_argument("--sample", action="store_true", help="show three rows")
 
+    export = command(_export, "--root", "--start --end --output")
+    export.add_argument("table", help="a dataset, or for series one such as series_latest/fx.spot")
+    export.add_argument("--commit", type=int, help="read the table as it was after this commit")
+
     command(_status, "--root")
 
-    query = command(_query, "--source")
+    query = command(_query, "--source", "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser

@@ -52,7 +52,7 @@ def factors(days: DataFrame, count: int = 3) -> DataFrame:
 
 
 def _histories(days: DataFrame) -> DataFrame:
-    """One stored row per security with enough returns, holding all of them."""
+    """One stored row per security with enough returns, all of them finite, holding those returns."""
     varies = F.min("ret") < F.max("ret")
     histories = (
         days.where(F.isnotnull("ret"))
@@ -62,7 +62,7 @@ def _histories(days: DataFrame) -> DataFrame:
             F.when(varies, F.avg("ret")).otherwise(F.min("ret")).alias("mean"),
             F.when(varies, F.var_pop("ret") * F.count("*")).otherwise(0.0).alias("sum_of_squares"),
         )
-        .where(F.size("entries") >= MIN_RETURNS)
+        .where((F.size("entries") >= MIN_RETURNS) & (F.col("sum_of_squares") < np.inf))
     )
     return materialize(histories.select("id", "entries.day", "entries.ret", "mean", "sum_of_squares"), "histories")
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.equities.returns import with_delistings
 from tickloom.functions.market import market_cap
 from tickloom.operators.asof import asof_join, validity_intervals
-from tickloom.operators.filters import in_range
-from tickloom.operators.joins import keep_matching
+from tickloom.operators.filters import in_range, only_listed
 from tickloom.operators.merge import keep_last
 from tickloom.spec import YEAR, TableSpec, columns
 
@@ -36,7 +35,7 @@ def spells_overlapping(spells: DataFrame, start: date | None, end: date | None)
 
 def ever_members(days: DataFrame, spells: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """All rows, of any date, of the securities that were in the index at some time in a period."""
-    return keep_matching(days, spells_overlapping(spells, start, end).select("permno"))
+    return only_listed(days, "permno", spells_overlapping(spells, start, end))
 
 
 def with_membership(days: DataFrame, spells: DataFrame) -> DataFrame:
@@ -91,7 +90,8 @@ def _membership_history(spells: DataFrame) -> DataFrame:
     """From each entry on, the last day covered by any spell begun so far. Overlaps thus count once."""
     so_far = Window.partitionBy("permno").orderBy("start")
     until = F.max(F.coalesce("ending", F.lit(date.max))).over(so_far)
-    return spells.where(F.isnotnull("start")).select("permno", F.col("start").alias("date"), until.alias("member_until"))
+    dated = spells.where(F.isnotnull("start"))
+    return dated.select("permno", F.col("start").alias("date"), until.alias("member_until"))
 
 
 def _is_member() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,8 +14,8 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null. Vendors mean "missing" by it, but Spark would count, sort and group it."""
+def nan_to_null(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The named columns, or all, with NaN as null. Vendors mean "missing" by it, but Spark takes it for a value."""
 
     def cleaned(column: T.StructField) -> str:
         name = quoted(column.name)
@@ -21,7 +23,7 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
             return f"nanvl({name}, cast(null as {column.dataType.simpleString()})) as {name}"
         return name
 
-    return rows.selectExpr(*map(cleaned, rows.schema))
+    return rows.selectExpr(*[cleaned(rows.schema[name]) for name in names or rows.columns])
 
 
 def interpolate(x: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:

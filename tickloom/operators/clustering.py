@@ -72,7 +72,8 @@ def assign(rows: DataFrame, centres: np.ndarray, means: np.ndarray | None = None
             distance = np.linalg.norm(points - measured_from[cluster], axis=1)
             yield batch.append_column("cluster", pa.array(cluster)).append_column("distance", pa.array(distance))
 
-    return rows.select("id", "vector").mapInArrow(place, "id bigint, vector array<double>, cluster int, distance double")
+    schema = "id bigint, vector array<double>, cluster int, distance double"
+    return rows.select("id", "vector").mapInArrow(place, schema)
 
 
 def _top_up(rows: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:

@@ -42,13 +42,13 @@ def project(rows: DataFrame, schema: T.StructType, carry: Sequence[str] = ()) ->
     """The declared columns in order, then ``carry``; others are dropped and NaN becomes null."""
     names = list(dict.fromkeys([*schema.fieldNames(), *carry]))
     require_columns(rows, names)
-    return nan_to_null(rows.select(*names))
+    return nan_to_null(rows, names)
 
 
 def convert(rows: DataFrame, schema: T.StructType, carry: Sequence[str] = ()) -> DataFrame:
     """Project and convert to the declared types, noting in ``problem`` the first value that won't go."""
     projected = project(rows, schema, carry)
-    conversions = _conversions(projected, schema)
+    conversions = _conversions(rows, schema)
     problems = [_message(name, conversion) for name, conversion in conversions.items()]
     return projected.withColumns(
         {
@@ -65,7 +65,7 @@ def convert_or_fail(rows: DataFrame, schema: T.StructType, carry: Sequence[str]
         name: F.when(conversion.reason.isNull(), conversion.value).otherwise(
             F.raise_error(_message(name, conversion))
         )
-        for name, conversion in _conversions(projected, schema).items()
+        for name, conversion in _conversions(rows, schema).items()
     }
     return projected.withColumns(guarded) if guarded else projected
 
@@ -81,7 +81,7 @@ def violations(rows: DataFrame, schema: T.StructType, identify_by: Sequence[str]
     projected = project(rows, schema, identify_by)
     findings = [
         F.struct(F.lit(name), F.col(name).cast("string"), conversion.reason)
-        for name, conversion in _conversions(projected, schema).items()
+        for name, conversion in _conversions(rows, schema).items()
     ]
     finding_type = "struct<column_name: string, value: string, reason: string>"
     listed = F.array(*[finding.cast(finding_type) for finding in findings]).cast(f"array<{finding_type}>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.values import quoted
 from tickloom.spec import Dataset
 
+_MAX_DAY_RANGES = 6
+
 
 def in_range(column: str, start: date | None = None, end: date | None = None) -> Column:
     """From ``start`` to ``end``, both inclusive and both optional. A null date meets no bound."""
@@ -28,10 +31,17 @@ def in_year(column: str, year: int) -> Column:
 
 
 def on_days(column: str, days: Sequence[date | None]) -> Column:
-    """Any of these days; None stands for undated rows."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day is not None)
-    dated = F.expr(f"{quoted(column)} IN ({literals})") if literals else F.lit(False)
-    return dated | F.isnull(column) if None in days else dated
+    """Any of these days; None stands for undated rows.
+
+    Spark pushes a long list down as the one range that spans it, so a single old day would make it read
+    everything since. The list is therefore cut at its widest gaps.
+    """
+    dated = sorted(day for day in days if day is not None)
+    widest = sorted(range(1, len(dated)), key=lambda at: dated[at - 1] - dated[at])[: _MAX_DAY_RANGES - 1]
+    stretches = [dated[start:end] for start, end in pairwise([0, *sorted(widest), len(dated)]) if start < end]
+    lists = [", ".join(f"DATE '{day}'" for day in stretch) for stretch in stretches]
+    tests = [f"IN ({listed})" for listed in lists] + ["IS NULL"] * (None in days)
+    return F.expr(" OR ".join(f"{quoted(column)} {test}" for test in tests) or "false")
 
 
 def in_loaded_years(dataset: Dataset) -> Column:

@@ -35,25 +35,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows whose values in the columns of ``keys`` occur there.
+def prefilter(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Thin raw rows out by a semi or anti join with ``keys`` if those can be broadcast; otherwise do nothing.
 
-    Few keys are broadcast, and Spark moves that filter down to the scan. Many are joined as an inner join:
-    Spark would move a semi join below a deduplication too, and shuffle every repeat of a hot key to one task.
+    This only saves work, so the caller still joins afterwards. A shuffled join is better left until after
+    deduplication, when a hot key has lost its repeats.
     """
-    keys = keys.distinct()
-    if fits_broadcast(keys):
-        return null_safe_join(rows, F.broadcast(keys), keys.columns, "left_semi")
-    return null_safe_join(rows, keys, keys.columns, "inner")
-
-
-def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``keep_matching`` leaves out."""
-    keys = keys.distinct()
-    if fits_broadcast(keys):
-        return null_safe_join(rows, F.broadcast(keys), keys.columns, "left_anti")
-    marked = null_safe_join(rows, keys.withColumn("_listed", F.lit(True)), keys.columns, "left")
-    return marked.where(F.col("_listed").isNull()).drop("_listed")
+    return null_safe_join(rows, F.broadcast(keys), keys.columns, how) if fits_broadcast(keys) else rows
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, fact_rows: int | None = None) -> DataFrame:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import nan_to_null
+from tickloom.functions.values import nan_to_null, quoted
 
 # 2**14 registers put a distinct count within about 0.8% (one standard error) in 8 KiB.
 _SKETCH_BITS = 14
 
-# A percentile's rank is off by at most one part in this many.
+# A KLL sketch of this size misplaces a quantile by less than 0.05% of the rows.
+_QUANTILE_SKETCH_SIZE = 8_192
+
+# The rank of a ``percentile_approx`` is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
 
 _ROWS_TRIED_PER_SAMPLE_ROW = 300
@@ -26,65 +30,47 @@ def distinct_sketch(value: Column) -> Column:
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its position, type and exact numbers of values and of distinct values.
 
-    Each cell becomes a narrow row with one slot per type, so a single scan and a shuffle of only the
-    distinct values serve all columns.
+    Each column is counted on its own. In columnar files that reads nothing twice, whereas one aggregate with
+    many distinct counts would copy every row once per column.
     """
-    schema = rows.schema
-    kinds = list(dict.fromkeys(column.dataType for column in schema))
-    slots = [f"slot_{number}" for number in range(len(kinds))]
-
-    def cell(position: int) -> Column:
-        column = schema[position]
-        values = [F.col(column.name) if kind == column.dataType else F.lit(None).cast(kind) for kind in kinds]
-        return F.struct(F.lit(position).alias("position"), *[v.alias(slot) for v, slot in zip(values, slots)])
+    rows = nan_to_null(rows)
 
-    def summary(position: int) -> Column:
-        own = F.col("position") == position
-        return F.struct(
-            F.lit(schema[position].name).alias("column_name"),
-            F.lit(position + 1).alias("position"),
-            F.lit(schema[position].dataType.simpleString()).alias("data_type"),
-            _total("cells", own).alias("row_count"),
-            _total("cells", own & F.col("filled")).alias("non_null"),
-            _total("values", own & F.col("filled")).alias("distinct_values"),
+    def summary(position: int, name: str, kind: str) -> DataFrame:
+        frequencies = rows.groupBy(F.col(quoted(name)).alias("value")).count()
+        return frequencies.select(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(kind).alias("data_type"),
+            F.expr("coalesce(sum(count), 0) AS row_count"),
+            F.expr("coalesce(sum(count) FILTER (WHERE value IS NOT NULL), 0) AS non_null"),
+            F.expr("count(value) AS distinct_values"),
         )
 
-    positions = range(len(schema))
-    filled = F.array_contains(F.array(*map(F.isnotnull, slots)), True)
-    return (
-        nan_to_null(rows)
-        .select(F.inline(F.array(*map(cell, positions))))
-        .groupBy("position", *slots)
-        .count()
-        .groupBy("position", filled.alias("filled"))
-        .agg(F.sum("count").alias("cells"), F.count("*").alias("values"))
-        .agg(F.array(*map(summary, positions)).alias("columns"))
-        .select(F.inline("columns"))
-    )
+    return reduce(DataFrame.union, [summary(place, *column) for place, column in enumerate(rows.dtypes, 1)])
 
 
 def approx_profile(
     rows: DataFrame, group: Sequence[str], names: Sequence[str], percentiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group and numeric column with any value: exact count and extremes, sketched distincts and percentiles.
+    """Per group and double column with any value: exact count and extremes, sketched distincts and percentiles.
 
-    Only fixed-size sketches are shuffled, so neither the number of rows nor a hot group matters.
+    Only small sketches are shuffled, so neither the number of rows nor a hot group matters.
     """
 
-    def summary(name: str) -> Column:
+    def sketched(name: str) -> Column:
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        quantiles = F.percentile_approx(name, list(percentiles.values()), PERCENTILE_ACCURACY)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("non_null"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
             F.hll_sketch_estimate(distinct_sketch(hashed)).alias("distinct_values"),
-            *[quantiles[index].alias(label) for index, label in enumerate(percentiles)],
+            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
 
-    summaries = nan_to_null(rows).groupBy(*group).agg(F.array(*map(summary, names)).alias("columns"))
-    return summaries.select(*group, F.inline("columns")).where(F.col("non_null") > 0)
+    sketches = nan_to_null(rows).groupBy(*group).agg(F.array(*map(sketched, names)).alias("columns"))
+    found = {label: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for label, share in percentiles.items()}
+    return sketches.select(*group, F.inline("columns")).where("non_null > 0").withColumns(found).drop("sketch")
 
 
 def missing_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -107,7 +93,3 @@ def first_distinct(rows: DataFrame, order_by: Sequence[str], count: int) -> Data
     leading = rows.orderBy(*order).limit(count * _ROWS_TRIED_PER_SAMPLE_ROW).distinct()
     candidates = leading if leading.count() >= count else rows.distinct()
     return candidates.orderBy(*order).limit(count)
-
-
-def _total(name: str, condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))

@@ -58,7 +58,7 @@ def smiles(quotes: DataFrame) -> DataFrame:
 
     # With u = x - centre, the terms 1, u and u**2 - tilt * u - u2 are orthogonal and can be fitted one by one.
     centre, u1, u2, u3, u4, y0, y1, y2 = map(F.col, ("centre", "u1", "u2", "u3", "u4", "y0", "y1", "y2"))
-    y1 -= u1 * y0
+    y1 -= u1 * y0  # u1 would be 0 if the centre weren't rounded
     tilt = F.try_divide(u3, u2)
     curvature = F.try_divide(y2 - tilt * y1 - u2 * y0, u4 - tilt * u3 - u2 * u2)
     slope = F.try_divide(y1, u2) - curvature * tilt
@@ -94,7 +94,8 @@ def missing_volatilities(quotes: DataFrame) -> DataFrame:
         .where(F.col("forward") > 0)
     )
     solved = implied_volatility("mid", "forward", "strike_price", F.datediff("exdate", "date") / 365, is_call())
-    return priced.where("missing").join(forwards, _EXPIRY).select(*OPTION_QUOTES.key, "forward", solved.alias("volatility"))
+    solvable = priced.where("missing").join(forwards, _EXPIRY)
+    return solvable.select(*OPTION_QUOTES.key, "forward", solved.alias("volatility"))
 
 
 def _central_moments(points: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _central_moments(points: DataFrame) -> DataFrame:
         return F.sum(term * F.col("y") if name == "y" else term).alias(f"{name}{k}")
 
     def moved(name: str, k: int) -> Column:
-        parts = [comb(k, j) * power(F.col("origin") - F.col("centre"), k - j) * F.col(f"{name}{j}") for j in range(k + 1)]
+        shift = F.col("origin") - F.col("centre")
+        parts = [comb(k, j) * power(shift, k - j) * F.col(f"{name}{j}") for j in range(k + 1)]
         return (F.sum(reduce(add, parts)) / F.sum("u0")).alias(f"{name}{k}")
 
     greatest_deltas = [F.max(F.when(F.col("place") == n + 1, F.col("call_delta"))) for n in range(MIN_DELTAS_TO_FIT)]

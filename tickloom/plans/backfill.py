@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.conform import conform
 from tickloom.operators.filters import in_loaded_years, in_year
-from tickloom.operators.joins import drop_matching
+from tickloom.operators.joins import null_safe_join, prefilter
+from tickloom.session import materialize
 from tickloom.sources.database import Database, fetch
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL
@@ -60,5 +61,9 @@ def load_new_slices(
     table: Table, rows: DataFrame, slice_by: Sequence[str], order_by: Sequence[str] = (), *, force: bool = False
 ) -> None:
     """Upsert only slices, such as tickers, of which nothing is stored yet; with ``force``, all of them."""
-    rows = conform(rows, table.spec, order_by)
-    table.upsert(rows if force else drop_matching(rows, table.read().select(*slice_by)))
+    if force:
+        table.upsert(rows, order_by)
+        return
+    stored = materialize(table.read().select(*slice_by).distinct(), "stored_slices")
+    incoming = conform(prefilter(rows, stored, "left_anti"), table.spec, order_by)
+    table.upsert(materialize(null_safe_join(incoming, stored, slice_by, "left_anti"), "new_slices"))

@@ -13,7 +13,7 @@ from tickloom.equities.universe import spells_overlapping
 from tickloom.functions.market import closing_price, is_delisted_ticker, normalize_ticker
 from tickloom.operators.conform import require_columns
 from tickloom.operators.filters import in_range, only_listed
-from tickloom.operators.joins import keep_matching
+from tickloom.operators.joins import prefilter
 from tickloom.operators.merge import keep_last
 from tickloom.plans.batches import prepare_load
 from tickloom.plans.run_log import RunLog
@@ -69,7 +69,7 @@ def load_member_bars(
     that failed, and keying by the raw ticker keeps them apart from later users of their symbol.
     """
     membership = Table.under(spark, data_root, INDEX_MEMBERSHIP)
-    prepare_load(membership, delivered_rows(spark, source_dir, INDEX_MEMBERSHIP)).run()
+    membership.upsert(delivered_rows(spark, source_dir, INDEX_MEMBERSHIP), ARRIVAL)
     members = spells_overlapping(membership.read(), start, end)
 
     delivered = as_bars(delivered_rows(spark, source_dir, DAILY_BARS)).where(in_range("date", start, end))
@@ -82,9 +82,9 @@ def load_member_bars(
 
 def bars_to_retry(stock_days: DataFrame, failures: DataFrame) -> DataFrame:
     """The newest dated bars of the tickers in ``failures``, which has one row per ticker, with its columns."""
-    bars = keep_last(as_bars(stock_days).where(F.isnotnull("date")), ["ticker", "date"], ARRIVAL)
-    chosen = keep_matching(bars, failures.select("ticker"))
-    return chosen.select("ticker", "date", "open", "high", "low", "close", "volume").join(failures, "ticker")
+    wanted = prefilter(as_bars(stock_days).where(F.isnotnull("date")), failures.select("ticker"))
+    bars = keep_last(wanted, ["ticker", "date"], ARRIVAL)
+    return bars.select("ticker", "date", "open", "high", "low", "close", "volume").join(failures, "ticker")
 
 
 def map_tickers(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.plans.batches import Listener, Outcome
 from tickloom.sources.journal import Journal
@@ -37,8 +36,8 @@ class RunLog:
         """Add an entry for each outcome, paired with the number of rows that its table held afterwards."""
         if loads:
             entries = [{**self._entry(outcome), "stored_rows": stored} for outcome, stored in loads]
-            arrow = pa.Table.from_pylist(entries, to_arrow_schema(LOG_SCHEMA))
-            self._journal.append(self.spark.createDataFrame(arrow).hint("rebalance"))
+            arrow = pa.table({name: [entry.get(name) for entry in entries] for name in LOG_SCHEMA.names})
+            self._journal.append(self.spark.createDataFrame(arrow, LOG_SCHEMA).hint("rebalance"))
 
     @contextmanager
     def attempt(self, dataset: str) -> Iterator[None]:

@@ -108,10 +108,8 @@ def sample_rows(spark: SparkSession, source_dir: str, count: int = 3) -> DataFra
 
 def missing_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values in every declared column of the four large datasets."""
-    return _by_source(
-        (dataset.feed, profile.missing_counts(current_rows(spark, source_dir, dataset, null_keys=True), dataset.columns))
-        for dataset in _LARGE_DATASETS
-    )
+    tables = zip(_LARGE_DATASETS, current_tables(spark, source_dir, *_LARGE_DATASETS, null_keys=True))
+    return _by_source((dataset.feed, profile.missing_counts(rows, dataset.columns)) for dataset, rows in tables)
 
 
 def coverage_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.bonds.tape import VALID
+from tickloom.datasets import BOND_TRADES
 from tickloom.functions.dates import month_start
 from tickloom.functions.market import closing_price, is_dividend, is_split
 from tickloom.operators.ordered import rank_within
@@ -69,10 +71,8 @@ def bond_scores(trades: DataFrame) -> DataFrame:
     A month with too few trades is compared with the bond's whole history, by that history's wider spread.
     Both medians are mergeable sketches, so a bond that trades far more than the rest is no burden.
     """
-    valid = trades.where(F.col("trc_st") == "T").select(
-        "cusip_id", "trd_exctn_dt", "trd_exctn_tm", "entrd_vol_qt", "rptd_pr", month_start("trd_exctn_dt").alias("month")
-    )
-    valid = materialize(valid, "trades")
+    valid = materialize(trades.where(F.col("trc_st") == VALID).select(*BOND_TRADES.key), "trades")
+    valid = valid.withColumn("month", month_start("trd_exctn_dt"))
     log_price = F.log("rptd_pr")
     quartiles = F.percentile_approx(log_price, [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
     known = F.when(F.count(log_price) >= _MIN_TRADES_FOR_A_LEVEL, quartiles)

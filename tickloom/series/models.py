@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import month_number
+from tickloom.session import materialize
 
 MIN_VALUES_TO_FORECAST = 12
 
@@ -60,9 +61,11 @@ def nowcast(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     series that point upwards.
     """
     direct = catalog.select("series_code", F.col("dataset").isin(*ACTIVITY_DATASETS).cast("int").alias("direct"))
-    surprises = _surprises(readings).join(direct, "series_code")
+    surprises = materialize(_surprises(readings).join(direct, "series_code"), "surprises")
     surprise, is_direct = F.col("surprise"), F.col("direct")
-    totals = surprises.groupBy("month_end").agg(F.sum(surprise * is_direct).alias("total"), F.sum(is_direct).alias("count"))
+    totals = surprises.groupBy("month_end").agg(
+        F.sum(surprise * is_direct).alias("total"), F.sum(is_direct).alias("count")
+    )
 
     others = F.try_divide(F.col("total") - surprise * is_direct, F.col("count") - is_direct)
     earlier = Window.partitionBy("series_code").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)

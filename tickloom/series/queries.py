@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.datasets import REVISED_SERIES_PREFIX, SERIES_LATEST, SERIES_VINTAGES
 from tickloom.operators.filters import only_listed
+from tickloom.operators.joins import prefilter
 from tickloom.operators.merge import keep_last
 from tickloom.series import models, requests, revisions
 from tickloom.session import materialize
@@ -134,8 +135,9 @@ def macro_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
     count as known from the day after their date.
     """
     catalog = read_feed(spark, source_dir, "series_catalog")
-    unrevised = catalog.where(~F.col("dataset").startswith(REVISED_SERIES_PREFIX))
-    prices = _latest_values(only_listed(read_responses(spark, source_dir, LATEST), "series_code", unrevised))
+    unrevised = catalog.where(~F.col("dataset").startswith(REVISED_SERIES_PREFIX)).select("series_code")
+    price_pages = prefilter(read_responses(spark, source_dir, LATEST), unrevised)
+    prices = only_listed(_latest_values(price_pages), "series_code", unrevised)
     published = prices.withColumns({"realtime_start": F.date_add("date", 1), "realtime_end": F.lit(date.max)})
     vintages = materialize(_vintages(spark, source_dir).unionByName(published), "vintages")
     first, last = vintages.agg(F.min("realtime_start"), F.last_day(F.max("realtime_start"))).first()

@@ -14,6 +14,8 @@ from tickloom.spec import ARRIVAL
 # The service answers for at most this many release dates at a time.
 MAX_RELEASES_PER_REQUEST = 2_000
 
+_PUBLICATION_DAYS = 7
+
 
 def release_windows(responses: DataFrame, size: int = MAX_RELEASES_PER_REQUEST) -> DataFrame:
     """Cut each series' newest readable list of release dates into consecutive windows of ``size`` dates."""
@@ -68,7 +70,7 @@ def staleness(observations: DataFrame, catalog: DataFrame, allowed_steps: int =
         .agg(F.max("date").alias("last_date"), F.median("step").alias("step_days"))
     )
     listed = materialize(catalog.select("series_code", "dataset").join(rhythms, "series_code", "left"), "rhythms")
-    allowed = 7 + allowed_steps * F.coalesce("step_days", F.lit(0))
-    return listed.withColumn("days_behind", F.datediff(listed.agg(F.max("last_date")).scalar(), "last_date")).withColumn(
-        "stale", F.coalesce(F.col("days_behind") > allowed, F.lit(True))
-    )
+    newest = listed.agg(F.max("last_date")).scalar()
+    overdue = F.col("days_behind") > _PUBLICATION_DAYS + allowed_steps * F.coalesce("step_days", F.lit(0))
+    behind = listed.withColumn("days_behind", F.datediff(newest, "last_date"))
+    return behind.withColumn("stale", F.isnull("last_date") | overdue)

@@ -88,7 +88,11 @@ def summary(vintages: DataFrame) -> DataFrame:
     return (
         vintages.where(F.isnotnull("value"))
         .groupBy(*OBSERVATION)
-        .agg(F.count("*").alias("vintages"), F.abs(revision).alias("revision"), F.min("realtime_start").alias("released"))
+        .agg(
+            F.count("*").alias("vintages"),
+            F.abs(revision).alias("revision"),
+            F.min("realtime_start").alias("released"),
+        )
         .groupBy("series_code")
         .agg(
             F.count("*").alias("observations"),
@@ -113,4 +117,5 @@ def disagreements(latest: DataFrame, history: DataFrame) -> DataFrame:
         .when(~F.col("latest_value").eqNullSafe(F.col("history_value")), "different")
     )
     both = side(latest, "latest").join(side(history, "history"), OBSERVATION, "full")
-    return both.select(*OBSERVATION, problem.alias("problem"), "latest_value", "history_value").where("problem IS NOT NULL")
+    compared = both.select(*OBSERVATION, problem.alias("problem"), "latest_value", "history_value")
+    return compared.where(F.isnotnull("problem"))

@@ -46,7 +46,9 @@ def current_rows(
     return keep_last(rows, dataset.key, ARRIVAL)
 
 
-def current_tables(spark: SparkSession, source_dir: str, *datasets: Dataset, null_keys: bool = False) -> list[DataFrame]:
+def current_tables(
+    spark: SparkSession, source_dir: str, *datasets: Dataset, null_keys: bool = False
+) -> list[DataFrame]:
     """``current_rows`` of several datasets."""
     return [current_rows(spark, source_dir, dataset, null_keys=null_keys) for dataset in datasets]
 

@@ -103,28 +103,28 @@ def page_sizes(pages: DataFrame) -> DataFrame:
 def flatten(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by one row per observation: its ``position`` and its four fields, still as text.
 
-    A page that isn't a JSON object with an array of observations gives one row at position ``WHOLE_PAGE``.
+    No page vanishes. An empty one gives a row without a position, and one that isn't a JSON object with an
+    array of observations gives a row at position ``WHOLE_PAGE``.
     """
     # One element that isn't an object spoils the typed parse. Only such pages are parsed piece by piece.
     typed = _parse_body(f"observations: array<{_OBSERVATION}>")["observations"]
     pieces = _parse_body("observations: array<string>")["observations"]
     listed = F.coalesce(typed, F.transform(pieces, lambda piece: F.from_json(piece, _OBSERVATION)))
     request = [name for name in pages.columns if name != "body"]
-    parsed = pages.select(*request, F.explode(F.array(listed)).alias("_listed"))
-    placeholder = F.array(F.lit(None).cast(_OBSERVATION))
     return (
-        parsed.withColumn("_unreadable", F.col("_listed").isNull())
-        .select(*request, "_unreadable", F.posexplode(F.coalesce("_listed", placeholder)).alias("_at", "_item"))
-        .select(*request, F.when(F.col("_unreadable"), WHOLE_PAGE).otherwise(F.col("_at")).alias("position"), "_item.*")
+        pages.select(*request, F.explode(F.array(listed)).alias("_listed"))
+        .withColumn("_unreadable", F.when(F.isnull("_listed"), WHOLE_PAGE))
+        .select(*request, "_unreadable", F.posexplode_outer("_listed").alias("_position", "_item"))
+        .select(*request, F.coalesce("_position", "_unreadable").alias("position"), "_item.*")
     )
 
 
 def parse_observations(pages: DataFrame) -> DataFrame:
-    """``flatten`` with typed fields, ``has_value`` (false for ``NO_VALUE``) and ``problem``.
+    """``flatten`` with typed fields, ``has_value`` (false for ``NO_VALUE`` and for empty pages) and ``problem``.
 
-    ``problem`` is null for a readable observation, and otherwise ``page``, ``date`` or ``value``.
+    ``problem`` is null for what is readable, and otherwise ``page``, ``date`` or ``value``.
     """
-    text = F.col("_text")
+    text, is_empty_page = F.col("_text"), F.isnull("position")
     typed = flatten(pages).withColumns(
         {
             **{name: parse_date(F.col(name)) for name in ("date", "realtime_start", "realtime_end")},
@@ -134,11 +134,13 @@ def parse_observations(pages: DataFrame) -> DataFrame:
     )
     undated_vintage = (F.col("kind") == VINTAGES) & (F.isnull("realtime_start") | F.isnull("realtime_end"))
     problem = (
-        F.when(F.col("position") == WHOLE_PAGE, "page")
+        F.when(is_empty_page, None)
+        .when(F.col("position") == WHOLE_PAGE, "page")
         .when(F.isnull("date") | undated_vintage, "date")
         .when((text != NO_VALUE) & F.isnull("value"), "value")
     )
-    return typed.withColumns({"has_value": ~text.eqNullSafe(NO_VALUE), PROBLEM: problem}).drop("_text")
+    has_value = ~(is_empty_page | text.eqNullSafe(NO_VALUE))
+    return typed.withColumns({"has_value": has_value, PROBLEM: problem}).drop("_text")
 
 
 def usable(parsed: DataFrame) -> DataFrame:

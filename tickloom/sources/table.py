@@ -4,18 +4,19 @@ Overwriting a Parquet folder in place destroys it if the job dies halfway. So ev
 folder and takes effect through a small commit file that lists the folders now in force::
 
     stock_days/
-        write=1-9f2c/year=2022/part-....snappy.parquet
-        write=1-9f2c/year=2023/...      superseded
-        write=2-41ab/year=2023/...
-        _commits/00000002.json          2022 from the first write, 2023 from the second
+        _data/write=1-9f2c/year=2022/part-....snappy.parquet
+        _data/write=1-9f2c/year=2023/...    superseded
+        _data/write=2-41ab/year=2023/...
+        _commits/00000002.json              2022 from the first write, 2023 from the second
 
 Data files are never changed, moved or removed. A reader keeps the state that it opened, a stopped write
 leaves only a folder that no commit names, and every earlier state can still be read. One job writes to a
-table at a time.
+table at a time. The underscores make a plain Parquet read of the folder fail instead of mixing the states.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -34,6 +35,7 @@ from tickloom.session import scratch_dir
 from tickloom.sources.folder import Folder
 from tickloom.spec import YEAR, TableSpec
 
+_DATA = "_data"
 _COMMITS = "_commits"
 _SPARK_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_LABEL = 64
@@ -47,16 +49,31 @@ class TableError(RuntimeError):
 
 
 class Footprint(NamedTuple):
-    """The splits that incoming rows touch and the size of their keys."""
+    """The splits that incoming rows touch and the size of their keys. Unmeasured keys aren't broadcast."""
 
     splits: Sequence[str]
-    key_bytes: int
+    key_bytes: float = math.inf
+
+    @classmethod
+    def of_rows(cls, spec: TableSpec, rows: DataFrame) -> Footprint:
+        """Measured by one pass over the rows."""
+        return cls(*rows.agg(*footprint_columns(rows, spec, F.lit(True))).first())
+
+    @classmethod
+    def of_days(cls, spec: TableSpec, days: Iterable[date | None]) -> Footprint:
+        """For rows on these days, in a table that is split by year or not at all."""
+        if spec.split_by not in (YEAR, None):
+            raise ValueError(f"the splits of {spec.name} don't follow from dates")
+        return cls(sorted({str(day.year) if day and spec.split_by else _UNLABELLED for day in days}))
 
 
 class _State(NamedTuple):
     commit: int
     folders: Mapping[str, str]
 
+    def touched_by(self, footprint: Footprint) -> list[str]:
+        return [self.folders[label] for label in footprint.splits if label in self.folders]
+
 
 def footprint_columns(rows: DataFrame, spec: TableSpec, counted: Column) -> list[Column]:
     """Aggregates that give the ``Footprint`` of the ``counted`` rows, to share a pass with other checks."""
@@ -80,6 +97,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
+        self._data = Folder(spark, self.folder.path_of(_DATA))
 
     @classmethod
     def under(cls, spark: SparkSession, data_root: str, spec: TableSpec) -> Table:
@@ -130,8 +148,7 @@ class Table:
         """Folders that none of the newest ``keep_commits`` states reads, for a retention policy to expire."""
         states = [self._state(commit) for commit in self.commits()[-keep_commits:]]
         used = {name.split("/")[0] for state in states for name in state.folders.values()}
-        writes = [name for name in self.folder.children() if name.startswith("write=")]
-        return [self.folder.path_of(name) for name in writes if name not in used]
+        return [self._data.path_of(name) for name in self._data.children() if name not in used]
 
     def upsert(
         self,
@@ -153,10 +170,10 @@ class Table:
         spec, state = self.spec, self._state()
         order_by = spec.versioned_by or order_by
         rows = convert_or_fail(rows, spec.schema, order_by)
-        footprint = footprint or Footprint(*rows.agg(*footprint_columns(rows, spec, F.lit(True))).first())
+        footprint = footprint or Footprint.of_rows(spec, rows)
         if not footprint.splits:
             return
-        touched = [state.folders[label] for label in footprint.splits if label in state.folders]
+        touched = state.touched_by(footprint)
         if touched:
             merge = merge_by_version if spec.versioned_by else merge_new_wins
             few_keys = footprint.key_bytes <= joins.BROADCAST_BYTES
@@ -171,7 +188,9 @@ class Table:
 
     def preview(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Each key of ``rows`` with the ``action`` that ``upsert`` would take. Nothing is written."""
-        return classify_changes(self.read(), conform(rows, self.spec, order_by), self.spec.key)
+        rows = convert_or_fail(rows, self.spec.schema, order_by)
+        stored = self._scan(self._state().touched_by(Footprint.of_rows(self.spec, rows)))
+        return classify_changes(stored, conform(rows, self.spec, order_by), self.spec.key)
 
     def replace(self, rows: DataFrame, *, keep_other_splits: bool = False) -> None:
         """Make ``rows``, one per key, the whole table, or the whole of the splits that they fall in."""
@@ -184,7 +203,7 @@ class Table:
         if commit is not None and commit not in commits:
             raise TableError(f"{self.folder.path} has no commit {commit}")
         if not commits:
-            if any(not name.startswith(("_", ".")) for name in self.folder.children()):
+            if any(name == _DATA or not name.startswith(("_", ".")) for name in self.folder.children()):
                 raise TableError(f"{self.folder.path} holds files but no commit: it is damaged or no table")
             return _State(0, {})
         commit = commits[-1] if commit is None else commit
@@ -203,10 +222,10 @@ class Table:
         schema = T.StructType(list(self.spec.schema))
         if self.spec.split_by == YEAR:
             schema.add(YEAR, T.IntegerType())
-        paths = [self.folder.path_of(name) for name in folders]
+        paths = [self._data.path_of(name) for name in folders]
         if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.fieldNames())
 
     def _write(self, rows: DataFrame, state: _State) -> dict[str, str]:
@@ -215,12 +234,12 @@ class Table:
             self._commit(0, {})
         name = f"write={state.commit + 1}-{uuid4().hex[:12]}"
         if self.spec.split_by is None:
-            rows.write.parquet(self.folder.path_of(name), compression="snappy")
+            rows.write.parquet(self._data.path_of(name), compression="snappy")
             return {_UNLABELLED: name}
         split = YEAR if self.spec.split_by == YEAR else f"by_{self.spec.split_by}"
         writer = rows.withColumn(split, _split_value(self.spec)).write.partitionBy(split)
-        writer.parquet(self.folder.path_of(name), compression="snappy")
-        children = [child for child in self.folder.children(name) if child.startswith(f"{split}=")]
+        writer.parquet(self._data.path_of(name), compression="snappy")
+        children = [child for child in self._data.children(name) if child.startswith(f"{split}=")]
         return {_label_of(child): f"{name}/{child}" for child in children}
 
     def _commit(self, number: int, folders: Mapping[str, str]) -> None:

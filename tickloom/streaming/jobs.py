@@ -16,7 +16,7 @@ from tickloom.quality.runs import daily_health
 from tickloom.series.requests import unreadable
 from tickloom.sources import pages
 from tickloom.sources.journal import Journal
-from tickloom.sources.table import Table
+from tickloom.sources.table import Footprint, Table
 from tickloom.spec import ARRIVAL, YEAR, TableSpec, columns
 from tickloom.streaming.landing import Landing
 
@@ -134,12 +134,8 @@ def _follow_by_day(
         # Sorted files let later reads skip other days by their Parquet statistics.
         added = journal.append(increment.sortWithinPartitions(day))
         days = [row[0] for row in added.select(day).distinct().collect()]
-        touched = on_days(spec.date_column, days)
-        summary = summarise(journal.read().where(touched)).persist()
-        try:
-            table.upsert(summary)
-        finally:
-            summary.unpersist()
+        summary = summarise(journal.read().where(on_days(spec.date_column, days)))
+        table.upsert(summary, footprint=Footprint.of_days(spec, days))
 
     landing.run(stream, update, _state_dir(data_root, spec, "checkpoint"))
     return table
