@@ -54,7 +54,7 @@ def large_feeds() -> str:
 
 @pytest.fixture(scope="session")
 def rough_feeds(medium_feeds: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The medium feeds with damage made up for the tests: nulls, NaN, copied rows and reordered batches."""
+    """The medium feeds with damage made up for the tests: nulls, odd numbers, moved dates and copied rows."""
     folder = tmp_path_factory.mktemp("rough")
     random = np.random.default_rng(7)
     for feed in FEEDS:
@@ -79,13 +79,17 @@ def _damaged(table: pa.Table, name: str, random: np.random.Generator) -> pa.Chun
     """Rows with one ``seq`` are copies of each other, so they get the same damage."""
     identity = table["seq"].to_numpy() if "seq" in table.column_names else np.arange(len(table))
 
-    def sometimes(values: pa.ChunkedArray, value: object) -> pa.ChunkedArray:
+    def sometimes(values: pa.ChunkedArray, instead: object) -> pa.ChunkedArray:
         chosen = random.random(identity.max() + 1)[identity] < 0.015
-        return pc.if_else(chosen, pa.scalar(value, values.type), values)
+        return pc.if_else(chosen, instead, values)
 
     column = table[name]
     if name == "batch":
-        return sometimes(column, 3)
+        return sometimes(column, pa.scalar(3, column.type))
     if name in _NEVER_NULL:
         return column
-    return sometimes(sometimes(column, np.nan) if pa.types.is_floating(column.type) else column, None)
+    if pa.types.is_floating(column.type):
+        column = sometimes(sometimes(sometimes(column, pc.negate(column)), 0.0), np.nan)
+    if pa.types.is_date(column.type):
+        column = sometimes(column, pc.subtract(column.cast(pa.int32()), np.int32(100)).cast(column.type))
+    return sometimes(column, None)

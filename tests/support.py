@@ -54,6 +54,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(statement: str, source_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with the feeds of a folder as views."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for feed in FEEDS:
             files = f"read_parquet('{source_dir}/{feed}.parquet', can_have_nan = true)"
             connection.execute(f"CREATE VIEW {feed} AS FROM {files}")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, day, rows_of, run_sql
 from tickloom import cli, datasets
 from tickloom.catalog import all_queries
 from tickloom.plans.bars import TICKER_MAPPING
@@ -80,6 +81,14 @@ def test_backfill_goes_on_where_it_stopped(run, tmp_path, expected):
     assert_same_rows(pq.read_table(tmp_path / "plain"), expected("load_treasury_days"))
 
 
+def test_plain_files_are_imported_with_the_declared_types(spark, run, root, tmp_path):
+    spells = {"permno": [7.0, float("nan")], "start": ["1993-01-04", "1994-01-03"], "ending": [None, "1995-01-02"]}
+    pq.write_table(pa.table(spells), tmp_path / "spells.parquet")
+    run(f"import index_membership {tmp_path}/spells.parquet ROOT")
+    stored = Table.under(spark, root, datasets.INDEX_MEMBERSHIP).read()
+    assert rows_of(stored) == [(None, day("1994-01-03"), day("1995-01-02")), (7, day("1993-01-04"), None)]
+
+
 def test_a_database_table_is_inspected_and_fetched(spark, run, root, small_feeds, tmp_path, expected):
     membership = datasets.INDEX_MEMBERSHIP
     database = embedded_copy(current_rows(spark, small_feeds, membership, null_keys=True), "members")

@@ -11,12 +11,14 @@ import pytest
 
 from tests.support import assert_same_rows, day, frame, rows_of, run_sql
 from tickloom import datasets
+from tickloom.operators import joins
 from tickloom.plans import bars, queries
 from tickloom.plans.actions import load_actions
 from tickloom.plans.backfill import backfill, backfill_from_feed, load_new_slices
 from tickloom.plans.batches import prepare_load
 from tickloom.plans.data_root import choose_datasets, load_datasets, preview_datasets, save_declaration
 from tickloom.plans.run_log import RunLog
+from tickloom.sources.feeds import read_feed_or_empty
 from tickloom.sources.table import Table
 from tickloom.spec import YEAR, Dataset, columns
 from tickloom.sql import sql_for
@@ -38,7 +40,8 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path), CODES)
 
 
-def test_a_bad_batch_is_rejected_whole_and_later_ones_still_load(spark, table):
+@pytest.mark.parametrize("together", [False, True])
+def test_a_bad_batch_is_rejected_whole_and_later_ones_still_load(spark, table, together):
     delivered = [
         (0, 9, 1, FIRST, 1.0),
         (0, 8, 1, FIRST, 2.0),
@@ -50,7 +53,8 @@ def test_a_bad_batch_is_rejected_whole_and_later_ones_still_load(spark, table):
     ]
     load = prepare_load(table, frame(spark, DELIVERY, delivered))
     assert load.preview() == {"insert": 2, "update": 0, "unchanged": 0, "rejected": 2}
-    outcomes = load.run()
+    outcomes = load.run(together=together)
+    assert table.commits() == ([0, 1] if together else [0, 1, 2])
     assert [(found.batch, found.status, found.row_count) for found in outcomes] == [
         (0, "success", 2),
         (1, "failed", 0),
@@ -122,6 +126,15 @@ def test_a_broken_feed_is_logged_and_stops_nothing_else(spark, small_feeds, tmp_
         assert_same_rows(Table.under(spark, str(root), dataset).read().toArrow(), expected)
 
 
+def test_an_absent_feed_can_be_read_as_empty_but_a_damaged_one_cannot(spark, tmp_path):
+    absent = read_feed_or_empty(spark, str(tmp_path), "codes", CODES.schema)
+    assert (absent.schema, absent.count()) == (CODES.schema, 0)
+    # The damage is made up for the test.
+    (tmp_path / "codes.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="CANNOT_READ_FILE_FOOTER"):
+        read_feed_or_empty(spark, str(tmp_path), "codes", CODES.schema)
+
+
 def test_a_dry_run_leaves_the_data_root_alone(spark, small_feeds, tmp_path):
     previews = preview_datasets(spark, small_feeds, str(tmp_path), ["series_vintages"])
     expected = run_sql(sql_for(queries.load_series_vintages), small_feeds).num_rows
@@ -185,3 +198,10 @@ def test_actions_can_be_restricted_to_one_kind(spark, tmp_path):
     assert rows_of(tables["dividend"].read()) == [(1, FIRST, 1.0, 0.5)]
     with pytest.raises(ValueError, match="exclude each other"):
         load_actions(distributions, str(tmp_path), dividends_only=True, splits_only=True)
+
+
+@pytest.mark.parametrize("query", [queries.load_daily_bars, queries.skip_loaded_tickers, queries.retry_failed_tickers])
+def test_loads_give_the_same_rows_when_no_list_fits_a_broadcast(spark, rough_feeds, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    assert_same_rows(query(spark, rough_feeds).toArrow(), run_sql(sql_for(query), rough_feeds))

@@ -116,17 +116,26 @@ def test_the_bootstrap_recovers_the_curve_that_priced_the_bonds(spark):
         times, flows = cash_flows(coupon, term / 365.25)
         price = flows @ np.exp(np.interp(times, knots, log_discounts))
         rows.append((TODAY, TODAY + timedelta(int(term)), None, None, (1 - 2 * times[-1]) * coupon / 2, price))
-    schema = "caldt date, tdmat date, tdyld double, tdprc double, tdaccint double, tdnomprc double"
-    _, _, years, issues, discounts, zeros, rates = zip(*rows_of(curves.zero_curves(frame(spark, schema, rows))))
+    schema = "kycrspid int, caldt date, tdmat date, tdyld double, tdprc double, tdaccint double, tdnomprc double"
+    quotes = frame(spark, schema, [(issue, *row) for issue, row in enumerate(rows)])
+    _, _, years, issues, discounts, zeros, rates = zip(*rows_of(curves.zero_curves(quotes)))
     assert issues == (1, 1, 1, 1, 2, 1)
     np.testing.assert_allclose(discounts, np.exp(log_discounts[1:]))
     np.testing.assert_allclose((1 + np.array(zeros) / 200) ** (-2 * np.array(years)), discounts)
     np.testing.assert_allclose(rates, 200 * np.expm1(forwards / 2))
 
 
-def test_zero_rates_of_delivered_quotes_lie_near_their_yields(spark, rough_feeds):
-    yields = current_frame(rough_feeds, TREASURY_DAYS).query("tdmat > caldt").groupby(["caldt", "tdmat"]).tdyld.mean()
+def test_every_sound_quote_is_on_the_zero_curve(spark, medium_feeds):
+    quotes = current_frame(medium_feeds, TREASURY_DAYS).query("tdmat > caldt")
+    zeros = to_pandas(bootstrap_zero_curve(spark, medium_feeds)).set_index(["caldt", "tdmat"])
+    assert zeros.issues.to_dict() == quotes.groupby(["caldt", "tdmat"]).size().to_dict()
+
+
+def test_damaged_quotes_neither_bend_the_zero_curve_nor_displace_sound_ones(spark, rough_feeds, medium_feeds):
+    quotes = current_frame(rough_feeds, TREASURY_DAYS).query("tdmat > caldt and tdyld > 0")
+    undamaged = quotes.merge(current_frame(medium_feeds, TREASURY_DAYS))
     zeros = to_pandas(bootstrap_zero_curve(spark, rough_feeds)).set_index(["caldt", "tdmat"]).zero_rate
-    assert len(zeros) > 0.98 * len(yields)
-    assert (zeros - yields).abs().median() < 0.05
-    assert (zeros - yields).abs().max() < 1
+    gaps = (zeros - quotes.groupby(["caldt", "tdmat"]).tdyld.mean()).abs()
+    assert set(zip(undamaged.caldt, undamaged.tdmat)) <= set(zeros.index)
+    assert gaps.median() < 0.05
+    assert gaps.max() < 1

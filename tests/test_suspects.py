@@ -10,7 +10,7 @@ from tests.support import day, frame
 from tickloom.quality import suspects
 
 START = day("2022-01-01")
-DAYS = "permno bigint, date date, prc double, vol double, cfacshr double"
+DAYS = "permno bigint, date date, prc double, vol double, cfacshr double, low double, high double"
 EVENTS = "permno bigint, date date, divamt double, facshr double"
 TRADES = "cusip_id string, trd_exctn_dt date, trd_exctn_tm string, entrd_vol_qt double, rptd_pr double, trc_st string"
 
@@ -29,13 +29,15 @@ def test_misprints_are_flagged_but_crashes_splits_and_wild_stocks_are_not(spark)
     calm[90:] *= 0.5
     calm[[20, 40, 60, 150, 170]] *= [10, 0, 1.3, -1, 0.7]
     wild[60] *= 1.3
-    rows = [(1, START + timedelta(n), None if n == 21 else calm[n], 1.0, factors[n]) for n in range(200)]
-    rows += [(2, START + timedelta(n), wild[n], None, 1.0) for n in range(200)]
+    rows = [(1, START + timedelta(n), None if n == 21 else calm[n], 1.0, factors[n], None, None) for n in range(200)]
+    rows += [(2, START + timedelta(n), wild[n], None, 1.0, wild[n], 1.1 * wild[n]) for n in range(200)]
+    rows += [(3, START, 10.05, None, 1.0, 9.9, 10.0)]
     special_dividend = frame(spark, EVENTS, [(1, START + timedelta(170), 8.0, 0.0)])
     assert flagged(suspects.stock_scores(frame(spark, DAYS, rows), special_dividend)) == [
         ("1", 40, "not_positive"),
         ("1", 20, "decimal_shift"),
         ("1", 60, "outlier"),
+        ("3", 0, "outlier"),
     ]
 
 
@@ -45,6 +47,7 @@ def test_bond_trades_are_judged_by_their_own_bond_and_month(spark):
     rows = [("BUSY", START + timedelta(n), "10:00:00", 1.0, price, "T") for n, price in enumerate(prices)]
     rows += [("BUSY", START, "11:00:00", 1.0, 5.0, "C"), ("ONCE", START, "11:00:00", 1.0, 20.0, "T")]
     rows += [("THIN", START + timedelta(40 * n), "10:00:00", 1.0, p, "T") for n, p in enumerate([99, 98, 300, 100])]
+    rows += [("SLOW", START + timedelta(200 * n), "10:00:00", 1.0, p, "T") for n, p in enumerate([99, 98, 97, 75])]
     assert sorted(flagged(suspects.bond_scores(frame(spark, TRADES, rows)))) == [
         ("BUSY", 30, "decimal_shift"),
         ("BUSY", 200, "outlier"),

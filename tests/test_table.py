@@ -17,8 +17,8 @@ from tests.support import day, frame, rows_of
 from tickloom.operators import joins
 from tickloom.operators.conform import MissingColumnsError
 from tickloom.sources.journal import Journal
-from tickloom.sources.table import Table, TableError
-from tickloom.spec import YEAR, TableSpec, columns
+from tickloom.sources.table import Footprint, Table, TableError
+from tickloom.spec import DAY, MONTH, YEAR, TableSpec, columns
 
 ROW = "id int, date date, value double"
 PLAIN = TableSpec("prices", columns(ROW), ("id", "date"))
@@ -65,6 +65,7 @@ def test_untouched_years_keep_their_snappy_files(spark, table):
     table.upsert(frame(spark, ROW, [(2, NEW, 9.0)]))
     assert {path: path.stat().st_mtime_ns for path in local_files(table.read(year=2021))} == before
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in before} == {"SNAPPY"}
+    assert [Path(folder).name for folder in table.unused_folders()] == ["year=2022"]
 
 
 def test_a_date_range_opens_only_its_own_years(table):
@@ -75,6 +76,29 @@ def test_a_date_range_opens_only_its_own_years(table):
     assert table.years() == [2021, 2022]
 
 
+@pytest.mark.parametrize(("period", "folder"), [(MONTH, "by_month=2022-01"), (DAY, "by_day=2022-01-01")])
+def test_a_table_can_be_split_more_finely(spark, tmp_path, period, folder):
+    table = Table(spark, str(tmp_path), replace(PLAIN, split_by=period))
+    table.upsert(frame(spark, ROW, [(1, OLD, 1.0), (1, NEW, 2.0), (1, day("2022-02-01"), 3.0), (1, None, 4.0)]))
+    table.upsert(frame(spark, ROW, [(2, NEW, 5.0)]))
+    assert [Path(unused).name for unused in table.unused_folders()] == [folder]
+    assert {path.parent.name for path in local_files(table.read(NEW, day("2022-01-31")))} == {folder}
+    assert values(table.read()) == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert table.years() == [2021, 2022]
+
+
+def test_a_mistyped_year_is_a_year_like_any_other(spark, table):
+    for number in (1, 2):
+        table.upsert(frame(spark, ROW, [(number, day("0202-01-01"), 9.0)]))
+    assert [(row[0], row[3]) for row in rows_of(table.read(end=day("1999-12-31")))] == [(1, 202), (2, 202)]
+
+
+def test_rows_outside_the_measured_splits_never_displace_stored_ones(spark, table):
+    with pytest.raises(TableError, match="changed after they were measured"):
+        table.upsert(frame(spark, ROW, [(9, OLD, 9.0)]), footprint=Footprint.of_days(YEARLY, [NEW]))
+    assert values(table.read()) == [1.0, 2.0, 3.0, 4.0]
+
+
 def test_any_text_can_name_a_split(spark, tmp_path):
     schema = "exchange string, id int, value double"
     table = Table(spark, str(tmp_path), TableSpec("bars", columns(schema), ("exchange", "id"), split_by="exchange"))
@@ -105,7 +129,7 @@ def test_a_write_without_a_commit_is_never_read(spark, table):
         with pytest.raises(KeyboardInterrupt):
             target.upsert(frame(spark, ROW, [(9, NEW, 9.0)]), before_commit=stop)
         assert rows_of(target.read()) == before
-        assert len(target.unused_writes()) == 1
+        assert len(target.unused_folders()) == 1
         target.upsert(frame(spark, ROW, [(8, NEW, 8.0)]))
         assert rows_of(target.read()) == [*before, (8, NEW, 8.0, 2022)]
 
@@ -125,8 +149,8 @@ def test_earlier_states_stay_readable(spark, table):
     assert values(table.read()) == [7.0]
     assert values(opened) == values(table.read(commit=1)) == [1.0, 2.0, 3.0, 4.0]
     assert table.commits() == [0, 1, 2]
-    assert len(table.unused_writes()) == 1
-    assert table.unused_writes(keep_commits=2) == []
+    assert len(table.unused_folders()) == 1
+    assert table.unused_folders(keep_commits=2) == []
 
 
 def test_a_damaged_table_is_an_error_not_an_empty_table(spark, table, tmp_path):

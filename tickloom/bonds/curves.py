@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import years_between
@@ -27,6 +27,9 @@ _COARSE_DECAYS = 64
 _FINE_DECAYS = 129
 _NEWTON_STEPS = 50
 
+# How far, in percentage points, a quote's price may stray from its yield and still be used.
+_GREATEST_YIELD_GAP = 0.25
+
 
 def curve_points(treasuries: DataFrame) -> DataFrame:
     """Per day and maturity: ``years`` to go, the mean yield as ``rate``, and the issues' number and variance."""
@@ -95,11 +98,8 @@ def zero_curves(treasuries: DataFrame) -> DataFrame:
     Rates are in percent, compounded half-yearly like the quoted yields. The forward rate is that from the
     previous maturity, and is taken as constant in between. Issues that mature together count as one portfolio.
     """
-    price = F.coalesce("tdnomprc", F.col("tdprc") + F.col("tdaccint"))
     portfolios = (
-        treasuries.where(F.col("tdmat") > F.col("caldt"))
-        .select("caldt", "tdmat", price.alias("price"), _coupon_payment(price).alias("payment"))
-        .where((F.col("price") > 0) & F.isnotnull("payment"))
+        _sound_quotes(treasuries)
         .groupBy("caldt", "tdmat")
         .agg(F.count("*").alias("issues"), F.avg("price").alias("price"), F.avg("payment").alias("payment"))
         .withColumn("years", years_between("caldt", "tdmat"))
@@ -140,16 +140,27 @@ def _fit_day(points: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(points["caldt"].iloc[0], issues.sum(), *solutions[best], fine[best], rmse)])
 
 
-def _coupon_payment(price: Column) -> Column:
-    """The half-yearly payment, which quotes don't state: implied by the yield, or else by the accrued interest."""
-    periods = 2 * years_between("caldt", "tdmat")
-    payments = F.ceil(periods)
-    first = periods - payments + 1
+def _sound_quotes(treasuries: DataFrame) -> DataFrame:
+    """Quotes with their full ``price`` and half-yearly ``payment``, less those that contradict their own yield.
+
+    The feed doesn't state coupons. Each quote implies one, through its yield or else its accrued interest, and
+    an issue's is the median of those. A wrong price must not pass, as it would bend the whole curve beyond it.
+    """
+    years, price, payment = years_between("caldt", "tdmat"), F.col("price"), F.col("payment")
+    payments = F.ceil(2 * years)
+    first = 2 * years - payments + 1
     rate = F.log1p(F.col("tdyld") / 200)
     annuity = F.exp(-rate * first) * F.coalesce(F.try_divide(F.expm1(-rate * payments), F.expm1(-rate)), payments)
-    from_yield = F.try_divide(price - PAR * F.exp(-rate * periods), annuity)
-    implied = F.coalesce(from_yield, F.try_divide("tdaccint", 1 - first))
-    return F.when(implied < 0, 0.0).otherwise(implied)
+    principal = PAR * F.exp(-rate * 2 * years)
+    implied = F.coalesce(F.try_divide(price - principal, annuity), F.try_divide("tdaccint", 1 - first))
+    yield_gap = 100 * F.abs(F.try_divide(payment * annuity + principal - price, price * years))
+    return (
+        treasuries.withColumn("price", F.expr("if(tdnomprc > 0, tdnomprc, tdprc + tdaccint)"))
+        .where((F.col("tdmat") > F.col("caldt")) & (price > 0))
+        .withColumn("payment", F.median(implied).over(Window.partitionBy("kycrspid")))
+        .where(payment.isNotNull() & (F.coalesce(yield_gap, F.lit(0)) <= _GREATEST_YIELD_GAP))
+        .select("caldt", "tdmat", "price", F.greatest(payment, F.lit(0.0)).alias("payment"))
+    )
 
 
 def _bootstrap_day(portfolios: pd.DataFrame) -> pd.DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import all_queries
-from tickloom.datasets import DATASETS, SERIES_LATEST, SERIES_VINTAGES, dataset_named
+from tickloom.datasets import DATASETS, DISTRIBUTIONS, SERIES_DATASETS, SERIES_LATEST, dataset_named
 from tickloom.operators.filters import only_listed
 from tickloom.operators.profile import profile
 from tickloom.plans import bars
@@ -39,6 +39,7 @@ _STREAMS = {
 }
 
 _SHOWN_ROWS = 50
+_TABLE_HELP = "a dataset, or for series a table such as series_latest/fx.spot"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,7 +61,8 @@ def _load(spark: SparkSession, options: Namespace) -> int:
         for table, counts in preview_datasets(*chosen).items():
             print(table, *[f"{action}={count}" for action, count in counts.items()])
         return 0
-    return int(any(outcome.error for outcome in load_datasets(*chosen, options.workers)))
+    outcomes = load_datasets(*chosen, together=options.together, workers=options.workers)
+    return int(any(outcome.error for outcome in outcomes))
 
 
 def _bars(spark: SparkSession, options: Namespace) -> int:
@@ -75,7 +77,7 @@ def _bars(spark: SparkSession, options: Namespace) -> int:
 
 def _actions(spark: SparkSession, options: Namespace) -> None:
     """Load dividends and splits into tables of their own."""
-    distributions = current_rows(spark, options.source, DATASETS["distributions"], null_keys=True)
+    distributions = current_rows(spark, options.source, DISTRIBUTIONS, null_keys=True)
     switches = {"dividends_only": options.dividends_only, "splits_only": options.splits_only}
     with RunLog(spark, options.root).attempt("corporate_actions"):
         load_actions(distributions, options.root, options.start, **switches)
@@ -104,6 +106,13 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
         Table.under(spark, options.root, dataset).upsert(materialize(rows, "fetched"))
 
 
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Upsert plain Parquet files, such as another tool's copy of a dataset."""
+    table = _table_named(spark, options.root, options.table)
+    with RunLog(spark, options.root).attempt(table.spec.name):
+        table.upsert(spark.read.parquet(*options.files))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the years that a dataset still lacks, oldest first."""
     dataset = DATASETS[options.dataset]
@@ -144,12 +153,7 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Show a stored dataset, or write it as plain Parquet for other tools."""
-    name, _, series_dataset = options.table.partition("/")
-    dataset = dataset_named(name)
-    if series_dataset:
-        table = series_table(spark, options.root, dataset, series_dataset)
-    else:
-        table = Table.under(spark, options.root, dataset)
+    table = _table_named(spark, options.root, options.table)
     _deliver(table.read(options.start, options.end, commit=options.commit), options.output)
 
 
@@ -165,6 +169,16 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.source), options.output)
 
 
+def _table_named(spark: SparkSession, data_root: str, name: str) -> Table:
+    declared, _, series_dataset = name.partition("/")
+    dataset = dataset_named(declared)
+    if (dataset in SERIES_DATASETS) != bool(series_dataset):
+        raise SystemExit(f"name {_TABLE_HELP}")
+    if series_dataset:
+        return series_table(spark, data_root, dataset, series_dataset)
+    return Table.under(spark, data_root, dataset)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -211,6 +225,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--only", nargs="+", choices=DATASETS, metavar="DATASET", help="any of %(choices)s")
     load.add_argument("--skip", nargs="+", choices=DATASETS, metavar="DATASET", default=[])
     load.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="datasets loaded at once")
+    load.add_argument("--together", action="store_true", help="merge all batches in one rewrite of each table")
     load.add_argument("--dry-run", action="store_true", help="count the changes without making them")
 
     chosen = command(_bars, "--source --root", "--start --end").add_mutually_exclusive_group()
@@ -226,10 +241,14 @@ def _parser() -> ArgumentParser:
     series.add_argument("--files", help="read responses saved one per file here, instead of the feed")
 
     fetch = command(_fetch, "--database --root", "--table")
-    tabular = [name for name, found in DATASETS.items() if found not in (SERIES_LATEST, SERIES_VINTAGES)]
+    tabular = [name for name, found in DATASETS.items() if found not in SERIES_DATASETS]
     fetch.add_argument("dataset", choices=tabular)
     fetch.add_argument("--year", type=int)
 
+    plain = command(_import, "--root")
+    plain.add_argument("table", help=_TABLE_HELP)
+    plain.add_argument("files", nargs="+")
+
     backfill = command(_backfill, "--root", "--table", one_of="--source --database")
     backfill.add_argument("dataset", choices=[name for name, found in DATASETS.items() if found.first_year])
     backfill.add_argument("--last-year", type=int)
@@ -246,7 +265,7 @@ def _parser() -> ArgumentParser:
     inspect.add_argument("--sample", action="store_true", help="show three rows")
 
     export = command(_export, "--root", "--start --end --output")
-    export.add_argument("table", help="a dataset, or for series one such as series_latest/fx.spot")
+    export.add_argument("table", help=_TABLE_HELP)
     export.add_argument("--commit", type=int, help="read the table as it was after this commit")
 
     command(_status, "--root")

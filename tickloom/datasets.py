@@ -144,6 +144,7 @@ SERIES_VINTAGES = Dataset(
     key=("series_code", "date", "realtime_start"),
 )
 
+SERIES_DATASETS = (SERIES_LATEST, SERIES_VINTAGES)
 REVISED_SERIES_PREFIX = "macro."
 
 # In load order. Membership comes first because it decides which securities other jobs look at.

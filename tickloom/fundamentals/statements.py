@@ -58,11 +58,14 @@ def trailing_year(quarterly: DataFrame, annual: DataFrame) -> DataFrame:
 
     The window is set by the calendar, not by counting rows, so an older quarter never fills a gap.
     """
-    year = Window.partitionBy("gvkey", "indfmt").orderBy("month").rangeBetween(-11, 0)
-    quarters = F.count("*").over(year)
+    company = Window.partitionBy("gvkey", "indfmt")
+    by_date = company.orderBy("month", "datadate")
+    older_than_a_year = company.orderBy("month").rangeBetween(Window.unboundedPreceding, -12)
+    quarters = F.row_number().over(by_date) - F.count("*").over(older_than_a_year)
+    last_four = by_date.rowsBetween(-3, 0)
 
     def complete_sum(name: str) -> Column:
-        return F.when((quarters == 4) & (F.count(name).over(year) == 4), F.sum(name).over(year))
+        return F.when((quarters == 4) & (F.count(name).over(last_four) == 4), F.sum(name).over(last_four))
 
     trailing = quarterly.withColumn("month", month_number("datadate")).select(
         *_KEY,

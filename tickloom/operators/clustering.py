@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.vectors import sum_over_blocks, to_column, to_matrix
+from tickloom.operators.vectors import sample_about, sum_over_blocks, to_column, to_matrix
 
 SEED_ROWS = 2_000
 
@@ -47,7 +47,7 @@ def seed_centres(rows: DataFrame, k: int, starts: int) -> np.ndarray:
         best = min(fits, key=lambda centres: _remoteness(points, centres).min(axis=1).sum())
         yield pa.record_batch({"vector": to_column(best)})
 
-    sample = rows.orderBy(F.xxhash64("id")).limit(max(SEED_ROWS, 2 * k)).coalesce(1)
+    sample = sample_about(rows, max(SEED_ROWS, 2 * k)).repartition(1)
     return to_matrix(sample.mapInArrow(best_of_starts, "vector array<double>").toArrow()["vector"])
 
 

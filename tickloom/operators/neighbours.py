@@ -9,16 +9,17 @@ bounded size and keeps only the best matches, so no list of pairs ever exists.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.clustering import SEED_ROWS, assign, improve_centres, seed_centres
-from tickloom.operators.vectors import broadcastable_vectors, to_matrix
+from tickloom.operators.vectors import broadcastable_vectors, sample_about, to_matrix
 from tickloom.session import materialize
 
 # Rows on either side of one task's product. Shipping a vector costs as much as hundreds of dot products,
@@ -28,7 +29,7 @@ BLOCK_ROWS = 2_048
 _MIN_CELLS = 12
 _REFINING_PASSES = 2
 _TRIAL_ROWS = 400
-_TRIAL_MATCHES = 50
+_ROWS_ROUTED_AT_ONCE = 256
 
 _MATCH_SCHEMA = "id bigint, neighbour bigint, similarity double"
 
@@ -59,7 +60,7 @@ def nearest_neighbours(rows: DataFrame, k: int, *, slack: float = 0.0, recall: f
     if count < 2:
         return rows.sparkSession.createDataFrame([], _MATCH_SCHEMA)
     placed, blocks = _place_in_blocks(rows, count, width)
-    trial = placed.orderBy(F.xxhash64("id")).limit(_TRIAL_ROWS).toArrow()
+    trial = sample_about(placed, _TRIAL_ROWS).toArrow()
     depths = blocks.depth(to_matrix(trial["vector"]))
     reach = max(k, int(np.quantile(_depths_needed(placed, trial, depths, k, slack), recall, method="higher")))
     # Popular blocks are searched in several lanes, each of which takes a part of the visitors.
@@ -87,24 +88,30 @@ def _place_in_blocks(rows: DataFrame, count: int, width: int) -> tuple[DataFrame
 
 def _depths_needed(placed: DataFrame, trial: pa.Table, depths: np.ndarray, k: int, slack: float) -> np.ndarray:
     """Search the trial rows exactly, and give for each the depths at which it meets its first k good matches."""
+    best = _try_against_all(placed, trial, k, lambda similarity, _: similarity)
+    good_enough = best.groupby("id")["similarity"].min().to_numpy()[:, None] - slack
+
+    def shallowness(similarity: np.ndarray, block: np.ndarray) -> np.ndarray:
+        return np.where(similarity >= good_enough, -depths[:, block], -np.inf)
+
+    return -_try_against_all(placed, trial, k, shallowness)["similarity"].to_numpy()
+
+
+def _try_against_all(
+    placed: DataFrame, trial: pa.Table, k: int, score: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> pd.DataFrame:
+    """Each trial row's k best matches among all rows, by a ``score`` of their similarity and their block."""
     shared = placed.sparkSession.sparkContext.broadcast((trial["id"].to_numpy(), to_matrix(trial["vector"])))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = shared.value
         for batch in batches:
-            own, other, similarity = _top_matches(
-                ids, vectors, batch["id"].to_numpy(), to_matrix(batch["vector"]), max(k, _TRIAL_MATCHES)
-            )
-            found = {"neighbour": batch["id"].take(other), "similarity": similarity}
-            yield pa.record_batch({"id": own, **found, "block": batch["block"].take(other)})
-
-    exact = _best(placed.mapInArrow(compare, f"{_MATCH_SCHEMA}, block int"), max(k, _TRIAL_MATCHES))
-    matches = exact.toArrow().to_pandas()
+            ids = batch["id"].to_numpy()
+            scores = score(_similarities(*shared.value, ids, to_matrix(batch["vector"])), batch["block"].to_numpy())
+            yield _top_matches(np.arange(len(scores)), ids, scores, k)
+
+    matches = _best(placed.mapInArrow(compare, _MATCH_SCHEMA), k).toArrow().to_pandas()
     shared.destroy()
-    kth_best = matches.groupby("id")["similarity"].transform(lambda found: found.nlargest(k).min())
-    good = matches[matches["similarity"] >= kth_best - slack]
-    good = good.assign(depth=depths[good["id"], good["block"]])
-    return good.sort_values("depth").groupby("id").head(k)["depth"].to_numpy()
+    return matches
 
 
 def _search(placed: DataFrame, blocks: _Blocks, reach: int, lanes: np.ndarray, k: int) -> DataFrame:
@@ -112,32 +119,16 @@ def _search(placed: DataFrame, blocks: _Blocks, reach: int, lanes: np.ndarray, k
     shared = placed.sparkSession.sparkContext.broadcast((*blocks, lanes))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout, lanes_of = _Blocks(*shared.value[:-1]), shared.value[-1]
+        *layout, lanes_of = shared.value
         for batch in batches:
-            ids, homes, tickets = (batch[name].to_numpy() for name in ("id", "block", "ticket"))
-            vectors = to_matrix(batch["vector"])
-            packed = pa.array([vector.tobytes() for vector in vectors])
-            visits = layout.depth(vectors) <= reach
-            for block in np.flatnonzero(layout.size):
-                visitors = np.flatnonzero(visits[:, block])
-                residents = np.repeat(np.flatnonzero(homes == block), lanes_of[block])
-                sent = np.concatenate([visitors, residents])
-                if len(sent):
-                    yield pa.record_batch(
-                        {
-                            "block": np.full(len(sent), block),
-                            "lane": np.concatenate([tickets[visitors], np.arange(len(residents))]) % lanes_of[block],
-                            "visiting": np.arange(len(sent)) < len(visitors),
-                            "id": ids[sent],
-                            "packed": packed.take(sent),
-                        }
-                    )
+            for start in range(0, batch.num_rows, _ROWS_ROUTED_AT_ONCE):
+                yield _routed(batch.slice(start, _ROWS_ROUTED_AT_ONCE), _Blocks(*layout), reach, lanes_of)
 
     def match(group: pa.Table) -> pa.Table:
         ids, visiting = group["id"].to_numpy(), group["visiting"].to_numpy()
         vectors = np.frombuffer(b"".join(group["packed"].to_pylist())).reshape(len(ids), -1)
-        own, other, similarity = _top_matches(ids[visiting], vectors[visiting], ids[~visiting], vectors[~visiting], k)
-        return pa.table({"id": ids[visiting][own], "neighbour": ids[~visiting][other], "similarity": similarity})
+        similarity = _similarities(ids[visiting], vectors[visiting], ids[~visiting], vectors[~visiting])
+        return pa.table(_top_matches(ids[visiting], ids[~visiting], similarity, k))
 
     return (
         placed.withColumn("ticket", F.xxhash64("id"))
@@ -147,18 +138,38 @@ def _search(placed: DataFrame, blocks: _Blocks, reach: int, lanes: np.ndarray, k
     )
 
 
-def _top_matches(
-    ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions in both sets, and similarities, of each vector's k best matches other than itself."""
+def _routed(rows: pa.RecordBatch, blocks: _Blocks, reach: int, lanes: np.ndarray) -> pa.RecordBatch:
+    """Each row as a visitor to one lane of every block within reach, and as a resident in all lanes of its own."""
+    vectors, homes = to_matrix(rows["vector"]), rows["block"].to_numpy()
+    visitors, visited = np.nonzero((blocks.depth(vectors) <= reach) & (blocks.size > 0))
+    residents = np.repeat(np.arange(len(rows)), lanes[homes])
+    sent, block = np.concatenate([visitors, residents]), np.concatenate([visited, homes[residents]])
+    ticket = np.concatenate([rows["ticket"].to_numpy()[visitors], np.arange(len(residents))])
+    return pa.record_batch(
+        {
+            "block": block,
+            "lane": ticket % lanes[block],
+            "visiting": np.arange(len(sent)) < len(visitors),
+            "id": rows["id"].take(sent),
+            "packed": pa.array([vector.tobytes() for vector in vectors]).take(sent),
+        }
+    )
+
+
+def _similarities(ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """All dot products between two blocks, with a row's match with itself ruled out."""
     similarity = vectors @ others.T
     similarity[ids[:, None] == other_ids] = -np.inf
-    k = min(k, len(others))
-    own = np.repeat(np.arange(len(vectors)), k)
-    other = np.argpartition(similarity, -k, axis=1)[:, -k:].ravel()
-    found = similarity[own, other]
-    real = found > -np.inf
-    return own[real], other[real], found[real]
+    return similarity
+
+
+def _top_matches(ids: np.ndarray, other_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k greatest scores in each row of a matrix, less those that are ruled out."""
+    k = min(k, len(other_ids))
+    own = np.repeat(np.arange(len(ids)), k)
+    other = np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
+    found = scores[own, other]
+    return pa.record_batch({"id": ids[own], "neighbour": other_ids[other], "similarity": found}).filter(found > -np.inf)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -19,7 +19,8 @@ _QUANTILE_SKETCH_SIZE = 8_192
 # The rank of a ``percentile_approx`` is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
 
-_ROWS_TRIED_PER_SAMPLE_ROW = 300
+_SKETCHES_PER_MERGE = 500
+_ROWS_TRIED_PER_SAMPLE_ROW = 10
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -54,23 +55,37 @@ def approx_profile(
 ) -> DataFrame:
     """Per group and double column with any value: exact count and extremes, sketched distincts and percentiles.
 
-    Only small sketches are shuffled, so neither the number of rows nor a hot group matters.
+    Only sketches are shuffled, and they are merged in two steps, so that no task has to take one from every
+    other however few groups there are.
     """
 
     def sketched(name: str) -> Column:
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("non_null"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
-            F.hll_sketch_estimate(distinct_sketch(hashed)).alias("distinct_values"),
-            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            distinct_sketch(F.when(F.isnotnull(name), F.xxhash64(name))).alias("distinct"),
+            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("ranks"),
         )
 
-    sketches = nan_to_null(rows).groupBy(*group).agg(F.array(*map(sketched, names)).alias("columns"))
-    found = {label: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for label, share in percentiles.items()}
-    return sketches.select(*group, F.inline("columns")).where("non_null > 0").withColumns(found).drop("sketch")
+    ranks = F.kll_merge_agg_double("ranks", _QUANTILE_SKETCH_SIZE)
+    return (
+        nan_to_null(rows)
+        .withColumn("_bundle", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(*group, "_bundle")
+        .agg(F.array(*map(sketched, names)).alias("columns"))
+        .select(*group, F.inline("columns"))
+        .where(F.col("non_null") > 0)
+        .groupBy(*group, "column_name")
+        .agg(
+            F.sum("non_null").alias("non_null"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_values"),
+            *[F.kll_sketch_get_quantile_double(ranks, F.lit(at)).alias(label) for label, at in percentiles.items()],
+        )
+    )
 
 
 def missing_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -86,7 +101,7 @@ def missing_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def first_distinct(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` distinct rows, nulls last: a sample that doesn't depend on the file layout.
 
-    The first few hundred rows nearly always contain them, and finding those needs no shuffle. Only if
+    The first few dozen rows nearly always contain them, and finding those needs no shuffle. Only if
     repeats crowd them out is the whole table deduplicated.
     """
     order = [F.asc_nulls_last(name) for name in order_by]

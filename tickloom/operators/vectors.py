@@ -41,6 +41,11 @@ def broadcastable_vectors(width: int) -> int:
     return joins.BROADCAST_BYTES // (8 * width)
 
 
+def sample_about(rows: DataFrame, size: int) -> DataFrame:
+    """A repeatable sample whose expected size doesn't grow with the stored ``rows``."""
+    return rows.sample(size / max(size, rows.count()), seed=0)
+
+
 def sum_over_blocks(rows: DataFrame, term: Callable[[np.ndarray, Shared], np.ndarray], shared: Shared) -> np.ndarray:
     """Add up the matrix ``term(block, shared)`` over blocks of rows.
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tickloom.datasets import INDEX_MEMBERSHIP
 from tickloom.equities.universe import spells_overlapping
 from tickloom.functions.market import closing_price, is_delisted_ticker, normalize_ticker
-from tickloom.operators.conform import require_columns
+from tickloom.operators.conform import project, require_columns
 from tickloom.operators.filters import in_range, only_listed
-from tickloom.operators.joins import prefilter
+from tickloom.operators.joins import fits_broadcast, lookup_join, prefilter
 from tickloom.operators.merge import keep_last
 from tickloom.plans.batches import prepare_load
 from tickloom.plans.run_log import RunLog
+from tickloom.session import materialize
 from tickloom.sources.feeds import delivered_rows
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, YEAR, Dataset, TableSpec, columns
@@ -70,11 +71,14 @@ def load_member_bars(
     """
     membership = Table.under(spark, data_root, INDEX_MEMBERSHIP)
     membership.upsert(delivered_rows(spark, source_dir, INDEX_MEMBERSHIP), ARRIVAL)
-    members = spells_overlapping(membership.read(), start, end)
+    members = spells_overlapping(membership.read(), start, end).select("permno")
 
     delivered = as_bars(delivered_rows(spark, source_dir, DAILY_BARS)).where(in_range("date", start, end))
-    require_columns(delivered, ["permno"])
-    wanted = only_listed(only_listed(delivered, "ticker", tickers), "permno", members)
+    wanted = project(only_listed(delivered, "ticker", tickers), DAILY_BARS.schema, ["permno", *ARRIVAL])
+    if fits_broadcast(members):
+        wanted = wanted.join(F.broadcast(members), "permno", "left_semi")
+    else:
+        wanted = materialize(lookup_join(wanted, members.distinct(), "permno"), "bars", split_by=["batch"])
     bars = Table.under(spark, data_root, DAILY_BARS)
     prepare_load(bars, wanted).run(log.per_ticker(wanted) if log else None)
     return bars

@@ -58,32 +58,48 @@ class Load:
     checks: Sequence[Row]
     order_by: Sequence[str] = ARRIVAL
 
-    def run(self, listener: Listener | None = None) -> list[Outcome]:
-        """Upsert the sound batches in ascending order and report the others. ``listener`` hears of each."""
+    def run(self, listener: Listener | None = None, *, together: bool = False) -> list[Outcome]:
+        """Upsert the sound batches in ascending order and report the others. ``listener`` hears of each.
+
+        ``together`` merges all sound batches in a single upsert. That ends with the same table and rewrites it
+        only once, which suits a backlog, but leaves no state to read between the batches.
+        """
+        if together:
+            self._upsert(self._sound())
         outcomes = []
         for check in sorted(self.checks, key=lambda found: found.batch):
-            outcomes.append(self._reject(check) if check.problems else self._upsert(check))
+            if not (together or check.problems):
+                self._upsert([check])
+            outcomes.append(self._outcome(check))
             if listener:
                 listener(self.table, outcomes[-1])
         return outcomes
 
     def preview(self) -> dict[str, int]:
         """How many keys ``run`` would insert, update and leave unchanged, and how many rows it would reject."""
-        accepted = F.col("batch").isin([check.batch for check in self.checks if not check.problems])
-        actions = self.table.preview(self.rows.where(accepted), self.order_by).groupBy("action").count()
+        actions = self.table.preview(self._rows_of(self._sound()), self.order_by).groupBy("action").count()
         rejected = sum(check.row_count for check in self.checks if check.problems)
         return {"insert": 0, "update": 0, "unchanged": 0, **dict(actions.collect()), "rejected": rejected}
 
-    def _reject(self, check: Row) -> Outcome:
+    def _sound(self) -> list[Row]:
+        return [check for check in self.checks if not check.problems]
+
+    def _rows_of(self, checks: Sequence[Row]) -> DataFrame:
+        return self.rows.where(F.col("batch").isin([check.batch for check in checks]))
+
+    def _upsert(self, checks: Sequence[Row]) -> None:
+        splits = sorted({label for check in checks for label in check.splits})
+        footprint = Footprint(splits, sum(check.key_bytes for check in checks))
+        self.table.upsert(self._rows_of(checks), self.order_by, footprint=footprint)
+
+    def _outcome(self, check: Row) -> Outcome:
+        name = self.table.spec.name
+        if not check.problems:
+            logger.info("%s: batch %s loaded, %s rows", name, check.batch, check.row_count)
+            return Outcome(name, check.batch, check.row_count)
         error = f"{check.problems} of {check.row_count} rows are invalid, for example: {check.example}"
-        logger.warning("%s: batch %s rejected: %s", self.table.spec.name, check.batch, error)
-        return Outcome(self.table.spec.name, check.batch, error=error)
-
-    def _upsert(self, check: Row) -> Outcome:
-        batch = self.rows.where(F.col("batch") == check.batch)
-        self.table.upsert(batch, self.order_by, footprint=Footprint(check.splits, check.key_bytes))
-        logger.info("%s: batch %s loaded, %s rows", self.table.spec.name, check.batch, check.row_count)
-        return Outcome(self.table.spec.name, check.batch, check.row_count)
+        logger.warning("%s: batch %s rejected: %s", name, check.batch, error)
+        return Outcome(name, check.batch, error=error)
 
 
 def prepare_load(table: Table, delivered: DataFrame) -> Load:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tickloom.datasets import DATASETS, INDEX_MEMBERSHIP, SERIES_LATEST, SERIES_VINTAGES, dataset_named
+from tickloom.datasets import DATASETS, INDEX_MEMBERSHIP, SERIES_DATASETS, dataset_named
 from tickloom.plans.batches import Load, Outcome, prepare_load
 from tickloom.plans.run_log import RunLog
 from tickloom.plans.series_loads import prepare_series_loads
@@ -27,12 +27,15 @@ def load_datasets(
     data_root: str,
     only: Sequence[str] | None = None,
     skip: Sequence[str] = (),
+    *,
+    together: bool = False,
     workers: int = DEFAULT_WORKERS,
 ) -> list[Outcome]:
     """Load the chosen datasets, all by default, and log every batch.
 
     Membership goes first and the others run side by side. A failure is logged and stops only its own
-    dataset. Upserts can be repeated, so after a stop the same call ends with the same tables.
+    dataset. Upserts can be repeated, so after a stop the same call ends with the same tables. For
+    ``together`` see ``Load.run``.
     """
     chosen = choose_datasets(only, skip)
     log = RunLog(spark, data_root)
@@ -46,7 +49,7 @@ def load_datasets(
         try:
             save_declaration(spark, data_root, dataset)
             loads = prepare_loads(spark, source_dir, data_root, dataset)
-            run_side_by_side(spark, lambda load: load.run(note), loads, workers)
+            run_side_by_side(spark, lambda load: load.run(note, together=together), loads, workers)
         except Exception as error:
             logger.exception("%s failed", dataset.name)
             entries.append((Outcome.of_error(dataset.name, error), None))
@@ -85,7 +88,7 @@ def preview_datasets(
 def prepare_loads(spark: SparkSession, source_dir: str, data_root: str, dataset: Dataset) -> list[Load]:
     """Read and check a dataset as its declaration says, giving one load per table that it fills."""
     delivered = delivered_rows(spark, source_dir, dataset)
-    if dataset not in (SERIES_LATEST, SERIES_VINTAGES):
+    if dataset not in SERIES_DATASETS:
         return [prepare_load(Table.under(spark, data_root, dataset), delivered)]
     catalog = read_feed(spark, source_dir, "series_catalog")
     return list(prepare_series_loads(spread_for_parsing(delivered), catalog, dataset, data_root).values())

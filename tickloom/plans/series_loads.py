@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tickloom.operators.conform import PROBLEM
 from tickloom.operators.filters import in_range, only_listed
 from tickloom.plans.batches import Load, check_batches
-from tickloom.session import materialize
+from tickloom.session import empty_frame, materialize
 from tickloom.sources.pages import OBSERVATION_ORDER, catalogued_pages, parse_observations, usable
-from tickloom.sources.table import Table, empty_frame
+from tickloom.sources.table import Table
 from tickloom.spec import Dataset
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from tickloom import datasets
 from tickloom.operators import profile
 from tickloom.operators.conform import violations
 from tickloom.quality import audits, coverage, runs, suspects
-from tickloom.sources.feeds import current_rows, current_tables, read_feed
-from tickloom.spec import Dataset
+from tickloom.sources.feeds import current_rows, current_tables, read_feed, read_feed_or_empty
+from tickloom.spec import ARRIVAL_SCHEMA, Dataset
 
 # Each feed and column whose values should all occur in another feed and column.
 _LINKS = (
@@ -33,6 +33,20 @@ def _by_source(reports: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def delivery_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each feed has delivered so far: its rows, batches and last arrival. An absent feed shows 0."""
+
+    def report(feed: str) -> DataFrame:
+        return read_feed_or_empty(spark, source_dir, feed, ARRIVAL_SCHEMA).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("batch").alias("batches"),
+            F.max("batch").alias("last_batch"),
+            F.max("seq").alias("last_seq"),
+        )
+
+    return _by_source((feed, report(feed)) for feed in sorted({found.feed for found in datasets.DATASETS.values()}))
+
+
 def failed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The failed loads in the run log, with their error messages."""
     return runs.failures(read_feed(spark, source_dir, "run_log"))
@@ -143,9 +157,9 @@ def trading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identifiers that one feed uses and its companion feed lacks."""
-    feeds = {name: read_feed(spark, source_dir, name) for name in {name for link in _LINKS for name in link[::2]}}
+    read = cache(partial(read_feed, spark, source_dir))
     return _by_source(
-        (feed, coverage.orphans(feeds[feed], column, feeds[other], other_column))
+        (feed, coverage.orphans(read(feed), column, read(other), other_column))
         for feed, column, other, other_column in _LINKS
     )
 

@@ -6,12 +6,14 @@ themselves can't distort. A ``score`` says how many normal deviations a price li
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.bonds.tape import VALID
 from tickloom.datasets import BOND_TRADES
-from tickloom.functions.dates import month_start
+from tickloom.functions.dates import month_number
 from tickloom.functions.market import closing_price, is_dividend, is_split
 from tickloom.operators.ordered import rank_within
 from tickloom.operators.profile import PERCENTILE_ACCURACY
@@ -22,22 +24,22 @@ MIN_SCORE = 8.0
 # Turns the median of absolute deviations into a standard deviation, for normally distributed data.
 _MEDIAN_TO_DEVIATION = 1.4826
 
-# Floors for an instrument's normal deviation, so that one that hardly moves isn't flagged at every tick.
-_MIN_STOCK_DEVIATION = 0.005
-_MIN_BOND_DEVIATION = 0.01
+# Floors for the normal deviation of a log price, so that a quiet instrument isn't flagged at every tick.
+_MIN_DAILY_MOVE = 0.005
+_MIN_RANGE_EXCESS = 0.0005
+_MIN_BOND_MOVE = 0.015
 
-# A price of zero has no logarithm. It is scored as if it were this share of the expected price.
-_ZERO_PRICE_SHARE = 0.001
+# A price of zero has no logarithm. It is scored as if it were a thousandth of the expected price.
+_ZERO_PRICE_DEVIATION = math.log(1000)
 
 _MIN_TRADES_FOR_A_LEVEL = 3
 
 
 def stock_scores(days: DataFrame, distributions: DataFrame) -> DataFrame:
-    """Score each close by how far it sticks out from *both* neighbouring closes.
+    """Score each close by how far it sticks out from *both* neighbouring closes, or from its day's range.
 
     A move that lasts is news, and scores nothing; one that is undone the next day is a likely misprint.
-    Closes are compared on one split basis, and days with a split or dividend are excused. A close of zero
-    is always scored.
+    Closes are compared on one split basis, and a split or dividend excuses a move.
     """
     events = distributions.where(is_split() | is_dividend()).select("permno", "date").distinct()
     price, factor = F.col("price"), F.when(F.col("cfacshr") > 0, F.col("cfacshr"))
@@ -49,10 +51,9 @@ def stock_scores(days: DataFrame, distributions: DataFrame) -> DataFrame:
         .withColumns({"before": F.expr(neighbour.format("lag")), "after": F.expr(neighbour.format("lead"))})
     )
     level, before, after = F.col("level"), F.col("before"), F.col("after")
-    rise, fall = level - before, level - after
-    spike = F.when(F.isnull("excused") & (rise * fall > 0), F.least(F.abs(rise), F.abs(fall)))
-    deviation = F.when(price == 0, -F.log(F.lit(_ZERO_PRICE_SHARE))).otherwise(spike)
-    usual = _median(F.abs(rise)).over(Window.partitionBy("permno"))
+    spike = F.when(price == 0, _ZERO_PRICE_DEVIATION).when(F.isnull("excused"), _beyond(level, before, after))
+    usual_move = _median(F.abs(level - before)).over(Window.partitionBy("permno"))
+    range_score = _beyond(F.log(price), F.log("low"), F.log("high")) / _MIN_RANGE_EXCESS
     return placed.select(
         F.lit("stock_days").alias("source"),
         F.col("permno").cast("string").alias("instrument"),
@@ -61,40 +62,25 @@ def stock_scores(days: DataFrame, distributions: DataFrame) -> DataFrame:
         F.col("vol").alias("quantity"),
         "price",
         (F.exp(F.coalesce((before + after) / 2, before, after)) * factor).alias("expected_price"),
-        _score(deviation, usual, _MIN_STOCK_DEVIATION).alias("score"),
+        F.greatest(spike / _deviation(usual_move, _MIN_DAILY_MOVE), range_score).alias("score"),
     )
 
 
 def bond_scores(trades: DataFrame) -> DataFrame:
-    """Score each valid trade against the bond's median price that month.
-
-    A month with too few trades is compared with the bond's whole history, by that history's wider spread.
-    Both medians are mergeable sketches, so a bond that trades far more than the rest is no burden.
-    """
+    """Score each valid trade by how far it lies from its bond's price level that month."""
     valid = materialize(trades.where(F.col("trc_st") == VALID).select(*BOND_TRADES.key), "trades")
-    valid = valid.withColumn("month", month_start("trd_exctn_dt"))
-    log_price = F.log("rptd_pr")
-    quartiles = F.percentile_approx(log_price, [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
-    known = F.when(F.count(log_price) >= _MIN_TRADES_FOR_A_LEVEL, quartiles)
-    levels = (
-        valid.groupBy("cusip_id", "month")
-        .agg(known.alias("monthly"))
-        .join(valid.groupBy("cusip_id").agg(known.alias("overall")), "cusip_id")
-        .select("cusip_id", "month", F.coalesce("monthly", "overall").alias("quartiles"))
-    )
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    deviation = F.when(F.col("rptd_pr") <= 0, -F.log(F.lit(_ZERO_PRICE_SHARE))).otherwise(F.abs(log_price - median))
-    # Among three or four trades a misprint is itself a quartile, so the narrower half is the one to trust.
-    usual = F.least(upper - median, median - lower)
-    return valid.join(levels, ["cusip_id", "month"]).select(
+    valid = valid.withColumns({"month": month_number("trd_exctn_dt"), "level": F.log("rptd_pr")})
+    one, other = F.col("one"), F.col("other")
+    distance = F.when(F.col("rptd_pr") <= 0, _ZERO_PRICE_DEVIATION).otherwise(_beyond(F.col("level"), one, other))
+    return valid.join(_monthly_levels(valid), ["cusip_id", "month"]).select(
         F.lit("bond_trades").alias("source"),
         F.col("cusip_id").alias("instrument"),
         F.col("trd_exctn_dt").alias("date"),
         F.col("trd_exctn_tm").alias("time"),
         F.col("entrd_vol_qt").alias("quantity"),
         F.col("rptd_pr").alias("price"),
-        F.exp(median).alias("expected_price"),
-        _score(deviation, usual, _MIN_BOND_DEVIATION).alias("score"),
+        F.exp((one + other) / 2).alias("expected_price"),
+        (distance / F.col("deviation")).alias("score"),
     )
 
 
@@ -112,9 +98,53 @@ def rank_suspects(scores: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return ranked.select("source", "rank", *suspects.drop("source").columns)
 
 
+def _monthly_levels(trades: DataFrame) -> DataFrame:
+    """Per bond and month, two log prices between which a trade is expected, and the normal ``deviation``.
+
+    With enough trades both are the month's own median. Otherwise they are the medians of the two nearest
+    other months, and the deviation is the bond's usual drift over the time to those. The medians come from
+    mergeable sketches, so a bond that trades far more than the rest is no burden.
+    """
+    quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
+    # Among three or four trades a misprint is itself a quartile, so the narrower half is the one to trust.
+    scatter = F.least(quartiles[2] - quartiles[1], quartiles[1] - quartiles[0])
+    bond = Window.partitionBy("cusip_id")
+
+    def neighbour(step: int) -> Column:
+        return F.lag(F.struct("month", "median"), step).over(bond.orderBy("month"))
+
+    def months_to(name: str) -> Column:
+        return F.abs(F.col("month") - F.col(f"{name}.month"))
+
+    def drift_to(name: str) -> Column:
+        return F.abs(F.col("median") - F.col(f"{name}.median")) / F.sqrt(months_to(name))
+
+    # Taking the lesser drift keeps a misprint from making its neighbours look restless too.
+    drift = _median(F.least(drift_to("one"), drift_to("other"))).over(bond)
+    borrowed = _deviation(drift, _MIN_BOND_MOVE) * F.sqrt(F.least(months_to("one"), months_to("other")))
+    is_busy = F.col("trades") >= _MIN_TRADES_FOR_A_LEVEL
+    return (
+        trades.groupBy("cusip_id", "month")
+        .agg(F.count("level").alias("trades"), quartiles[1].alias("median"), scatter.alias("scatter"))
+        .withColumns({"one": F.coalesce(neighbour(1), neighbour(-2)), "other": F.coalesce(neighbour(-1), neighbour(2))})
+        .select(
+            "cusip_id",
+            "month",
+            F.coalesce(F.when(~is_busy, borrowed), _deviation(F.col("scatter"), _MIN_BOND_MOVE)).alias("deviation"),
+            F.when(is_busy, F.col("median")).otherwise(F.col("one.median")).alias("one"),
+            F.when(is_busy, F.col("median")).otherwise(F.col("other.median")).alias("other"),
+        )
+    )
+
+
+def _beyond(value: Column, one: Column, other: Column) -> Column:
+    """How far a value lies outside the stretch between two others; null inside it, or if any is null."""
+    return F.when((value - one) * (value - other) > 0, F.least(F.abs(value - one), F.abs(value - other)))
+
+
 def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, PERCENTILE_ACCURACY)
 
 
-def _score(deviation: Column, usual: Column, floor: float) -> Column:
-    return deviation / F.greatest(usual * _MEDIAN_TO_DEVIATION, F.lit(floor))
+def _deviation(median_distance: Column, floor: float) -> Column:
+    return F.greatest(median_distance * _MEDIAN_TO_DEVIATION, F.lit(floor))

@@ -55,7 +55,8 @@ def nowcast(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     2. Its *loading* is the slope, over earlier months, of its surprise on the mean surprise of the other
        series of ``ACTIVITY_DATASETS``. It starts from 1 for those and from 0 for the rest, so a series that
        moves against activity, like unemployment, earns a negative loading.
-    3. ``activity`` is the month's slope of surprises on loadings, with stale readings weighted down.
+    3. ``activity`` is the month's slope of surprises on loadings, with stale readings weighted down. The
+       less evidence there is, the nearer it stays to 0, and the nearer its ``uncertainty`` is to 1.
 
     0 is the usual pace and 1 about one standard deviation faster. ``breadth`` is the weighted share of the
     series that point upwards.
@@ -76,13 +77,14 @@ def nowcast(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
     loading, freshness = F.col("loading"), F.pow(0.5, F.col("age_days") / _HALF_LIFE_DAYS)
     influence = freshness * F.abs(loading)
-    months = loaded.groupBy("month_end").agg(
-        F.try_divide(F.sum(freshness * loading * surprise), F.sum(freshness * loading * loading)).alias("activity"),
+    precision = 1 + F.sum(freshness * loading * loading)
+    return loaded.groupBy("month_end").agg(
+        (F.sum(freshness * loading * surprise) / precision).alias("activity"),
+        (1 / F.sqrt(precision)).alias("uncertainty"),
         F.try_divide(F.sum(influence * (1 + F.signum(loading * surprise)) / 2), F.sum(influence)).alias("breadth"),
         F.count("*").alias("series"),
         F.avg("age_days").alias("mean_age_days"),
     )
-    return months.where(F.isnotnull("activity"))
 
 
 def _surprises(readings: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ order to correct them; the *current* row of a key is the one that arrived last.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickloom.functions.values import nan_to_null
-from tickloom.operators.conform import require_columns
+from tickloom.operators.conform import convert_or_fail, require_columns
 from tickloom.operators.merge import keep_last
+from tickloom.session import empty_frame
 from tickloom.spec import ARRIVAL, Dataset
 
 # The first delivery is the history; later ones extend and correct it.
@@ -27,6 +30,16 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(f"{source_dir}/{feed}.parquet"))
 
 
+def read_feed_or_empty(spark: SparkSession, source_dir: str, feed: str, schema: T.StructType) -> DataFrame:
+    """These columns of a feed, with no rows if it wasn't delivered. A damaged feed is still an error."""
+    try:
+        return convert_or_fail(read_feed(spark, source_dir, feed), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_frame(spark, schema)
+
+
 def delivered_rows(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     """Every delivered row of a dataset, under the declared column names but with the delivered types."""
     rows = read_feed(spark, source_dir, dataset.feed)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickloom.operators.conform import convert_or_fail
+from tickloom.session import empty_frame
 from tickloom.sources.folder import Folder
-from tickloom.sources.table import empty_frame
 
 
 class Journal:
@@ -21,7 +21,7 @@ class Journal:
         self.folder = Folder(spark, path)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, all or none, and return them as stored."""
+        """Add rows and return them as stored. They appear at once wherever renaming a folder is atomic."""
         name = f"append-{uuid4().hex}"
         draft = f"_drafts/{name}"
         convert_or_fail(rows, self.schema).write.parquet(self.folder.path_of(draft), compression="snappy")

@@ -31,9 +31,9 @@ from tickloom.operators import joins
 from tickloom.operators.conform import conform, convert_or_fail
 from tickloom.operators.filters import in_range
 from tickloom.operators.merge import classify_changes, keep_last, merge_by_version, merge_new_wins
-from tickloom.session import scratch_dir
+from tickloom.session import empty_frame, scratch_dir
 from tickloom.sources.folder import Folder
-from tickloom.spec import YEAR, TableSpec
+from tickloom.spec import DAY, MONTH, PERIODS, YEAR, TableSpec
 
 _DATA = "_data"
 _COMMITS = "_commits"
@@ -61,10 +61,8 @@ class Footprint(NamedTuple):
 
     @classmethod
     def of_days(cls, spec: TableSpec, days: Iterable[date | None]) -> Footprint:
-        """For rows on these days, in a table that is split by year or not at all."""
-        if spec.split_by not in (YEAR, None):
-            raise ValueError(f"the splits of {spec.name} don't follow from dates")
-        return cls(sorted({str(day.year) if day and spec.split_by else _UNLABELLED for day in days}))
+        """For rows on these days, in a table that is split by a period or not at all."""
+        return cls(sorted({_period_of(spec, day) if day and spec.split_by else _UNLABELLED for day in days}))
 
 
 class _State(NamedTuple):
@@ -84,12 +82,6 @@ def footprint_columns(rows: DataFrame, spec: TableSpec, counted: Column) -> list
     ]
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """No rows, in a form that Spark's optimiser knows to be empty."""
-    nulls = [f"cast(null as {column.dataType.simpleString()})" for column in schema]
-    return spark.range(0).selectExpr(*nulls).toDF(*schema.fieldNames()).where("false")
-
-
 class Table:
     """The table that ``spec`` declares, stored at ``path``. Nothing is created before the first write."""
 
@@ -98,6 +90,7 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, path)
         self._data = Folder(spark, self.folder.path_of(_DATA))
+        self._commits: list[int] = []
 
     @classmethod
     def under(cls, spark: SparkSession, data_root: str, spec: TableSpec) -> Table:
@@ -120,7 +113,7 @@ class Table:
         """The stored rows, with ``year`` added if the table is split by it.
 
         ``start`` and ``end`` (inclusive), or ``year``, restrict the key's first date; folders of other
-        years aren't even listed. ``commit`` reads an earlier state. A missing table reads as empty.
+        periods aren't even listed. ``commit`` reads an earlier state. A missing table reads as empty.
         """
         if year is not None:
             if start or end:
@@ -129,26 +122,35 @@ class Table:
         folders = self._state(commit).folders
         if start is None and end is None:
             return self._scan(folders.values())
-        if self.spec.split_by == YEAR:
-            years = range((start or date.min).year, (end or date.max).year + 1)
-            folders = {label: name for label, name in folders.items() if label and int(label) in years}
+        if self.spec.split_by in PERIODS:
+            first, last = _period_of(self.spec, start or date.min), _period_of(self.spec, end or date.max)
+            folders = {label: name for label, name in folders.items() if first <= label <= last}
         return self._scan(folders.values()).where(in_range(self.spec.date_column, start, end))
 
     def commits(self) -> list[int]:
         """Numbers of the states that can be read, oldest first. State 0 is the empty table."""
-        return [int(name.removesuffix(".json")) for name in self.folder.children(_COMMITS)]
+        if not self._commits:
+            self._commits = [int(name.removesuffix(".json")) for name in self.folder.children(_COMMITS)]
+        while self._commits and self.folder.exists(_commit_file(self._commits[-1] + 1)):
+            self._commits.append(self._commits[-1] + 1)
+        return list(self._commits)
 
     def years(self) -> list[int]:
         """The years that have stored rows."""
-        if self.spec.split_by != YEAR:
-            raise ValueError(f"{self.spec.name} isn't split by year")
-        return sorted(int(label) for label in self._state().folders if label)
+        if self.spec.split_by not in PERIODS:
+            raise ValueError(f"{self.spec.name} isn't split by a period")
+        return sorted({int(label[: PERIODS[YEAR]]) for label in self._state().folders if label})
+
+    def unused_folders(self, keep_commits: int = 1) -> list[str]:
+        """Folders that none of the newest ``keep_commits`` states reads, for a retention policy to expire.
 
-    def unused_writes(self, keep_commits: int = 1) -> list[str]:
-        """Folders that none of the newest ``keep_commits`` states reads, for a retention policy to expire."""
-        states = [self._state(commit) for commit in self.commits()[-keep_commits:]]
-        used = {name.split("/")[0] for state in states for name in state.folders.values()}
-        return [self._data.path_of(name) for name in self._data.children() if name not in used]
+        A write that is under way counts as unused, so ask only while no job is writing.
+        """
+        used = {name for commit in self.commits()[-keep_commits:] for name in self._state(commit).folders.values()}
+        partly_used = {name.partition("/")[0] for name in used} - used
+        candidates = set(self._data.children()) - partly_used
+        candidates.update(name for write in partly_used for name in self._splits_in(write).values())
+        return [self._data.path_of(name) for name in sorted(candidates - used)]
 
     def upsert(
         self,
@@ -181,7 +183,10 @@ class Table:
             merged = merge(stored, rows, spec.key, order_by, broadcast_keys=few_keys)
         else:
             merged = keep_last(rows, spec.key, order_by).select(*spec.columns)
-        folders = {**state.folders, **self._write(merged, state)}
+        written = self._write(merged, state)
+        if not written.keys() <= set(footprint.splits):
+            raise TableError(f"the rows for {self.folder.path} changed after they were measured")
+        folders = {**state.folders, **written}
         if before_commit:
             before_commit(self._scan(folders.values()))
         self._commit(state.commit + 1, folders)
@@ -237,10 +242,15 @@ class Table:
             rows.write.parquet(self._data.path_of(name), compression="snappy")
             return {_UNLABELLED: name}
         split = YEAR if self.spec.split_by == YEAR else f"by_{self.spec.split_by}"
-        writer = rows.withColumn(split, _split_value(self.spec)).write.partitionBy(split)
-        writer.parquet(self._data.path_of(name), compression="snappy")
-        children = [child for child in self._data.children(name) if child.startswith(f"{split}=")]
-        return {_label_of(child): f"{name}/{child}" for child in children}
+        labelled = rows.withColumn(split, _split_value(self.spec))
+        if self.spec.split_by in (MONTH, DAY):
+            # Otherwise every task would leave a small file in each of very many folders.
+            labelled = labelled.hint("rebalance", split)
+        labelled.write.partitionBy(split).parquet(self._data.path_of(name), compression="snappy")
+        return self._splits_in(name)
+
+    def _splits_in(self, write: str) -> dict[str, str]:
+        return {_label_of(child): f"{write}/{child}" for child in self._data.children(write) if "=" in child}
 
     def _commit(self, number: int, folders: Mapping[str, str]) -> None:
         try:
@@ -257,12 +267,16 @@ def _split_value(spec: TableSpec) -> Column:
     """What names a row's folder. Odd values, like null and '', may share one, so the column stays in the files."""
     if spec.split_by is None:
         return F.lit(None)
-    if spec.split_by == YEAR:
-        return F.year(spec.date_column)
+    if spec.split_by in PERIODS:
+        return F.substring(F.col(spec.date_column).cast("string"), 1, PERIODS[spec.split_by])
     safe_name = F.substring(F.url_encode(F.col(spec.split_by).cast("string")), 1, _LONGEST_LABEL)
     return F.nullif(safe_name, F.lit(_SPARK_NULL_FOLDER))
 
 
+def _period_of(spec: TableSpec, day: date) -> str:
+    return day.isoformat()[: PERIODS[spec.split_by]]
+
+
 def _label_of(folder_name: str) -> str:
     value = unquote(folder_name.partition("=")[2])
     return _UNLABELLED if value == _SPARK_NULL_FOLDER else value

@@ -8,6 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 YEAR = "year"
+MONTH = "month"
+DAY = "day"
+
+# The periods that a table can be split by, each with the length of the start of an ISO date that names it.
+PERIODS = {YEAR: len("2022"), MONTH: len("2022-03"), DAY: len("2022-03-07")}
 
 # Of two delivered rows with one key, the one that is greater in these columns is the newer.
 ARRIVAL = ("batch", "seq")
@@ -31,6 +36,9 @@ def columns(ddl: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in pairs])
 
 
+ARRIVAL_SCHEMA = columns("seq bigint, batch int")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a stored table holds.
@@ -39,8 +47,9 @@ class TableSpec:
         name: Name of the table, and its folder under a data root.
         schema: Stored columns in order. Each must be present in a load; each may be null.
         key: Columns that identify a row. Nulls in a key equal each other.
-        split_by: ``YEAR`` for one folder per year of the key's first date, the name of a key column
-            for one folder per value, or None. An upsert rewrites only the folders that it touches.
+        split_by: ``YEAR``, ``MONTH`` or ``DAY`` for a folder per period of the key's first date, the name of
+            a key column for a folder per value, or None. An upsert rewrites the folders that it touches, so
+            the larger a table is, the finer it should be split.
         versioned_by: Stored columns that say which of two rows is newer. Without them an incoming
             row always replaces the stored one; with them the order of arrival doesn't matter.
         version: Version of this declaration, saved with the data.
@@ -57,8 +66,8 @@ class TableSpec:
         undeclared = [name for name in (*self.key, *self.versioned_by) if name not in self.columns]
         if undeclared:
             raise ValueError(f"{self.name} doesn't declare the columns {undeclared}")
-        if self.split_by not in (None, YEAR, *self.key):
-            raise ValueError(f"{self.name} can only be split by year or by a key column")
+        if self.split_by not in (None, *PERIODS, *self.key):
+            raise ValueError(f"{self.name} can only be split by a period or by a key column")
 
     @property
     def columns(self) -> list[str]:

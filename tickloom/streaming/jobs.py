@@ -17,13 +17,11 @@ from tickloom.series.requests import unreadable
 from tickloom.sources import pages
 from tickloom.sources.journal import Journal
 from tickloom.sources.table import Footprint, Table
-from tickloom.spec import ARRIVAL, YEAR, TableSpec, columns
+from tickloom.spec import ARRIVAL, ARRIVAL_SCHEMA, YEAR, TableSpec, columns
 from tickloom.streaming.landing import Landing
 
-_ARRIVAL_COLUMNS = columns("seq bigint, batch int")
-
-QUOTE_FEED = T.StructType([*_ARRIVAL_COLUMNS, *OPTION_QUOTES.schema])
-TRADE_FEED = T.StructType([*_ARRIVAL_COLUMNS, *BOND_TRADES.schema])
+QUOTE_FEED = T.StructType([*ARRIVAL_SCHEMA, *OPTION_QUOTES.schema])
+TRADE_FEED = T.StructType([*ARRIVAL_SCHEMA, *BOND_TRADES.schema])
 LOG_FEED = columns(
     """run_id bigint, dataset string, ticker string, status string, timestamp timestamp, row_count bigint,
     error_message string"""
@@ -33,7 +31,7 @@ LIVE_QUOTES = TableSpec("live_option_quotes", QUOTE_FEED, OPTION_QUOTES.key, spl
 
 LIVE_VINTAGES = TableSpec(
     name="live_series_vintages",
-    schema=T.StructType([*_ARRIVAL_COLUMNS, *columns("position int"), *SERIES_VINTAGES.schema]),
+    schema=T.StructType([*ARRIVAL_SCHEMA, *columns("position int"), *SERIES_VINTAGES.schema]),
     key=("series_code", "realtime_start", "date"),
     split_by=YEAR,
     versioned_by=pages.OBSERVATION_ORDER,
