@@ -14,9 +14,9 @@ from tickloom import cli, datasets
 from tickloom.catalog import all_queries
 from tickloom.plans.bars import TICKER_MAPPING
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import series_table
 from tickloom.sources.database import embedded_copy
 from tickloom.sources.feeds import current_rows
+from tickloom.sources.series_tables import series_table
 from tickloom.sources.table import Table
 from tickloom.sql import sql_for
 from tickloom.streaming.jobs import RUN_HEALTH
@@ -60,6 +60,7 @@ def test_bars_log_their_tickers_and_map_them(spark, run, root):
     run("bars SOURCE ROOT --start 2023-07-01")
     logged = RunLog(spark, root).read().select("ticker").dropna().distinct().count()
     assert Table.under(spark, root, TICKER_MAPPING).read().count() == logged > 0
+    assert "is_delisted" in run("export ticker_mapping ROOT")
     run("bars SOURCE ROOT --retry-failed")
 
 

@@ -9,8 +9,9 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, day, frame, rows_of, run_sql
+from tests.support import assert_same_rows, day, frame, plan_of, rows_of, run_sql
 from tickloom import datasets
+from tickloom.bonds.queries import treasury_curve
 from tickloom.operators import joins
 from tickloom.plans import bars, queries
 from tickloom.plans.actions import load_actions
@@ -18,6 +19,7 @@ from tickloom.plans.backfill import backfill, backfill_from_feed, load_new_slice
 from tickloom.plans.batches import prepare_load
 from tickloom.plans.data_root import choose_datasets, load_datasets, preview_datasets, save_declaration
 from tickloom.plans.run_log import RunLog
+from tickloom.series.queries import revision_summary
 from tickloom.sources.feeds import read_feed_or_empty
 from tickloom.sources.table import Table
 from tickloom.spec import YEAR, Dataset, columns
@@ -63,7 +65,29 @@ def test_a_bad_batch_is_rejected_whole_and_later_ones_still_load(spark, table, t
     ]
     assert "code = 0.5" in outcomes[1].error
     assert rows_of(table.read()) == [(1, FIRST, 1, 2020), (4, SECOND, None, 2021)]
-    assert load.preview() == {"insert": 0, "update": 0, "unchanged": 2, "rejected": 2}
+    assert load.preview(force=True) == {"insert": 0, "update": 0, "unchanged": 2, "rejected": 2}
+
+
+def test_a_load_goes_on_from_the_first_new_or_changed_batch(spark, table):
+    def statuses(delivered, **switches):
+        return [outcome.status for outcome in prepare_load(table, frame(spark, DELIVERY, delivered)).run(**switches)]
+
+    def stop_after_repair(_, outcome):
+        if outcome.batch == 1:
+            raise KeyboardInterrupt
+
+    history, broken, correction = (0, 1, 1, FIRST, 1.0), (1, 2, 1, FIRST, 0.5), (2, 3, 1, FIRST, 3.0)
+    assert statuses([history]) == ["success"]
+    assert statuses([history, broken, correction]) == ["skipped", "failed", "success"]
+
+    repaired = [history, (1, 4, 1, FIRST, 2.0), correction]
+    with pytest.raises(KeyboardInterrupt):
+        statuses(repaired, listener=stop_after_repair)
+    assert statuses(repaired) == ["skipped", "skipped", "success"]
+    assert rows_of(table.read()) == [(1, FIRST, 3, 2020)]
+
+    assert statuses(repaired, force=True, together=True) == ["success"] * 3
+    assert rows_of(table.read()) == [(1, FIRST, 3, 2020)]
 
 
 def test_a_backfill_skips_stored_years_unless_forced(spark, table):
@@ -142,6 +166,16 @@ def test_a_dry_run_leaves_the_data_root_alone(spark, small_feeds, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_analyses_run_on_a_data_root_as_on_feeds(spark, small_feeds, tmp_path):
+    load_datasets(spark, small_feeds, str(tmp_path), ["treasury_days", "series_vintages"], together=True)
+    from_feeds = run_sql(f"FROM ({sql_for(treasury_curve)}) WHERE year(caldt) >= 1961", small_feeds)
+    curve = treasury_curve(spark, str(tmp_path))
+    assert "WindowGroupLimit" not in plan_of(curve)
+    assert_same_rows(curve.toArrow(), from_feeds)
+    loaded = run_sql(f"FROM ({sql_for(queries.load_series_vintages)}) WHERE value IS NOT NULL", small_feeds)
+    assert sum(row.vintages for row in revision_summary(spark, str(tmp_path)).collect()) == loaded.num_rows
+
+
 def test_a_changed_declaration_needs_a_new_version(spark, tmp_path):
     wider = replace(CODES, schema=columns("id int, date date, code smallint, note string"))
     save_declaration(spark, str(tmp_path), CODES)

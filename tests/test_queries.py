@@ -31,7 +31,7 @@ def runs(request, spark, rough_feeds, empty_feeds) -> Iterator[dict[str, Future[
         return Run(result.toArrow(), QUERIES[name](spark, empty_feeds).toArrow(), plan_of(result))
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
 

@@ -177,6 +177,12 @@ def test_a_declaration_may_gain_columns_but_not_change_its_key(spark, table):
         Table(spark, table.folder.path, replace(YEARLY, key=("date",))).read()
 
 
+def test_a_table_can_be_opened_without_its_declaration(spark, table, tmp_path):
+    assert Table.open(spark, table.folder.path).spec == YEARLY
+    with pytest.raises(TableError, match="no table"):
+        Table.open(spark, str(tmp_path))
+
+
 def test_a_preview_classifies_keys_and_writes_nothing(spark, table):
     batch = frame(spark, ROW, [(1, NEW, 2.0), (2, NEW, None), (3, NEW, None), (None, None, 4.0)])
     assert [row[-1] for row in rows_of(table.preview(batch))] == ["unchanged", "unchanged", "update", "insert"]

@@ -63,15 +63,14 @@ def constant_maturities(treasuries: DataFrame, tenors: Sequence[float] = TENORS)
 
 def with_nearest_yield(bonds: DataFrame, treasuries: DataFrame, day: str) -> DataFrame:
     """Add ``treasury_yield``: on the last curve up to ``day``, the point nearest to the row's ``maturity``."""
-    bonds = materialize(bonds, "bond_days")
     points = materialize(curve_points(treasuries).select("caldt", "tdmat", "rate"), "curve_points")
 
-    last_asked = bonds.agg(F.max(day)).scalar()
-    curve_of_day = (
-        calendar(points, "caldt")
-        .withColumn("until", F.coalesce(F.date_sub("next_day", 1), F.greatest("caldt", last_asked)))
-        .select("caldt", F.explode(F.sequence("caldt", "until")).alias(day))
-    )
+    # Every day from the first curve to the last gets a row, and the last curve also serves all later days.
+    (last_curve,) = points.agg(F.max("caldt")).first()
+    days_served = F.sequence("caldt", F.coalesce(F.date_sub("next_day", 1), "caldt"))
+    curve_of_day = calendar(points, "caldt").select("caldt", F.explode(days_served).alias("served"))
+    wanted = F.when(F.col(day) > last_curve, last_curve).otherwise(F.col(day))
+    dated = materialize(bonds.join(F.broadcast(curve_of_day), F.col("served") == wanted, "left"), "bond_days")
 
     # A point is the nearest from just past halfway to its predecessor, which makes this an as-of lookup.
     previous = F.lag("tdmat").over(Window.partitionBy("caldt").orderBy("tdmat"))
@@ -81,7 +80,6 @@ def with_nearest_yield(bonds: DataFrame, treasuries: DataFrame, day: str) -> Dat
         F.coalesce(past_halfway, F.expr("DATE '0001-01-01'")).alias("maturity"),
         F.col("rate").alias("treasury_yield"),
     )
-    dated = bonds.join(F.broadcast(curve_of_day), day, "left")
     return asof_lookup(dated, nearest_from, by=["caldt"], on="maturity").select(*bonds.columns, "treasury_yield")
 
 

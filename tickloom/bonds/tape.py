@@ -48,15 +48,16 @@ def standing_trades(reports: DataFrame) -> DataFrame:
 
 def key_collisions(reports: DataFrame) -> DataFrame:
     """Keys under which different sides or statuses collapse into one stored row, with the one that is kept."""
+    kept = F.max(F.struct(*ARRIVAL, "side", "trc_st"))
     return (
-        reports.groupBy(*SIDED_KEY, "trc_st")
-        .agg(F.count_distinct("seq").alias("reports"), F.max(F.struct(*ARRIVAL)).alias("arrival"))
+        reports.select(*SIDED_KEY, "trc_st", *ARRIVAL)
+        .distinct()
         .groupBy(*BOND_TRADES.key)
         .agg(
-            F.sum("reports").alias("reports"),
-            F.count("*").alias("variants"),
-            F.max_by("side", "arrival").alias("kept_side"),
-            F.max_by("trc_st", "arrival").alias("kept_status"),
+            F.count("*").alias("reports"),
+            F.count_distinct(F.struct("side", "trc_st")).alias("variants"),
+            kept["side"].alias("kept_side"),
+            kept["trc_st"].alias("kept_status"),
         )
         .where(F.col("variants") > 1)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import all_queries
-from tickloom.datasets import DATASETS, DISTRIBUTIONS, SERIES_DATASETS, SERIES_LATEST, dataset_named
+from tickloom.datasets import DATASETS, DISTRIBUTIONS, SERIES_DATASETS, SERIES_LATEST
 from tickloom.operators.filters import only_listed
 from tickloom.operators.profile import profile
 from tickloom.plans import bars
@@ -21,11 +21,12 @@ from tickloom.plans.actions import load_actions
 from tickloom.plans.backfill import backfill_from_database, backfill_from_feed
 from tickloom.plans.data_root import load_datasets, preview_datasets
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import refresh_series, series_table
+from tickloom.plans.series_loads import refresh_series
 from tickloom.quality import runs
 from tickloom.session import DEFAULT_WORKERS, get_session, materialize
 from tickloom.sources import database, pages
 from tickloom.sources.feeds import current_rows, delivered_rows, read_feed
+from tickloom.sources.series_tables import series_table
 from tickloom.sources.table import Table
 from tickloom.streaming import jobs
 from tickloom.streaming.landing import Landing
@@ -39,7 +40,7 @@ _STREAMS = {
 }
 
 _SHOWN_ROWS = 50
-_TABLE_HELP = "a dataset, or for series a table such as series_latest/fx.spot"
+_TABLE_HELP = "a table under the root, for series one such as series_latest/fx.spot"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -58,10 +59,10 @@ def _load(spark: SparkSession, options: Namespace) -> int:
     """Load the declared datasets from a folder of feeds."""
     chosen = (spark, options.source, options.root, options.only, options.skip)
     if options.dry_run:
-        for table, counts in preview_datasets(*chosen).items():
+        for table, counts in preview_datasets(*chosen, force=options.force).items():
             print(table, *[f"{action}={count}" for action, count in counts.items()])
         return 0
-    outcomes = load_datasets(*chosen, together=options.together, workers=options.workers)
+    outcomes = load_datasets(*chosen, together=options.together, force=options.force, workers=options.workers)
     return int(any(outcome.error for outcome in outcomes))
 
 
@@ -152,7 +153,7 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Show a stored dataset, or write it as plain Parquet for other tools."""
+    """Show a stored table, or write it as plain Parquet for other tools."""
     table = _table_named(spark, options.root, options.table)
     _deliver(table.read(options.start, options.end, commit=options.commit), options.output)
 
@@ -165,13 +166,15 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query. Without any command, they are listed."""
+    """Run a ready-made query on feeds or, if it is an analysis, on a data root."""
     _deliver(all_queries()[options.name](spark, options.source), options.output)
 
 
 def _table_named(spark: SparkSession, data_root: str, name: str) -> Table:
     declared, _, series_dataset = name.partition("/")
-    dataset = dataset_named(declared)
+    if declared not in DATASETS:
+        return Table.open(spark, f"{data_root}/{name}")
+    dataset = DATASETS[declared]
     if (dataset in SERIES_DATASETS) != bool(series_dataset):
         raise SystemExit(f"name {_TABLE_HELP}")
     if series_dataset:
@@ -226,6 +229,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--skip", nargs="+", choices=DATASETS, metavar="DATASET", default=[])
     load.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="datasets loaded at once")
     load.add_argument("--together", action="store_true", help="merge all batches in one rewrite of each table")
+    load.add_argument("--force", action="store_true", help="also load the batches that a table already holds")
     load.add_argument("--dry-run", action="store_true", help="count the changes without making them")
 
     chosen = command(_bars, "--source --root", "--start --end").add_mutually_exclusive_group()

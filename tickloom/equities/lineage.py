@@ -28,6 +28,6 @@ def families(names: DataFrame) -> DataFrame:
     relatives = connected_components(lookup_join(issued, firsts, "issuer", count).select("permno", "first"))
 
     alone = listed.select("permno", F.col("permno").alias("family"))
-    members = alone.union(relatives).groupBy("permno").agg(F.min("family").alias("family"))
+    members = materialize(alone.union(relatives).groupBy("permno").agg(F.min("family").alias("family")), "families")
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return lookup_join(members, sizes, "family", count).select("permno", "family", "family_size")

@@ -84,17 +84,21 @@ def missing_volatilities(quotes: DataFrame) -> DataFrame:
     )
     priced = materialize(priced, "mid_prices")
     gap = F.max(F.when(is_call(), F.col("mid"))) - F.max(F.when(is_put(), F.col("mid")))
-    nearness = F.struct(F.round(F.abs("gap"), 6), "strike_price")
+    nearness = F.when(F.isnotnull("gap"), F.struct(F.round(F.abs("gap"), 6), "strike_price"))
+    block = strike_block(F.col("strike_price"))
     forwards = (
         priced.groupBy(*_EXPIRY, "strike_price")
         .agg(gap.alias("gap"))
-        .where(F.isnotnull("gap"))
         .groupBy(*_EXPIRY)
-        .agg(F.min_by(F.col("strike_price") + F.col("gap"), nearness).alias("forward"))
+        .agg(
+            F.min_by(F.col("strike_price") + F.col("gap"), nearness).alias("forward"),
+            F.collect_set(block).alias("blocks"),
+        )
         .where(F.col("forward") > 0)
+        .select(*_EXPIRY, "forward", F.explode("blocks").alias("block"))
     )
     solved = implied_volatility("mid", "forward", "strike_price", F.datediff("exdate", "date") / 365, is_call())
-    solvable = priced.where("missing").join(forwards, _EXPIRY)
+    solvable = priced.where("missing").withColumn("block", block).join(forwards, [*_EXPIRY, "block"])
     return solvable.select(*OPTION_QUOTES.key, "forward", solved.alias("volatility"))
 
 

@@ -80,7 +80,8 @@ def load_member_bars(
     else:
         wanted = materialize(lookup_join(wanted, members.distinct(), "permno"), "bars", split_by=["batch"])
     bars = Table.under(spark, data_root, DAILY_BARS)
-    prepare_load(bars, wanted).run(log.per_ticker(wanted) if log else None)
+    # Each call may choose other rows from the same batches, so none counts as loaded already.
+    prepare_load(bars, wanted).run(log.per_ticker(wanted) if log else None, force=True)
     return bars
 
 

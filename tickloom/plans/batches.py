@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tickloom.spec import ARRIVAL, TableSpec
 
 SUCCESS = "success"
 FAILED = "failed"
+SKIPPED = "skipped"
 
 logger = logging.getLogger(__name__)
 
@@ -26,18 +28,15 @@ class Outcome:
     """How the load of one batch ended. ``batch`` is None for an outcome of the load as a whole."""
 
     table: str
-    batch: int | None
-    row_count: int | None = 0
+    status: str
+    batch: int | None = None
+    row_count: int | None = None
     error: str | None = None
     finished: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     @classmethod
     def of_error(cls, table: str, error: Exception) -> Outcome:
-        return cls(table, None, error=f"{type(error).__name__}: {error}")
-
-    @property
-    def status(self) -> str:
-        return SUCCESS if self.error is None else FAILED
+        return cls(table, FAILED, error=f"{type(error).__name__}: {error}")
 
 
 Listener = Callable[[Table, Outcome], None]
@@ -49,7 +48,7 @@ class Load:
 
     Attributes:
         rows: The converted rows of all batches.
-        checks: What ``check_batches`` found, one entry per batch.
+        checks: What ``check_batches`` found, one entry per batch in ascending order.
         order_by: Decides between rows of one key.
     """
 
@@ -58,31 +57,39 @@ class Load:
     checks: Sequence[Row]
     order_by: Sequence[str] = ARRIVAL
 
-    def run(self, listener: Listener | None = None, *, together: bool = False) -> list[Outcome]:
+    def run(self, listener: Listener | None = None, *, together: bool = False, force: bool = False) -> list[Outcome]:
         """Upsert the sound batches in ascending order and report the others. ``listener`` hears of each.
 
-        ``together`` merges all sound batches in a single upsert. That ends with the same table and rewrites it
-        only once, which suits a backlog, but leaves no state to read between the batches.
+        Each commit notes which batches the table holds, and unless forced a load goes on from the first batch
+        that is new or has changed. All after it follow again, so that it can't undo their corrections.
+
+        ``together`` merges the batches in a single upsert. That ends with the same table and rewrites it only
+        once, which suits a backlog, but leaves no state to read between the batches.
         """
-        if together:
-            self._upsert(self._sound())
+        pending = self._pending(force)
+        if together and pending:
+            self._upsert(pending)
         outcomes = []
-        for check in sorted(self.checks, key=lambda found: found.batch):
-            if not (together or check.problems):
+        for check in self.checks:
+            if check in pending and not together:
                 self._upsert([check])
-            outcomes.append(self._outcome(check))
+            outcomes.append(self._outcome(check, loaded=check in pending))
             if listener:
                 listener(self.table, outcomes[-1])
         return outcomes
 
-    def preview(self) -> dict[str, int]:
+    def preview(self, *, force: bool = False) -> dict[str, int]:
         """How many keys ``run`` would insert, update and leave unchanged, and how many rows it would reject."""
-        actions = self.table.preview(self._rows_of(self._sound()), self.order_by).groupBy("action").count()
+        actions = self.table.preview(self._rows_of(self._pending(force)), self.order_by).groupBy("action").count()
         rejected = sum(check.row_count for check in self.checks if check.problems)
         return {"insert": 0, "update": 0, "unchanged": 0, **dict(actions.collect()), "rejected": rejected}
 
     def _sound(self) -> list[Row]:
-        return [check for check in self.checks if not check.problems]
+        return [check for check in self.checks if check.row_count and not check.problems]
+
+    def _pending(self, force: bool) -> list[Row]:
+        held = [] if force else self.table.note().get("batches", [])
+        return list(dropwhile(lambda check: _identity(check) in held, self._sound()))
 
     def _rows_of(self, checks: Sequence[Row]) -> DataFrame:
         return self.rows.where(F.col("batch").isin([check.batch for check in checks]))
@@ -90,16 +97,19 @@ class Load:
     def _upsert(self, checks: Sequence[Row]) -> None:
         splits = sorted({label for check in checks for label in check.splits})
         footprint = Footprint(splits, sum(check.key_bytes for check in checks))
-        self.table.upsert(self._rows_of(checks), self.order_by, footprint=footprint)
+        held = [_identity(check) for check in self._sound() if check.batch <= checks[-1].batch]
+        self.table.upsert(self._rows_of(checks), self.order_by, footprint=footprint, note={"batches": held})
 
-    def _outcome(self, check: Row) -> Outcome:
+    def _outcome(self, check: Row, *, loaded: bool) -> Outcome:
         name = self.table.spec.name
-        if not check.problems:
-            logger.info("%s: batch %s loaded, %s rows", name, check.batch, check.row_count)
-            return Outcome(name, check.batch, check.row_count)
-        error = f"{check.problems} of {check.row_count} rows are invalid, for example: {check.example}"
-        logger.warning("%s: batch %s rejected: %s", name, check.batch, error)
-        return Outcome(name, check.batch, error=error)
+        if check.problems:
+            error = f"{check.problems} of {check.row_count} rows are invalid, for example: {check.example}"
+            logger.warning("%s: batch %s rejected: %s", name, check.batch, error)
+            return Outcome(name, FAILED, check.batch, 0, error)
+        if check.row_count and not loaded:
+            return Outcome(name, SKIPPED, check.batch, 0)
+        logger.info("%s: batch %s loaded, %s rows", name, check.batch, check.row_count)
+        return Outcome(name, SUCCESS, check.batch, check.row_count)
 
 
 def prepare_load(table: Table, delivered: DataFrame) -> Load:
@@ -115,13 +125,17 @@ def prepare_load(table: Table, delivered: DataFrame) -> Load:
 def check_batches(rows: DataFrame, spec: TableSpec, loads: Column, per: Sequence[str] = ()) -> list[Row]:
     """Validate and measure all batches in one pass. Gives one small row per batch and value of ``per``."""
     problem = F.when(loads, F.col(PROBLEM))
-    return (
-        rows.groupBy(*per, "batch")
-        .agg(
-            F.count_if(loads).alias("row_count"),
-            F.count(problem).alias("problems"),
-            F.min(problem).alias("example"),
-            *footprint_columns(rows, spec, loads),
-        )
-        .collect()
+    checks = rows.groupBy(*per, "batch").agg(
+        F.count_if(loads).alias("row_count"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count(problem).alias("problems"),
+        F.min(problem).alias("example"),
+        *footprint_columns(rows, spec, loads),
     )
+    return sorted(checks.collect(), key=lambda check: check.batch)
+
+
+def _identity(check: Row) -> list[int]:
+    """Arrival numbers are never reused, so a batch that is sent again with other rows differs in these."""
+    return [check.batch, check.row_count, check.first_seq, check.last_seq]

@@ -29,13 +29,14 @@ def load_datasets(
     skip: Sequence[str] = (),
     *,
     together: bool = False,
+    force: bool = False,
     workers: int = DEFAULT_WORKERS,
 ) -> list[Outcome]:
     """Load the chosen datasets, all by default, and log every batch.
 
     Membership goes first and the others run side by side. A failure is logged and stops only its own
-    dataset. Upserts can be repeated, so after a stop the same call ends with the same tables. For
-    ``together`` see ``Load.run``.
+    dataset. After a stop the same call goes on where each table had got to. For ``together`` and ``force``
+    see ``Load.run``.
     """
     chosen = choose_datasets(only, skip)
     log = RunLog(spark, data_root)
@@ -49,7 +50,7 @@ def load_datasets(
         try:
             save_declaration(spark, data_root, dataset)
             loads = prepare_loads(spark, source_dir, data_root, dataset)
-            run_side_by_side(spark, lambda load: load.run(note, together=together), loads, workers)
+            run_side_by_side(spark, lambda load: load.run(note, together=together, force=force), loads, workers)
         except Exception as error:
             logger.exception("%s failed", dataset.name)
             entries.append((Outcome.of_error(dataset.name, error), None))
@@ -76,10 +77,12 @@ def preview_datasets(
     data_root: str,
     only: Sequence[str] | None = None,
     skip: Sequence[str] = (),
+    *,
+    force: bool = False,
 ) -> dict[str, dict[str, int]]:
     """What ``load_datasets`` would do to each table. Nothing under the data root changes."""
     return {
-        load.table.spec.name: load.preview()
+        load.table.spec.name: load.preview(force=force)
         for dataset in choose_datasets(only, skip)
         for load in prepare_loads(spark, source_dir, data_root, dataset)
     }

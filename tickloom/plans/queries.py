@@ -24,13 +24,14 @@ from tickloom.plans.backfill import backfill_from_feed, load_new_slices
 from tickloom.plans.batches import Load, prepare_load
 from tickloom.plans.data_root import load_datasets
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import prepare_series_loads, refresh_series, stack_series
+from tickloom.plans.series_loads import prepare_series_loads, refresh_series
 from tickloom.quality.coverage import coverage
 from tickloom.quality.runs import last_failures
 from tickloom.session import run_side_by_side, scratch_dir
 from tickloom.sources import pages
 from tickloom.sources.database import embedded_copy, fetch
 from tickloom.sources.feeds import FIRST_UPDATE, current_rows, delivered_rows, history_and_updates, read_feed
+from tickloom.sources.series_tables import stack_series
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, Dataset
 
@@ -52,7 +53,7 @@ def _load_from_json(spark: SparkSession, source_dir: str, declared: Dataset) ->
     landed = pages.read_landed_responses(spark, landing_dir)
     loads = prepare_series_loads(landed, read_feed(spark, source_dir, "series_catalog"), declared, root)
     run_side_by_side(spark, Load.run, loads.values())
-    return stack_series(spark, {dataset: load.table for dataset, load in loads.items()}, declared)
+    return stack_series(spark, root, declared)
 
 
 def _fetch_from_copy(spark: SparkSession, source_dir: str, dataset: Dataset, year: int | None) -> DataFrame:

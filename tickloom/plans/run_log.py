@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.batches import Listener, Outcome
+from tickloom.plans.batches import SUCCESS, Listener, Outcome
 from tickloom.sources.journal import Journal
 from tickloom.sources.table import Table
 from tickloom.spec import columns
@@ -47,7 +47,7 @@ class RunLog:
         except Exception as error:
             self.record([(Outcome.of_error(dataset, error), None)])
             raise
-        self.record([(Outcome(dataset, None, None), None)])
+        self.record([(Outcome(dataset, SUCCESS), None)])
 
     def per_ticker(self, delivered: DataFrame) -> Listener:
         """A listener for ``Load.run`` that logs each batch of ``delivered`` ticker by ticker."""

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.conform import PROBLEM
 from tickloom.operators.filters import in_range, only_listed
 from tickloom.plans.batches import Load, check_batches
-from tickloom.session import empty_frame, materialize
+from tickloom.session import materialize
 from tickloom.sources.pages import OBSERVATION_ORDER, catalogued_pages, parse_observations, usable
+from tickloom.sources.series_tables import series_table
 from tickloom.sources.table import Table
 from tickloom.spec import Dataset
 
 
-def series_table(spark: SparkSession, data_root: str, declared: Dataset, dataset: str) -> Table:
-    """The latest-value or history table of one catalog dataset."""
-    path = f"{data_root}/{declared.name}/dataset={quote(dataset, safe='')}"
-    return Table(spark, path, replace(declared, name=f"{declared.name}/{dataset}"))
-
-
 def prepare_series_loads(
     responses: DataFrame, catalog: DataFrame, declared: Dataset, data_root: str
 ) -> dict[str, Load]:
@@ -50,14 +43,6 @@ def prepare_series_loads(
     }
 
 
-def stack_series(spark: SparkSession, tables: Mapping[str, Table], declared: Dataset) -> DataFrame:
-    """The rows of several series tables as one long table, each with the name of its ``dataset``."""
-    stacked = empty_frame(spark, declared.schema).select(F.lit("").alias("dataset"), "*")
-    for dataset, table in tables.items():
-        stacked = stacked.unionByName(table.read().withColumn("dataset", F.lit(dataset)))
-    return stacked
-
-
 def refresh_series(
     table: Table,
     responses: DataFrame,

@@ -27,18 +27,20 @@ from tickloom.sources.pages import (
     release_lists,
     usable,
 )
+from tickloom.sources.series_tables import stack_series, stored_datasets
 from tickloom.spec import Dataset
 
 
-def _latest_values(pages: DataFrame) -> DataFrame:
-    current = keep_last(usable(parse_observations(pages)), SERIES_LATEST.key, OBSERVATION_ORDER)
-    return current.select(*SERIES_LATEST.key, "value")
-
-
-def _vintages(spark: SparkSession, source_dir: str) -> DataFrame:
-    delivered = usable(parse_observations(read_responses(spark, source_dir, VINTAGES)))
-    current = keep_last(delivered, SERIES_VINTAGES.key, OBSERVATION_ORDER)
-    return current.select(*SERIES_VINTAGES.key, "realtime_end", "value")
+def _current(spark: SparkSession, source_dir: str, declared: Dataset, series: DataFrame | None = None) -> DataFrame:
+    """One observation per key, of all or the listed ``series``, from a data root's tables or else from the feed."""
+    if stored_datasets(spark, source_dir, declared):
+        rows = stack_series(spark, source_dir, declared)
+    else:
+        pages = read_responses(spark, source_dir, declared.selector["kind"])
+        pages = pages if series is None else prefilter(pages, series)
+        rows = keep_last(usable(parse_observations(pages)), declared.key, OBSERVATION_ORDER)
+    unlabelled = [name for name in declared.columns if name not in ("series_name", "category")]
+    return only_listed(rows.select(*unlabelled), "series_code", series)
 
 
 def _long_table(spark: SparkSession, source_dir: str, declared: Dataset) -> DataFrame:
@@ -79,7 +81,7 @@ def vintage_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each catalogued series' last date, and whether it is overdue given how often it appears."""
-    observations = _latest_values(read_responses(spark, source_dir, LATEST))
+    observations = _current(spark, source_dir, SERIES_LATEST)
     return requests.staleness(observations, read_feed(spark, source_dir, "series_catalog"))
 
 
@@ -92,7 +94,7 @@ def latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
 def stitch_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revision history with the pieces of each unchanged value joined into one interval."""
     lists = release_lists(read_responses(spark, source_dir, RELEASE_LIST))
-    return revisions.stitched(_vintages(spark, source_dir), lists)
+    return revisions.stitched(_current(spark, source_dir, SERIES_VINTAGES), lists)
 
 
 def series_as_known_on(
@@ -101,31 +103,31 @@ def series_as_known_on(
     days: Sequence[date] = (date(2021, 12, 31), date(2022, 12, 31), date(2023, 6, 30)),
 ) -> DataFrame:
     """Every series as it was known on given days."""
-    return revisions.known_on(_vintages(spark, source_dir), days)
+    return revisions.known_on(_current(spark, source_dir, SERIES_VINTAGES), days)
 
 
 def series_monthly_panel(
     spark: SparkSession, source_dir: str, first: date = date(2021, 1, 31), last: date = date(2023, 12, 31)
 ) -> DataFrame:
     """Each series' newest reading as known at every month end, for backtests."""
-    return revisions.month_end_readings(_vintages(spark, source_dir), first, last)
+    return revisions.month_end_readings(_current(spark, source_dir, SERIES_VINTAGES), first, last)
 
 
 def revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late each series' first releases come and how much they are later revised."""
-    return revisions.summary(_vintages(spark, source_dir))
+    return revisions.summary(_current(spark, source_dir, SERIES_VINTAGES))
 
 
 def reconcile_series_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the latest values and the separately fetched revision history of a series disagree."""
     with_history = delivered_rows(spark, source_dir, SERIES_VINTAGES).select("series_code").distinct()
-    latest = _latest_values(read_responses(spark, source_dir, LATEST))
+    latest = _current(spark, source_dir, SERIES_LATEST)
     return revisions.disagreements(latest, latest_vintage(spark, source_dir)).join(with_history, "series_code")
 
 
 def forecast_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every series' next value, from a small autoregressive model."""
-    return models.next_values(_latest_values(read_responses(spark, source_dir, LATEST)))
+    return models.next_values(_current(spark, source_dir, SERIES_LATEST))
 
 
 def macro_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,9 +138,8 @@ def macro_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     catalog = read_feed(spark, source_dir, "series_catalog")
     unrevised = catalog.where(~F.col("dataset").startswith(REVISED_SERIES_PREFIX)).select("series_code")
-    price_pages = prefilter(read_responses(spark, source_dir, LATEST), unrevised)
-    prices = only_listed(_latest_values(price_pages), "series_code", unrevised)
+    prices = _current(spark, source_dir, SERIES_LATEST, unrevised)
     published = prices.withColumns({"realtime_start": F.date_add("date", 1), "realtime_end": F.lit(date.max)})
-    vintages = materialize(_vintages(spark, source_dir).unionByName(published), "vintages")
+    vintages = materialize(_current(spark, source_dir, SERIES_VINTAGES).unionByName(published), "vintages")
     first, last = vintages.agg(F.min("realtime_start"), F.last_day(F.max("realtime_start"))).first()
     return models.nowcast(revisions.month_end_readings(vintages, first, last), catalog)

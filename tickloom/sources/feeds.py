@@ -16,6 +16,7 @@ from tickloom.functions.values import nan_to_null
 from tickloom.operators.conform import convert_or_fail, require_columns
 from tickloom.operators.merge import keep_last
 from tickloom.session import empty_frame
+from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, Dataset
 
 # The first delivery is the history; later ones extend and correct it.
@@ -49,14 +50,17 @@ def delivered_rows(spark: SparkSession, source_dir: str, dataset: Dataset) -> Da
     return rows.withColumnsRenamed(dict(dataset.renames)) if dataset.renames else rows
 
 
-def current_rows(
-    spark: SparkSession, source_dir: str, dataset: Dataset, *, null_keys: bool = False
-) -> DataFrame:
-    """The current row of each key. Rows with a null in the key are skipped unless ``null_keys`` is set."""
-    rows = delivered_rows(spark, source_dir, dataset)
-    if not null_keys:
-        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in dataset.key))
-    return keep_last(rows, dataset.key, ARRIVAL)
+def current_rows(spark: SparkSession, source_dir: str, dataset: Dataset, *, null_keys: bool = False) -> DataFrame:
+    """The current row of each key. Rows with a null in the key are skipped unless ``null_keys`` is set.
+
+    ``source_dir`` may also be a data root. Its tables hold one row per key already, which saves a shuffle.
+    """
+    stored = Table.under(spark, source_dir, dataset)
+    if stored.commits():
+        rows = stored.read()
+    else:
+        rows = keep_last(delivered_rows(spark, source_dir, dataset), dataset.key, ARRIVAL)
+    return rows if null_keys else rows.where(" AND ".join(f"{name} IS NOT NULL" for name in dataset.key))
 
 
 def current_tables(

@@ -68,11 +68,15 @@ class Footprint(NamedTuple):
 class _State(NamedTuple):
     commit: int
     folders: Mapping[str, str]
+    note: dict
 
     def touched_by(self, footprint: Footprint) -> list[str]:
         return [self.folders[label] for label in footprint.splits if label in self.folders]
 
 
+_EMPTY = _State(0, {}, {})
+
+
 def footprint_columns(rows: DataFrame, spec: TableSpec, counted: Column) -> list[Column]:
     """Aggregates that give the ``Footprint`` of the ``counted`` rows, to share a pass with other checks."""
     label = F.coalesce(_split_value(spec).cast("string"), F.lit(_UNLABELLED))
@@ -97,6 +101,15 @@ class Table:
         """The table in its usual place under a data root."""
         return cls(spark, f"{data_root}/{spec.name}", spec)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, under the declaration with which it was last written."""
+        folder = Folder(spark, f"{path}/{_COMMITS}")
+        commits = folder.children()
+        if not commits:
+            raise TableError(f"there is no table at {path}")
+        return cls(spark, path, TableSpec.from_description(folder.read_json(commits[-1])["table"]))
+
     @classmethod
     def in_scratch(cls, spark: SparkSession, spec: TableSpec) -> Table:
         """A new, still missing table in the session's shared scratch space."""
@@ -135,6 +148,10 @@ class Table:
             self._commits.append(self._commits[-1] + 1)
         return list(self._commits)
 
+    def note(self) -> dict:
+        """What an upsert last noted, such as how far a load has come. ``replace`` clears it."""
+        return dict(self._state().note)
+
     def years(self) -> list[int]:
         """The years that have stored rows."""
         if self.spec.split_by not in PERIODS:
@@ -158,6 +175,7 @@ class Table:
         order_by: Sequence[str] = (),
         *,
         footprint: Footprint | None = None,
+        note: dict | None = None,
         before_commit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Insert new keys and replace the rows of known ones. Doing it twice changes nothing.
@@ -167,6 +185,7 @@ class Table:
                 They are read more than once, so a source that can change must be stored first.
             order_by: Columns of ``rows`` that decide between its own rows with one key.
             footprint: Saves a pass over ``rows`` if the caller has already measured them.
+            note: Replaces the table's ``note`` in the same commit as the rows.
             before_commit: Is shown the table as it is about to be, and can raise to call the upsert off.
         """
         spec, state = self.spec, self._state()
@@ -189,7 +208,7 @@ class Table:
         folders = {**state.folders, **written}
         if before_commit:
             before_commit(self._scan(folders.values()))
-        self._commit(state.commit + 1, folders)
+        self._commit(_State(state.commit + 1, folders, state.note if note is None else note))
 
     def preview(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Each key of ``rows`` with the ``action`` that ``upsert`` would take. Nothing is written."""
@@ -201,7 +220,8 @@ class Table:
         """Make ``rows``, one per key, the whole table, or the whole of the splits that they fall in."""
         state = self._state()
         written = self._write(convert_or_fail(rows, self.spec.schema), state)
-        self._commit(state.commit + 1, {**state.folders, **written} if keep_other_splits else written)
+        folders = {**state.folders, **written} if keep_other_splits else written
+        self._commit(_State(state.commit + 1, folders, note={}))
 
     def _state(self, commit: int | None = None) -> _State:
         commits = self.commits()
@@ -210,11 +230,11 @@ class Table:
         if not commits:
             if any(name == _DATA or not name.startswith(("_", ".")) for name in self.folder.children()):
                 raise TableError(f"{self.folder.path} holds files but no commit: it is damaged or no table")
-            return _State(0, {})
+            return _EMPTY
         commit = commits[-1] if commit is None else commit
         record = self.folder.read_json(_commit_file(commit))
         self._check_declaration(record["table"])
-        return _State(commit, record["folders"])
+        return _State(commit, record["folders"], record["note"])
 
     def _check_declaration(self, stored: dict) -> None:
         """A newer declaration may add columns, which old rows read as null, and change nothing else."""
@@ -236,7 +256,7 @@ class Table:
     def _write(self, rows: DataFrame, state: _State) -> dict[str, str]:
         """Write rows to a new folder and say which folder holds which split."""
         if state.commit == 0 and not self.commits():
-            self._commit(0, {})
+            self._commit(_EMPTY)
         name = f"write={state.commit + 1}-{uuid4().hex[:12]}"
         if self.spec.split_by is None:
             rows.write.parquet(self._data.path_of(name), compression="snappy")
@@ -252,9 +272,10 @@ class Table:
     def _splits_in(self, write: str) -> dict[str, str]:
         return {_label_of(child): f"{write}/{child}" for child in self._data.children(write) if "=" in child}
 
-    def _commit(self, number: int, folders: Mapping[str, str]) -> None:
+    def _commit(self, state: _State) -> None:
+        record = {"table": self.spec.describe(), "folders": state.folders, "note": state.note}
         try:
-            self.folder.create_json(_commit_file(number), {"table": self.spec.describe(), "folders": folders})
+            self.folder.create_json(_commit_file(state.commit), record)
         except FileExistsError as error:
             raise TableError(f"another job wrote to {self.folder.path} meanwhile; run this one again") from error
 

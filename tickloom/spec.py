@@ -93,8 +93,16 @@ class TableSpec:
             "columns": {column.name: column.dataType.simpleString() for column in self.schema},
             "key": list(self.key),
             "split_by": self.split_by,
+            "versioned_by": list(self.versioned_by),
         }
 
+    @staticmethod
+    def from_description(saved: dict) -> TableSpec:
+        """The inverse of ``describe``."""
+        schema = columns(", ".join(f"{name} {kind}" for name, kind in saved["columns"].items()))
+        key, versioned_by = tuple(saved["key"]), tuple(saved["versioned_by"])
+        return TableSpec(saved["name"], schema, key, saved["split_by"], versioned_by, saved["version"])
+
 
 @dataclass(frozen=True, kw_only=True)
 class Dataset(TableSpec):
