@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +51,11 @@ def test_without_a_command_the_queries_are_listed(run):
     assert [line.split()[0] for line in run("").splitlines()] == list(all_queries())
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE) == list(all_queries())
+
+
 def test_load_reports_rejected_batches_in_its_exit_status(run):
     assert "unchanged=0" in run("load SOURCE ROOT --only stock_names --dry-run")
     run("load SOURCE ROOT --only stock_names", status=1)

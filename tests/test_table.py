@@ -60,6 +60,13 @@ def test_a_new_row_replaces_the_old_one_whole(spark, table, monkeypatch, budget)
         assert rows_of(table.read().drop("year")) == expected
 
 
+def test_a_large_batch_leaves_other_days_of_its_year_as_they_are(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table.upsert(frame(spark, ROW, [(1, day("2022-06-01"), 5.0)]))
+    table.upsert(frame(spark, ROW, [(1, NEW, 6.0)]))
+    assert values(table.read()) == [1.0, 3.0, 4.0, 5.0, 6.0]
+
+
 def test_untouched_years_keep_their_snappy_files(spark, table):
     before = {path: path.stat().st_mtime_ns for path in local_files(table.read(year=2021))}
     table.upsert(frame(spark, ROW, [(2, NEW, 9.0)]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tickloom.spec import YEAR, Dataset, columns
 
+# A stay in the stock index. permno identifies a security for good; ending is null for a current member.
 INDEX_MEMBERSHIP = Dataset(
     name="index_membership",
     feed="index_spells",
@@ -11,6 +12,8 @@ INDEX_MEMBERSHIP = Dataset(
     key=("permno", "start"),
 )
 
+# A security's trading day: return with and without dividends, close (negative if only a bid/ask midpoint),
+# shares traded, thousands of shares outstanding and the cumulative split factor.
 STOCK_DAYS = Dataset(
     name="stock_days",
     feed="stock_days",
@@ -23,6 +26,7 @@ STOCK_DAYS = Dataset(
     first_year=1985,
 )
 
+# A payout of some type (distcd): the dividend per share, and price and share factors (1 doubles the shares).
 DISTRIBUTIONS = Dataset(
     name="distributions",
     feed="stock_events",
@@ -31,6 +35,7 @@ DISTRIBUTIONS = Dataset(
     key=("permno", "date", "distcd"),
 )
 
+# A security's exit: its date, reason code, final return and last price.
 DELISTINGS = Dataset(
     name="delistings",
     feed="stock_events",
@@ -40,6 +45,8 @@ DELISTINGS = Dataset(
     key=("permno", "dlstdt"),
 )
 
+# In force from namedt until the security's next record: symbol, company name, codes for exchange, share type
+# and industry, and the security code whose first six characters name the issuer.
 STOCK_NAMES = Dataset(
     name="stock_names",
     feed="stock_names",
@@ -50,6 +57,8 @@ STOCK_NAMES = Dataset(
     key=("permno", "namedt"),
 )
 
+# A company's (gvkey) fiscal year in one reporting format, in millions: income statement from sale to ni, balance
+# sheet from at to invt, cash flows from oancf to capx, then shares and their closing price.
 ANNUAL_STATEMENTS = Dataset(
     name="annual_statements",
     feed="fundamentals",
@@ -63,6 +72,7 @@ ANNUAL_STATEMENTS = Dataset(
     key=("gvkey", "datadate", "indfmt"),
 )
 
+# The main annual items again for a quarter, marked by a final q.
 QUARTERLY_STATEMENTS = Dataset(
     name="quarterly_statements",
     feed="fundamentals",
@@ -75,6 +85,8 @@ QUARTERLY_STATEMENTS = Dataset(
     key=("gvkey", "datadate", "indfmt"),
 )
 
+# A trade report: bond, date and time of execution, par amount, clean price, yield, side, lateness code and status.
+# The key leaves out side and status, so a trade's last report replaces the others; see ``bonds.tape``.
 BOND_TRADES = Dataset(
     name="bond_trades",
     feed="bond_trades",
@@ -87,6 +99,7 @@ BOND_TRADES = Dataset(
     first_year=2002,
 )
 
+# The terms of a corporate bond. Trades refer to it by cusip, which two issues may share.
 BOND_ISSUES = Dataset(
     name="bond_issues",
     feed="bond_issues",
@@ -98,6 +111,8 @@ BOND_ISSUES = Dataset(
     key=("issue_id",),
 )
 
+# A government bond's (kycrspid) day: yield in percent, clean price, duration, accrued interest, bid, ask,
+# maturity and the price with interest.
 TREASURY_DAYS = Dataset(
     name="treasury_days",
     feed="treasury_days",
@@ -110,6 +125,7 @@ TREASURY_DAYS = Dataset(
     first_year=1961,
 )
 
+# An option's day, identified by underlying (secid), expiry, call or put, and strike.
 OPTION_QUOTES = Dataset(
     name="option_quotes",
     feed="option_quotes",

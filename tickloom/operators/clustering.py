@@ -17,6 +17,7 @@ from tickloom.operators.vectors import sample_about, sum_over_blocks, to_column,
 
 SEED_ROWS = 2_000
 
+_FEW_POINTS = 300
 _SETTLED_SHARE = 0.002
 _MAX_PASSES = 200
 _SAME_POINT = 1e-6
@@ -43,7 +44,9 @@ def seed_centres(rows: DataFrame, k: int, starts: int) -> np.ndarray:
 
     def best_of_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = np.concatenate([to_matrix(batch["vector"]) for batch in batches])
-        fits = [_fit_sample(points, k, np.random.default_rng(start)) for start in range(starts)]
+        # Among very few points a start is both cheap and likely to get stuck, so there are more of them.
+        tries = starts * max(1, _FEW_POINTS // len(points))
+        fits = [_fit_sample(points, k, np.random.default_rng(seed)) for seed in range(tries)]
         best = min(fits, key=lambda centres: _remoteness(points, centres).min(axis=1).sum())
         yield pa.record_batch({"vector": to_column(best)})
 

@@ -30,6 +30,11 @@ def in_year(column: str, year: int) -> Column:
     return in_range(column, date(year, 1, 1), date(year, 12, 31))
 
 
+def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
+    """The days that occur in a column. The calendar keeps this list short."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
 def on_days(column: str, days: Sequence[date | None]) -> Column:
     """Any of these days; None stands for undated rows.
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tickloom.operators import joins
 from tickloom.operators.conform import conform, convert_or_fail
-from tickloom.operators.filters import in_range
+from tickloom.operators.filters import distinct_days, in_range, on_days
 from tickloom.operators.merge import classify_changes, keep_last, merge_by_version, merge_new_wins
 from tickloom.session import empty_frame, scratch_dir
 from tickloom.sources.folder import Folder
@@ -49,10 +49,11 @@ class TableError(RuntimeError):
 
 
 class Footprint(NamedTuple):
-    """The splits that incoming rows touch and the size of their keys. Unmeasured keys aren't broadcast."""
+    """The splits that incoming rows touch and, where known, the size of their keys and their days."""
 
     splits: Sequence[str]
     key_bytes: float = math.inf
+    days: Sequence[date | None] = ()
 
     @classmethod
     def of_rows(cls, spec: TableSpec, rows: DataFrame) -> Footprint:
@@ -60,9 +61,10 @@ class Footprint(NamedTuple):
         return cls(*rows.agg(*footprint_columns(rows, spec, F.lit(True))).first())
 
     @classmethod
-    def of_days(cls, spec: TableSpec, days: Iterable[date | None]) -> Footprint:
+    def of_days(cls, spec: TableSpec, days: Sequence[date | None]) -> Footprint:
         """For rows on these days, in a table that is split by a period or not at all."""
-        return cls(sorted({_period_of(spec, day) if day and spec.split_by else _UNLABELLED for day in days}))
+        labels = {_period_of(spec, day) if day and spec.split_by else _UNLABELLED for day in days}
+        return cls(sorted(labels), days=days)
 
 
 class _State(NamedTuple):
@@ -194,15 +196,7 @@ class Table:
         footprint = footprint or Footprint.of_rows(spec, rows)
         if not footprint.splits:
             return
-        touched = state.touched_by(footprint)
-        if touched:
-            merge = merge_by_version if spec.versioned_by else merge_new_wins
-            few_keys = footprint.key_bytes <= joins.BROADCAST_BYTES
-            stored = self._scan(touched).select(*spec.columns)
-            merged = merge(stored, rows, spec.key, order_by, broadcast_keys=few_keys)
-        else:
-            merged = keep_last(rows, spec.key, order_by).select(*spec.columns)
-        written = self._write(merged, state)
+        written = self._write(self._merge(state, rows, order_by, footprint), state)
         if not written.keys() <= set(footprint.splits):
             raise TableError(f"the rows for {self.folder.path} changed after they were measured")
         folders = {**state.folders, **written}
@@ -223,6 +217,19 @@ class Table:
         folders = {**state.folders, **written} if keep_other_splits else written
         self._commit(_State(state.commit + 1, folders, note={}))
 
+    def _merge(self, state: _State, rows: DataFrame, order_by: Sequence[str], footprint: Footprint) -> DataFrame:
+        """The new content of the touched splits, shuffling as few of the stored rows as possible."""
+        spec, touched = self.spec, state.touched_by(footprint)
+        if not touched:
+            return keep_last(rows, spec.key, order_by).select(*spec.columns)
+        stored = self._scan(touched).select(*spec.columns)
+        merge = merge_by_version if spec.versioned_by else merge_new_wins
+        few_keys = footprint.key_bytes <= joins.BROADCAST_BYTES
+        if few_keys or not spec.key_dates:
+            return merge(stored, rows, spec.key, order_by, broadcast_keys=few_keys)
+        contested = on_days(spec.date_column, [None, *(footprint.days or distinct_days(rows, spec.date_column))])
+        return stored.where(~contested).unionByName(merge(stored.where(contested), rows, spec.key, order_by))
+
     def _state(self, commit: int | None = None) -> _State:
         commits = self.commits()
         if commit is not None and commit not in commits:

@@ -77,13 +77,16 @@ class TableSpec:
     def value_columns(self) -> list[str]:
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def key_dates(self) -> list[str]:
+        return [name for name in self.key if self.schema[name].dataType == T.DateType()]
+
     @property
     def date_column(self) -> str:
         """The first date in the key: the column that years and date ranges apply to."""
-        for name in self.key:
-            if self.schema[name].dataType == T.DateType():
-                return name
-        raise ValueError(f"{self.name} has no date in its key, so it has no years or date ranges")
+        if not self.key_dates:
+            raise ValueError(f"{self.name} has no date in its key, so it has no years or date ranges")
+        return self.key_dates[0]
 
     def describe(self) -> dict:
         """The declaration as plain data, in the form in which it is saved."""

@@ -36,7 +36,11 @@ class Landing:
         """Pass each increment that the checkpoint hasn't seen to ``sink``. After a crash one may come twice."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(lambda increment, _: sink(increment)).trigger(**trigger)
-        writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
+        query = writer.start(checkpointLocation=checkpoint_dir)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def replay(rows: DataFrame, work_dir: str, increments: int = 3) -> Iterator[Landing]:
