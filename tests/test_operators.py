@@ -13,7 +13,7 @@ from tests.support import day, frame, plan_of, rows_of
 from tickloom.operators import joins
 from tickloom.operators.asof import asof_join, asof_lookup, calendar, validity_intervals
 from tickloom.operators.components import connected_components
-from tickloom.operators.filters import in_year, on_days, only_listed
+from tickloom.operators.filters import around_days, in_year, on_days, only_listed
 from tickloom.operators.merge import keep_last
 from tickloom.operators.ordered import rank_within, with_greatest_before
 from tickloom.operators.profile import first_distinct, profile
@@ -52,15 +52,21 @@ def test_a_year_is_pushed_down_as_two_bounds(spark, small_feeds):
     dates = [day("1992-12-31"), day("1993-01-01"), day("1993-12-31"), day("1994-01-01"), None]
     rows = frame(spark, "date date", [(date,) for date in dates])
     assert rows_of(rows.where(in_year("date", 1993))) == [(dates[1],), (dates[2],)]
-    assert rows_of(rows.where(on_days("date", [None, dates[0]]))) == [(None,), (dates[0],)]
-    assert rows.where(on_days("date", [])).isEmpty()
-    wanted = [nth(number * number) for number in range(20)]
-    many = frame(spark, "date date", [(nth(number),) for number in range(400)])
-    assert [date for (date,) in rows_of(many.where(on_days("date", wanted)))] == wanted
     scan = spark.read.parquet(f"{small_feeds}/stock_days.parquet").where(in_year("date", 2022))
     assert "GreaterThanOrEqual(date,2022-01-01)" in plan_of(scan)
 
 
+@pytest.mark.parametrize("wanted", [[], [None], [None, nth(3)], [nth(number * number) for number in range(20)]])
+def test_days_are_selected_exactly_or_by_ranges_around_them(spark, wanted):
+    rows = frame(spark, "date date", [(None,), *[(nth(number),) for number in range(400)]])
+    assert [date for (date,) in rows_of(rows.where(on_days("date", wanted)))] == wanted
+    around = around_days("date", wanted)
+    inside, outside = ({date for (date,) in rows_of(rows.where(side))} for side in (around, ~around))
+    assert set(wanted) <= inside
+    assert nth(350) in outside
+    assert len(inside) + len(outside) == 401
+
+
 def test_a_list_of_entities_may_be_values_or_a_table(spark):
     rows = frame(spark, "value int, ticker string", [(1, "A"), (2, "a"), (3, None)])
     assert rows_of(only_listed(rows, "ticker", ["A"])) == [(1, "A")]

@@ -35,18 +35,23 @@ def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
     return [day for (day,) in rows.select(column).distinct().collect()]
 
 
+def around_days(column: str, days: Sequence[date | None]) -> Column:
+    """Undated rows and a few date ranges, cut at the widest gaps, that hold all these days. Never null."""
+    dated = sorted(day for day in days if day is not None)
+    widest = sorted(range(1, len(dated)), key=lambda at: dated[at - 1] - dated[at])[: _MAX_DAY_RANGES - 1]
+    cuts = pairwise([0, *sorted(widest), len(dated)] if dated else [])
+    tests = ["IS NULL", *[f"BETWEEN DATE '{dated[start]}' AND DATE '{dated[end - 1]}'" for start, end in cuts]]
+    return F.expr(" OR ".join(f"{quoted(column)} {test}" for test in tests))
+
+
 def on_days(column: str, days: Sequence[date | None]) -> Column:
-    """Any of these days; None stands for undated rows.
+    """Exactly these days; None stands for undated rows.
 
-    Spark pushes a long list down as the one range that spans it, so a single old day would make it read
-    everything since. The list is therefore cut at its widest gaps.
+    Spark pushes a long list down as the one range that spans it, so without ``around_days`` a single old day
+    would make it read everything since.
     """
-    dated = sorted(day for day in days if day is not None)
-    widest = sorted(range(1, len(dated)), key=lambda at: dated[at - 1] - dated[at])[: _MAX_DAY_RANGES - 1]
-    stretches = [dated[start:end] for start, end in pairwise([0, *sorted(widest), len(dated)]) if start < end]
-    lists = [", ".join(f"DATE '{day}'" for day in stretch) for stretch in stretches]
-    tests = [f"IN ({listed})" for listed in lists] + ["IS NULL"] * (None in days)
-    return F.expr(" OR ".join(f"{quoted(column)} {test}" for test in tests) or "false")
+    listed = ", ".join(f"DATE '{day}'" for day in days if day is not None) or "NULL"
+    return around_days(column, days) & F.coalesce(F.expr(f"{quoted(column)} IN ({listed})"), F.lit(None in days))
 
 
 def in_loaded_years(dataset: Dataset) -> Column:

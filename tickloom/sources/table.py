@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tickloom.operators import joins
 from tickloom.operators.conform import conform, convert_or_fail
-from tickloom.operators.filters import distinct_days, in_range, on_days
+from tickloom.operators.filters import around_days, distinct_days, in_range
 from tickloom.operators.merge import classify_changes, keep_last, merge_by_version, merge_new_wins
 from tickloom.session import empty_frame, scratch_dir
 from tickloom.sources.folder import Folder
@@ -138,8 +138,9 @@ class Table:
         if start is None and end is None:
             return self._scan(folders.values())
         if self.spec.split_by in PERIODS:
-            first, last = _period_of(self.spec, start or date.min), _period_of(self.spec, end or date.max)
-            folders = {label: name for label, name in folders.items() if first <= label <= last}
+            width = PERIODS[self.spec.split_by]
+            first, last = (day.isoformat()[:width] for day in (start or date.min, end or date.max))
+            folders = {label: name for label, name in folders.items() if label and first <= label.zfill(width) <= last}
         return self._scan(folders.values()).where(in_range(self.spec.date_column, start, end))
 
     def commits(self) -> list[int]:
@@ -227,7 +228,7 @@ class Table:
         few_keys = footprint.key_bytes <= joins.BROADCAST_BYTES
         if few_keys or not spec.key_dates:
             return merge(stored, rows, spec.key, order_by, broadcast_keys=few_keys)
-        contested = on_days(spec.date_column, [None, *(footprint.days or distinct_days(rows, spec.date_column))])
+        contested = around_days(spec.date_column, footprint.days or distinct_days(rows, spec.date_column))
         return stored.where(~contested).unionByName(merge(stored.where(contested), rows, spec.key, order_by))
 
     def _state(self, commit: int | None = None) -> _State:
@@ -295,6 +296,9 @@ def _split_value(spec: TableSpec) -> Column:
     """What names a row's folder. Odd values, like null and '', may share one, so the column stays in the files."""
     if spec.split_by is None:
         return F.lit(None)
+    if spec.split_by == YEAR:
+        # Spark sorts all rows by this value before it writes them, which is far cheaper for a number.
+        return F.year(spec.date_column)
     if spec.split_by in PERIODS:
         return F.substring(F.col(spec.date_column).cast("string"), 1, PERIODS[spec.split_by])
     safe_name = F.substring(F.url_encode(F.col(spec.split_by).cast("string")), 1, _LONGEST_LABEL)
@@ -302,7 +306,7 @@ def _split_value(spec: TableSpec) -> Column:
 
 
 def _period_of(spec: TableSpec, day: date) -> str:
-    return day.isoformat()[: PERIODS[spec.split_by]]
+    return str(day.year) if spec.split_by == YEAR else day.isoformat()[: PERIODS[spec.split_by]]
 
 
 def _label_of(folder_name: str) -> str:
