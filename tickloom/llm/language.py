@@ -64,9 +64,9 @@ class LanguageFilters:
 
         by_chance = self.false_positive_rates[:, None]
         shares = (hits / np.maximum(totals, 1) - by_chance) / np.maximum(1 - by_chance, 1e-9)
-        shares = np.vstack([shares, np.full(len(texts), -np.inf)])
+        shares = np.vstack([shares.clip(0, 1), np.zeros(len(texts))])
         best = np.where(has_letter, shares.argmax(axis=0), len(self.languages))
-        scores = shares[best, np.arange(len(texts))].clip(0, 1)
+        scores = shares[best, np.arange(len(texts))]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
