@@ -50,12 +50,13 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES, carry: Se
         rows.join(firsts, list(order), "left")
         .withColumn("covered", covered)
         .select(
-            "carried.*",
+            "carried",
             F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n")).alias("text"),
             F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
             F.size("covered").cast("long").alias("n_removed_lines"),
             _runs(F.col("covered")).alias("removed"),
         )
+        .select("carried.*", "text", "n_lines", "n_removed_lines", "removed")
     )
 
 
