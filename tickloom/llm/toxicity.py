@@ -116,7 +116,9 @@ def _context_score(tokens: list[str], at: int, quotes: list[int]) -> float:
     if marks_before % 2 and marks_before < len(quotes):
         if max(at - quotes[marks_before - 1], quotes[marks_before] - at) <= QUOTATION_WORDS:
             return MENTIONED
-    before, after = tokens[max(0, at - CONTEXT_WORDS) : at], tokens[at + 1 : at + 1 + CONTEXT_WORDS]
+    # A reporting word that introduced a finished quotation says nothing about what follows it.
+    first = max(at - CONTEXT_WORDS, quotes[marks_before - 1] if marks_before else 0)
+    before, after = tokens[first:at], tokens[at + 1 : at + 1 + CONTEXT_WORDS]
     if not _SECOND_PERSON.isdisjoint(before + after):
         return ADDRESSED
     return 1.0 if _REPORTING.isdisjoint(before) else MENTIONED
