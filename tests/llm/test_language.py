@@ -23,7 +23,8 @@ def guesses(spark, filters, texts):
 @pytest.fixture(scope="module")
 def filters(spark):
     rows = [(None, f"{prose(1, 3000, letters)} {prose(2, 20, 'abcd')}", letters) for letters in ALPHABETS]
-    rows += [rows[0], (1, None, "abcd"), (2, "zzzz", None), (3, "123", "digits"), (4, "yy", "tie-b"), (5, "yy", "tie-a")]
+    rows += [rows[0], (1, None, "abcd"), (2, "zzzz", None), (3, "123", "digits")]
+    rows += [(4, "yy", "tie-b"), (5, "yy", "tie-a")]
     return fit_language_filters(documents(spark, rows, "lang string"))
 
 

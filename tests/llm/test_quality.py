@@ -45,7 +45,8 @@ def test_a_fifth_of_outliers_cannot_mask_itself(spark, monkeypatch):
     sound = generator.multivariate_normal([0, 0], covariance, 4000)
     points = np.vstack([sound, generator.normal([50, -50], 3, (1000, 2))])
     rows = [(1, n, x, y) for n, (x, y) in enumerate(points)] + [(2, 5000 + n, 7.0, 7.0) for n in range(9)]
-    table = frame(spark, "scope long, row long, a double, b double", [*rows, (2, 5009, 10.0, 11.0), (3, 5010, 1.0, 2.0)])
+    rows += [(2, 5009, 10.0, 11.0), (3, 5010, 1.0, 2.0)]
+    table = frame(spark, "scope long, row long, a double, b double", rows)
     found = robust.squared_distances(table, robust.fit_estimates(table, ["a", "b"]), ["a", "b"])
     distances = to_pandas(found).sort_values("row").distance.to_numpy()
 

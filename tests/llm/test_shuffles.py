@@ -20,5 +20,6 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, plain_sh
 def test_storing_a_step_leaves_the_settings_as_they_were(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
-    assert rows_of(store_and_release(spark.range(4).groupBy(F.expr("id % 2 AS odd")).count(), "test")) == [(0, 2), (1, 2)]
+    stored = store_and_release(spark.range(4).groupBy(F.expr("id % 2 AS odd")).count(), "test")
+    assert rows_of(stored) == [(0, 2), (1, 2)]
     assert spark.conf.get(setting) == before

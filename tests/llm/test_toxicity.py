@@ -32,14 +32,16 @@ def test_the_automaton_finds_exactly_the_terms_within_reach(entries, words):
     terms = [Term(text, 1.0, stem) for text, stem in entries]
     automaton = LexiconAutomaton(terms)
     for word in [*words, *(term.text[1:] + "c" for term in terms)]:
-        edits = {term: 0 if term.stem and word.startswith(term.text) else levenshtein(word, term.text) for term in terms}
+        edits = {term: levenshtein(word, term.text) for term in terms}
+        edits |= {term: 0 for term in terms if term.stem and word.startswith(term.text)}
         assert automaton.matches(word) == {term: n for term, n in edits.items() if n <= allowed_edits(term.text)}
 
 
 def test_forgetting_transitions_changes_no_match(monkeypatch):
     monkeypatch.setattr(lexicon, "_MAX_TRANSITIONS", 3)
     automaton = LexiconAutomaton(BY_HAND.terms)
-    assert [list(automaton.matches(word).values()) for word in ("idiot", "id1ot", "w0rthles", "x")] == [[0], [1], [2], []]
+    found = [automaton.matches(word) for word in ("idiot", "id1ot", "w0rthles", "x")]
+    assert [list(matches.values()) for matches in found] == [[0], [1], [2], []]
 
 
 def test_misspelled_abuse_is_caught_but_quotations_and_look_alikes_are_not(spark):
@@ -51,7 +53,7 @@ def test_misspelled_abuse_is_caught_but_quotations_and_look_alikes_are_not(spark
         "I said you are an idiot",
         f"{prose(1, 100_000)} you idiot",
     ]
-    clean = [None, "", "an old idiom", 'She shouted "you idiot" and left.', "«Idiot», fit-il.", "The word idiot is rude"]
+    clean = [None, "", "an old idiom", 'She shouted "you idiot" and left.', "«Idiot», fit-il.", "The word idiot"]
     found = scores(spark, BY_HAND, toxic + clean)
     assert [score >= THRESHOLD for score in found] == [True] * len(toxic) + [False] * len(clean)
     assert all(0 < score < 1 for score in found)
