@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.support import FEEDS
+from tests.support import FEEDS, plan_of
 from tickloom.session import get_session
 
 _NEVER_NULL = {"seq", "batch", "event", "freq", "kind", "series_code", "run_id"}
@@ -37,19 +37,45 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def plain_shuffles(spark: SparkSession) -> Iterator[None]:
+    """No automatic broadcasts and no adaptive planning, so that a test sees how a job itself spreads its rows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def written_plans() -> Iterator[list[str]]:
+    """The plan of everything that the module's tests write as Parquet from now on, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def small_feeds() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_feeds("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_feeds() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_feeds("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_feeds() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_feeds("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -75,6 +101,12 @@ def empty_feeds(small_feeds: str, tmp_path_factory: pytest.TempPathFactory) -> s
     return str(folder)
 
 
+def _sample_feeds(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def _damaged(table: pa.Table, name: str, random: np.random.Generator) -> pa.ChunkedArray:
     """Rows with one ``seq`` are copies of each other, so they get the same damage."""
     identity = table["seq"].to_numpy() if "seq" in table.column_names else np.arange(len(table))

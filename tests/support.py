@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,6 +43,29 @@ def frame(spark: SparkSession, schema: str | T.StructType, rows: list[tuple]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow))
 
 
+def write_feeds(folder: Path, model_dir: str, **feeds: tuple) -> str:
+    """Write all feeds with the schemas of those in ``model_dir``, each given as its column names and then its rows.
+
+    Other feeds are empty and other columns null, but rows arrive in order and by default in batch 0.
+    """
+    for feed in FEEDS:
+        names, *rows = feeds.get(feed, [""])
+        given = [dict(zip(names.split(), row, strict=True)) for row in rows]
+        records = [{"seq": seq, "batch": 0, **values} for seq, values in enumerate(given)]
+        schema = pq.read_schema(f"{model_dir}/{feed}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{feed}.parquet")
+    return str(folder)
+
+
+def response(*observations: tuple) -> str:
+    """A made-up page of observations, each a date and a value, and optionally when that held from and until."""
+
+    def described(observed: date, value: float, start: date = date.min, end: date = date.max) -> dict[str, str]:
+        return {"date": str(observed), "value": str(value), "realtime_start": str(start), "realtime_end": str(end)}
+
+    return json.dumps({"observations": [described(*observation) for observation in observations]})
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -52,12 +77,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def run_sql(statement: str, source_dir: str | Path) -> pa.Table:
-    """Run a statement in DuckDB, with the feeds of a folder as views."""
+    """Run a statement in DuckDB, with the Parquet files of a folder as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for feed in FEEDS:
-            files = f"read_parquet('{source_dir}/{feed}.parquet', can_have_nan = true)"
-            connection.execute(f"CREATE VIEW {feed} AS FROM {files}")
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}', can_have_nan = true)")
         return pa.table(connection.sql(statement))
 
 
@@ -83,6 +107,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """How many of the rows each task produces."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def current_frame(source_dir: str, dataset: Dataset) -> pd.DataFrame:
     """The current rows of a dataset without null keys, worked out in pandas."""
     rows = pq.read_table(f"{source_dir}/{dataset.feed}.parquet").to_pandas(date_as_object=False)
