@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, rows_of, task_sizes
 from tickloom.bonds import curves, tape
 from tickloom.options import activity, volatility
 from tickloom.streaming.jobs import TRADE_FEED
@@ -64,3 +64,12 @@ def test_constant_maturity_takes_the_lower_of_two_equally_near_strikes(spark):
     rows = [(secid, TODAY, later(term), "C", *rest) for secid, term, *rest in quotes]
     found = volatility.constant_maturity(frame(spark, f"{CONTRACT}, delta double, impl_volatility double", rows))
     assert [row[2:] for row in rows_of(found)] == [(20, 60, pytest.approx(0.3)), (None, 45, 0.4)]
+
+
+def test_a_chain_of_close_strikes_is_spread_over_the_tasks(spark, plain_shuffles):
+    rows = [(1, TODAY, later(9), "C", 1 + number / 1e6, 2.0, 3.0 if number else 1.0) for number in range(4000)]
+    chain = frame(spark, f"{CONTRACT}, best_bid double, best_offer double", rows)
+    violations = activity.quote_violations(chain)
+    assert [row[5:] for row in rows_of(violations)] == [("crossed", 2.0, 1.0)] + [("strike_order", 2.0, 1.0)] * 3999
+    assert len(task_sizes(violations)) > 3
+    assert max(count for _, count in chain.groupBy(volatility.chain_block(chain)).count().collect()) < 600

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -30,6 +30,19 @@ def in_year(column: str, year: int) -> Column:
     return in_range(column, date(year, 1, 1), date(year, 12, 31))
 
 
+def in_months(column: str, months: Iterable[tuple[int, int]]) -> Column:
+    """These months, given as year and month, in as few date ranges as possible."""
+    numbers = {12 * year + month - 1 for year, month in months}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+
+    def bound(comparison: str, number: int) -> str:
+        return f"{quoted(column)} {comparison} make_date({number // 12}, {number % 12 + 1}, 1)"
+
+    tests = [f"{bound('>=', start)} AND {bound('<', end)}" for start, end in zip(starts, ends)]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
     """The days that occur in a column. The calendar keeps this list short."""
     return [day for (day,) in rows.select(column).distinct().collect()]

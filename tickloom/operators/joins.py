@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.values import quoted
+from tickloom.operators.filters import only_listed
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
@@ -44,18 +45,31 @@ def prefilter(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
     return null_safe_join(rows, F.broadcast(keys), keys.columns, how) if fits_broadcast(keys) else rows
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, fact_rows: int | None = None) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, fact_rows: int | None = None, rows_per_task: int | None = None
+) -> DataFrame:
     """Inner join to a ``lookup`` with one row per key, however unevenly the facts are spread.
 
     Keys too frequent for one task are joined by broadcast and all others by shuffle. A hot key holds more
     than ``1 / MAX_HOT_KEYS`` of the facts, so fewer than ``MAX_HOT_KEYS`` rows are ever broadcast.
     ``facts`` is read several times and should be stored. ``fact_rows``, their number or an upper bound on
-    it, saves counting them.
+    it, saves counting them. Pass a lower ``rows_per_task`` if the joined rows are large.
     """
+    rows_per_task = rows_per_task or ROWS_PER_TASK
     fact_rows = facts.count() if fact_rows is None else fact_rows
-    if fact_rows <= ROWS_PER_TASK:
+    if fact_rows <= rows_per_task:
         return facts.join(lookup, key)
-    threshold = max(ROWS_PER_TASK, fact_rows // MAX_HOT_KEYS)
+    threshold = max(rows_per_task, fact_rows // MAX_HOT_KEYS)
     hot = F.broadcast(facts.groupBy(key).count().where(F.col("count") > threshold).select(key))
     crowded = facts.join(F.broadcast(lookup.join(hot, key, "left_semi")), key)
     return crowded.unionByName(facts.join(hot, key, "left_anti").join(lookup, key))
+
+
+def only_members(rows: DataFrame, column: str, listed: Sequence[object] | DataFrame | None) -> DataFrame:
+    """Like ``only_listed``, for rows of which very many may have one id."""
+    if not isinstance(listed, DataFrame):
+        return only_listed(rows, column, listed)
+    members = listed.select(column)
+    if fits_broadcast(members):
+        return only_listed(rows, column, F.broadcast(members))
+    return lookup_join(rows, members.distinct(), column)

@@ -40,14 +40,20 @@ def rank_within(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column
 
 
 def with_greatest_before(
-    rows: DataFrame, name: str, value: Column, *, group: Sequence[str], order: Column, block: Column
+    rows: DataFrame, name: str, value: Column, *, group: Sequence[str], order: Column, block: Column | None = None
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the group's rows that come strictly earlier in ``order``.
 
     ``order`` is unique within a group, and ``block`` is a coarser form of it that cuts a group into pieces
     that each fit a task. A piece is swept on its own and then given the result of the pieces before it.
+    Without a ``block`` the pieces are even slices of the sorted rows, stored as in ``rank_within``.
     """
-    marked = rows.withColumns({"_value": value, "_block": block})
+    marked = rows.withColumn("_value", value)
+    if block is None:
+        sliced = marked.repartitionByRange(*group, order)
+        marked = materialize(sliced.withColumn("_block", F.spark_partition_id()), "sweep")
+    else:
+        marked = marked.withColumn("_block", block)
     piece = [*group, "_block"]
     earlier_rows = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_pieces = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,9 +13,6 @@ from tickloom.operators.profile import distinct_sketch
 CALL = "C"
 PUT = "P"
 
-# Strikes are listed in whole cents, so a chain has at most 50,000 quotes in a stretch this wide.
-_STRIKE_BLOCK_WIDTH = 500
-
 
 def is_call() -> Column:
     return F.col("cp_flag") == CALL
@@ -25,11 +22,6 @@ def is_put() -> Column:
     return F.col("cp_flag") == PUT
 
 
-def strike_block(strike: Column) -> Column:
-    """Cuts a chain into stretches of strikes that each fit a task."""
-    return F.floor(strike / _STRIKE_BLOCK_WIDTH)
-
-
 def daily_activity(quotes: DataFrame) -> DataFrame:
     """Each underlying's daily volumes, open interest, put-call ratio and mean implied volatility."""
 
@@ -91,7 +83,6 @@ def quote_violations(quotes: DataFrame) -> DataFrame:
         -F.col("best_offer"),
         group=["secid", "date", "exdate", "cp_flag"],
         order=best_first,
-        block=strike_block(best_first),
     )
     bounds = {"crossed": F.col("best_offer"), "strike_order": -F.col("negated_least_offer")}
     rules = F.array(*[F.struct(F.lit(rule).alias("rule"), bound.alias("bound")) for rule, bound in bounds.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.datasets import OPTION_QUOTES
 from tickloom.functions.pricing import implied_volatility
 from tickloom.functions.values import interpolate
-from tickloom.options.activity import is_call, is_put, strike_block
+from tickloom.options.activity import is_call, is_put
 from tickloom.session import materialize
 
 MIN_DELTAS_TO_FIT = 4
@@ -21,6 +21,11 @@ MIN_DELTAS_TO_FIT = 4
 _EXPIRY = ["secid", "date", "exdate"]
 
 
+def chain_block(quotes: DataFrame) -> Column:
+    """Deals the strikes of a chain over as many blocks as a shuffle has tasks, however the strikes are spaced."""
+    return F.pmod(F.xxhash64("strike_price"), F.lit(int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def constant_maturity(quotes: DataFrame, days: int = 30) -> DataFrame:
     """Each underlying's at-the-money volatility ``days`` ahead, between the two expiries around that."""
     usable = is_call() & (F.col("exdate") > F.col("date")) & F.isnotnull("delta") & (F.col("impl_volatility") > 0)
@@ -49,7 +54,7 @@ def smiles(quotes: DataFrame) -> DataFrame:
     in_range = (is_call() & delta.between(0.05, 0.95)) | (is_put() & delta.between(-0.95, -0.05))
     points = quotes.where(in_range & (F.col("exdate") > F.col("date")) & (F.col("impl_volatility") > 0)).select(
         *_EXPIRY,
-        strike_block(F.col("strike_price")).alias("block"),
+        chain_block(quotes).alias("block"),
         F.when(is_call(), delta).alias("call_delta"),
         F.when(is_call(), delta - 0.5).otherwise(delta + 0.5).alias("x"),
         F.col("impl_volatility").alias("y"),
@@ -85,7 +90,7 @@ def missing_volatilities(quotes: DataFrame) -> DataFrame:
     priced = materialize(priced, "mid_prices")
     gap = F.max(F.when(is_call(), F.col("mid"))) - F.max(F.when(is_put(), F.col("mid")))
     nearness = F.when(F.isnotnull("gap"), F.struct(F.round(F.abs("gap"), 6), "strike_price"))
-    block = strike_block(F.col("strike_price"))
+    block = chain_block(quotes)
     forwards = (
         priced.groupBy(*_EXPIRY, "strike_price")
         .agg(gap.alias("gap"))
