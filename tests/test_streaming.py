@@ -45,6 +45,15 @@ def test_an_older_quote_that_lands_later_replaces_nothing(spark, deliver, tmp_pa
     assert table.commits() == commits
 
 
+@pytest.mark.parametrize("column", ["best_bid", "date"])
+def test_a_file_without_a_column_stops_the_stream_and_replaces_nothing(spark, deliver, tmp_path, column):
+    table = deliver(jobs.follow_quotes, jobs.QUOTE_FEED, [quote(1, 0, 2.0)])
+    frame(spark, jobs.QUOTE_FEED, [quote(2, 1, 3.0)]).drop(column).write.parquet(f"{tmp_path}/landing/next")
+    with pytest.raises(StreamingQueryException, match=f"missing columns: {column} in"):
+        jobs.follow_quotes(spark, Landing(f"{tmp_path}/landing"), str(tmp_path))
+    assert rows_of(table.read().select("best_bid")) == [(2.0,)]
+
+
 def test_a_late_report_updates_its_bar_and_repeats_count_once(deliver):
     deliver(jobs.follow_bond_bars, jobs.TRADE_FEED, [report(1), report(2, executed=TUESDAY), report(3, "noon")])
     late = [report(4, "9:05:00", side="S"), report(5, "9:00:00", 101.0), report(6, "9:00:00", 102.0)]

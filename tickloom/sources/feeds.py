@@ -7,6 +7,8 @@ order to correct them; the *current* row of a key is the one that arrived last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +18,29 @@ from tickloom.functions.values import nan_to_null
 from tickloom.operators.conform import convert_or_fail, require_columns
 from tickloom.operators.merge import keep_last
 from tickloom.session import empty_frame
+from tickloom.sources.absent_columns import require_in_every_file
+from tickloom.sources.folder import Folder
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, Dataset
 
 # The first delivery is the history; later ones extend and correct it.
 FIRST_UPDATE = 1
+ALL_BATCHES = range(-(2**31), 2**31)
+HISTORY, UPDATES = range(ALL_BATCHES.start, FIRST_UPDATE), range(FIRST_UPDATE, ALL_BATCHES.stop)
+
+RUN_LOG = "meta/run_log"
 
 
-def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    """All rows of a feed, with NaN as null.
+def read_feed(spark: SparkSession, source_dir: str, feed: str, complete: Sequence[str] = ()) -> DataFrame:
+    """All rows of a feed, with NaN as null. It is an error if some of its files lack a ``complete`` column.
 
     The files' own schema is used: imposing one would fill a missing column with nulls and hide the fault.
     """
-    return nan_to_null(spark.read.parquet(f"{source_dir}/{feed}.parquet"))
+    path = f"{source_dir}/{feed}.parquet"
+    rows = spark.read.parquet(path)
+    if complete and len(rows.inputFiles()) > 1:
+        require_in_every_file(spark, path, T.StructType([found for found in rows.schema if found.name in complete]))
+    return nan_to_null(rows)
 
 
 def read_feed_or_empty(spark: SparkSession, source_dir: str, feed: str, schema: T.StructType) -> DataFrame:
@@ -41,24 +53,36 @@ def read_feed_or_empty(spark: SparkSession, source_dir: str, feed: str, schema:
         return empty_frame(spark, schema)
 
 
-def delivered_rows(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
-    """Every delivered row of a dataset, under the declared column names but with the delivered types."""
-    rows = read_feed(spark, source_dir, dataset.feed)
+def delivered_rows(spark: SparkSession, source_dir: str, dataset: Dataset, batches: range = ALL_BATCHES) -> DataFrame:
+    """A dataset's rows in these batches, under the declared column names but with the delivered types."""
+    needed = [*ARRIVAL, *dataset.selector, *dataset.renames, *dataset.columns, *dataset.derived_from]
+    rows = read_feed(spark, source_dir, dataset.feed, needed)
     require_columns(rows, [*ARRIVAL, *dataset.selector])
+    if batches != ALL_BATCHES:
+        rows = rows.where(F.col("batch").between(batches.start, batches.stop - 1))
     for column, value in dataset.selector.items():
         rows = rows.where(F.col(column) == value)
     return rows.withColumnsRenamed(dict(dataset.renames)) if dataset.renames else rows
 
 
+def is_data_root(spark: SparkSession, folder: str) -> bool:
+    """Whether loads have been logged in this folder, as opposed to its holding feeds."""
+    return Folder(spark, folder).exists(RUN_LOG)
+
+
+def stored_rows(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame | None:
+    """The dataset's table if ``folder`` is a data root, where one that was never loaded is empty; otherwise None."""
+    table = Table.under(spark, folder, dataset)
+    return table.read() if table.commits() or is_data_root(spark, folder) else None
+
+
 def current_rows(spark: SparkSession, source_dir: str, dataset: Dataset, *, null_keys: bool = False) -> DataFrame:
     """The current row of each key. Rows with a null in the key are skipped unless ``null_keys`` is set.
 
     ``source_dir`` may also be a data root. Its tables hold one row per key already, which saves a shuffle.
     """
-    stored = Table.under(spark, source_dir, dataset)
-    if stored.commits():
-        rows = stored.read()
-    else:
+    rows = stored_rows(spark, source_dir, dataset)
+    if rows is None:
         rows = keep_last(delivered_rows(spark, source_dir, dataset), dataset.key, ARRIVAL)
     return rows if null_keys else rows.where(" AND ".join(f"{name} IS NOT NULL" for name in dataset.key))
 

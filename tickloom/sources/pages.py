@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.datasets import REVISED_SERIES_PREFIX
 from tickloom.functions.parsing import parse_date, parse_number
 from tickloom.operators.conform import PROBLEM, project
+from tickloom.operators.joins import fits_broadcast, lookup_join
 from tickloom.sources.feeds import read_feed
 from tickloom.spec import ARRIVAL, Dataset, columns
 
@@ -38,13 +39,16 @@ NO_VALUE = "."
 
 WHOLE_PAGE = -1
 
+# A body can take half a megabyte.
+PAGES_PER_TASK = 256
+
 _OBSERVATION = "struct<date: string, value: string, realtime_start: string, realtime_end: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_responses(spark: SparkSession, source_dir: str, *kinds: str) -> DataFrame:
     """Delivered responses of the given kinds, in enough tasks to keep every core parsing."""
-    responses = read_feed(spark, source_dir, "series_pages").where(F.col("kind").isin(*kinds))
+    responses = read_feed(spark, source_dir, "series_pages", RESPONSE_SCHEMA.names).where(F.col("kind").isin(*kinds))
     return spread_for_parsing(responses)
 
 
@@ -77,18 +81,26 @@ def read_response_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return numbered.select(*RESPONSE_SCHEMA.fieldNames())
 
 
+def series_of(catalog: DataFrame, declared: Dataset) -> DataFrame:
+    """The entries of the catalog that ``declared`` stores: only macro series keep their revision history."""
+    if declared.selector["kind"] == VINTAGES:
+        return catalog.where(F.col("dataset").startswith(REVISED_SERIES_PREFIX))
+    return catalog
+
+
 def catalogued_pages(responses: DataFrame, catalog: DataFrame, declared: Dataset) -> DataFrame:
     """The pages that feed ``declared``, labelled with ``dataset``, ``series_name`` and ``category``.
 
-    Joining whole pages is cheaper than joining their observations, and spares parsing unwanted series.
+    Joining whole pages is cheaper than joining their observations, and spares parsing unwanted series. The pages
+    stay where they are if the catalog can be broadcast, and those of a series with very many do so in any case.
     """
-    kind = declared.selector["kind"]
-    if kind == VINTAGES:
-        catalog = catalog.where(F.col("dataset").startswith(REVISED_SERIES_PREFIX))
-    labels = catalog.select(
+    labels = series_of(catalog, declared).select(
         "series_code", "dataset", F.col("description").alias("series_name"), F.col("name").alias("category")
     )
-    return responses.where(F.col("kind") == kind).join(labels, "series_code")
+    pages = responses.where(F.col("kind") == declared.selector["kind"])
+    if fits_broadcast(labels):
+        return pages.join(F.broadcast(labels), "series_code")
+    return lookup_join(pages, labels, "series_code", rows_per_task=PAGES_PER_TASK)
 
 
 def page_sizes(pages: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ class TableSpec:
         schema: Stored columns in order. Each must be present in a load; each may be null.
         key: Columns that identify a row. Nulls in a key equal each other.
         split_by: ``YEAR``, ``MONTH`` or ``DAY`` for a folder per period of the key's first date, the name of
-            a key column for a folder per value, or None. An upsert rewrites the folders that it touches, so
-            the larger a table is, the finer it should be split.
+            a key column for a folder per value, or None. An upsert rewrites the folders that it touches, and
+            of a year only the months, so the larger a table is, the finer it should be split.
         versioned_by: Stored columns that say which of two rows is newer. Without them an incoming
             row always replaces the stored one; with them the order of arrival doesn't matter.
         version: Version of this declaration, saved with the data.
@@ -116,9 +116,13 @@ class Dataset(TableSpec):
         selector: Column values that pick this dataset's rows out of a feed shared with others.
         renames: Delivered column names mapped to the declared ones, where they differ.
         first_year: Rows dated before this year, and undated rows, are not loaded.
+        derived_from: Delivered columns that a load needs although they aren't stored.
+        source_table: The table that holds the dataset in a SQL database, if that isn't its ``name``.
     """
 
     feed: str
     selector: Mapping[str, str] = field(default_factory=dict)
     renames: Mapping[str, str] = field(default_factory=dict)
     first_year: int | None = None
+    derived_from: tuple[str, ...] = ()
+    source_table: str | None = None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.values import nan_to_null
+from tickloom.sources.absent_columns import failing_on_markers, with_markers
 from tickloom.sources.folder import Folder
 
 
@@ -29,8 +30,10 @@ class Landing:
     poll_interval: str | None = None
 
     def stream(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The rows as they land. A file without one of the columns stops the job until it is replaced."""
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": self.max_bytes_per_increment}
-        return nan_to_null(spark.readStream.schema(schema).options(**options).parquet(self.path))
+        landed = spark.readStream.schema(with_markers(schema)).options(**options).parquet(self.path)
+        return nan_to_null(failing_on_markers(landed))
 
     def run(self, stream: DataFrame, sink: Callable[[DataFrame], None], checkpoint_dir: str) -> None:
         """Pass each increment that the checkpoint hasn't seen to ``sink``. After a crash one may come twice."""
