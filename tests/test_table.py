@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from tests.support import day, frame, rows_of
 from tickloom.operators import joins
 from tickloom.operators.conform import MissingColumnsError
-from tickloom.sources.journal import Journal
+from tickloom.sources.journal import DayJournal, Journal
 from tickloom.sources.table import Footprint, Table, TableError
 from tickloom.spec import DAY, MONTH, YEAR, TableSpec, columns
 
@@ -25,6 +25,7 @@ PLAIN = TableSpec("prices", columns(ROW), ("id", "date"))
 YEARLY = replace(PLAIN, split_by=YEAR)
 
 OLD, NEW = day("2021-12-31"), day("2022-01-01")
+DATES = [None, OLD, NEW, day("2022-02-01"), day("2022-12-31")]
 
 
 @pytest.fixture
@@ -75,6 +76,26 @@ def test_untouched_years_keep_their_snappy_files(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["year=2022"]
 
 
+def test_a_correction_rewrites_only_its_own_month(spark, tmp_path):
+    table = Table(spark, str(tmp_path), YEARLY)
+    rows = [(1, day(f"2022-{month:02}-{number}"), 1.0) for month in range(1, 13) for number in (10, 20)]
+    table.replace(frame(spark, ROW, rows))
+    for position in (4, 23, 5):
+        before, rows[position] = set(local_files(table.read())), (1, rows[position][1], 2.0)
+        table.upsert(frame(spark, ROW, [rows[position]]))
+        written = set(local_files(table.read())) - before
+        assert sum(pq.read_metadata(path).num_rows for path in written) == 2
+        assert rows_of(table.read().drop("year")) == rows
+    assert values(table.read(day("2022-02-15"), day("2022-03-15"))) == [1.0, 2.0]
+    assert set(local_files(table.read(day("2022-03-01"), day("2022-03-31")))) == written
+    assert len(table.unused_folders()) == 1
+
+    with pytest.raises(TableError, match="changed after they were measured"):
+        table.upsert(frame(spark, ROW, rows[:3]), footprint=Footprint.of_days(YEARLY, [NEW]))
+    table.replace(frame(spark, ROW, rows[:1]), keep_other_splits=True)
+    assert values(table.read()) == [1.0]
+
+
 def test_a_date_range_opens_only_its_own_years(table):
     assert values(table.read(start=NEW)) == values(table.read(year=2022)) == [2.0, 3.0]
     assert values(table.read(end=OLD)) == [1.0]
@@ -115,6 +136,7 @@ def test_any_text_can_name_a_split(spark, tmp_path):
     expected = {(name, number, float(number == 2 and name is not None)) for name in names for number in (1, 2)}
     assert set(rows_of(table.read())) == expected
     assert table.read().count() == len(expected)
+    assert len({path.parent.name for path in local_files(table.read())}) == len(names)
 
 
 def test_a_failed_upsert_changes_nothing(spark, table):
@@ -210,7 +232,7 @@ def test_in_a_versioned_table_a_late_older_row_loses(spark, tmp_path, monkeypatc
 @given(
     spec=st.sampled_from([PLAIN, YEARLY]),
     batches=st.lists(
-        st.lists(st.tuples(*map(st.sampled_from, ([None, 1, 2], [None, OLD, NEW], [None, 1.0, 2.0]))), min_size=3),
+        st.lists(st.tuples(*map(st.sampled_from, ([None, 1, 2], DATES, [None, 1.0, 2.0]))), min_size=3),
         min_size=2,
         max_size=3,
     ),
@@ -235,3 +257,13 @@ def test_a_journal_only_grows_and_ignores_failed_appends(spark, tmp_path):
     journal.append(frame(spark, "number int", [(1,)]))
     assert rows_of(journal.read()) == [(1,), (1,)]
     assert first_files < set(journal.read().inputFiles())
+
+
+def test_a_journal_by_day_opens_only_the_files_of_the_days_asked_for(spark, tmp_path):
+    journal, later = DayJournal(spark, str(tmp_path), columns(ROW), "date"), day("2022-01-05")
+    assert set(journal.append(frame(spark, ROW, [(1, OLD, 1.0), (1, NEW, 2.0), (1, None, 3.0)]))) == {OLD, NEW, None}
+    assert journal.append(frame(spark, ROW, [(1, later, 4.0)])) == [later]
+    assert journal.append(frame(spark, ROW, [])) == []
+    for days, expected in (([later], [4.0]), ([NEW, None], [2.0, 3.0]), ([day("2022-01-03")], [])):
+        assert values(journal.read(days)) == expected
+        assert len(journal.read(days).inputFiles()) == len(expected)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.operators.conform import convert_or_fail
+from tickloom.operators.filters import distinct_days, on_days
 from tickloom.session import empty_frame
 from tickloom.sources.folder import Folder
 
@@ -34,3 +38,56 @@ class Journal:
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+
+
+class DayJournal:
+    """A journal that is read a few days at a time, at a cost that doesn't grow with its age.
+
+    An append is filed by month under the first and the last day that it has there, as in ``2022-03/07-08-<id>``.
+    A read lists only the months of its days, and opens only the folders that span one of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day_column: str) -> None:
+        self.spark = spark
+        self.schema = schema
+        self.day_column = day_column
+        self.folder = Folder(spark, path)
+
+    def append(self, rows: DataFrame) -> list[date | None]:
+        """Add rows and return their days. The months appear one after another, so a retry can repeat rows."""
+        name = uuid4().hex
+        draft = f"_drafts/{name}"
+        month = F.coalesce(F.substring(F.col(self.day_column).cast("string"), 1, 7), F.lit(_month_of(None)))
+        filed = convert_or_fail(rows, self.schema).withColumn("filed", month).hint("rebalance", "filed")
+        filed.sortWithinPartitions("filed", self.day_column).write.parquet(
+            self.folder.path_of(draft), partitionBy="filed", compression="snappy"
+        )
+        days = distinct_days(self._scan([draft]), self.day_column)
+        for month in set(map(_month_of, days)):
+            numbers = [_number_of(day) for day in days if _month_of(day) == month]
+            self.folder.publish(f"{draft}/filed={month}", f"{month}/{min(numbers)}-{max(numbers)}-{name}")
+        return days
+
+    def read(self, days: Sequence[date | None]) -> DataFrame:
+        """All rows of these days; None stands for undated rows."""
+        folders = []
+        for month in set(map(_month_of, days)):
+            wanted = {_number_of(day) for day in days if _month_of(day) == month}
+            for name in self.folder.children(month):
+                first, last, _ = name.split("-")
+                if any(first <= number <= last for number in wanted):
+                    folders.append(f"{month}/{name}")
+        return self._scan(folders).where(on_days(self.day_column, days))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder.path_of, folders), recursiveFileLookup=True)
+
+
+def _month_of(day: date | None) -> str:
+    return day.isoformat()[:7] if day else "undated"
+
+
+def _number_of(day: date | None) -> str:
+    return day.isoformat()[8:] if day else "00"

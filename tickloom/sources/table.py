@@ -5,9 +5,13 @@ folder and takes effect through a small commit file that lists the folders now i
 
     stock_days/
         _data/write=1-9f2c/year=2022/part-....snappy.parquet
-        _data/write=1-9f2c/year=2023/...    superseded
-        _data/write=2-41ab/year=2023/...
-        _commits/00000002.json              2022 from the first write, 2023 from the second
+        _data/write=1-9f2c/year=2023/...    March is superseded
+        _data/write=2-41ab/year=2023/...    holds March only
+        _commits/00000002.json              March 2023 from the second write, all else from the first
+
+A commit names the folder of each *split*, and a write replaces whole splits. The splits of a table with a folder
+per year are its months, so a correction rewrites one month. Files are sorted by date, which lets a reader skip
+the months that a folder no longer serves.
 
 Data files are never changed, moved or removed. A reader keeps the state that it opened, a stopped write
 leaves only a folder that no commit names, and every earlier state can still be read. One job writes to a
@@ -17,8 +21,11 @@ table at a time. The underscores make a plain Parquet read of the folder fail in
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -29,7 +36,7 @@ from pyspark.sql import types as T
 
 from tickloom.operators import joins
 from tickloom.operators.conform import conform, convert_or_fail
-from tickloom.operators.filters import around_days, distinct_days, in_range
+from tickloom.operators.filters import around_days, distinct_days, in_months, in_range
 from tickloom.operators.merge import classify_changes, keep_last, merge_by_version, merge_new_wins
 from tickloom.session import empty_frame, scratch_dir
 from tickloom.sources.folder import Folder
@@ -43,6 +50,9 @@ _LONGEST_LABEL = 64
 # Label of the split for rows without a year or value, and of the only split of a table that has no others.
 _UNLABELLED = ""
 
+# The year under which an upsert files rows of months that it didn't expect, in order to notice them.
+_STRAY_YEAR = 2**31 - 1
+
 
 class TableError(RuntimeError):
     """A folder doesn't hold the table that was asked for, or another job wrote to it meanwhile."""
@@ -68,20 +78,31 @@ class Footprint(NamedTuple):
 
 
 class _State(NamedTuple):
+    """A commit: the folder of each split, and the ``trimmed`` folders, which also hold superseded splits."""
+
     commit: int
     folders: Mapping[str, str]
+    trimmed: Collection[str]
     note: dict
 
     def touched_by(self, footprint: Footprint) -> list[str]:
-        return [self.folders[label] for label in footprint.splits if label in self.folders]
+        return [label for label in footprint.splits if label in self.folders]
 
+    def followed_by(self, written: Mapping[str, str], note: dict) -> _State:
+        folders = {**self.folders, **written}
+        trimmed = {*self.trimmed, *(self.folders[label] for label in written if label in self.folders)}
+        return _State(self.commit + 1, folders, sorted(trimmed.intersection(folders.values())), note)
 
-_EMPTY = _State(0, {}, {})
+
+_EMPTY = _State(0, {}, [], {})
 
 
 def footprint_columns(rows: DataFrame, spec: TableSpec, counted: Column) -> list[Column]:
     """Aggregates that give the ``Footprint`` of the ``counted`` rows, to share a pass with other checks."""
-    label = F.coalesce(_split_value(spec).cast("string"), F.lit(_UNLABELLED))
+    label = _split_value(spec).cast("string")
+    if spec.split_by == YEAR:
+        label = F.concat(label, F.lit("-"), F.month(spec.date_column).cast("string"))
+    label = F.coalesce(label, F.lit(_UNLABELLED))
     return [
         F.collect_set(F.when(counted, label)).alias("splits"),
         F.coalesce(F.sum(F.when(counted, joins.row_bytes(rows, spec.key))), F.lit(0)).alias("key_bytes"),
@@ -134,14 +155,14 @@ class Table:
             if start or end:
                 raise ValueError("ask for a year or for a date range, not for both")
             start, end = date(year, 1, 1), date(year, 12, 31)
-        folders = self._state(commit).folders
+        state = self._state(commit)
         if start is None and end is None:
-            return self._scan(folders.values())
+            return self._scan(state, state.folders)
+        labels = state.folders
         if self.spec.split_by in PERIODS:
-            width = PERIODS[self.spec.split_by]
-            first, last = (day.isoformat()[:width] for day in (start or date.min, end or date.max))
-            folders = {label: name for label, name in folders.items() if label and first <= label.zfill(width) <= last}
-        return self._scan(folders.values()).where(in_range(self.spec.date_column, start, end))
+            first, last = (_numbers(_period_of(self.spec, day)) for day in (start or date.min, end or date.max))
+            labels = [label for label in labels if label and first <= _numbers(label) <= last]
+        return self._scan(state, labels).where(in_range(self.spec.date_column, start, end))
 
     def commits(self) -> list[int]:
         """Numbers of the states that can be read, oldest first. State 0 is the empty table."""
@@ -159,7 +180,7 @@ class Table:
         """The years that have stored rows."""
         if self.spec.split_by not in PERIODS:
             raise ValueError(f"{self.spec.name} isn't split by a period")
-        return sorted({int(label[: PERIODS[YEAR]]) for label in self._state().folders if label})
+        return sorted({_numbers(label)[0] for label in self._state().folders if label})
 
     def unused_folders(self, keep_commits: int = 1) -> list[str]:
         """Folders that none of the newest ``keep_commits`` states reads, for a retention policy to expire.
@@ -197,33 +218,30 @@ class Table:
         footprint = footprint or Footprint.of_rows(spec, rows)
         if not footprint.splits:
             return
-        written = self._write(self._merge(state, rows, order_by, footprint), state)
-        if not written.keys() <= set(footprint.splits):
-            raise TableError(f"the rows for {self.folder.path} changed after they were measured")
-        folders = {**state.folders, **written}
+        written = self._write(self._merge(state, rows, order_by, footprint), state, footprint.splits)
+        following = state.followed_by(written, state.note if note is None else note)
         if before_commit:
-            before_commit(self._scan(folders.values()))
-        self._commit(_State(state.commit + 1, folders, state.note if note is None else note))
+            before_commit(self._scan(following, following.folders))
+        self._commit(following)
 
     def preview(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Each key of ``rows`` with the ``action`` that ``upsert`` would take. Nothing is written."""
-        rows = convert_or_fail(rows, self.spec.schema, order_by)
-        stored = self._scan(self._state().touched_by(Footprint.of_rows(self.spec, rows)))
+        rows, state = convert_or_fail(rows, self.spec.schema, order_by), self._state()
+        stored = self._scan(state, state.touched_by(Footprint.of_rows(self.spec, rows)))
         return classify_changes(stored, conform(rows, self.spec, order_by), self.spec.key)
 
     def replace(self, rows: DataFrame, *, keep_other_splits: bool = False) -> None:
-        """Make ``rows``, one per key, the whole table, or the whole of the splits that they fall in."""
+        """Make ``rows``, one per key, the whole table, or the whole of the years or other folders that they fall in."""
         state = self._state()
         written = self._write(convert_or_fail(rows, self.spec.schema), state)
-        folders = {**state.folders, **written} if keep_other_splits else written
-        self._commit(_State(state.commit + 1, folders, note={}))
+        self._commit((state if keep_other_splits else state._replace(folders={})).followed_by(written, note={}))
 
     def _merge(self, state: _State, rows: DataFrame, order_by: Sequence[str], footprint: Footprint) -> DataFrame:
         """The new content of the touched splits, shuffling as few of the stored rows as possible."""
         spec, touched = self.spec, state.touched_by(footprint)
         if not touched:
             return keep_last(rows, spec.key, order_by).select(*spec.columns)
-        stored = self._scan(touched).select(*spec.columns)
+        stored = self._scan(state, touched).select(*spec.columns)
         merge = merge_by_version if spec.versioned_by else merge_new_wins
         few_keys = footprint.key_bytes <= joins.BROADCAST_BYTES
         if few_keys or not spec.key_dates:
@@ -242,7 +260,7 @@ class Table:
         commit = commits[-1] if commit is None else commit
         record = self.folder.read_json(_commit_file(commit))
         self._check_declaration(record["table"])
-        return _State(commit, record["folders"], record["note"])
+        return _State(commit, self._by_split(record["folders"]), record.get("trimmed", []), record["note"])
 
     def _check_declaration(self, stored: dict) -> None:
         """A newer declaration may add columns, which old rows read as null, and change nothing else."""
@@ -251,37 +269,71 @@ class Table:
         if not (same_layout and stored["columns"].items() <= declared["columns"].items()):
             raise TableError(f"{self.folder.path} was written as {stored}, which doesn't fit {declared}")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, state: _State, labels: Iterable[str]) -> DataFrame:
+        """The rows of these splits: one scan for the folders wanted whole, and one per write for the others."""
+        labels = set(labels)
+        in_part = {*state.trimmed, *(name for label, name in state.folders.items() if label not in labels)}
+        whole, months_by_write = set(), defaultdict(list)
+        for label in sorted(labels):
+            if state.folders[label] in in_part:
+                months_by_write[state.folders[label].partition("/")[0]].append(label)
+            else:
+                whole.add(state.folders[label])
+        parts = [self._scan_folders(whole)] if whole or not months_by_write else []
+        for months in months_by_write.values():
+            rows = self._scan_folders({state.folders[label] for label in months})
+            parts.append(rows.where(in_months(self.spec.date_column, map(_numbers, months))))
+        return reduce(DataFrame.union, parts)
+
+    def _scan_folders(self, folders: Iterable[str]) -> DataFrame:
         schema = T.StructType(list(self.spec.schema))
         if self.spec.split_by == YEAR:
             schema.add(YEAR, T.IntegerType())
-        paths = [self._data.path_of(name) for name in folders]
+        paths = [self._data.path_of(name) for name in sorted(folders)]
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.fieldNames())
 
-    def _write(self, rows: DataFrame, state: _State) -> dict[str, str]:
-        """Write rows to a new folder and say which folder holds which split."""
+    def _write(self, rows: DataFrame, state: _State, expected: Collection[str] | None = None) -> dict[str, str]:
+        """Write rows to a new folder and say which folder holds which split. They must lie in the ``expected``."""
         if state.commit == 0 and not self.commits():
             self._commit(_EMPTY)
         name = f"write={state.commit + 1}-{uuid4().hex[:12]}"
         if self.spec.split_by is None:
             rows.write.parquet(self._data.path_of(name), compression="snappy")
             return {_UNLABELLED: name}
-        split = YEAR if self.spec.split_by == YEAR else f"by_{self.spec.split_by}"
-        labelled = rows.withColumn(split, _split_value(self.spec))
-        if self.spec.split_by in (MONTH, DAY):
+        split, value = YEAR if self.spec.split_by == YEAR else f"by_{self.spec.split_by}", _split_value(self.spec)
+        if split == YEAR and expected is not None:
+            months = in_months(self.spec.date_column, [_numbers(label) for label in expected if label])
+            value = F.when(value.isNull() | months, value).otherwise(_STRAY_YEAR)
+        labelled = rows.withColumn(split, value)
+        if split == YEAR:
+            labelled = labelled.sortWithinPartitions(YEAR, self.spec.date_column)
+        elif self.spec.split_by in (MONTH, DAY):
             # Otherwise every task would leave a small file in each of very many folders.
             labelled = labelled.hint("rebalance", split)
         labelled.write.partitionBy(split).parquet(self._data.path_of(name), compression="snappy")
-        return self._splits_in(name)
+
+        found = self._by_split(self._splits_in(name))
+        written = found if expected is None else {label: found[label] for label in expected if label in found}
+        if set(written.values()) != set(found.values()):
+            raise TableError(f"the rows for {self.folder.path} changed after they were measured")
+        return written
+
+    def _by_split(self, folders: Mapping[str, str]) -> dict[str, str]:
+        """Folders by split, where the folder of a whole year is that of each of its months."""
+        found = {}
+        for label, name in folders.items():
+            is_year = self.spec.split_by == YEAR and label and len(_numbers(label)) == 1
+            found |= {f"{label}-{month}": name for month in range(1, 13)} if is_year else {label: name}
+        return found
 
     def _splits_in(self, write: str) -> dict[str, str]:
         return {_label_of(child): f"{write}/{child}" for child in self._data.children(write) if "=" in child}
 
     def _commit(self, state: _State) -> None:
-        record = {"table": self.spec.describe(), "folders": state.folders, "note": state.note}
+        record = {"table": self.spec.describe(), "folders": state.folders, "trimmed": state.trimmed, "note": state.note}
         try:
             self.folder.create_json(_commit_file(state.commit), record)
         except FileExistsError as error:
@@ -293,7 +345,7 @@ def _commit_file(number: int) -> str:
 
 
 def _split_value(spec: TableSpec) -> Column:
-    """What names a row's folder. Odd values, like null and '', may share one, so the column stays in the files."""
+    """What names a row's folder. A value that can't be a name gives its digest, so the column stays in the files."""
     if spec.split_by is None:
         return F.lit(None)
     if spec.split_by == YEAR:
@@ -301,12 +353,18 @@ def _split_value(spec: TableSpec) -> Column:
         return F.year(spec.date_column)
     if spec.split_by in PERIODS:
         return F.substring(F.col(spec.date_column).cast("string"), 1, PERIODS[spec.split_by])
-    safe_name = F.substring(F.url_encode(F.col(spec.split_by).cast("string")), 1, _LONGEST_LABEL)
-    return F.nullif(safe_name, F.lit(_SPARK_NULL_FOLDER))
+    name = F.url_encode(F.col(spec.split_by).cast("string"))
+    usable = F.length(name).between(1, _LONGEST_LABEL) & (name != _SPARK_NULL_FOLDER)
+    return F.when(usable, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
 
 def _period_of(spec: TableSpec, day: date) -> str:
-    return str(day.year) if spec.split_by == YEAR else day.isoformat()[: PERIODS[spec.split_by]]
+    return f"{day.year}-{day.month}" if spec.split_by == YEAR else day.isoformat()[: PERIODS[spec.split_by]]
+
+
+def _numbers(period: str) -> tuple[int, ...]:
+    """The year, and the month and day if it has them, of a period's label."""
+    return tuple(map(int, re.findall(r"^-\d+|\d+", period)))
 
 
 def _label_of(folder_name: str) -> str:

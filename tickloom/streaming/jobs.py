@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from tickloom.bonds import tape
 from tickloom.datasets import BOND_TRADES, OPTION_QUOTES, SERIES_VINTAGES
 from tickloom.functions.dates import utc_day
-from tickloom.operators.filters import distinct_days, in_loaded_years, on_days
+from tickloom.operators.filters import in_loaded_years
 from tickloom.quality.runs import daily_health
 from tickloom.series.requests import unreadable
 from tickloom.sources import pages
-from tickloom.sources.journal import Journal
+from tickloom.sources.journal import DayJournal
 from tickloom.sources.table import Footprint, Table
 from tickloom.spec import ARRIVAL, ARRIVAL_SCHEMA, YEAR, TableSpec, columns
 from tickloom.streaming.landing import Landing
@@ -124,15 +124,13 @@ def _follow_by_day(
     Every increment is added to a journal, and the days that it touches are summarised again from there.
     ``summarise`` must ignore repeated rows; an increment that comes twice then changes nothing.
     """
-    spark, day = stream.sparkSession, spec.date_column
+    spark = stream.sparkSession
     table = Table.under(spark, data_root, spec)
-    journal = Journal(spark, _state_dir(data_root, spec, "journal"), stream.schema)
+    journal = DayJournal(spark, _state_dir(data_root, spec, "days"), stream.schema, spec.date_column)
 
     def update(increment: DataFrame) -> None:
-        # Sorted files let later reads skip other days by their Parquet statistics.
-        days = distinct_days(journal.append(increment.sortWithinPartitions(day)), day)
-        summary = summarise(journal.read().where(on_days(day, days)))
-        table.upsert(summary, footprint=Footprint.of_days(spec, days))
+        days = journal.append(increment)
+        table.upsert(summarise(journal.read(days)), footprint=Footprint.of_days(spec, days))
 
     landing.run(stream, update, _state_dir(data_root, spec, "checkpoint"))
     return table
