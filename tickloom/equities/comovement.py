@@ -1,6 +1,6 @@
-"""Which securities move together: peers, clusters and statistical factors.
+"""Which securities move together: peers, clusters, statistical factors and the calmest mix.
 
-All three view a security as a vector with an entry per market day: its return less its own mean return, or
+All four view a security as a vector with an entry per market day: its return less its own mean return, or
 0 on a day without one. The vector's length is bounded by the calendar; the number of vectors is not.
 """
 
@@ -10,20 +10,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.equities.market import MIN_RETURNS
+from tickloom.equities.returns import TRADING_DAYS_PER_YEAR
 from tickloom.operators.clustering import k_means
+from tickloom.operators.least_variance import least_variance_weights
 from tickloom.operators.neighbours import nearest_neighbours
 from tickloom.operators.vectors import leading_directions, to_column
 from tickloom.session import materialize
 
 
-def peers(days: DataFrame, count: int = 5, slack: float = 0.01) -> DataFrame:
-    """Each security's most correlated others. Nearly all are within ``slack`` of being among the best."""
-    found = nearest_neighbours(_unit_vectors(days), count, slack=slack)
-    return found.toDF("permno", "peer", "correlation")
+def peers(days: DataFrame, count: int = 5) -> DataFrame:
+    """Each security's most correlated others, found approximately; the correlations themselves are exact."""
+    return nearest_neighbours(_unit_vectors(days), count).toDF("permno", "peer", "correlation")
 
 
 def clusters(days: DataFrame, count: int = 6) -> DataFrame:
@@ -51,6 +52,23 @@ def factors(days: DataFrame, count: int = 3) -> DataFrame:
     return days.sparkSession.createDataFrame(pa.table(scores))
 
 
+def calmest_portfolio(days: DataFrame, covariance_share: float = 0.9) -> DataFrame:
+    """Each security's ``weight`` in the fully invested, long-only portfolio of least variance.
+
+    Covariances are shrunk to ``covariance_share`` of their estimate, which keeps the portfolio from resting on
+    chance offsets. A security whose return never varies is left out.
+    """
+    histories = _histories(days).where(F.col("sum_of_squares") > 0).withColumn("days", F.size("day").cast("bigint"))
+    calendar, weights = _market_days(histories), histories.select("id", F.lit(0.0).alias("weight"))
+    if len(calendar):
+        vectors = materialize(_vectors(histories, calendar, F.sqrt(F.col("days") - 1)), "vectors")
+        weights = least_variance_weights(vectors, len(calendar), covariance_share)
+    volatility = F.sqrt(TRADING_DAYS_PER_YEAR * F.col("sum_of_squares") / (F.col("days") - 1))
+    return histories.join(weights, "id").select(
+        F.col("id").alias("permno"), "days", volatility.alias("volatility"), "weight"
+    )
+
+
 def _histories(days: DataFrame) -> DataFrame:
     """One stored row per security with enough returns, all of them finite, holding those returns."""
     varies = F.min("ret") < F.max("ret")
@@ -74,18 +92,18 @@ def _market_days(histories: DataFrame) -> np.ndarray:
 def _unit_vectors(days: DataFrame) -> DataFrame:
     """Stored vectors of length 1, whose dot products are correlations. A constant return has none."""
     histories = _histories(days).where(F.col("sum_of_squares") > 0)
-    return materialize(_vectors(histories, _market_days(histories), unit=True), "vectors")
+    return materialize(_vectors(histories, _market_days(histories), F.sqrt("sum_of_squares")), "vectors")
 
 
-def _vectors(histories: DataFrame, calendar: np.ndarray, *, unit: bool = False) -> DataFrame:
+def _vectors(histories: DataFrame, calendar: np.ndarray, divisor: Column | None = None) -> DataFrame:
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner = batch["day"].value_parent_indices().to_numpy()
             place = np.searchsorted(calendar, batch["day"].flatten().to_numpy())
             matrix = np.zeros((batch.num_rows, len(calendar)))
             matrix[owner, place] = batch["ret"].flatten().to_numpy() - batch["mean"].to_numpy()[owner]
-            if unit:
-                matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+            matrix /= batch["divisor"].to_numpy()[:, None]
             yield pa.record_batch({"id": batch["id"], "vector": to_column(matrix)})
 
-    return histories.mapInArrow(lay_out, "id bigint, vector array<double>")
+    scaled = histories.withColumn("divisor", F.lit(1.0) if divisor is None else divisor)
+    return scaled.mapInArrow(lay_out, "id bigint, vector array<double>")

@@ -1,7 +1,8 @@
 """k-means for rows with an ``id`` and a long, dense ``vector``.
 
 Spark's own k-means compares such vectors one at a time, and fails if fewer than k of them are distinct.
-Here every pass is a matrix product per task. The rows are read once per pass and should be stored.
+Here every pass is a matrix product per task, and serves all starts at once. Every start is seeded from, fitted
+on and judged by all rows. The rows are read once per pass and should be stored.
 """
 
 from __future__ import annotations
@@ -13,59 +14,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.vectors import sample_about, sum_over_blocks, to_column, to_matrix
+from tickloom.operators.vectors import sum_over_blocks, to_column, to_matrix
 
-SEED_ROWS = 2_000
+STARTS = 64
 
-_FEW_POINTS = 300
-_SETTLED_SHARE = 0.002
+_SHARED_PASSES = 6
 _MAX_PASSES = 200
+_SETTLED_SHARE = 0.002
 _SAME_POINT = 1e-6
 
 
-def k_means(rows: DataFrame, k: int, starts: int = 20) -> DataFrame:
+def k_means(rows: DataFrame, k: int, starts: int = STARTS) -> DataFrame:
     """Add each row's ``cluster`` and its ``distance`` from that cluster's mean.
 
-    Lloyd's passes over all rows go on until hardly any row is nearer to another cluster's mean than to its
-    own. There are fewer than ``k`` clusters only if there are fewer distinct vectors.
+    The starts share their first Lloyd passes. The one with the least cost then goes on until hardly any row is
+    nearer to another cluster's mean than to its own. There are fewer than ``k`` clusters only if there are fewer
+    distinct vectors.
     """
-    centres, previous = seed_centres(rows, k, starts), None
+    centres = _seed(rows, k, starts)
+    for _ in range(_SHARED_PASSES):
+        means, sizes, _ = _lloyd_pass(rows, centres, centres)
+        settled, centres = np.allclose(means, centres), means
+        if settled:
+            break
+    # The squared lengths of the rows are fixed, so the start whose means explain the most has the least cost.
+    explained = (sizes * (centres**2).sum(axis=2)).sum(axis=1)
+    centres, previous = centres[[explained.round(9).argmax()]], None
+
     for _ in range(_MAX_PASSES):
-        centres = _top_up(rows, centres, k)
-        means, moved_share = improve_centres(rows, centres, previous)
-        if previous is not None and moved_share <= _SETTLED_SHARE:
-            return assign(rows, previous, centres)
-        centres, previous = means, centres if len(means) == len(centres) else None
+        means, sizes, moved = _lloyd_pass(rows, centres, centres if previous is None else previous)
+        if not sizes.all():
+            centres, previous = _seed(rows, k, 1, means[:, sizes[0] > 0]), None
+        elif previous is not None and moved <= _SETTLED_SHARE * sizes.sum():
+            return _assign(rows, previous[0], centres[0])
+        else:
+            centres, previous = means, centres
     raise RuntimeError(f"k-means didn't settle in {_MAX_PASSES} passes")
 
 
-def seed_centres(rows: DataFrame, k: int, starts: int) -> np.ndarray:
-    """Up to ``k`` centres to start from: the best of several k-means++ runs on a sample of fixed size."""
-
-    def best_of_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = np.concatenate([to_matrix(batch["vector"]) for batch in batches])
-        # Among very few points a start is both cheap and likely to get stuck, so there are more of them.
-        tries = starts * max(1, _FEW_POINTS // len(points))
-        fits = [_fit_sample(points, k, np.random.default_rng(seed)) for seed in range(tries)]
-        best = min(fits, key=lambda centres: _remoteness(points, centres).min(axis=1).sum())
-        yield pa.record_batch({"vector": to_column(best)})
-
-    sample = sample_about(rows, max(SEED_ROWS, 2 * k)).repartition(1)
-    return to_matrix(sample.mapInArrow(best_of_starts, "vector array<double>").toArrow()["vector"])
+def _seed(rows: DataFrame, k: int, starts: int, centres: np.ndarray | None = None) -> np.ndarray:
+    """Bring each start up to ``k`` centres by k-means++, in a pass per centre. Centres are indexed by start first."""
+    while centres is None or centres.shape[1] < k:
+        drawn = _draw(rows, starts, centres)
+        if len(drawn) < starts:
+            break
+        added = to_matrix(drawn)[:, None]
+        centres = added if centres is None else np.concatenate([centres, added], axis=1)
+    return centres
 
 
-def improve_centres(
-    rows: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None
-) -> tuple[np.ndarray, float]:
-    """One pass: the means of the non-empty clusters, and the share of rows that ``previous`` placed elsewhere."""
-    totals = sum_over_blocks(rows, _cluster_totals, (centres, previous))
-    sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]
-    return sums[sizes > 0] / sizes[sizes > 0, None], moved.sum() / sizes.sum()
+def _draw(rows: DataFrame, starts: int, centres: np.ndarray | None) -> pa.ChunkedArray:
+    """For each start a vector, drawn in proportion to its squared distance from the start's centres.
 
+    Each row waits for a random time with that rate, and the first to arrive wins. The times come from hashes of
+    the ids, so the draw doesn't depend on the partitioning. A start that has every distinct vector draws nothing.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(centres)
 
-def assign(rows: DataFrame, centres: np.ndarray, means: np.ndarray | None = None) -> DataFrame:
-    """Add ``cluster``, the nearest of ``centres``, and the ``distance`` from it or from its entry in ``means``."""
-    shared = rows.sparkSession.sparkContext.broadcast((centres, centres if means is None else means))
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = to_matrix(batch["vector"])
+            rates = np.ones((len(points), starts))
+            if sent.value is not None:
+                rates = (points**2).sum(axis=1)[:, None] + _remoteness(points, sent.value).min(axis=2)
+            waits = -np.log((to_matrix(batch["lots"]) % 2**52 + 0.5) / 2**52)
+            speeds = np.where(rates > _SAME_POINT**2, rates, 0) / waits
+            winners = {"start": np.arange(starts), "speed": speeds.max(axis=0)}
+            yield pa.record_batch({**winners, "vector": to_column(points[speeds.argmax(axis=0)])})
+
+    turn = F.lit(0 if centres is None else centres.shape[1])
+    lots = F.transform(F.sequence(F.lit(1), F.lit(starts)), lambda start: F.xxhash64("id", turn, start))
+    drawn = (
+        rows.select("vector", lots.alias("lots"))
+        .mapInArrow(race, "start bigint, speed double, vector array<double>")
+        .where("speed > 0")
+        .groupBy("start")
+        .agg(F.max_by("vector", "speed").alias("vector"))
+        .toArrow()
+    )
+    sent.destroy()
+    return drawn.sort_by("start")["vector"]
+
+
+def _lloyd_pass(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The means and sizes of all starts' clusters, and how often ``previous`` placed a row elsewhere."""
+    totals = sum_over_blocks(rows, _cluster_totals, (centres, previous)).reshape(*centres.shape[:2], -1)
+    sums, sizes, moved = totals[..., :-2], totals[..., -2:-1], totals[..., -1]
+    return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), sizes[..., 0], moved.sum()
+
+
+def _assign(rows: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add ``cluster``, the nearest of ``centres``, and the ``distance`` from its entry in ``means``."""
+    shared = rows.sparkSession.sparkContext.broadcast((centres, means))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen_by, measured_from = shared.value
@@ -79,43 +119,17 @@ def assign(rows: DataFrame, centres: np.ndarray, means: np.ndarray | None = None
     return rows.select("id", "vector").mapInArrow(place, schema)
 
 
-def _top_up(rows: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
-    """Replace missing centres by the rows that lie farthest from the existing ones."""
-    while len(centres) < k:
-        farthest = assign(rows, centres).orderBy(F.desc("distance"), "id").first()
-        if farthest.distance < _SAME_POINT:
-            break
-        centres = np.vstack([centres, farthest.vector])
-    return centres
-
-
 def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances less the points' own squared lengths, which don't affect which centre is nearest."""
-    return (centres**2).sum(axis=1) - 2 * (points @ centres.T)
+    return (centres**2).sum(axis=-1) - 2 * np.tensordot(points, centres, (1, -1))
 
 
-def _cluster_totals(points: np.ndarray, shared: tuple[np.ndarray, np.ndarray | None]) -> np.ndarray:
-    """Per centre: the sum of its points, then their number, then how many of them changed cluster."""
+def _cluster_totals(points: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Per centre of each start: the sum of its points, then their number, then how many of them changed cluster."""
     centres, previous = shared
-    cluster = _remoteness(points, centres).argmin(axis=1)
-    moved = np.zeros(len(points)) if previous is None else cluster != _remoteness(points, previous).argmin(axis=1)
-    membership = (cluster == np.arange(len(centres))[:, None]).astype(float)
-    return np.column_stack([membership @ points, membership.sum(axis=1), membership @ moved])
-
-
-def _fit_sample(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, lengths, gaps = [random.integers(len(points))], (points**2).sum(axis=1), np.inf
-    while len(chosen) < k:
-        gaps = np.minimum(gaps, lengths + _remoteness(points, points[chosen[-1:]])[:, 0])
-        gaps[gaps < _SAME_POINT**2] = 0
-        if not gaps.any():
-            break
-        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
-    centres, previous = points[chosen], None
-    for _ in range(_MAX_PASSES):
-        totals = _cluster_totals(points, (centres, None))
-        totals = totals[totals[:, -2] > 0]
-        centres, previous = totals[:, :-2] / totals[:, -2:-1], centres
-        if np.array_equal(centres, previous):
-            break
-    return centres
+    cluster = _remoteness(points, centres).argmin(axis=2)
+    before = cluster if previous is centres else _remoteness(points, previous).argmin(axis=2)
+    membership = cluster[..., None] == np.arange(centres.shape[1])
+    moved = (membership & (cluster != before)[..., None]).sum(axis=0).ravel()
+    membership = membership.reshape(len(points), -1).T.astype(float)
+    return np.column_stack([membership @ points, membership.sum(axis=1), moved])

@@ -1,177 +1,130 @@
-"""Approximate nearest neighbours among unit vectors, without comparing all pairs.
+"""Approximate nearest neighbours among unit vectors, with a bounded number of comparisons per row and pass.
 
-This is an inverted-file search. The vectors are clustered into cells, and each visits only the cells whose
-centres it is most similar to. How far it has to look depends on the data, so that is measured: a sample is
-searched exactly, and the search goes as deep as that sample needed. Each task multiplies two blocks of
-bounded size and keeps only the best matches, so no list of pairs ever exists.
+Rows are only ever compared within small *meetings*. The first meetings are runs of rows that random projections
+put close together. After that each row invites its best matches so far and the rows that it is a best match of,
+since a neighbour's neighbour is likely a neighbour (Dong, Charikar and Li, 2011), until the lists settle.
+
+The search relies on that likelihood. Among vectors that are pure noise it doesn't hold, and the share of true
+neighbours found falls as their number grows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.clustering import SEED_ROWS, assign, improve_centres, seed_centres
-from tickloom.operators.vectors import broadcastable_vectors, sample_about, to_matrix
+from tickloom.operators.joins import lookup_join
+from tickloom.operators.ordered import rank_within
+from tickloom.operators.vectors import to_column, to_matrix
 from tickloom.session import materialize
 
-# Rows on either side of one task's product. Shipping a vector costs as much as hundreds of dot products,
-# so small blocks would be slower although they compare less.
-BLOCK_ROWS = 2_048
-
-_MIN_CELLS = 12
-_REFINING_PASSES = 2
-_TRIAL_ROWS = 400
-_ROWS_ROUTED_AT_ONCE = 256
+LIST_LENGTH = 20
 
+_ORDERINGS = 6
+_SETTLED_SHARE = 0.02
+_BYTES_PER_TASK = 64 * 2**20
 _MATCH_SCHEMA = "id bigint, neighbour bigint, similarity double"
 
 
-class _Blocks(NamedTuple):
-    """The blocks that the cells are cut into. All blocks of a cell share its centre."""
-
-    centres: np.ndarray
-    cell: np.ndarray
-    size: np.ndarray
-
-    def depth(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and block, how many rows lie in blocks that the vector would visit before it."""
-        order = np.argsort(-(vectors @ self.centres.T)[:, self.cell], axis=1, kind="stable")
-        sizes = self.size[order]
-        depths = np.empty_like(sizes)
-        np.put_along_axis(depths, order, sizes.cumsum(axis=1) - sizes, axis=1)
-        return depths
-
-
-def nearest_neighbours(rows: DataFrame, k: int, *, slack: float = 0.0, recall: float = 0.96) -> DataFrame:
+def nearest_neighbours(rows: DataFrame, k: int, list_length: int = LIST_LENGTH) -> DataFrame:
     """For each row (``id``, unit ``vector``), ``k`` others as ``neighbour`` with their exact ``similarity``.
 
-    About a share ``recall`` of the matches is no more than ``slack`` below the row's true k-th best
-    similarity. ``rows`` is read several times and should be stored.
+    Each row keeps a list of ``list_length`` matches; longer lists find more and cost more. ``rows`` is read
+    several times and should be stored.
     """
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count < 2:
         return rows.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    placed, blocks = _place_in_blocks(rows, count, width)
-    trial = sample_about(placed, _TRIAL_ROWS).toArrow()
-    depths = blocks.depth(to_matrix(trial["vector"]))
-    reach = max(k, int(np.quantile(_depths_needed(placed, trial, depths, k, slack), recall, method="higher")))
-    # Popular blocks are searched in several lanes, each of which takes a part of the visitors.
-    visitors = count * ((depths <= reach).sum(axis=0) + 1) / (len(trial) + 1)
-    lanes = np.ceil(visitors / BLOCK_ROWS).astype(np.int64)
-    return _best(_search(placed, blocks, reach, lanes, k), k)
-
-
-def _place_in_blocks(rows: DataFrame, count: int, width: int) -> tuple[DataFrame, _Blocks]:
-    """Cluster the rows into cells and cut every cell, however crowded, into blocks of bounded size."""
-    cells = min(max(_MIN_CELLS, math.ceil(count / BLOCK_ROWS)), broadcastable_vectors(width))
-    centres = seed_centres(rows, cells, starts=1)
-    for _ in range(_REFINING_PASSES if count > SEED_ROWS else 0):
-        centres, _ = improve_centres(rows, centres)
-    assigned = materialize(assign(rows, centres), "cells")
-
-    cell_sizes = dict(assigned.groupBy("cluster").count().collect())
-    pieces = np.array([math.ceil(cell_sizes.get(cell, 0) / BLOCK_ROWS) for cell in range(len(centres))])
-    first_block, own_pieces = (F.lit(table.tolist())[F.col("cluster")] for table in (pieces.cumsum() - pieces, pieces))
-    placed = assigned.select("id", "vector", (first_block + F.pmod(F.hash("id"), own_pieces)).alias("block"))
-    block_sizes = dict(placed.groupBy("block").count().collect())
-    size = np.array([block_sizes.get(block, 0) for block in range(pieces.sum())])
-    return placed, _Blocks(centres, np.repeat(np.arange(len(centres)), pieces), size)
-
-
-def _depths_needed(placed: DataFrame, trial: pa.Table, depths: np.ndarray, k: int, slack: float) -> np.ndarray:
-    """Search the trial rows exactly, and give for each the depths at which it meets its first k good matches."""
-    best = _try_against_all(placed, trial, k, lambda similarity, _: similarity)
-    good_enough = best.groupby("id")["similarity"].min().to_numpy()[:, None] - slack
-
-    def shallowness(similarity: np.ndarray, block: np.ndarray) -> np.ndarray:
-        return np.where(similarity >= good_enough, -depths[:, block], -np.inf)
-
-    return -_try_against_all(placed, trial, k, shallowness)["similarity"].to_numpy()
-
-
-def _try_against_all(
-    placed: DataFrame, trial: pa.Table, k: int, score: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> pd.DataFrame:
-    """Each trial row's k best matches among all rows, by a ``score`` of their similarity and their block."""
-    shared = placed.sparkSession.sparkContext.broadcast((trial["id"].to_numpy(), to_matrix(trial["vector"])))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    length, seats_per_task = max(k, list_length), max(1, _BYTES_PER_TASK // (8 * width))
+    projected = materialize(_project(rows, width), "projections")
+    seats, lists = _first_meetings(projected, 2 * length + 2), None
+    # A list only ever changes for the better, so the changes die out.
+    for number in itertools.count():
+        found = _compare(materialize(seats, "meetings"), projected, length, seats_per_task)
+        found = found.withColumn("since", F.lit(number))
+        merged = (found if lists is None else found.unionByName(lists)).groupBy("id", "neighbour")
+        merged = merged.agg(F.min_by("similarity", "since").alias("similarity"), F.min("since").alias("since"))
+        lists = materialize(_best(merged, length), "neighbours")
+        if lists.where(F.col("since") == number).count() <= _SETTLED_SHARE * count * length:
+            return _best(lists, k).drop("since")
+        seats = _next_meetings(lists, length, number, count * length)
+
+
+def _project(rows: DataFrame, width: int) -> DataFrame:
+    """Each vector ``packed`` as bytes, and for each ordering the signs of 64 random projections as one number."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = np.random.default_rng(0).normal(size=(width, 64 * _ORDERINGS))
         for batch in batches:
-            ids = batch["id"].to_numpy()
-            scores = score(_similarities(*shared.value, ids, to_matrix(batch["vector"])), batch["block"].to_numpy())
-            yield _top_matches(np.arange(len(scores)), ids, scores, k)
+            vectors = to_matrix(batch["vector"])
+            signs = np.packbits(vectors @ directions > 0, axis=1).view(np.int64)
+            packed = pa.array([vector.tobytes() for vector in vectors])
+            yield pa.record_batch({"id": batch["id"], "packed": packed, "signs": to_column(signs)})
 
-    matches = _best(placed.mapInArrow(compare, _MATCH_SCHEMA), k).toArrow().to_pandas()
-    shared.destroy()
-    return matches
+    return rows.mapInArrow(project, "id bigint, packed binary, signs array<bigint>")
 
 
-def _search(placed: DataFrame, blocks: _Blocks, reach: int, lanes: np.ndarray, k: int) -> DataFrame:
-    """Each row's best k matches in every block that lies within its reach."""
-    shared = placed.sparkSession.sparkContext.broadcast((*blocks, lanes))
+def _first_meetings(projected: DataFrame, size: int) -> DataFrame:
+    """Cut each ordering into even runs of at most ``size`` rows, however many share their signs."""
+    placed = projected.select("id", F.posexplode("signs").alias("ordering", "signs"))
+    ranked = rank_within(placed, ["ordering"], ["signs", F.xxhash64("id", "ordering"), "id"])
+    run = F.floor((F.col("rank") - 0.5) / F.col("group_size") * F.ceil(F.col("group_size") / size))
+    return ranked.select(F.xxhash64("ordering", run).alias("meeting"), "id")
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *layout, lanes_of = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_ROUTED_AT_ONCE):
-                yield _routed(batch.slice(start, _ROWS_ROUTED_AT_ONCE), _Blocks(*layout), reach, lanes_of)
 
-    def match(group: pa.Table) -> pa.Table:
-        ids, visiting = group["id"].to_numpy(), group["visiting"].to_numpy()
-        vectors = np.frombuffer(b"".join(group["packed"].to_pylist())).reshape(len(ids), -1)
-        similarity = _similarities(ids[visiting], vectors[visiting], ids[~visiting], vectors[~visiting])
-        return pa.table(_top_matches(ids[visiting], ids[~visiting], similarity, k))
+def _next_meetings(lists: DataFrame, length: int, last_pass: int, links: int) -> DataFrame:
+    """Each row with its list and the rows that list it; a row that many list holds several meetings.
 
+    Meetings in which no link is new are left out, because their members have met.
+    """
+    links_to = lists.select(F.col("neighbour").alias("host"), "id", "since")
+    sittings = links_to.groupBy("host").agg(F.ceil(F.count("*") / length).alias("sittings"))
+    callers = lookup_join(links_to, sittings, "host", links)
+    invited = lists.select(F.col("id").alias("host"), F.col("neighbour").alias("id"), "since")
+    every_sitting = F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1))
     return (
-        placed.withColumn("ticket", F.xxhash64("id"))
-        .mapInArrow(route, "block bigint, lane bigint, visiting boolean, id bigint, packed binary")
-        .groupBy("block", "lane")
-        .applyInArrow(match, _MATCH_SCHEMA)
-    )
-
-
-def _routed(rows: pa.RecordBatch, blocks: _Blocks, reach: int, lanes: np.ndarray) -> pa.RecordBatch:
-    """Each row as a visitor to one lane of every block within reach, and as a resident in all lanes of its own."""
-    vectors, homes = to_matrix(rows["vector"]), rows["block"].to_numpy()
-    visitors, visited = np.nonzero((blocks.depth(vectors) <= reach) & (blocks.size > 0))
-    residents = np.repeat(np.arange(len(rows)), lanes[homes])
-    sent, block = np.concatenate([visitors, residents]), np.concatenate([visited, homes[residents]])
-    ticket = np.concatenate([rows["ticket"].to_numpy()[visitors], np.arange(len(residents))])
-    return pa.record_batch(
-        {
-            "block": block,
-            "lane": ticket % lanes[block],
-            "visiting": np.arange(len(sent)) < len(visitors),
-            "id": rows["id"].take(sent),
-            "packed": pa.array([vector.tobytes() for vector in vectors]).take(sent),
-        }
+        callers.withColumn("sitting", F.pmod(F.xxhash64("id", "host"), F.col("sittings")))
+        .unionByName(invited.join(sittings, "host", "left").withColumn("sitting", every_sitting))
+        .groupBy("host", "sitting")
+        .agg(F.collect_set("id").alias("guests"), F.max("since").alias("since"))
+        .where(F.col("since") == last_pass)
+        .select(F.xxhash64("host", "sitting").alias("meeting"), F.expr("explode(array_append(guests, host)) AS id"))
     )
 
 
-def _similarities(ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """All dot products between two blocks, with a row's match with itself ruled out."""
-    similarity = vectors @ others.T
-    similarity[ids[:, None] == other_ids] = -np.inf
-    return similarity
-
-
-def _top_matches(ids: np.ndarray, other_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k greatest scores in each row of a matrix, less those that are ruled out."""
-    k = min(k, len(other_ids))
-    own = np.repeat(np.arange(len(ids)), k)
-    other = np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
-    found = scores[own, other]
-    return pa.record_batch({"id": ids[own], "neighbour": other_ids[other], "similarity": found}).filter(found > -np.inf)
+def _compare(seats: DataFrame, projected: DataFrame, length: int, seats_per_task: int) -> DataFrame:
+    """Each row's best matches in the meetings of each task. A task gets a vector once, for all of its meetings."""
+
+    def hold_meetings(guests: pa.Table) -> pa.Table:
+        ids, visits = guests["id"].to_numpy(), guests["meetings"].combine_chunks()
+        vectors = np.frombuffer(b"".join(guests["packed"].to_pylist())).reshape(len(ids), -1)
+        meeting, guest = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
+        order = np.argsort(meeting)
+        partners, best = np.full((len(ids), length), -1), np.full((len(ids), length), -np.inf)
+        for members in np.split(guest[order], np.flatnonzero(np.diff(meeting[order])) + 1):
+            present = vectors[members]
+            similarity = present @ present.T
+            np.fill_diagonal(similarity, -np.inf)
+            scores = np.hstack([np.where(np.isin(partners[members], members), -np.inf, best[members]), similarity])
+            others = np.hstack([partners[members], np.broadcast_to(members, similarity.shape)])
+            top = np.argpartition(-scores, length - 1, axis=1)[:, :length]
+            best[members], partners[members] = (np.take_along_axis(table, top, axis=1) for table in (scores, others))
+        own, place = np.nonzero(best > -np.inf)
+        return pa.table({"id": ids[own], "neighbour": ids[partners[own, place]], "similarity": best[own, place]})
+
+    count = seats.count()
+    task = F.pmod("meeting", F.lit(count // seats_per_task + 1)).alias("task")
+    guests = seats.groupBy(task, "id").agg(F.collect_set("meeting").alias("meetings"))
+    seated = lookup_join(guests, projected.select("id", "packed"), "id", count, seats_per_task)
+    return seated.groupBy("task").applyInArrow(hold_meetings, _MATCH_SCHEMA)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
+    """Each row's best matches. A tie goes to the older one, so that equal vectors don't keep the lists moving."""
+    best_first = Window.partitionBy("id").orderBy(-F.round("similarity", 12), "since", F.xxhash64("id", "neighbour"))
     return matches.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k).drop("place")

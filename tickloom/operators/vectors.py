@@ -14,12 +14,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from tickloom.operators import joins
-
 Shared = TypeVar("Shared")
 
-_MIN_SPARE_DIRECTIONS = 8
-_SETTLED = 1e-7
+_SPARE_DIRECTIONS = 125
+_KEPT_BLOCKS = 3
+_MAX_PASSES = 100
+_SETTLED = 1e-6
 _NUMERICALLY_ZERO = 1e-13
 
 
@@ -36,16 +36,6 @@ def to_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def broadcastable_vectors(width: int) -> int:
-    """How many vectors of this width fit the broadcast budget."""
-    return joins.BROADCAST_BYTES // (8 * width)
-
-
-def sample_about(rows: DataFrame, size: int) -> DataFrame:
-    """A repeatable sample whose expected size doesn't grow with the stored ``rows``."""
-    return rows.sample(size / max(size, rows.count()), seed=0)
-
-
 def sum_over_blocks(rows: DataFrame, term: Callable[[np.ndarray, Shared], np.ndarray], shared: Shared) -> np.ndarray:
     """Add up the matrix ``term(block, shared)`` over blocks of rows.
 
@@ -72,22 +62,25 @@ def sum_over_blocks(rows: DataFrame, term: Callable[[np.ndarray, Shared], np.nda
 def leading_directions(rows: DataFrame, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` greatest squared singular values and, as columns, their right singular vectors.
 
-    Fewer are returned if the rank is lower. This is subspace iteration with as wide a basis as may be
-    broadcast. Up to about 2,000 columns that is the whole space, and one pass over the rows is exact.
+    Fewer are returned if the rank is lower. This is subspace iteration with a thick restart: each pass over the
+    rows widens the subspace by the residuals of its best directions, and its worst are then dropped. It stops when
+    the wanted directions have no residual to speak of, and raises RuntimeError if that never happens.
     """
-    size = min(width, max(count + _MIN_SPARE_DIRECTIONS, broadcastable_vectors(width)))
-    whole_space = size == width
-    basis = np.eye(width) if whole_space else np.linalg.qr(np.random.default_rng(0).normal(size=(width, size))).Q
-    previous = 0.0
-    while True:
-        image = sum_over_blocks(rows, _gram_times, None if whole_space else basis)
+    block = count + _SPARE_DIRECTIONS
+    basis = image = np.empty((width, 0))
+    residuals = np.random.default_rng(0).normal(size=(width, block))
+    for _ in range(_MAX_PASSES):
+        added = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, added]), np.hstack([image, sum_over_blocks(rows, _gram_times, added)])
         values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
-        if whole_space or values.sum() - previous <= _SETTLED * values.sum():
-            real = values > _NUMERICALLY_ZERO * values[0]
-            return values[real], basis @ rotation[:, real]
-        previous, basis = values.sum(), np.linalg.qr(image).Q
+        values, rotation = values[::-1][: _KEPT_BLOCKS * block], rotation[:, ::-1][:, : _KEPT_BLOCKS * block]
+        basis, image = basis @ rotation, image @ rotation
+        residuals, noise = (image - basis * values)[:, :block], _NUMERICALLY_ZERO * values[0]
+        if (np.linalg.norm(residuals[:, :count], axis=0) <= _SETTLED * values[:count] + noise).all():
+            real = np.flatnonzero(values[:count] > noise)
+            return values[real], basis[:, real]
+    raise RuntimeError(f"the leading directions didn't settle in {_MAX_PASSES} passes")
 
 
-def _gram_times(block: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
-    return block.T @ (block if basis is None else block @ basis)
+def _gram_times(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    return block.T @ (block @ basis)
