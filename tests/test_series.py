@@ -9,16 +9,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, response, rows_of, task_sizes, write_feeds
 from tickloom.datasets import SERIES_LATEST, SERIES_VINTAGES
+from tickloom.operators import joins
 from tickloom.plans.series_loads import prepare_series_loads, refresh_series
-from tickloom.series import models, requests, revisions
+from tickloom.series import models, queries, requests, revisions
 from tickloom.sources import pages
 from tickloom.sources.table import Table
 
 CATALOG = "series_code string, dataset string, name string, description string"
 VINTAGE = "series_code string, date date, value double, realtime_start date, realtime_end date"
-READING = "series_code string, month_end date, value double, age_days int"
+READING = "series_code string, month_end date, value double, earlier_value double, age_days int"
 OPEN = date.max
 
 
@@ -170,11 +171,8 @@ def test_the_nowcast_tracks_hidden_activity_and_never_looks_ahead(spark):
     kinds = [("macro.growth", 1.0)] * 6 + [("macro.employment", -1.0)] * 2
     kinds += [("macro.rates", 0.8), ("macro.rates", -0.8), ("fx.spot", 0.0)] * 8
     catalog = frame(spark, "series_code string, dataset string", [(str(n), kind[0]) for n, kind in enumerate(kinds)])
-    readings = [
-        (str(number), month, value, 10)
-        for number, (_, loading) in enumerate(kinds)
-        for month, value in zip(months, np.cumsum(loading * pace + random.normal(size=len(months))) * 10**(number % 4))
-    ]
+    paths = [np.cumsum(kind[1] * pace + random.normal(size=len(pace))) * 10 ** (n % 4) for n, kind in enumerate(kinds)]
+    readings = [(str(n), *reading, 10) for n, path in enumerate(paths) for reading in zip(months[3:], path[3:], path)]
     whole = models.nowcast(frame(spark, READING, readings), catalog).toPandas().set_index("month_end").sort_index()
     truth = pd.Series(pace, months).rolling(3).sum()
     assert whole.activity[months[60:]].corr(truth) > 0.93
@@ -182,3 +180,58 @@ def test_the_nowcast_tracks_hidden_activity_and_never_looks_ahead(spark):
     known_then = frame(spark, READING, [row for row in readings if row[1] <= months[60]])
     earlier = models.nowcast(known_then, catalog).toPandas().set_index("month_end").sort_index()
     pd.testing.assert_frame_equal(earlier, whole.loc[: months[60]])
+
+
+def test_rebasing_is_no_activity_and_later_vintages_change_no_earlier_month(spark, small_feeds, tmp_path_factory):
+    months = [moment.date() for moment in pd.date_range("2018-01-01", periods=40, freq="MS")]
+    levels = 100 * np.exp(np.cumsum(np.random.default_rng(6).normal(0.002, 0.01, (3, len(months))), axis=1))
+    revised_on = months[30] + timedelta(20)
+
+    def activity(revise):
+        def vintages(level):
+            for number, month in enumerate(months):
+                released = month + timedelta(40)
+                if released < revised_on:
+                    yield month, level[number], released, revised_on - timedelta(1)
+                yield month, revise(level[number], number), max(released, revised_on)
+
+        bodies = {code: response(*vintages(level)) for code, level in zip("ABC", levels)}
+        feeds = write_feeds(
+            tmp_path_factory.mktemp("macro"),
+            small_feeds,
+            series_catalog=("series_code dataset", *((code, "macro.growth") for code in "ABC")),
+            series_pages=("series_code kind body", *((code, "vintages", body) for code, body in bodies.items())),
+        )
+        return queries.macro_nowcast(spark, feeds).toPandas().set_index("month_end").activity.sort_index()
+
+    unrevised = activity(lambda value, _: value)
+    pd.testing.assert_series_equal(activity(lambda value, _: 0.8 * value), unrevised)
+    differs = (activity(lambda value, number: value * 1.01**number) - unrevised).abs() > 1e-9
+    assert differs.any()
+    assert list(differs) == [month_end > revised_on for month_end in unrevised.index]
+
+
+def test_one_date_in_the_future_makes_no_other_series_stale(spark, small_feeds, tmp_path):
+    days = {"FINE": range(1, 31), "MISTYPED": [*range(1, 11), 4000], "STOPPED": range(1, 11)}
+    bodies = {code: response(*((january(1) + timedelta(n - 1), 1.0) for n in days[code])) for code in days}
+    feeds = write_feeds(
+        tmp_path,
+        small_feeds,
+        series_catalog=("series_code", *zip(days)),
+        series_pages=("series_code kind body", *((code, "latest", body) for code, body in bodies.items())),
+    )
+    found = queries.stale_series(spark, feeds)
+    assert [row[4:] for row in rows_of(found)] == [(0, 0, False), (1, 20, True), (0, 20, True)]
+    assert not any(row.stale for row in queries.stale_series(spark, feeds, as_of=january(12)).collect())
+
+
+@pytest.mark.parametrize("budget", [0, joins.BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+def test_a_series_with_a_third_of_the_pages_stays_spread_over_the_tasks(spark, plain_shuffles, monkeypatch, budget):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
+    monkeypatch.setattr(pages, "PAGES_PER_TASK", 20)
+    codes = [str(number if number % 3 else 0) for number in range(300)]
+    delivered = responses(spark, *({"series_code": code, "body": page()} for code in codes)).repartition(8, "seq")
+    catalog = frame(spark, CATALOG, [(code, "fx.spot", "", f"about {code}") for code in set(codes)])
+    labelled = pages.catalogued_pages(delivered, catalog, SERIES_LATEST)
+    assert rows_of(labelled.select("seq", "series_name")) == [(seq, f"about {code}") for seq, code in enumerate(codes)]
+    assert max(task_sizes(labelled.where("seq % 3 = 0"))) < 30

@@ -6,8 +6,9 @@ from datetime import timedelta
 
 import numpy as np
 
-from tests.support import day, frame
+from tests.support import day, frame, write_feeds
 from tickloom.quality import suspects
+from tickloom.quality.queries import suspect_prices
 
 START = day("2022-01-01")
 DAYS = "permno bigint, date date, prc double, vol double, cfacshr double, low double, high double"
@@ -41,6 +42,28 @@ def test_misprints_are_flagged_but_crashes_splits_and_wild_stocks_are_not(spark)
     ]
 
 
+def test_tenfold_bars_are_flagged_in_runs_at_the_ends_and_on_event_days(spark, small_feeds, tmp_path):
+    closes = 50 * np.exp(np.cumsum(np.random.default_rng(11).normal(0, 0.01, 120)))
+    closes[80:] *= 0.3
+    split_on_the_last_day = closes * np.where(np.arange(120) == 119, 0.5, 1)
+    wrong = [0, 20, 40, 41, 60, 119]
+    closes[wrong] *= 10
+    bars = [
+        (permno, START + timedelta(n), close, 0.99 * close, 1.01 * close, None if n == 20 else 1.0)
+        for permno, history in ((1, closes), (2, split_on_the_last_day))
+        for n, close in enumerate(history)
+    ]
+    events = [("DIST", 1, START + timedelta(60), 0.01, 0.0), ("DIST", 2, START + timedelta(119), 0.0, 1.0)]
+    feeds = write_feeds(
+        tmp_path,
+        small_feeds,
+        stock_days=("permno date prc low high cfacshr", *bars),
+        stock_events=("event permno date divamt facshr", *events),
+    )
+    found = suspect_prices(spark, feeds).select("instrument", "date", "reason")
+    assert rows_of(found) == [("1", START + timedelta(n), "decimal_shift") for n in wrong]
+
+
 def test_bond_trades_are_judged_by_their_own_bond_and_month(spark):
     prices = np.linspace(100, 60, 300) + np.random.default_rng(10).normal(0, 0.2, 300)
     prices[[30, 200]] *= [0.1, 1.35]
@@ -48,8 +71,10 @@ def test_bond_trades_are_judged_by_their_own_bond_and_month(spark):
     rows += [("BUSY", START, "11:00:00", 1.0, 5.0, "C"), ("ONCE", START, "11:00:00", 1.0, 20.0, "T")]
     rows += [("THIN", START + timedelta(40 * n), "10:00:00", 1.0, p, "T") for n, p in enumerate([99, 98, 300, 100])]
     rows += [("SLOW", START + timedelta(200 * n), "10:00:00", 1.0, p, "T") for n, p in enumerate([99, 98, 97, 75])]
+    rows += [("TWICE", START + timedelta(40 * n), "10:00:00", 1.0, p, "T") for n, p in enumerate([97, 970])]
     assert sorted(flagged(suspects.bond_scores(frame(spark, TRADES, rows)))) == [
         ("BUSY", 30, "decimal_shift"),
         ("BUSY", 200, "outlier"),
         ("THIN", 80, "outlier"),
+        ("TWICE", 40, "decimal_shift"),
     ]

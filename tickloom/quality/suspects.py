@@ -15,6 +15,7 @@ from tickloom.bonds.tape import VALID
 from tickloom.datasets import BOND_TRADES
 from tickloom.functions.dates import month_number
 from tickloom.functions.market import closing_price, is_dividend, is_split
+from tickloom.functions.pricing import PAR
 from tickloom.operators.ordered import rank_within
 from tickloom.operators.profile import PERCENTILE_ACCURACY
 from tickloom.session import materialize
@@ -33,36 +34,49 @@ _MIN_BOND_MOVE = 0.015
 _ZERO_PRICE_DEVIATION = math.log(1000)
 
 _MIN_TRADES_FOR_A_LEVEL = 3
+_MIN_RANGES_TO_LEARN = 20
+
+# A close is compared with four on either side, so a run of up to four errors stands out.
+_NEARBY = (-4, 4)
 
 
 def stock_scores(days: DataFrame, distributions: DataFrame) -> DataFrame:
-    """Score each close by how far it sticks out from *both* neighbouring closes, or from its day's range.
+    """Score each close by how far it lies from the median of the closes around it, or outside its day's range.
 
-    A move that lasts is news, and scores nothing; one that is undone the next day is a likely misprint.
-    Closes are compared on one split basis, and a split or dividend excuses a move.
+    A move that lasts is news and carries the median with it; one that is soon undone is a likely misprint. At
+    either end of a history the median is one-sided, so a large move on the newest two days is flagged until more
+    days bear it out. Splits and dividends account for a move of their own size and no more.
     """
-    events = distributions.where(is_split() | is_dividend()).select("permno", "date").distinct()
-    price, factor = F.col("price"), F.when(F.col("cfacshr") > 0, F.col("cfacshr"))
-    neighbour = "{}(level) IGNORE NULLS OVER (PARTITION BY permno ORDER BY date)"
-    placed = (
-        days.join(events.withColumn("excused", F.lit(True)), ["permno", "date"], "left")
-        .withColumn("price", closing_price())
-        .withColumn("level", F.log(price / factor))
-        .withColumns({"before": F.expr(neighbour.format("lag")), "after": F.expr(neighbour.format("lead"))})
+    security, price, level = Window.partitionBy("permno"), F.col("price"), F.col("level")
+    # Closes without a level sort behind all others, so that they take no place among a close's neighbours.
+    in_order = security.orderBy(F.isnull("level"), "date")
+    nearby, count = F.col("nearby"), F.size("nearby")
+    lower, upper = F.get(nearby, F.shiftright(count - 1, 1)), F.get(nearby, F.shiftright(count, 1))
+    spike = F.when(price == 0, _ZERO_PRICE_DEVIATION).otherwise(_beyond(level, lower, upper))
+    usual_move = _median(F.abs(level - F.lag("level").over(in_order))).over(security)
+    last_level = F.last("level", ignorenulls=True).over(security.orderBy("date"))
+    expected_level = F.when(level.isNull(), last_level).otherwise((lower + upper) / 2)
+
+    excess = _beyond(F.log(price), F.log("low"), F.log("high"))
+    known_excess = F.when(F.log(price * F.col("low") * F.col("high")).isNotNull(), F.coalesce(excess, F.lit(0.0)))
+    has_history = F.count(known_excess).over(security) >= _MIN_RANGES_TO_LEARN
+    usual_excess = F.when(has_history, _median(known_excess).over(security))
+    score = F.greatest(
+        spike / _deviation(usual_move, _MIN_DAILY_MOVE), excess / _deviation(usual_excess, _MIN_RANGE_EXCESS)
     )
-    level, before, after = F.col("level"), F.col("before"), F.col("after")
-    spike = F.when(price == 0, _ZERO_PRICE_DEVIATION).when(F.isnull("excused"), _beyond(level, before, after))
-    usual_move = _median(F.abs(level - before)).over(Window.partitionBy("permno"))
-    range_score = _beyond(F.log(price), F.log("low"), F.log("high")) / _MIN_RANGE_EXCESS
-    return placed.select(
-        F.lit("stock_days").alias("source"),
-        F.col("permno").cast("string").alias("instrument"),
-        "date",
-        F.lit(None).cast("string").alias("time"),
-        F.col("vol").alias("quantity"),
-        "price",
-        (F.exp(F.coalesce((before + after) / 2, before, after)) * factor).alias("expected_price"),
-        F.greatest(spike / _deviation(usual_move, _MIN_DAILY_MOVE), range_score).alias("score"),
+    return (
+        _with_levels(days, distributions)
+        .withColumn("nearby", F.sort_array(F.collect_list("level").over(in_order.rowsBetween(*_NEARBY))))
+        .select(
+            F.lit("stock_days").alias("source"),
+            F.col("permno").cast("string").alias("instrument"),
+            "date",
+            F.lit(None).cast("string").alias("time"),
+            F.col("vol").alias("quantity"),
+            "price",
+            F.exp(expected_level - F.col("basis")).alias("expected_price"),
+            score.alias("score"),
+        )
     )
 
 
@@ -98,12 +112,35 @@ def rank_suspects(scores: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return ranked.select("source", "rank", *suspects.drop("source").columns)
 
 
+def _with_levels(days: DataFrame, distributions: DataFrame) -> DataFrame:
+    """Add the ``price`` and its ``level``: its logarithm plus the ``basis`` that undoes splits and dividends."""
+    events = distributions.groupBy("permno", "date").agg(
+        F.sum(F.when(is_dividend(), F.col("divamt"))).alias("paid"),
+        F.sum(F.when(is_split(), F.log1p("facshr"))).alias("split"),
+    )
+    so_far = Window.partitionBy("permno").orderBy("date")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    given = F.when(F.col("cfacshr") > 0, F.col("cfacshr"))
+    factor = F.coalesce(F.last(given, True).over(so_far), F.first(given, True).over(whole), F.lit(1.0))
+    previous_price = F.last(F.nullifzero("price"), True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    dividend = -F.log1p(-F.col("paid") / previous_price)
+    # A split counts on its own only where the cumulative factor doesn't show it.
+    split = F.when(F.col("factor") == F.lag("factor").over(so_far), F.col("split"))
+    return (
+        days.join(events, ["permno", "date"], "left")
+        .withColumns({"price": closing_price(), "factor": factor})
+        .withColumn("shift", F.zeroifnull(dividend) + F.zeroifnull(split))
+        .withColumn("basis", F.sum("shift").over(so_far) - F.log("factor"))
+        .withColumn("level", F.log("price") + F.col("basis"))
+    )
+
+
 def _monthly_levels(trades: DataFrame) -> DataFrame:
     """Per bond and month, two log prices between which a trade is expected, and the normal ``deviation``.
 
     With enough trades both are the month's own median. Otherwise they are the medians of the two nearest
-    other months, and the deviation is the bond's usual drift over the time to those. The medians come from
-    mergeable sketches, so a bond that trades far more than the rest is no burden.
+    other months, par standing in if there is only one, and the deviation is the bond's usual drift over the time
+    to those. The medians come from mergeable sketches, so a bond that trades far more than the rest is no burden.
     """
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
     # Among three or four trades a misprint is itself a quartile, so the narrower half is the one to trust.
@@ -120,7 +157,9 @@ def _monthly_levels(trades: DataFrame) -> DataFrame:
         return F.abs(F.col("median") - F.col(f"{name}.median")) / F.sqrt(months_to(name))
 
     # Taking the lesser drift keeps a misprint from making its neighbours look restless too.
-    drift = _median(F.least(drift_to("one"), drift_to("other"))).over(bond)
+    has_both = F.isnotnull("one") & F.isnotnull("other")
+    drift = _median(F.when(has_both, F.least(drift_to("one"), drift_to("other")))).over(bond)
+    par = F.when(F.isnotnull("one.median") | F.isnotnull("other.median"), math.log(PAR))
     borrowed = _deviation(drift, _MIN_BOND_MOVE) * F.sqrt(F.least(months_to("one"), months_to("other")))
     is_busy = F.col("trades") >= _MIN_TRADES_FOR_A_LEVEL
     return (
@@ -131,8 +170,8 @@ def _monthly_levels(trades: DataFrame) -> DataFrame:
             "cusip_id",
             "month",
             F.coalesce(F.when(~is_busy, borrowed), _deviation(F.col("scatter"), _MIN_BOND_MOVE)).alias("deviation"),
-            F.when(is_busy, F.col("median")).otherwise(F.col("one.median")).alias("one"),
-            F.when(is_busy, F.col("median")).otherwise(F.col("other.median")).alias("other"),
+            F.when(is_busy, F.col("median")).otherwise(F.coalesce("one.median", par)).alias("one"),
+            F.when(is_busy, F.col("median")).otherwise(F.coalesce("other.median", par)).alias("other"),
         )
     )
 

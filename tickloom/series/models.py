@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import month_number
 from tickloom.session import materialize
 
 MIN_VALUES_TO_FORECAST = 12
+HORIZON_MONTHS = 3
 
 # The catalog datasets whose series measure activity directly.
 ACTIVITY_DATASETS = ("macro.growth", "macro.employment")
 
 _LEAST_SPAN = 1e-9
-_HORIZON_MONTHS = 3
 _MIN_PAST_SIGNALS = 6
 _GREATEST_SURPRISE = 4.0
 _PRIOR_WEIGHT = 3.0
@@ -48,10 +48,12 @@ def next_values(observations: DataFrame) -> DataFrame:
 def nowcast(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimate economic activity at each month end from nothing but what was known then.
 
-    ``readings`` comes from ``month_end_readings``, which puts daily to quarterly series on one clock. The
-    method is a real-time form of the three-pass regression filter of Kelly and Pruitt (2015):
+    ``readings`` comes from ``month_end_readings``, which puts daily to quarterly series on one clock, by way of
+    ``with_earlier_value``. The method is a real-time form of the three-pass regression filter of Kelly and
+    Pruitt (2015):
 
-    1. A series' *surprise* is its change over three months, in standard deviations of its earlier changes.
+    1. A series' *surprise* is its change over three months, in standard deviations of its earlier changes. As long
+       as a series has been positive these are changes of its logarithm, which don't depend on its base.
     2. Its *loading* is the slope, over earlier months, of its surprise on the mean surprise of the other
        series of ``ACTIVITY_DATASETS``. It starts from 1 for those and from 0 for the rest, so a series that
        moves against activity, like unemployment, earns a negative loading.
@@ -88,14 +90,19 @@ def nowcast(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _surprises(readings: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("series_code").orderBy("month")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    then = F.first("value").over(in_order.rangeBetween(-_HORIZON_MONTHS, -_HORIZON_MONTHS))
-    standardised = F.try_divide(F.col("change") - F.avg("change").over(earlier), F.stddev("change").over(earlier))
+    so_far = Window.partitionBy("series_code").orderBy("month")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+
+    def standardised(change: Column, least_spread: float = 0.0) -> Column:
+        spread = F.stddev(change).over(earlier)
+        return F.when(spread > least_spread, (change - F.avg(change).over(earlier)) / spread)
+
+    is_level = F.min(F.least("value", "earlier_value")).over(so_far) > 0
+    growth = standardised(F.log("value") - F.log("earlier_value"), _LEAST_SPAN)
+    surprise = F.when(is_level, growth).otherwise(standardised(F.col("value") - F.col("earlier_value")))
     return (
         readings.withColumn("month", month_number("month_end"))
-        .withColumn("change", F.col("value") - then)
-        .withColumn("surprise", F.when(F.count("change").over(earlier) >= _MIN_PAST_SIGNALS, standardised))
+        .withColumn("surprise", F.when(F.count("*").over(earlier) >= _MIN_PAST_SIGNALS, surprise))
         .where(F.isnotnull("surprise"))
         .withColumn("surprise", F.signum("surprise") * F.least(F.abs("surprise"), F.lit(_GREATEST_SURPRISE)))
         .select("series_code", "month", "month_end", "age_days", "surprise")

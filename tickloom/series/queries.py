@@ -79,10 +79,10 @@ def vintage_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.release_windows(read_responses(spark, source_dir, RELEASE_LIST))
 
 
-def stale_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def stale_series(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Each catalogued series' last date, and whether it is overdue given how often it appears."""
     observations = _current(spark, source_dir, SERIES_LATEST)
-    return requests.staleness(observations, read_feed(spark, source_dir, "series_catalog"))
+    return requests.staleness(observations, read_feed(spark, source_dir, "series_catalog"), as_of)
 
 
 def latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,4 +142,5 @@ def macro_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
     published = prices.withColumns({"realtime_start": F.date_add("date", 1), "realtime_end": F.lit(date.max)})
     vintages = materialize(_current(spark, source_dir, SERIES_VINTAGES).unionByName(published), "vintages")
     first, last = vintages.agg(F.min("realtime_start"), F.last_day(F.max("realtime_start"))).first()
-    return models.nowcast(revisions.month_end_readings(vintages, first, last), catalog)
+    readings = revisions.month_end_readings(vintages, first, last)
+    return models.nowcast(revisions.with_earlier_value(readings, vintages, models.HORIZON_MONTHS), catalog)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tickloom.spec import ARRIVAL
 MAX_RELEASES_PER_REQUEST = 2_000
 
 _PUBLICATION_DAYS = 7
+_LONGEST_STEP_DAYS = 366
 
 
 def release_windows(responses: DataFrame, size: int = MAX_RELEASES_PER_REQUEST) -> DataFrame:
@@ -57,20 +60,43 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull(PROBLEM)).select("seq", "position", "batch", "series_code", "kind", reason)
 
 
-def staleness(observations: DataFrame, catalog: DataFrame, allowed_steps: int = 3) -> DataFrame:
+def staleness(
+    observations: DataFrame, catalog: DataFrame, as_of: date | None = None, allowed_steps: int = 3
+) -> DataFrame:
     """Per catalogued series, whether it has stopped arriving. ``observations`` has one row per series and date.
 
-    ``step_days`` is the series' median spacing, and ``days_behind`` the distance of its last date from the
-    newest date of any series. It is ``stale`` if it has no data, or lags by over a week plus ``allowed_steps``.
+    ``step_days`` is the series' median spacing, and ``days_behind`` the distance of its last date from ``as_of``.
+    It is ``stale`` if it has no data, or lags by over a week plus ``allowed_steps``. Dates after ``as_of`` are only
+    counted, as ``later_dates``.
+
+    By default ``as_of`` is the date that the freshest tenth of the series has reached without a gap of that length
+    before it, so that no mistyped date can set it.
     """
-    step = F.datediff("date", F.lag("date").over(Window.partitionBy("series_code").orderBy("date")))
-    rhythms = (
-        observations.withColumn("step", step)
-        .groupBy("series_code")
-        .agg(F.max("date").alias("last_date"), F.median("step").alias("step_days"))
+    series = Window.partitionBy("series_code")
+    step = F.datediff("date", F.lag("date").over(series.orderBy("date")))
+    steps = materialize(observations.select("series_code", "date", step.alias("step")), "steps")
+    patience = _PUBLICATION_DAYS + allowed_steps * F.coalesce("step_days", F.lit(0))
+    if as_of is None:
+        reached = (
+            steps.withColumn("step_days", F.median("step").over(series))
+            .where((F.col("step") <= patience) & (F.col("step") <= _LONGEST_STEP_DAYS))
+            .groupBy("series_code")
+            .agg(F.max(F.unix_date("date")).alias("day"))
+        )
+        (as_of,) = reached.selectExpr(
+            "date_from_unix_date(int(percentile_disc(0.9) WITHIN GROUP (ORDER BY day)))"
+        ).first()
+
+    today = F.lit(as_of).cast("date")
+    is_known = F.coalesce(F.col("date") <= today, F.lit(True))
+    rhythms = steps.groupBy("series_code").agg(
+        F.max(F.when(is_known, F.col("date"))).alias("last_date"),
+        F.median(F.when(is_known, F.col("step"))).alias("step_days"),
+        F.count_if(~is_known).alias("later_dates"),
+    )
+    return (
+        catalog.select("series_code", "dataset")
+        .join(rhythms, "series_code", "left")
+        .withColumn("days_behind", F.datediff(today, "last_date"))
+        .withColumn("stale", F.isnull("last_date") | (F.col("days_behind") > patience))
     )
-    listed = materialize(catalog.select("series_code", "dataset").join(rhythms, "series_code", "left"), "rhythms")
-    newest = listed.agg(F.max("last_date")).scalar()
-    overdue = F.col("days_behind") > _PUBLICATION_DAYS + allowed_steps * F.coalesce("step_days", F.lit(0))
-    behind = listed.withColumn("days_behind", F.datediff(newest, "last_date"))
-    return behind.withColumn("stale", F.isnull("last_date") | overdue)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import month_start
+from tickloom.functions.dates import month_number, month_start
 from tickloom.operators.asof import asof_lookup
 from tickloom.operators.merge import keep_last
 from tickloom.session import materialize
@@ -55,6 +55,25 @@ def month_end_readings(vintages: DataFrame, first: date, last: date) -> DataFram
     )
 
 
+def with_earlier_value(readings: DataFrame, vintages: DataFrame, months: int) -> DataFrame:
+    """Add to ``month_end_readings`` the ``earlier_value`` observed so many months before, as known at that month end.
+
+    Both values then come from the same state of the series, so a revision or rebasing doesn't look like a change.
+    Readings without such an observation in the quarter up to that date are left out.
+    """
+    # Going by way of the next day takes the end of a month to the end of the earlier one.
+    wanted = readings.withColumn("until", F.date_sub(F.add_months(F.date_add("date", 1), -months), 1))
+    wanted = wanted.withColumn("month", F.explode(F.sequence(month_number("until") - 2, month_number("until"))))
+    published = F.struct("date", "realtime_start", "realtime_end", "value").alias("earlier")
+    history = vintages.where(F.isnotnull("value")).select("series_code", month_number("date").alias("month"), published)
+    return (
+        wanted.join(history, ["series_code", "month"])
+        .where("earlier.date <= until AND month_end BETWEEN earlier.realtime_start AND earlier.realtime_end")
+        .groupBy(*readings.columns)
+        .agg(F.max("earlier")["value"].alias("earlier_value"))
+    )
+
+
 def stitched(vintages: DataFrame, lists: DataFrame) -> DataFrame:
     """Join consecutive vintages of equal value into one, unless a release lies in the gap between them.
 
