@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +30,33 @@ def distinct_sketch(value: Column) -> Column:
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its position, type and exact numbers of values and of distinct values.
 
-    Each column is counted on its own. In columnar files that reads nothing twice, whereas one aggregate with
-    many distinct counts would copy every row once per column.
+    One scan turns every value into a row, with a slot for each type so that nothing is cast, and equal values are
+    counted before they are shuffled.
     """
-    rows = nan_to_null(rows)
-
-    def summary(position: int, name: str, kind: str) -> DataFrame:
-        frequencies = rows.groupBy(F.col(quoted(name)).alias("value")).count()
-        return frequencies.select(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(kind).alias("data_type"),
-            F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.expr("coalesce(sum(count) FILTER (WHERE value IS NOT NULL), 0) AS non_null"),
-            F.expr("count(value) AS distinct_values"),
+    kinds = list(dict.fromkeys(kind for _, kind in rows.dtypes))
+
+    def cell(position: int, name: str, own_kind: str) -> str:
+        slots = [quoted(name) if kind == own_kind else f"CAST(NULL AS {kind})" for kind in kinds]
+        return f"struct({position} AS position, {', '.join(f'{slot} AS slot_{at}' for at, slot in enumerate(slots))})"
+
+    # A row of nulls that isn't counted keeps the columns of an empty table in the report.
+    blank = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None).cast(kind) for _, kind in rows.dtypes])
+    cells = ", ".join(cell(position, *column) for position, column in enumerate(rows.dtypes, 1))
+    values = nan_to_null(rows).union(blank).selectExpr(f"inline(array({cells}))")
+    is_value = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in values.columns[1:]))
+    names, types = (F.element_at(F.lit(list(listed)), F.col("position")) for listed in zip(*rows.dtypes))
+    return (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy("position")
+        .agg(
+            (F.sum("count") - 1).alias("row_count"),
+            F.sum(F.when(is_value, F.col("count")).otherwise(0)).alias("non_null"),
+            F.count_if(is_value).alias("distinct_values"),
         )
-
-    return reduce(DataFrame.union, [summary(place, *column) for place, column in enumerate(rows.dtypes, 1)])
+        .withColumns({"column_name": names, "data_type": types})
+        .select("column_name", "position", "data_type", "row_count", "non_null", "distinct_values")
+    )
 
 
 def approx_profile(
