@@ -5,24 +5,24 @@ from __future__ import annotations
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.catalog import all_queries
-from tickloom.datasets import DATASETS, DISTRIBUTIONS, SERIES_DATASETS, SERIES_LATEST
-from tickloom.operators.filters import only_listed
+from tickloom.datasets import DATASETS, DISTRIBUTIONS, SERIES_DATASETS, SERIES_LATEST, SERIES_VINTAGES
 from tickloom.operators.profile import profile
 from tickloom.plans import bars
 from tickloom.plans.actions import load_actions
 from tickloom.plans.backfill import backfill_from_database, backfill_from_feed
-from tickloom.plans.data_root import load_datasets, preview_datasets
+from tickloom.plans.data_root import Selection, load_datasets, preview_datasets
+from tickloom.plans.fundamentals import refresh_fundamentals
+from tickloom.plans.ingest import STAGES, ingest
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import refresh_series
-from tickloom.quality import runs
+from tickloom.plans.series_loads import refresh_series_tables
+from tickloom.quality import runs, stored
 from tickloom.session import DEFAULT_WORKERS, get_session, materialize
 from tickloom.sources import database, pages
 from tickloom.sources.feeds import current_rows, delivered_rows, read_feed
@@ -56,8 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: Namespace) -> int:
-    """Load the declared datasets from a folder of feeds."""
-    chosen = (spark, options.source, options.root, options.only, options.skip)
+    """Load the declared datasets from a folder of feeds or from their tables in a database."""
+    selection = Selection(options.start, options.end, {column: values for column, *values in options.ids})
+    chosen = (spark, options.database or options.source, options.root, options.only, options.skip, selection)
     if options.dry_run:
         for table, counts in preview_datasets(*chosen, force=options.force).items():
             print(table, *[f"{action}={count}" for action, count in counts.items()])
@@ -66,51 +67,67 @@ def _load(spark: SparkSession, options: Namespace) -> int:
     return int(any(outcome.error for outcome in outcomes))
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> int:
+    """Load all that a backtest of a period needs: membership, bars, corporate actions, statements and series."""
+    lists = {name: getattr(options, name) for name in ("tickers", "companies", "series", "skip")}
+    return int(ingest(spark, options.source, options.root, options.start, options.end, **lists).has_failures())
+
+
 def _bars(spark: SparkSession, options: Namespace) -> int:
     """Load the price bars of past and present index members, and update the ticker mapping."""
     log, tickers = RunLog(spark, options.root), options.tickers
     if options.retry_failed:
         tickers = runs.last_failures(log.read(), bars.DAILY_BARS.name)
-    table = bars.load_member_bars(spark, options.source, options.root, options.start, options.end, tickers, log)
-    Table.under(spark, options.root, bars.TICKER_MAPPING).upsert(bars.map_tickers(table.read()))
-    return int(not runs.failures(log.read().where(F.col("run_id") == log.run_id)).isEmpty())
+    period = (options.start, options.end)
+    result = bars.load_member_bars(spark, options.source, options.root, *period, tickers, log, dry_run=options.dry_run)
+    if options.dry_run:
+        _print_changes({bars.DAILY_BARS.name: result})
+    else:
+        bars.update_ticker_mapping(spark, options.root, log)
+    return int(log.has_failures())
 
 
 def _actions(spark: SparkSession, options: Namespace) -> None:
     """Load dividends and splits into tables of their own."""
-    distributions = current_rows(spark, options.source, DISTRIBUTIONS, null_keys=True)
-    switches = {"dividends_only": options.dividends_only, "splits_only": options.splits_only}
-    with RunLog(spark, options.root).attempt("corporate_actions"):
-        load_actions(distributions, options.root, options.start, **switches)
+    distributions, log = current_rows(spark, options.source, DISTRIBUTIONS, null_keys=True), RunLog(spark, options.root)
+    switches = {name: getattr(options, name) for name in ("dividends_only", "splits_only", "dry_run")}
+    results = load_actions(distributions, options.root, options.start, options.end, log, **switches)
+    if options.dry_run:
+        _print_changes(results)
+
+
+def _fundamentals(spark: SparkSession, options: Namespace) -> int:
+    """Load the statements of all or chosen companies, and update their ratios and shares outstanding."""
+    log, switches = RunLog(spark, options.root), dict.fromkeys(options.skip, False)
+    refresh_fundamentals(spark, options.source, options.root, options.companies, log, **switches)
+    return int(log.has_failures())
 
 
 def _series(spark: SparkSession, options: Namespace) -> None:
-    """Refresh the newest values of chosen economic series."""
-    catalog = only_listed(read_feed(spark, options.source, "series_catalog"), "series_code", options.series)
+    """Refresh the newest values, or the revision history, of chosen economic series."""
+    declared = SERIES_VINTAGES if options.vintages else SERIES_LATEST
     if options.files:
         responses = pages.read_response_files(spark, options.files)
     else:
-        responses = pages.read_responses(spark, options.source, pages.LATEST)
-    log = RunLog(spark, options.root)
-    for (dataset,) in catalog.select("dataset").distinct().collect():
-        table = series_table(spark, options.root, SERIES_LATEST, dataset)
-        own_series = catalog.where(F.col("dataset") == dataset)
-        with log.attempt(table.spec.name):
-            refresh_series(table, responses, own_series, start=options.start, end=options.end)
+        responses = pages.read_responses(spark, options.source, declared.selector["kind"])
+    catalog, chosen = read_feed(spark, options.source, "series_catalog"), (options.series, options.start, options.end)
+    results = refresh_series_tables(responses, catalog, declared, options.root, *chosen, dry_run=options.dry_run)
+    if options.dry_run:
+        _print_changes(results)
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Upsert a dataset, or one year of it, from a SQL database."""
     dataset = DATASETS[options.dataset]
-    with RunLog(spark, options.root).attempt(dataset.name):
+    with RunLog(spark, options.root).attempt(Table.under(spark, options.root, dataset)) as table:
         rows = database.fetch(spark, options.database, options.table or dataset.name, dataset, options.year)
-        Table.under(spark, options.root, dataset).upsert(materialize(rows, "fetched"))
+        table.upsert(materialize(rows, "fetched"))
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Upsert plain Parquet files, such as another tool's copy of a dataset."""
     table = _table_named(spark, options.root, options.table)
-    with RunLog(spark, options.root).attempt(table.spec.name):
+    with RunLog(spark, options.root).attempt(table):
         table.upsert(spark.read.parquet(*options.files))
 
 
@@ -118,7 +135,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the years that a dataset still lacks, oldest first."""
     dataset = DATASETS[options.dataset]
     table = Table.under(spark, options.root, dataset)
-    with RunLog(spark, options.root).attempt(dataset.name):
+    with RunLog(spark, options.root).attempt(table):
         if options.database:
             source, last_year = options.table or dataset.name, options.last_year or date.today().year
             years = backfill_from_database(table, options.database, source, last_year, force=options.force)
@@ -159,10 +176,18 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _status(spark: SparkSession, options: Namespace) -> None:
-    """Summarise the run log of a data root and list its failures."""
+    """Summarise the run log of a data root and list its failures, newest first."""
     log = RunLog(spark, options.root).read()
-    _show(runs.status_counts(log).orderBy("dataset", "status"))
-    _show(runs.failures(log))
+    counts = runs.status_counts(log).orderBy("dataset", "status")
+    counts.show(counts.count(), truncate=False)
+    _deliver(runs.failures(log, "batch", "timestamp").orderBy("timestamp", ascending=False), options.output)
+
+
+def _check(spark: SparkSession, options: Namespace) -> int:
+    """Run the after-load checklist on the tables and the log of a data root."""
+    report = stored.check(spark, options.root)
+    _deliver(report, options.output)
+    return int(not report.where("failed_batches > 0").isEmpty())
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -186,11 +211,12 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        _show(rows)
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=100)
+def _print_changes(previews: Mapping[str, DataFrame]) -> None:
+    for name, changes in previews.items():
+        print(name, *[f"{action}={count}" for action, count in sorted(changes.groupBy("action").count().collect())])
 
 
 def _database_from(path: str) -> database.Database:
@@ -211,6 +237,10 @@ def _parser() -> ArgumentParser:
         "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
         "--start": {"type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
         "--end": {"type": date.fromisoformat, "help": "last date, as YYYY-MM-DD"},
+        "--tickers": {"nargs": "+", "metavar": "TICKER"},
+        "--companies": {"nargs": "+", "metavar": "GVKEY"},
+        "--series": {"nargs": "+", "metavar": "CODE"},
+        "--dry-run": {"action": "store_true", "help": "count the changes without making them"},
     }
 
     def command(function: Callable, required: str = "", optional: str = "", one_of: str = "") -> ArgumentParser:
@@ -224,24 +254,30 @@ def _parser() -> ArgumentParser:
                 group.add_argument(flag, **shared[flag])
         return added
 
-    load = command(_load, "--source --root")
+    load = command(_load, "--root", "--start --end --dry-run", one_of="--source --database")
+    load.add_argument("--ids", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"), help="only these")
     load.add_argument("--only", nargs="+", choices=DATASETS, metavar="DATASET", help="any of %(choices)s")
     load.add_argument("--skip", nargs="+", choices=DATASETS, metavar="DATASET", default=[])
     load.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="datasets loaded at once")
     load.add_argument("--together", action="store_true", help="merge all batches in one rewrite of each table")
     load.add_argument("--force", action="store_true", help="also load the batches that a table already holds")
-    load.add_argument("--dry-run", action="store_true", help="count the changes without making them")
 
-    chosen = command(_bars, "--source --root", "--start --end").add_mutually_exclusive_group()
-    chosen.add_argument("--tickers", nargs="+")
+    everything = command(_ingest, "--source --root", "--start --end --tickers --companies --series")
+    everything.add_argument("--skip", nargs="+", choices=STAGES, default=[])
+
+    chosen = command(_bars, "--source --root", "--start --end --dry-run").add_mutually_exclusive_group()
+    chosen.add_argument("--tickers", **shared["--tickers"])
     chosen.add_argument("--retry-failed", action="store_true", help="only tickers whose last load failed")
 
-    kinds = command(_actions, "--source --root", "--start").add_mutually_exclusive_group()
+    kinds = command(_actions, "--source --root", "--start --end --dry-run").add_mutually_exclusive_group()
     kinds.add_argument("--dividends-only", action="store_true")
     kinds.add_argument("--splits-only", action="store_true")
 
-    series = command(_series, "--source --root", "--start --end")
-    series.add_argument("--series", nargs="+", metavar="CODE")
+    fundamentals = command(_fundamentals, "--source --root", "--companies")
+    fundamentals.add_argument("--skip", nargs="+", choices=["annual", "quarterly", "ratios", "shares"], default=[])
+
+    series = command(_series, "--source --root", "--start --end --series --dry-run")
+    series.add_argument("--vintages", action="store_true", help="refresh the revision history instead")
     series.add_argument("--files", help="read responses saved one per file here, instead of the feed")
 
     fetch = command(_fetch, "--database --root", "--table")
@@ -272,7 +308,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("table", help=_TABLE_HELP)
     export.add_argument("--commit", type=int, help="read the table as it was after this commit")
 
-    command(_status, "--root")
+    command(_status, "--root", "--output")
+    command(_check, "--root", "--output")
 
     query = command(_query, "--source", "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

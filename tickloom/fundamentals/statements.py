@@ -19,6 +19,28 @@ RATIOS = TableSpec(
     key=_KEY,
 )
 
+SHARES = TableSpec(
+    name="shares_outstanding",
+    schema=columns("freq string, gvkey string, datadate date, indfmt string, shares double, market_cap double"),
+    key=("freq", *_KEY),
+)
+
+
+def stacked(annual: DataFrame, quarterly: DataFrame, **fields: tuple[str, str]) -> DataFrame:
+    """Both kinds of statement, told apart by ``freq``. Each field is named with its annual and quarterly column."""
+
+    def of_kind(rows: DataFrame, freq: str, side: int) -> DataFrame:
+        renamed = [F.col(sources[side]).alias(name) for name, sources in fields.items()]
+        return rows.select(F.lit(freq).alias("freq"), *_KEY, *renamed)
+
+    return of_kind(annual, "A", 0).union(of_kind(quarterly, "Q", 1))
+
+
+def share_counts(annual: DataFrame, quarterly: DataFrame) -> DataFrame:
+    """The rows of ``SHARES``: the shares outstanding at each statement and their market value."""
+    both = stacked(annual, quarterly, shares=("csho", "cshoq"), price=("prcc_f", "prccq"))
+    return both.select(*SHARES.key, "shares", (F.col("shares") * F.col("price")).alias("market_cap"))
+
 
 def most_recent(annual: DataFrame, count: int = 5) -> DataFrame:
     """Each company's ``count`` newest statements, with the number that it has in all.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import null_safe_join
@@ -74,3 +74,13 @@ def classify_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
         .otherwise("update")
     )
     return compared.select(*key, action.alias("action"))
+
+
+def count_changes(stored: DataFrame, changes: DataFrame, by: Column) -> DataFrame:
+    """The ``key_count`` of each ``action`` per group. Stored keys that ``changes`` doesn't list are unchanged."""
+    changed = changes.where("action <> 'unchanged'").groupBy(by, "action").count()
+    group = changed.columns[0]
+    displaced = changed.where("action <> 'insert'").select(group, F.lit("unchanged"), -F.col("count"))
+    kept = stored.groupBy(by).count().select(group, F.lit("unchanged"), "count")
+    totals = changed.union(displaced).union(kept).groupBy(group, "action").agg(F.sum("count").alias("key_count"))
+    return totals.where("key_count > 0")

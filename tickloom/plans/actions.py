@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.market import is_dividend, is_split
+from tickloom.operators.conform import conform
 from tickloom.operators.filters import in_range
-from tickloom.session import run_side_by_side
+from tickloom.operators.joins import null_safe_join
+from tickloom.plans.run_log import RunLog
+from tickloom.session import materialize, run_side_by_side
 from tickloom.sources.table import Table
 from tickloom.spec import TableSpec, columns
 
@@ -24,28 +28,38 @@ def load_actions(
     distributions: DataFrame,
     data_root: str,
     start: date | None = None,
+    end: date | None = None,
+    log: RunLog | None = None,
     *,
     dividends_only: bool = False,
     splits_only: bool = False,
-) -> dict[str, Table]:
-    """Upsert current distributions from ``start`` on, and return the tables by kind of action.
+    dry_run: bool = False,
+) -> dict[str, Table | DataFrame]:
+    """Upsert the current distributions of a period, and delete the actions that a correction has withdrawn.
 
-    ``amount`` is the dividend per share or the share factor. One event can be both, or neither.
+    ``amount`` is the dividend per share or the share factor. One event can be both, or neither. Returns by kind of
+    action its table, or after a ``dry_run`` each affected key with the ``action`` that would be taken.
     """
     if dividends_only and splits_only:
         raise ValueError("dividends_only and splits_only exclude each other")
     spark = distributions.sparkSession
-    recent = distributions.where(in_range("date", start))
+    events = materialize(distributions.where(in_range("date", start, end)), "distributions")
     kinds = {}
     if not splits_only:
-        kinds["dividend"] = DIVIDENDS, recent.where(is_dividend()).withColumn("amount", F.col("divamt"))
+        kinds["dividend"] = DIVIDENDS, F.when(is_dividend(), F.col("divamt"))
     if not dividends_only:
-        kinds["split"] = SPLITS, recent.where(is_split()).withColumn("amount", F.col("facshr"))
+        kinds["split"] = SPLITS, F.when(is_split(), F.col("facshr"))
 
-    def load_kind(kind: str) -> Table:
-        spec, rows = kinds[kind]
-        table = Table.under(spark, data_root, spec)
-        table.upsert(rows)
+    def load_kind(kind: str) -> Table | DataFrame:
+        spec, amount = kinds[kind]
+        table, rows = Table.under(spark, data_root, spec), events.withColumn("amount", amount)
+        standing = rows.where(F.isnotnull("amount"))
+        if dry_run:
+            withdrawn = null_safe_join(table.read(), rows.where(F.isnull("amount")), spec.key, "left_semi")
+            return table.preview(standing).unionByName(withdrawn.select(*spec.key, F.lit("delete").alias("action")))
+        with log.attempt(table) if log else nullcontext():
+            untouched = null_safe_join(table.read(), rows, spec.key, "left_anti")
+            table.replace(untouched.unionByName(conform(standing, spec)))
         return table
 
     return dict(zip(kinds, run_side_by_side(spark, load_kind, kinds)))

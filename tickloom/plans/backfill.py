@@ -13,7 +13,7 @@ from tickloom.operators.joins import null_safe_join, prefilter
 from tickloom.session import materialize
 from tickloom.sources.database import Database, fetch
 from tickloom.sources.table import Table
-from tickloom.spec import ARRIVAL
+from tickloom.spec import ARRIVAL, YEAR
 
 
 def backfill(
@@ -40,10 +40,13 @@ def backfill_from_feed(
     table: Table, delivered: DataFrame, *, last_year: int | None = None, force: bool = False
 ) -> list[int]:
     """Backfill the table of a ``Dataset`` with every delivered year from its first to ``last_year``."""
-    column = table.spec.date_column
-    (years,) = delivered.where(in_loaded_years(table.spec)).agg(F.collect_set(F.year(column))).first()
-    wanted = [year for year in years if last_year is None or year <= last_year]
-    return backfill(table, lambda year: delivered.where(in_year(column, year)), wanted, ARRIVAL, force=force)
+    year = F.year(table.spec.date_column)
+    wanted = delivered.where(in_loaded_years(table.spec) & ~year.isin([] if force else table.years()))
+    wanted = wanted if last_year is None else wanted.where(year <= last_year)
+    # One pass files the rows by year, so that each year's load reads only its own.
+    staged = materialize(wanted.withColumn(YEAR, year), "years", split_by=[YEAR])
+    (years,) = staged.agg(F.collect_set(YEAR)).first()
+    return backfill(table, lambda number: staged.where(F.col(YEAR) == number), years, ARRIVAL, force=force)
 
 
 def backfill_from_database(

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tickloom.datasets import INDEX_MEMBERSHIP
 from tickloom.equities.universe import spells_overlapping
 from tickloom.functions.market import closing_price, is_delisted_ticker, normalize_ticker
-from tickloom.operators.conform import project, require_columns
+from tickloom.operators.conform import conform, project, require_columns
 from tickloom.operators.filters import in_range, only_listed
-from tickloom.operators.joins import fits_broadcast, lookup_join, prefilter
-from tickloom.operators.merge import keep_last
+from tickloom.operators.joins import only_members, prefilter
+from tickloom.operators.merge import keep_last, merge_new_wins
 from tickloom.plans.batches import prepare_load
 from tickloom.plans.run_log import RunLog
 from tickloom.session import materialize
-from tickloom.sources.feeds import delivered_rows
+from tickloom.sources.feeds import ALL_BATCHES, delivered_rows
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, YEAR, Dataset, TableSpec, columns
 
@@ -31,7 +31,9 @@ DAILY_BARS = Dataset(
     ),
     key=("exchange", "ticker", "date"),
     split_by="exchange",
+    derived_from=("permno", "prc", "vol"),
 )
+BAR_FIELDS = ("open", "high", "low", "close", "volume")
 
 TICKER_CLOSES = TableSpec(
     name="ticker_closes",
@@ -63,26 +65,55 @@ def load_member_bars(
     end: date | None = None,
     tickers: Sequence[str] | DataFrame | None = None,
     log: RunLog | None = None,
-) -> Table:
-    """Load the period's bars of every security that was in the index at some time in it.
-
-    Membership is brought up to date first. Choosing by past membership, not today's, keeps the companies
-    that failed, and keying by the raw ticker keeps them apart from later users of their symbol.
-    """
+    *,
+    batches: range = ALL_BATCHES,
+    dry_run: bool = False,
+) -> Table | DataFrame:
+    """Bring the membership table up to date, unless this is a ``dry_run``, and then ``load_bars``."""
     membership = Table.under(spark, data_root, INDEX_MEMBERSHIP)
-    membership.upsert(delivered_rows(spark, source_dir, INDEX_MEMBERSHIP), ARRIVAL)
-    members = spells_overlapping(membership.read(), start, end).select("permno")
+    delivered = delivered_rows(spark, source_dir, INDEX_MEMBERSHIP, batches)
+    if dry_run:
+        spells = merge_new_wins(membership.read(), conform(delivered, INDEX_MEMBERSHIP, ARRIVAL), INDEX_MEMBERSHIP.key)
+    else:
+        prepare_load(membership, delivered).run(log.per_batch if log else None, together=True)
+        spells = membership.read()
+    return load_bars(spells, source_dir, data_root, start, end, tickers, log, batches=batches, dry_run=dry_run)
+
 
-    delivered = as_bars(delivered_rows(spark, source_dir, DAILY_BARS)).where(in_range("date", start, end))
+def load_bars(
+    spells: DataFrame,
+    source_dir: str,
+    data_root: str,
+    start: date | None = None,
+    end: date | None = None,
+    tickers: Sequence[str] | DataFrame | None = None,
+    log: RunLog | None = None,
+    *,
+    batches: range = ALL_BATCHES,
+    dry_run: bool = False,
+) -> Table | DataFrame:
+    """Load the period's bars of every security that ``spells`` has in the index at some time in it.
+
+    Choosing by past membership, not today's, keeps the companies that failed, and keying by the raw ticker keeps
+    them apart from later users of their symbol. Returns the table, or after a ``dry_run`` each incoming key with
+    the ``action`` that would be taken.
+    """
+    spark = spells.sparkSession
+    delivered = as_bars(delivered_rows(spark, source_dir, DAILY_BARS, batches)).where(in_range("date", start, end))
     wanted = project(only_listed(delivered, "ticker", tickers), DAILY_BARS.schema, ["permno", *ARRIVAL])
-    if fits_broadcast(members):
-        wanted = wanted.join(F.broadcast(members), "permno", "left_semi")
-    else:
-        wanted = materialize(lookup_join(wanted, members.distinct(), "permno"), "bars", split_by=["batch"])
-    bars = Table.under(spark, data_root, DAILY_BARS)
+    wanted = materialize(only_members(wanted, "permno", spells_overlapping(spells, start, end)), "bars", ["batch"])
+    load = prepare_load(Table.under(spark, data_root, DAILY_BARS), wanted)
     # Each call may choose other rows from the same batches, so none counts as loaded already.
-    prepare_load(bars, wanted).run(log.per_ticker(wanted) if log else None, force=True)
-    return bars
+    if dry_run:
+        return load.changes(force=True)
+    load.run(log.per_ticker(wanted) if log else None, force=True)
+    return load.table
+
+
+def update_ticker_mapping(spark: SparkSession, data_root: str, log: RunLog) -> None:
+    """Add the tickers of the stored bars to the stored mapping."""
+    with log.attempt(Table.under(spark, data_root, TICKER_MAPPING)) as mapping:
+        mapping.upsert(map_tickers(Table.under(spark, data_root, DAILY_BARS).read()))
 
 
 def bars_to_retry(stock_days: DataFrame, failures: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import dropwhile
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.operators.conform import PROBLEM, convert
+from tickloom.operators.conform import PROBLEM, conform, convert
 from tickloom.operators.filters import in_loaded_years
 from tickloom.sources.table import Footprint, Table, footprint_columns
 from tickloom.spec import ARRIVAL, TableSpec
@@ -78,9 +78,17 @@ class Load:
                 listener(self.table, outcomes[-1])
         return outcomes
 
+    def accepted(self) -> DataFrame:
+        """The rows that ``run`` would leave in an empty table."""
+        return conform(self._rows_of(self._sound()), self.table.spec, self.order_by)
+
+    def changes(self, *, force: bool = False) -> DataFrame:
+        """Each key that ``run`` would write, with its ``action``: insert, update or unchanged."""
+        return self.table.preview(self._rows_of(self._pending(force)), self.order_by)
+
     def preview(self, *, force: bool = False) -> dict[str, int]:
         """How many keys ``run`` would insert, update and leave unchanged, and how many rows it would reject."""
-        actions = self.table.preview(self._rows_of(self._pending(force)), self.order_by).groupBy("action").count()
+        actions = self.changes(force=force).groupBy("action").count()
         rejected = sum(check.row_count for check in self.checks if check.problems)
         return {"insert": 0, "update": 0, "unchanged": 0, **dict(actions.collect()), "rejected": rejected}
 

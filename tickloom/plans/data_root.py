@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.datasets import DATASETS, INDEX_MEMBERSHIP, SERIES_DATASETS, dataset_named
+from tickloom.operators.filters import in_range, only_listed
 from tickloom.plans.batches import Load, Outcome, prepare_load
 from tickloom.plans.run_log import RunLog
 from tickloom.plans.series_loads import prepare_series_loads
 from tickloom.session import DEFAULT_WORKERS, run_side_by_side
+from tickloom.sources.database import Database, fetch_deliveries
 from tickloom.sources.feeds import delivered_rows, read_feed
 from tickloom.sources.folder import Folder
 from tickloom.sources.pages import spread_for_parsing
@@ -21,47 +25,87 @@ from tickloom.spec import Dataset, TableSpec
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The rows to load. A dataset without a date in its key, or without one of the columns, ignores that part.
+
+    Attributes:
+        start: The first date to load.
+        end: The last date to load.
+        ids: For columns such as ``permno``, ``gvkey`` or ``series_code``, the values to load.
+    """
+
+    start: date | None = None
+    end: date | None = None
+    ids: Mapping[str, Sequence[object] | None] = field(default_factory=dict)
+
+    def of_ids(self, rows: DataFrame) -> DataFrame:
+        for column in self.ids.keys() & rows.columns:
+            rows = only_listed(rows, column, self.ids[column])
+        return rows
+
+
+EVERYTHING = Selection()
+
+
 def load_datasets(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Database,
     data_root: str,
     only: Sequence[str] | None = None,
     skip: Sequence[str] = (),
+    selection: Selection = EVERYTHING,
     *,
     together: bool = False,
     force: bool = False,
     workers: int = DEFAULT_WORKERS,
 ) -> list[Outcome]:
-    """Load the chosen datasets, all by default, and log every batch.
+    """Load the chosen datasets, all by default, from a folder of feeds or a database, and log every batch.
 
     Membership goes first and the others run side by side. A failure is logged and stops only its own
     dataset. After a stop the same call goes on where each table had got to. For ``together`` and ``force``
     see ``Load.run``.
     """
-    chosen = choose_datasets(only, skip)
+    chosen = _available(source, choose_datasets(only, skip))
     log = RunLog(spark, data_root)
 
-    def load_and_log(dataset: Dataset) -> list[Outcome]:
-        entries: list[tuple[Outcome, int | None]] = []
+    def load(dataset: Dataset) -> list[Outcome]:
+        return load_dataset(spark, source, data_root, dataset, log, selection, together=together, force=force)
 
-        def note(table: Table, outcome: Outcome) -> None:
-            entries.append((outcome, table.read().count()))
+    first = [load(dataset) for dataset in chosen if dataset is INDEX_MEMBERSHIP]
+    others = [dataset for dataset in chosen if dataset is not INDEX_MEMBERSHIP]
+    return [outcome for outcomes in first + run_side_by_side(spark, load, others, workers) for outcome in outcomes]
 
-        try:
-            save_declaration(spark, data_root, dataset)
-            loads = prepare_loads(spark, source_dir, data_root, dataset)
-            run_side_by_side(spark, lambda load: load.run(note, together=together, force=force), loads, workers)
-        except Exception as error:
-            logger.exception("%s failed", dataset.name)
-            entries.append((Outcome.of_error(dataset.name, error), None))
-        finally:
-            log.record(entries)
-        return [outcome for outcome, _ in entries]
 
-    first = [load_and_log(dataset) for dataset in chosen if dataset is INDEX_MEMBERSHIP]
-    others = [dataset for dataset in chosen if dataset is not INDEX_MEMBERSHIP]
-    results = first + run_side_by_side(spark, load_and_log, others, workers)
-    return [outcome for outcomes in results for outcome in outcomes]
+def load_dataset(
+    spark: SparkSession,
+    source: str | Database,
+    data_root: str,
+    dataset: Dataset,
+    log: RunLog,
+    selection: Selection = EVERYTHING,
+    *,
+    together: bool = False,
+    force: bool = False,
+) -> list[Outcome]:
+    """Load one dataset. Each batch is in the stored log before the next starts, and an error is logged, not raised."""
+    outcomes = []
+    # Another selection may take other rows from the same batches, so with one no batch counts as loaded already.
+    force = force or selection != EVERYTHING
+
+    def note(table: Table, outcome: Outcome) -> None:
+        log.per_batch(table, outcome)
+        outcomes.append(outcome)
+
+    try:
+        save_declaration(spark, data_root, dataset)
+        loads = prepare_loads(spark, source, data_root, dataset, selection)
+        run_side_by_side(spark, lambda load: load.run(note, together=together, force=force), loads)
+    except Exception as error:
+        logger.exception("%s failed", dataset.name)
+        outcomes.append(Outcome.of_error(dataset.name, error))
+        log.record(outcomes[-1])
+    return outcomes
 
 
 def choose_datasets(only: Sequence[str] | None = None, skip: Sequence[str] = ()) -> list[Dataset]:
@@ -73,28 +117,34 @@ def choose_datasets(only: Sequence[str] | None = None, skip: Sequence[str] = ())
 
 def preview_datasets(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Database,
     data_root: str,
     only: Sequence[str] | None = None,
     skip: Sequence[str] = (),
+    selection: Selection = EVERYTHING,
     *,
     force: bool = False,
 ) -> dict[str, dict[str, int]]:
     """What ``load_datasets`` would do to each table. Nothing under the data root changes."""
     return {
-        load.table.spec.name: load.preview(force=force)
-        for dataset in choose_datasets(only, skip)
-        for load in prepare_loads(spark, source_dir, data_root, dataset)
+        load.table.spec.name: load.preview(force=force or selection != EVERYTHING)
+        for dataset in _available(source, choose_datasets(only, skip))
+        for load in prepare_loads(spark, source, data_root, dataset, selection)
     }
 
 
-def prepare_loads(spark: SparkSession, source_dir: str, data_root: str, dataset: Dataset) -> list[Load]:
+def prepare_loads(
+    spark: SparkSession, source: str | Database, data_root: str, dataset: Dataset, selection: Selection = EVERYTHING
+) -> list[Load]:
     """Read and check a dataset as its declaration says, giving one load per table that it fills."""
-    delivered = delivered_rows(spark, source_dir, dataset)
-    if dataset not in SERIES_DATASETS:
-        return [prepare_load(Table.under(spark, data_root, dataset), delivered)]
-    catalog = read_feed(spark, source_dir, "series_catalog")
-    return list(prepare_series_loads(spread_for_parsing(delivered), catalog, dataset, data_root).values())
+    read = fetch_deliveries if isinstance(source, Database) else delivered_rows
+    delivered, period = selection.of_ids(read(spark, source, dataset)), (selection.start, selection.end)
+    if dataset in SERIES_DATASETS:
+        catalog = read_feed(spark, source, "series_catalog")
+        return list(prepare_series_loads(spread_for_parsing(delivered), catalog, dataset, data_root, *period).values())
+    if dataset.key_dates:
+        delivered = delivered.where(in_range(dataset.date_column, *period))
+    return [prepare_load(Table.under(spark, data_root, dataset), delivered)]
 
 
 def save_declaration(spark: SparkSession, data_root: str, spec: TableSpec) -> None:
@@ -105,3 +155,8 @@ def save_declaration(spark: SparkSession, data_root: str, spec: TableSpec) -> No
         folder.create_json(name, spec.describe())
     elif folder.read_json(name) != spec.describe():
         raise ValueError(f"the declaration of {spec.name} changed, but its version is still {spec.version}")
+
+
+def _available(source: str | Database, datasets: Sequence[Dataset]) -> list[Dataset]:
+    """Series come as JSON responses, so a database has none."""
+    return [dataset for dataset in datasets if not (isinstance(source, Database) and dataset in SERIES_DATASETS)]

@@ -9,32 +9,49 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import datasets
+from tickloom.fundamentals import statements
 from tickloom.operators.conform import PROBLEM, conform, convert
 from tickloom.operators.filters import in_loaded_years
-from tickloom.operators.merge import classify_changes
+from tickloom.operators.joins import lookup_join, null_safe_join
+from tickloom.operators.merge import classify_changes, count_changes, keep_last
 from tickloom.plans import bars
 from tickloom.plans.actions import load_actions
 from tickloom.plans.backfill import backfill_from_feed, load_new_slices
 from tickloom.plans.batches import Load, prepare_load
 from tickloom.plans.data_root import load_datasets
+from tickloom.plans.fundamentals import refresh_fundamentals
+from tickloom.plans.ingest import ingest
 from tickloom.plans.run_log import RunLog
-from tickloom.plans.series_loads import prepare_series_loads, refresh_series
+from tickloom.plans.series_loads import prepare_series_loads, refresh_series, refresh_series_tables
+from tickloom.quality import stored as checks
 from tickloom.quality.coverage import coverage
 from tickloom.quality.runs import last_failures
 from tickloom.session import run_side_by_side, scratch_dir
 from tickloom.sources import pages
 from tickloom.sources.database import embedded_copy, fetch
-from tickloom.sources.feeds import FIRST_UPDATE, current_rows, delivered_rows, history_and_updates, read_feed
+from tickloom.sources.feeds import (
+    FIRST_UPDATE,
+    HISTORY,
+    UPDATES,
+    current_rows,
+    delivered_rows,
+    history_and_updates,
+    read_feed,
+)
 from tickloom.sources.series_tables import stack_series
 from tickloom.sources.table import Table
 from tickloom.spec import ARRIVAL, Dataset
 
+# The default periods: for bars and corporate actions, and for refreshing the series of one catalog dataset.
+_FIRST_DAY, _LAST_DAY = date(2000, 1, 1), date(2025, 12, 31)
+_REFRESHED, _REFRESH_START, _REFRESH_END = "macro.rates", date(2022, 10, 1), date(2023, 9, 1)
+
 
 class _Interruption(Exception):
     """Cuts an upsert off in the recovery drill."""
@@ -129,9 +146,9 @@ def load_series_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_selected_series(
     spark: SparkSession,
     source_dir: str,
-    dataset: str = "macro.rates",
-    start: date | None = date(2022, 10, 1),
-    end: date | None = date(2023, 9, 1),
+    dataset: str = _REFRESHED,
+    start: date | None = _REFRESH_START,
+    end: date | None = _REFRESH_END,
 ) -> DataFrame:
     """The series history after updating only one catalog dataset's series, over a range of dates."""
     catalog = read_feed(spark, source_dir, "series_catalog")
@@ -142,14 +159,47 @@ def refresh_selected_series(
     return table.read()
 
 
-def load_daily_bars(
-    spark: SparkSession, source_dir: str, start: date = date(2000, 1, 1), end: date = date(2025, 12, 31)
+def refresh_selected_vintages(
+    spark: SparkSession,
+    source_dir: str,
+    dataset: str = _REFRESHED,
+    start: date | None = _REFRESH_START,
+    end: date | None = _REFRESH_END,
+) -> DataFrame:
+    """The revision history after updating only one catalog dataset's series, over a range of observation dates."""
+    catalog, root = read_feed(spark, source_dir, "series_catalog"), scratch_dir(spark, "vintages")
+    history, updates = history_and_updates(pages.read_responses(spark, source_dir, pages.VINTAGES))
+    chosen = catalog.where(F.col("dataset") == dataset)
+    refresh_series_tables(history, catalog, datasets.SERIES_VINTAGES, root)
+    refresh_series_tables(updates, catalog, datasets.SERIES_VINTAGES, root, chosen, start, end)
+    return stack_series(spark, root, datasets.SERIES_VINTAGES)
+
+
+def refresh_company_fundamentals(
+    spark: SparkSession, source_dir: str, active_since: date = date(2021, 1, 1)
 ) -> DataFrame:
+    """All stored statements with their ratios and shares, after updating only the companies that still file."""
+    root = scratch_dir(spark, "data_root")
+    specs = (datasets.ANNUAL_STATEMENTS, datasets.QUARTERLY_STATEMENTS, statements.SHARES, statements.RATIOS)
+    annual, quarterly, shares, ratios = (Table.under(spark, root, spec) for spec in specs)
+    refresh_fundamentals(spark, source_dir, root, batches=HISTORY)
+    chosen = annual.read().where(F.col("datadate") >= active_since).select("gvkey").dropna().distinct()
+    refresh_fundamentals(spark, source_dir, root, chosen, batches=UPDATES)
+
+    key = list(statements.SHARES.key)
+    filed = statements.stacked(annual.read(), quarterly.read(), revenue=("sale", "saleq"), net_income=("ni", "niq"))
+    marks = lookup_join(filed.select(*key), chosen, "gvkey").withColumn("chosen", F.lit(True))
+    for details in (marks, shares.read(), ratios.read().drop("market_cap").withColumn("freq", F.lit("A"))):
+        filed = null_safe_join(filed, details, key, "left")
+    return filed.select(*key, F.isnotnull("chosen").alias("chosen"), *filed.drop(*key, "chosen").columns)
+
+
+def load_daily_bars(spark: SparkSession, source_dir: str, start: date = _FIRST_DAY, end: date = _LAST_DAY) -> DataFrame:
     """Price bars, split by exchange, of everything that was an index member at some time in a period."""
     return bars.load_member_bars(spark, source_dir, scratch_dir(spark, "bars"), start, end).read()
 
 
-def load_corporate_actions(spark: SparkSession, source_dir: str, start: date = date(2000, 1, 1)) -> DataFrame:
+def load_corporate_actions(spark: SparkSession, source_dir: str, start: date = _FIRST_DAY) -> DataFrame:
     """The stored dividends and splits from a start date, told apart by ``kind``."""
     distributions = current_rows(spark, source_dir, datasets.DISTRIBUTIONS, null_keys=True)
     tables = load_actions(distributions, scratch_dir(spark, "actions"), start)
@@ -165,6 +215,58 @@ def load_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return log.select(F.col("dataset").alias("output"), "batch", "status", "stored_rows", "error_message")
 
 
+def ingest_period(
+    spark: SparkSession, source_dir: str, start: date = date(2022, 1, 1), end: date = date(2023, 6, 30)
+) -> DataFrame:
+    """What the whole ingestion of a period stores: each output's rows, dates and total per security or series."""
+    root = scratch_dir(spark, "data_root")
+    ingest(spark, source_dir, root, start, end)
+    return checks.contents(spark, root)
+
+
+def check_stored_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a load worked, judged by the stored tables and the stored log instead of the deliveries."""
+    root = scratch_dir(spark, "data_root")
+    log = RunLog(spark, root)
+    distributions = current_rows(spark, source_dir, datasets.DISTRIBUTIONS, null_keys=True)
+    loads = [
+        lambda: bars.load_member_bars(spark, source_dir, root, _FIRST_DAY, _LAST_DAY, log=log),
+        lambda: load_actions(distributions, root, _FIRST_DAY, log=log),
+        lambda: refresh_fundamentals(spark, source_dir, root, log=log, ratios=False, shares=False),
+    ]
+    run_side_by_side(spark, lambda load: load(), loads)
+    return checks.check(spark, root)
+
+
+def preview_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bars, dividends, splits and series values the updates would change in each year of the history."""
+    root = scratch_dir(spark, "data_root")
+
+    def counted(output: str, table: Table, changes: DataFrame) -> DataFrame:
+        counts = count_changes(table.read(), changes, F.year("date").alias("year"))
+        return counts.select(F.lit(output).alias("output"), "*")
+
+    def of_bars() -> DataFrame:
+        load = partial(bars.load_member_bars, spark, source_dir, root, _FIRST_DAY, _LAST_DAY)
+        return counted("bars", load(batches=HISTORY), load(dry_run=True))
+
+    def of_actions() -> DataFrame:
+        events = datasets.DISTRIBUTIONS
+        history = keep_last(delivered_rows(spark, source_dir, events, HISTORY), events.key, ARRIVAL)
+        tables = load_actions(history, root, _FIRST_DAY)
+        changes = load_actions(current_rows(spark, source_dir, events, null_keys=True), root, _FIRST_DAY, dry_run=True)
+        return DataFrame.union(*(counted(table.spec.name, table, changes[kind]) for kind, table in tables.items()))
+
+    def of_series() -> DataFrame:
+        catalog = read_feed(spark, source_dir, "series_catalog")
+        history, updates = history_and_updates(pages.read_responses(spark, source_dir, pages.LATEST))
+        table = refresh_series(Table.in_scratch(spark, datasets.SERIES_LATEST), history, catalog)
+        chosen = (catalog.where(F.col("dataset") == _REFRESHED), _REFRESH_START, _REFRESH_END)
+        return counted("series", table, refresh_series(table, updates, catalog, *chosen, dry_run=True))
+
+    return reduce(DataFrame.union, run_side_by_side(spark, lambda preview: preview(), [of_bars, of_actions, of_series]))
+
+
 def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The log of loading prices and names, with an entry for every ticker of every batch."""
     root = scratch_dir(spark, "data_root")

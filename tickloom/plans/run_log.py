@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.batches import SUCCESS, Listener, Outcome
+from tickloom.plans.batches import FAILED, SUCCESS, Listener, Outcome
+from tickloom.sources.feeds import RUN_LOG
 from tickloom.sources.journal import Journal
 from tickloom.sources.table import Table
 from tickloom.spec import columns
@@ -27,41 +27,48 @@ class RunLog:
     def __init__(self, spark: SparkSession, data_root: str, run_id: int | None = None) -> None:
         self.spark = spark
         self.run_id = time.time_ns() // 1000 if run_id is None else run_id
-        self._journal = Journal(spark, f"{data_root}/meta/run_log", LOG_SCHEMA)
+        self._journal = Journal(spark, f"{data_root}/{RUN_LOG}", LOG_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._journal.read()
 
-    def record(self, loads: Sequence[tuple[Outcome, int | None]]) -> None:
-        """Add an entry for each outcome, paired with the number of rows that its table held afterwards."""
-        if loads:
-            entries = [{**self._entry(outcome), "stored_rows": stored} for outcome, stored in loads]
-            arrow = pa.table({name: [entry.get(name) for entry in entries] for name in LOG_SCHEMA.names})
-            self._journal.append(self.spark.createDataFrame(arrow, LOG_SCHEMA).hint("rebalance"))
+    def has_failures(self) -> bool:
+        """Whether a load of this run failed or had a batch rejected."""
+        return not self.read().where((F.col("run_id") == self.run_id) & (F.col("status") == FAILED)).isEmpty()
+
+    def record(self, outcome: Outcome, stored_rows: int | None = None) -> None:
+        """Add an entry for an outcome, with the number of rows that its table held afterwards."""
+        entry = {**self._entry(outcome), "ticker": F.lit(None), "stored_rows": F.lit(stored_rows)}
+        typed = [entry[column.name].cast(column.dataType).alias(column.name) for column in LOG_SCHEMA]
+        self._journal.append(self.spark.range(1, numPartitions=1).select(*typed))
 
     @contextmanager
-    def attempt(self, dataset: str) -> Iterator[None]:
-        """Log how the enclosed load, which has no batches, ends. An error is logged and raised again."""
+    def attempt(self, table: Table) -> Iterator[Table]:
+        """Log how the enclosed load of a table, which has no batches, ends. An error is logged and raised again."""
         try:
-            yield
+            yield table
         except Exception as error:
-            self.record([(Outcome.of_error(dataset, error), None)])
+            self.record(Outcome.of_error(table.spec.name, error))
             raise
-        self.record([(Outcome(dataset, SUCCESS), None)])
+        self.per_batch(table, Outcome(table.spec.name, SUCCESS))
+
+    def per_batch(self, table: Table, outcome: Outcome) -> None:
+        """A listener for ``Load.run`` that logs each batch before the next one starts."""
+        self.record(outcome, table.read().count())
 
     def per_ticker(self, delivered: DataFrame) -> Listener:
         """A listener for ``Load.run`` that logs each batch of ``delivered`` ticker by ticker."""
 
         def record_batch(_: Table, outcome: Outcome) -> None:
             counts = delivered.where(F.col("batch") == outcome.batch).groupBy("ticker").count()
-            entry = {name: F.lit(value) for name, value in self._entry(outcome).items()}
+            entry = self._entry(outcome)
             entry["row_count"] = F.lit(0) if outcome.error else F.col("count")
             self._journal.append(counts.withColumns(entry))
 
         return record_batch
 
-    def _entry(self, outcome: Outcome) -> dict:
-        return {
+    def _entry(self, outcome: Outcome) -> dict[str, Column]:
+        values = {
             "run_id": self.run_id,
             "dataset": outcome.table,
             "batch": outcome.batch,
@@ -71,3 +78,4 @@ class RunLog:
             "stored_rows": None,
             "error_message": outcome.error,
         }
+        return {name: F.lit(value) for name, value in values.items()}

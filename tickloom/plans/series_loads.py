@@ -3,39 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.datasets import SERIES_LATEST
 from tickloom.operators.conform import PROBLEM
 from tickloom.operators.filters import in_range, only_listed
 from tickloom.plans.batches import Load, check_batches
-from tickloom.session import materialize
-from tickloom.sources.pages import OBSERVATION_ORDER, catalogued_pages, parse_observations, usable
-from tickloom.sources.series_tables import series_table
+from tickloom.plans.run_log import RunLog
+from tickloom.session import materialize, run_side_by_side
+from tickloom.sources.feeds import is_data_root, read_feed
+from tickloom.sources.pages import (
+    LATEST,
+    OBSERVATION_ORDER,
+    catalogued_pages,
+    parse_observations,
+    read_responses,
+    series_of,
+    usable,
+)
+from tickloom.sources.series_tables import series_table, stack_series
 from tickloom.sources.table import Table
 from tickloom.spec import Dataset
 
 
 def prepare_series_loads(
-    responses: DataFrame, catalog: DataFrame, declared: Dataset, data_root: str
+    responses: DataFrame,
+    catalog: DataFrame,
+    declared: Dataset,
+    data_root: str,
+    start: date | None = None,
+    end: date | None = None,
 ) -> dict[str, Load]:
     """Check responses and divide them into one load per catalog dataset.
 
-    One unreadable page or observation condemns its batch for its own dataset only. Every body is parsed
-    once, however many datasets and batches there are.
+    One unreadable page or observation condemns its batch for its own dataset only, even if just the dates from
+    ``start`` to ``end`` are loaded. Every body is parsed once, however many datasets and batches there are.
     """
     parsed = parse_observations(catalogued_pages(responses, catalog, declared))
     unreadable = F.isnotnull(PROBLEM)
     described = F.when(unreadable, F.format_string("unreadable %s in response %d", PROBLEM, "seq"))
-    kept = ["dataset", *declared.columns, *OBSERVATION_ORDER, "has_value", described.alias(PROBLEM)]
+    wanted = (F.col("has_value") & in_range("date", start, end)).alias("wanted")
+    kept = ["dataset", *declared.columns, *OBSERVATION_ORDER, wanted, described.alias(PROBLEM)]
     rows = materialize(parsed.select(*kept), "observations", split_by=["batch"])
-    checks = check_batches(rows, declared, F.col("has_value") | unreadable, per=["dataset"])
+    checks = check_batches(rows, declared, F.col("wanted") | unreadable, per=["dataset"])
     return {
         dataset: Load(
             series_table(rows.sparkSession, data_root, declared, dataset),
-            rows.where((F.col("dataset") == dataset) & F.col("has_value")),
+            rows.where((F.col("dataset") == dataset) & F.col("wanted")),
             [check for check in checks if check.dataset == dataset],
             OBSERVATION_ORDER,
         )
@@ -43,6 +61,18 @@ def prepare_series_loads(
     }
 
 
+def loaded_values(spark: SparkSession, source_dir: str, datasets: Sequence[str]) -> DataFrame:
+    """The newest values of these catalog datasets that a data root holds, or that a load of feeds would store."""
+    rows = stack_series(spark, source_dir, SERIES_LATEST).where(F.col("dataset").isin(*datasets))
+    if is_data_root(spark, source_dir):
+        return rows
+    catalog = read_feed(spark, source_dir, "series_catalog").where(F.col("dataset").isin(*datasets))
+    responses = read_responses(spark, source_dir, LATEST)
+    for dataset, load in prepare_series_loads(responses, catalog, SERIES_LATEST, source_dir).items():
+        rows = rows.unionByName(load.accepted().withColumn("dataset", F.lit(dataset)))
+    return rows
+
+
 def refresh_series(
     table: Table,
     responses: DataFrame,
@@ -50,9 +80,42 @@ def refresh_series(
     series: Sequence[str] | DataFrame | None = None,
     start: date | None = None,
     end: date | None = None,
-) -> None:
-    """Upsert the readable observations of chosen series and dates; all other stored rows stay as they are."""
+    *,
+    dry_run: bool = False,
+) -> Table | DataFrame:
+    """Upsert the readable observations of chosen series and dates; all other stored rows stay as they are.
+
+    ``table`` may hold newest values or vintages; the dates are those of the observations either way. Returns the
+    table, or after a ``dry_run`` each incoming key with the ``action`` that would be taken.
+    """
     pages = catalogued_pages(responses, only_listed(catalog, "series_code", series), table.spec)
     chosen = usable(parse_observations(pages)).where(in_range("date", start, end))
     rows = materialize(chosen.select(*table.spec.columns, *OBSERVATION_ORDER), "observations")
+    if dry_run:
+        return table.preview(rows, OBSERVATION_ORDER)
     table.upsert(rows, OBSERVATION_ORDER)
+    return table
+
+
+def refresh_series_tables(
+    responses: DataFrame,
+    catalog: DataFrame,
+    declared: Dataset,
+    data_root: str,
+    series: Sequence[str] | DataFrame | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    dry_run: bool = False,
+) -> dict[str, Table | DataFrame]:
+    """``refresh_series``, logged, for the table of each catalog dataset that has one of the chosen series."""
+    spark, chosen = catalog.sparkSession, series_of(only_listed(catalog, "series_code", series), declared)
+    log = RunLog(spark, data_root)
+
+    def refresh(dataset: str) -> Table | DataFrame:
+        table, own = series_table(spark, data_root, declared, dataset), chosen.where(F.col("dataset") == dataset)
+        with nullcontext() if dry_run else log.attempt(table):
+            return refresh_series(table, responses, own, start=start, end=end, dry_run=dry_run)
+
+    datasets = sorted(dataset for (dataset,) in chosen.select("dataset").distinct().collect())
+    return dict(zip(datasets, run_side_by_side(spark, refresh, datasets)))

@@ -1,4 +1,4 @@
-"""Quality reports over a folder of feeds."""
+"""Quality reports over a folder of feeds. Those that aren't about deliveries also take a loaded data root."""
 
 from __future__ import annotations
 
@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom import datasets
+from tickloom.fundamentals.statements import stacked
 from tickloom.operators import profile
 from tickloom.operators.conform import violations
+from tickloom.plans.bars import BAR_FIELDS, DAILY_BARS, as_bars
+from tickloom.plans.run_log import RunLog
 from tickloom.quality import audits, coverage, runs, suspects
-from tickloom.sources.feeds import current_rows, current_tables, read_feed, read_feed_or_empty
+from tickloom.sources.feeds import (
+    current_rows,
+    current_tables,
+    is_data_root,
+    read_feed,
+    read_feed_or_empty,
+    stored_rows,
+)
 from tickloom.spec import ARRIVAL_SCHEMA, Dataset
 
 # Each feed and column whose values should all occur in another feed and column.
@@ -33,6 +43,20 @@ def _by_source(reports: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def _run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    if is_data_root(spark, source_dir):
+        return RunLog(spark, source_dir).read()
+    return read_feed(spark, source_dir, "run_log")
+
+
+def _keys(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
+    """Each key of a dataset once, which is cheaper to find in a feed than its current rows."""
+    stored = stored_rows(spark, source_dir, dataset)
+    if stored is None:
+        return read_feed(spark, source_dir, dataset.feed).select(*dataset.key).distinct()
+    return stored.select(*dataset.key)
+
+
 def delivery_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each feed has delivered so far: its rows, batches and last arrival. An absent feed shows 0."""
 
@@ -49,12 +73,12 @@ def delivery_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def failed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The failed loads in the run log, with their error messages."""
-    return runs.failures(read_feed(spark, source_dir, "run_log"))
+    return runs.failures(_run_log(spark, source_dir))
 
 
 def run_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logged loads counted by dataset and status, with the time of the latest run."""
-    return runs.status_counts(read_feed(spark, source_dir, "run_log"))
+    return runs.status_counts(_run_log(spark, source_dir))
 
 
 def validation_checklist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +91,7 @@ def validation_checklist(spark: SparkSession, source_dir: str) -> DataFrame:
         datasets.QUARTERLY_STATEMENTS,
     )
     tables = current_tables(spark, source_dir, *checked, null_keys=True)
-    return coverage.checklist(*tables, read_feed(spark, source_dir, "run_log"))
+    return coverage.checklist(*tables, _run_log(spark, source_dir))
 
 
 def membership_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,12 +103,12 @@ def statement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annual and quarterly statements, and the companies that filed them, counted by format."""
     filed = (datasets.ANNUAL_STATEMENTS, datasets.QUARTERLY_STATEMENTS)
     annual, quarterly = current_tables(spark, source_dir, *filed, null_keys=True)
-    return coverage.statement_totals(annual.unionByName(quarterly), ["freq", "indfmt"])
+    return coverage.statement_totals(stacked(annual, quarterly), ["freq", "indfmt"])
 
 
 def last_run_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each dataset was last tried, and when it last loaded."""
-    return runs.freshness(read_feed(spark, source_dir, "run_log"))
+    return runs.freshness(_run_log(spark, source_dir))
 
 
 def schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,17 +152,18 @@ def missing_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coverage_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticker's number of bars, date range and missing values."""
-    fields = {"open": "open", "high": "high", "low": "low", "close": "prc", "volume": "vol"}
-    missing = [F.count_if(F.isnull(column)).alias(f"missing_{field}") for field, column in fields.items()]
-    days = current_rows(spark, source_dir, datasets.STOCK_DAYS, null_keys=True)
-    return coverage.coverage(days, ["ticker"], "date", *missing)
+    bars = stored_rows(spark, source_dir, DAILY_BARS)
+    if bars is None:
+        bars = as_bars(current_rows(spark, source_dir, datasets.STOCK_DAYS, null_keys=True))
+    missing = [F.count_if(F.isnull(field)).alias(f"missing_{field}") for field in BAR_FIELDS]
+    return coverage.coverage(bars, ["ticker"], "date", *missing)
 
 
 def coverage_by_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and date range of every security, bond and option underlying in the four large datasets."""
 
     def report(dataset: Dataset) -> DataFrame:
-        keys = read_feed(spark, source_dir, dataset.feed).select(*dataset.key).distinct()
+        keys = _keys(spark, source_dir, dataset)
         covered = coverage.coverage(keys.withColumnRenamed(dataset.key[0], "id"), ["id"], dataset.date_column)
         return covered.withColumn("id", F.col("id").cast("string"))
 
@@ -152,7 +177,7 @@ def corporate_action_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stretches of market days that are missing from a security's price history."""
-    return coverage.gaps(read_feed(spark, source_dir, "stock_days"), "permno", "date")
+    return coverage.gaps(_keys(spark, source_dir, datasets.STOCK_DAYS), "permno", "date")
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:

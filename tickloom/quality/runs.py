@@ -10,8 +10,8 @@ from tickloom.plans.batches import FAILED, SUCCESS
 ALERT_FAILURE_SHARE = 0.25
 
 
-def failures(log: DataFrame) -> DataFrame:
-    return log.where(F.col("status") == FAILED).select("ticker", "dataset", "error_message")
+def failures(log: DataFrame, *details: str) -> DataFrame:
+    return log.where(F.col("status") == FAILED).select("ticker", "dataset", *details, "error_message")
 
 
 def status_counts(log: DataFrame) -> DataFrame:
