@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from tests.support import current_frame, day, frame, to_pandas
-from tickloom.datasets import STOCK_DAYS
+from tickloom.datasets import INDEX_MEMBERSHIP, STOCK_DAYS
 from tickloom.equities import comovement, queries
-from tickloom.operators import clustering, joins, neighbours
+from tickloom.operators import clustering, neighbours
+from tickloom.operators.least_variance import least_variance_weights
 from tickloom.operators.vectors import leading_directions
 
 VECTORS = "id bigint, vector array<double>"
@@ -60,15 +61,31 @@ def test_peers_are_nearly_the_most_correlated(spark, feeds, panel):
 
 
 def test_neighbours_cope_with_crowded_cells_and_many_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(neighbours, "_BYTES_PER_TASK", 2**20)
     random = np.random.default_rng(4)
     points = random.normal(size=(8, 24))[random.integers(8, size=1500)] + 0.5 * random.normal(size=(1500, 24))
     points[:500] = points[0]
     vectors = pd.DataFrame(unit(points))
-    found = neighbours.nearest_neighbours(frame(spark, VECTORS, list(enumerate(unit(points)))), 5, slack=1e-9)
+    found = neighbours.nearest_neighbours(frame(spark, VECTORS, list(enumerate(unit(points)))), 5)
     assert_good_neighbours(to_pandas(found), vectors, 1e-9)
 
 
+def test_four_times_the_rows_take_far_less_than_sixteen_times_the_comparisons(spark, monkeypatch):
+    compared, compare = {}, neighbours._compare
+
+    def count_and_compare(seats, *arguments):
+        (pairs,) = seats.groupBy("meeting").count().selectExpr("sum(count * (count - 1) / 2)").first()
+        compared[size] = compared.get(size, 0) + pairs
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(neighbours, "_compare", count_and_compare)
+    for size in (600, 2400):
+        points = unit(np.random.default_rng(size).normal(size=(size, 8)))
+        found = neighbours.nearest_neighbours(frame(spark, VECTORS, list(enumerate(points))), 5, list_length=12)
+        assert_good_neighbours(to_pandas(found), pd.DataFrame(points), 1e-9)
+    assert compared[2400] < 6 * compared[600]
+
+
 def test_clusters_are_converged_and_nearly_optimal(spark, feeds, panel):
     result = to_pandas(queries.cluster_securities(spark, feeds)).set_index("permno").sort_index()
     points, k = unit(panel.to_numpy()), min(6, len(panel))
@@ -81,8 +98,7 @@ def test_clusters_are_converged_and_nearly_optimal(spark, feeds, panel):
     assert (result.distance**2).sum() <= 1.05 * min(converged_cost(points, k, seed) for seed in range(10)) + 1e-12
 
 
-def test_clusters_that_the_seed_sample_missed_are_still_found(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_ROWS", 5)
+def test_clusters_of_a_single_row_are_found(spark):
     points = np.eye(4)[[0] * 300 + [1, 2, 3]]
     result = to_pandas(clustering.k_means(frame(spark, VECTORS, list(enumerate(points))), 4))
     assert sorted(result.cluster.value_counts()) == [1, 1, 1, 300]
@@ -99,13 +115,45 @@ def test_factors_are_the_leading_singular_vectors(spark, feeds, panel):
     np.testing.assert_allclose(result.groupby("factor").explained.first(), squares[:3] / squares.sum())
 
 
-def test_a_matrix_too_wide_for_one_pass_is_factored_iteratively(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    random = np.random.default_rng(6)
-    matrix = random.normal(size=(80, 4)) @ random.normal(size=(4, 50)) + 0.3 * random.normal(size=(80, 50))
-    values, directions = leading_directions(frame(spark, VECTORS, list(enumerate(matrix))), 50, 3)
+def test_a_wide_and_noisy_matrix_is_factored_or_reported_as_unsettled(spark, monkeypatch):
+    matrix = np.random.default_rng(6).normal(size=(300, 2100))
+    rows = frame(spark, VECTORS, list(enumerate(matrix)))
+    values, directions = leading_directions(rows, 2100, 3)
     np.testing.assert_allclose(values, np.linalg.svd(matrix, compute_uv=False)[:3] ** 2, rtol=1e-6)
     np.testing.assert_allclose(((matrix @ directions) ** 2).sum(axis=0), values, rtol=1e-6)
+    monkeypatch.setattr("tickloom.operators.vectors._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="didn't settle"):
+        leading_directions(rows, 2100, 3)
+
+
+def assert_least_variance(weights, vectors):
+    """Compare with coordinate descent on the whole covariance matrix."""
+    covariance = vectors @ vectors.T * (0.9 + 0.1 * np.eye(len(vectors)))
+    best = np.zeros(len(vectors))
+    for row in list(range(len(vectors))) * 300:
+        best[row] = max(0, best[row] + (1 - covariance[row] @ best) / covariance[row, row])
+    assert weights.min() >= 0
+    assert weights.sum() == pytest.approx(1)
+    assert weights @ covariance @ weights <= 1.002 * best @ covariance @ best / best.sum() ** 2
+
+
+def test_the_members_portfolio_has_the_least_variance(spark, large_feeds):
+    found = to_pandas(queries.minimum_variance_portfolio(spark, large_feeds)).set_index("permno").sort_index()
+    spells = current_frame(large_feeds, INDEX_MEMBERSHIP)
+    returns = current_frame(large_feeds, STOCK_DAYS).pivot(index="date", columns="permno", values="ret")
+    returns = returns.loc[:, (returns.count() >= 60) & returns.columns.isin(spells.permno[spells.ending.isna()])]
+    assert found.days.to_dict() == returns.count().to_dict()
+    np.testing.assert_allclose(found.volatility, returns.std() * np.sqrt(252))
+    vectors = ((returns - returns.mean()) / np.sqrt(returns.count() - 1)).fillna(0)
+    assert_least_variance(found.weight.to_numpy(), vectors.to_numpy().T)
+
+
+def test_more_holdings_than_tracked_directions_still_reach_the_least_variance(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.least_variance._CURVED_DIRECTIONS", 16)
+    random = np.random.default_rng(7)
+    vectors = np.outer(random.normal(1, 0.5, 200), random.normal(size=300)) + 2 * random.normal(size=(200, 300))
+    found = least_variance_weights(frame(spark, VECTORS, list(enumerate(vectors))).coalesce(2), 300, 0.9)
+    assert_least_variance(to_pandas(found).sort_values("id").weight.to_numpy(), vectors)
 
 
 def test_constant_short_and_identical_histories(spark):

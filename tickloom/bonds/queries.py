@@ -31,6 +31,11 @@ def bond_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return trading.daily_prices(_standing_trades(spark, source_dir))
 
 
+def bond_monthly_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bond's monthly return from its last traded price, with accrued interest and coupons."""
+    return trading.monthly_returns(_standing_trades(spark, source_dir), current_rows(spark, source_dir, BOND_ISSUES))
+
+
 def issuer_liquidity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly trading and turnover of each issuer's bonds."""
     return trading.monthly_liquidity(_standing_trades(spark, source_dir), current_rows(spark, source_dir, BOND_ISSUES))

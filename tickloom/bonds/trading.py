@@ -6,7 +6,7 @@ the table of issues, or else meet it through a join that broadcasts the hot bond
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.bonds.curves import with_nearest_yield
@@ -56,6 +56,31 @@ def monthly_liquidity(standing: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def monthly_returns(standing: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each bond's last price of every month, with accrued interest, and its ``growth`` with coupons since the last.
+
+    Coupons fall due every half year counting back from maturity. A month after one without trades has no growth.
+    """
+    half_years, payment = 2 * years_between("price_date", "maturity"), F.col("coupon") / 2
+    previous = F.lag(F.struct("month", "payments_left", "full_price")).over(
+        Window.partitionBy("cusip_id").orderBy("month")
+    )
+    coupons = payment * (F.col("previous.payments_left") - F.col("payments_left"))
+    growth = (F.col("full_price") + coupons) / F.col("previous.full_price")
+    return (
+        daily_prices(standing)
+        .join(issue_terms(issues, "coupon", "maturity"), "cusip_id")
+        .where("coupon >= 0 AND maturity > trd_exctn_dt")
+        .groupBy("cusip_id", "coupon", "maturity", month_start("trd_exctn_dt").alias("month"))
+        .agg(F.max("trd_exctn_dt").alias("price_date"), F.max_by("price", "trd_exctn_dt").alias("price"))
+        .withColumn("payments_left", F.ceil(half_years))
+        .withColumn("full_price", F.col("price") + (F.col("payments_left") - half_years) * payment)
+        .withColumn("previous", F.when(previous["month"] == F.add_months("month", -1), previous))
+        .withColumns({"coupons": coupons, "growth": growth})
+        .select("cusip_id", "month", "price_date", "price", "full_price", "coupons", "growth")
+    )
+
+
 def credit_spreads(trades: DataFrame, issues: DataFrame, treasuries: DataFrame) -> DataFrame:
     """Each bond's daily volume-weighted yield less that of the government bond of nearest maturity."""
     bond_days = (

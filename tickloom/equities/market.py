@@ -1,4 +1,4 @@
-"""Securities measured against the equally weighted market."""
+"""Securities measured against the equally weighted market, and industries against other prices."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ MIN_RETURNS = 60
 # How long after joining the index a security's first trading day may come and still mark the event.
 _ENTRY_GRACE_DAYS = 7
 
+# A price change counts as daily if it spans no more than a long weekend.
+_LONGEST_PAUSE_DAYS = 4
+_LEAST_SPAN = 1e-9
+
 
 def market_returns(days: DataFrame) -> DataFrame:
     """The mean return of each date. One row per date is always small enough to broadcast."""
@@ -65,3 +69,26 @@ def entry_effect(days: DataFrame, spells: DataFrame, reach: int = 10) -> DataFra
         .groupBy("relative_day")
         .agg(F.count("*").alias("events"), (1 + F.avg(F.col("ret") - F.col("market"))).alias("excess_growth"))
     )
+
+
+def exposures(industries: DataFrame, prices: DataFrame, min_days: int = MIN_RETURNS) -> DataFrame:
+    """The slope and correlation of each industry's daily return on the daily change of each price series.
+
+    ``industries`` comes from ``portfolios.industry_growth``, so a change meets at most a hundred or so returns.
+    """
+    in_order = Window.partitionBy("series_code").orderBy("date")
+    is_daily = F.datediff("date", F.lag("date").over(in_order)) <= _LONGEST_PAUSE_DAYS
+    change = F.when(is_daily, F.col("value") / F.lag("value").over(in_order) - 1)
+    changes = prices.where("value > 0").select("series_code", "dataset", "date", change.alias("x")).dropna(subset="x")
+    both_vary = F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y")) >= _LEAST_SPAN
+    return (
+        industries.selectExpr("industry", "date", "growth - 1 AS y")
+        .join(changes, "date")
+        .groupBy("industry", "series_code", "dataset")
+        .agg(
+            F.count("*").alias("days"),
+            F.when(both_vary, F.regr_slope("y", "x")).alias("beta"),
+            F.when(both_vary, F.covar_pop("x", "y") / F.stddev_pop("x") / F.stddev_pop("y")).alias("correlation"),
+        )
+        .where(F.col("days") >= min_days)
+    )

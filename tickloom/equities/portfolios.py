@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.equities.returns import with_delistings
+from tickloom.equities.returns import monthly, with_delistings
 from tickloom.equities.universe import with_membership, with_names
 from tickloom.functions.dates import month_number
 from tickloom.functions.market import market_cap
 from tickloom.operators.ordered import rank_within
 from tickloom.operators.profile import PERCENTILE_ACCURACY
+from tickloom.session import materialize
 
 UNKNOWN_INDUSTRY = -1
+TRADING_COST = 0.001
 
 
 def index_growth(days: DataFrame, spells: DataFrame) -> DataFrame:
@@ -99,6 +101,48 @@ def momentum_sorts(months: DataFrame) -> DataFrame:
     )
 
 
+def rebalanced_index(
+    days: DataFrame, delistings: DataFrame, spells: DataFrame, cost: float = TRADING_COST
+) -> DataFrame:
+    """Each month's result of holding, in equal parts, the index members that were alive when it began.
+
+    Weights drift with the returns, and ``turnover`` is what must be traded to restore them, at ``cost`` per unit.
+    A holding without a return keeps its value, and none can lose more than all of it.
+    """
+    months = materialize(monthly(days, delistings), "months")
+    in_order = Window.partitionBy("permno").orderBy("month")
+    next_growth = F.when(F.lead("month").over(in_order) == F.add_months("month", 1), F.lead("growth").over(in_order))
+    priced = months.select(
+        "permno",
+        "end_cap",
+        F.last_day("month").alias("date"),
+        F.greatest(F.coalesce(next_growth, F.lit(1.0)), F.lit(0.0)).alias("growth"),
+    ).where(F.isnotnull("end_cap") & (F.col("date") < months.agg(F.max("month")).scalar()))
+    held = materialize(
+        with_membership(priced, spells)
+        .join(delistings.groupBy("permno").agg(F.min("dlstdt").alias("gone")), "permno", "left")
+        .where("is_member AND (gone IS NULL OR gone > date)")
+        .select("permno", F.date_add("date", 1).alias("month"), "growth"),
+        "holdings",
+    )
+
+    totals = held.groupBy("month").agg(F.count("*").alias("holdings"), F.avg("growth").alias("gross_growth"))
+    weights = "month, 1 / holdings, add_months(month, 1), -zeroifnull(try_divide(growth / holdings, gross_growth))"
+    turnover = (
+        held.join(F.broadcast(totals), "month")
+        .selectExpr("permno", f"stack(2, {weights}) AS (month, weight)")
+        .groupBy("month", "permno")
+        .agg(F.abs(F.sum("weight")).alias("traded"))
+        .groupBy("month")
+        .agg(F.sum("traded").alias("turnover"))
+    )
+    return (
+        totals.join(turnover, "month")
+        .withColumn("net_growth", F.col("gross_growth") * (1 - cost * F.col("turnover")))
+        .withColumn("wealth", F.product("net_growth").over(Window.orderBy("month")))
+    )
+
+
 def size_deciles(days: DataFrame) -> DataFrame:
     """Each day's nine market values that cut the market into tenths, from a mergeable sketch."""
     shares = [decile / 10 for decile in range(1, 10)]

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.datasets import DELISTINGS, INDEX_MEMBERSHIP, STOCK_DAYS, STOCK_NAMES
 from tickloom.equities import comovement, failure_risk, lineage, market, portfolios, prices, returns, universe
+from tickloom.operators.filters import only_listed
+from tickloom.plans.series_loads import loaded_values
 from tickloom.sources.feeds import current_rows, current_tables
 from tickloom.sources.table import Table
 
 _DAILY_COLUMNS = ("permno", "date", "ret", "prc", "vol")
+_PRICE_DATASETS = ("fx.spot", "commodities.spot")
 
 
 def decode_price(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,6 +111,23 @@ def industry_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolios.industry_growth(*current_tables(spark, source_dir, STOCK_DAYS, STOCK_NAMES))
 
 
+def industry_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each industry's daily return moves with every currency and commodity price."""
+    return market.exposures(industry_returns(spark, source_dir), loaded_values(spark, source_dir, _PRICE_DATASETS))
+
+
+def portfolio_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A monthly rebalanced portfolio of the index members, with turnover, trading costs and delistings."""
+    return portfolios.rebalanced_index(*current_tables(spark, source_dir, STOCK_DAYS, DELISTINGS, INDEX_MEMBERSHIP))
+
+
+def minimum_variance_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fully invested, long-only portfolio of today's index members that has the least risk."""
+    days, spells = current_tables(spark, source_dir, STOCK_DAYS, INDEX_MEMBERSHIP)
+    finite = days.where("abs(ret) < double('inf')")
+    return comovement.calmest_portfolio(only_listed(finite, "permno", spells.where("ending IS NULL")))
+
+
 def survivorship_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, a backtest on today's index members beside one on the true members of each day."""
     inputs = current_tables(spark, source_dir, STOCK_DAYS, DELISTINGS, INDEX_MEMBERSHIP)

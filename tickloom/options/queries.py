@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.datasets import OPTION_QUOTES
-from tickloom.options import activity, volatility
+from tickloom.options import activity, straddles, volatility
 from tickloom.sources.feeds import current_rows, delivered_rows
 
 
@@ -37,3 +37,8 @@ def fit_volatility_smiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def solve_implied_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Implied volatilities for quotes that came without one, solved from their prices."""
     return volatility.missing_volatilities(current_rows(spark, source_dir, OPTION_QUOTES))
+
+
+def option_straddle_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The return of holding each underlying's at-the-money straddle for a day, before and after the spread."""
+    return straddles.overnight_returns(current_rows(spark, source_dir, OPTION_QUOTES))
