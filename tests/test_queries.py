@@ -14,6 +14,7 @@ from tickloom.catalog import all_queries
 from tickloom.sql import sql_for
 
 QUERIES = all_queries()
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 class Run(NamedTuple):
@@ -23,14 +24,15 @@ class Run(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, rough_feeds, empty_feeds) -> Iterator[dict[str, Future[Run]]]:
+def runs(request, spark, rough_feeds, empty_feeds, written_plans) -> Iterator[dict[str, Future[Run]]]:
     """The selected queries, run side by side because each alone would leave most cores idle."""
 
     def run(name: str) -> Run:
         result = QUERIES[name](spark, rough_feeds)
         return Run(result.toArrow(), QUERIES[name](spark, empty_feeds).toArrow(), plan_of(result))
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    selected = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
@@ -46,11 +48,20 @@ def test_query_matches_its_sql(name, runs, rough_feeds):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_feeds(name, runs, empty_feeds):
     run, statement = runs[name].result(), sql_for(QUERIES[name])
-    assert_same_rows(run.empty, run_sql(statement, empty_feeds) if statement else run.rough.slice(0, 0))
+    if name == "check_stored_tables":
+        assert run.empty["row_count"].to_pylist() == [0] * run.rough.num_rows
+    else:
+        assert_same_rows(run.empty, run_sql(statement, empty_feeds) if statement else run.rough.slice(0, 0))
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_has_no_pairwise_join_or_row_by_row_python(name, runs):
     plan = runs[name].result().plan
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for step in UNSCALABLE_STEPS:
         assert step not in plan
+
+
+def test_nor_has_the_plan_of_anything_that_the_queries_write(runs, written_plans):
+    for run in runs.values():
+        run.result()
+    assert [plan for plan in written_plans if any(step in plan for step in UNSCALABLE_STEPS)] == []
