@@ -6,15 +6,13 @@ import hashlib
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tokenizers
 
 from tests.llm import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 from tickloom.llm import queries
 from tickloom.llm.bpe import tokenizer_path
 from tickloom.llm.quality import BASE_COLUMNS
@@ -125,9 +123,7 @@ def test_repeated_lines(results, docs):
 
 
 def test_exact_copies_match_their_sql(results, medium_feeds):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{medium_feeds}/documents.parquet'")
-        assert_same_rows(results[queries.exact_copies], pa.table(connection.sql(sql_for(queries.exact_copies))))
+    assert_same_rows(results[queries.exact_copies], run_sql(sql_for(queries.exact_copies), medium_feeds))
 
 
 def test_repeated_strings(results, docs):
