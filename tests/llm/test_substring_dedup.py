@@ -57,6 +57,7 @@ def test_crowded_homes_are_divided_and_still_exact(spark, monkeypatch):
     choose = random.Random(3)
     texts = [prose(0, 12)] * 400 + [f"{prose(n, 4)}one common phrase{prose(-n - 1, 4)}" for n in range(400)]
     texts += ["".join(choose.choices(["ab", "a", "bbbbbbb"], k=choose.randrange(40))) for _ in range(60)]
+    texts += [prose(1000, 1500), prose(1000, 1500)[7:]]
     choose.shuffle(texts)
     assert_equals_brute_force(spark, texts, 20, shard_bytes=4000)
     assert len(largest_shards) > 1

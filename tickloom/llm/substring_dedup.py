@@ -53,7 +53,7 @@ def remove_repeated_strings(
     order = corpus_order()
     rows = documents_of(docs, carry).withColumns({**order, "bytes": or_empty("text").cast("binary")})
     spans = (
-        _repeated_spans(rows.select(*order, F.lit(0).cast("long").alias("start"), "bytes"), min_length, shard_bytes)
+        _repeated_spans(_sections(rows, min_length, shard_bytes // 2), min_length, shard_bytes)
         .groupBy(*order)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
@@ -68,6 +68,13 @@ def remove_repeated_strings(
     )
 
 
+def _sections(rows: DataFrame, length: int, size: int) -> DataFrame:
+    """The texts in sections that overlap just enough for each string of that ``length`` to lie in exactly one."""
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.length("bytes") - length, F.lit(0)), F.lit(size))
+    section = F.substr("bytes", F.col("start") + 1, F.lit(size + length - 1))
+    return rows.withColumn("start", F.explode(starts)).select("order_id", "order_tie", "start", section.alias("bytes"))
+
+
 def _repeated_spans(pending: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Spans, possibly overlapping, that cover exactly the later occurrences of strings.
 
