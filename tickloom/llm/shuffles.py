@@ -43,9 +43,10 @@ def store_and_release(rows: DataFrame, purpose: str) -> DataFrame:
     A job with several large shuffles then needs disk for its largest step only.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return materialize(rows, purpose)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
