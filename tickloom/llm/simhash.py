@@ -106,6 +106,7 @@ def near_links(
     )
     meetings = (
         probes.join(buckets, ["segment", "value"])
+        .repartition("visitors")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .join(table, ["segment", "value", "block"])
         .select("visitors", "members")
