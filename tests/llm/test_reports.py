@@ -12,7 +12,7 @@ import pytest
 import tokenizers
 
 from tests.llm import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 from tickloom.llm import queries
 from tickloom.llm.bpe import tokenizer_path
 from tickloom.llm.quality import BASE_COLUMNS
@@ -117,9 +117,10 @@ def test_packing_wastes_less_than_one_sequence(results, docs, token_ids):
     assert placed.sequence_id.nunique() == -(-placed.length.sum() // 4096)
 
 
-def test_repeated_lines(results, docs):
-    found = columns(results[queries.without_repeated_lines], "text", "removed")
-    assert found == brute_force.without_repeated_lines(docs.text)
+def test_repeated_lines(results, docs, medium_feeds):
+    found, statement = results[queries.without_repeated_lines], sql_for(queries.without_repeated_lines)
+    assert columns(found, "text", "removed") == brute_force.without_repeated_lines(docs.text)
+    assert rows_of(found) == rows_of(run_sql(statement, medium_feeds))
 
 
 def test_exact_copies_match_their_sql(results, medium_feeds):
