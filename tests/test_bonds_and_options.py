@@ -47,6 +47,12 @@ def test_a_curve_is_straight_between_its_points_and_flat_beyond_them(spark):
     assert rates == [(1.0, 2.0, True), (4.0, 2.0, False), (5.0, 2.5, False), (30.0, 4.0, True)]
 
 
+def test_an_infinite_yield_costs_its_quote_and_not_its_day(spark):
+    quotes = [(TODAY, later(400 * number), 3.0) for number in range(1, 7)] + [(TODAY, later(400), float("inf"))]
+    (curve,) = curves.fitted_curves(frame(spark, TREASURIES, quotes)).collect()
+    assert (curve.issues, curve.rmse) == (6, pytest.approx(0, abs=1e-9))
+
+
 def test_a_bid_is_checked_against_every_better_strike_however_far(spark):
     calls = [("C", 10.0, 4.0, 5.0), ("C", 20.0, 5.0, 9.0), ("C", 2000.0, 7.0, 6.0)]
     puts = [("P", 10.0, 3.0, 4.0), ("P", 20.0, 1.0, 2.0), ("p", 30.0, 0.0, 0.1)]

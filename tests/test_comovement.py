@@ -161,7 +161,7 @@ def test_constant_short_and_identical_histories(spark):
     histories = {1: moves, 2: moves, 3: [0.01] * 60, 4: moves[:59]}
     dates = [day("2022-01-01") + timedelta(number) for number in range(60)]
     rows = [(permno, date, ret) for permno, returns in histories.items() for date, ret in zip(dates, returns)]
-    days = frame(spark, "permno bigint, date date, ret double", rows)
+    days = frame(spark, "permno bigint, date date, ret double", [*rows, (1, day("2022-06-01"), np.inf)])
     assert sorted(row[:2] for row in comovement.peers(days).collect()) == [(1, 2), (2, 1)]
     assert sorted(row[:2] for row in comovement.clusters(days).collect()) == [(1, 0), (2, 0)]
     assert {(row.factor, round(row.explained, 9)) for row in comovement.factors(days).collect()} == {(1, 1.0)}

@@ -86,7 +86,7 @@ def with_nearest_yield(bonds: DataFrame, treasuries: DataFrame, day: str) -> Dat
 def fitted_curves(treasuries: DataFrame) -> DataFrame:
     """Each day's least-squares Nelson-Siegel curve: level, slope, curvature, decay and the error left."""
     schema = "caldt date, issues bigint, level double, slope double, curvature double, decay double, rmse double"
-    points = _spread_by_day(curve_points(treasuries).drop("tdmat"))
+    points = _spread_by_day(curve_points(treasuries.where(F.abs("tdyld") < np.inf)).drop("tdmat"))
     return points.groupBy("caldt").applyInPandas(_fit_day, schema)
 
 
@@ -114,7 +114,7 @@ def _spread_by_day(points: DataFrame) -> DataFrame:
 
 def _fit_day(points: pd.DataFrame) -> pd.DataFrame:
     """For a given decay the fit is linear, so only the decay is searched: on a grid, then around each dip."""
-    if len(points) < MIN_MATURITIES_TO_FIT or not np.isfinite(points["rate"]).all():
+    if len(points) < MIN_MATURITIES_TO_FIT:
         return pd.DataFrame()
     years, issues = points["years"].to_numpy(), points["issues"].to_numpy()
     weights = np.sqrt(issues)[:, None]

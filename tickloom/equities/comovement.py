@@ -70,10 +70,10 @@ def calmest_portfolio(days: DataFrame, covariance_share: float = 0.9) -> DataFra
 
 
 def _histories(days: DataFrame) -> DataFrame:
-    """One stored row per security with enough returns, all of them finite, holding those returns."""
+    """One stored row per security with enough finite returns, holding those returns."""
     varies = F.min("ret") < F.max("ret")
     histories = (
-        days.where(F.isnotnull("ret"))
+        days.where(F.abs("ret") < np.inf)
         .groupBy(F.col("permno").alias("id"))
         .agg(
             F.collect_list(F.struct(F.unix_date("date").alias("day"), "ret")).alias("entries"),

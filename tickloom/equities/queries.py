@@ -124,8 +124,7 @@ def portfolio_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 def minimum_variance_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fully invested, long-only portfolio of today's index members that has the least risk."""
     days, spells = current_tables(spark, source_dir, STOCK_DAYS, INDEX_MEMBERSHIP)
-    finite = days.where("abs(ret) < double('inf')")
-    return comovement.calmest_portfolio(only_listed(finite, "permno", spells.where("ending IS NULL")))
+    return comovement.calmest_portfolio(only_listed(days, "permno", spells.where("ending IS NULL")))
 
 
 def survivorship_bias(spark: SparkSession, source_dir: str) -> DataFrame:
