@@ -34,7 +34,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
 
     At most ``max_examples`` labelled documents are used, those whose ids hash lowest. Null ids and null labels
     are ignored. Equal texts count once, and as toxic if any of their labels says so. Without both toxic and clean
-    words to learn from, the lexicon is empty and nothing is toxic.
+    words to learn from, the lexicon is empty and nothing is toxic. The model travels with every task, so it has at
+    most ``MAX_CANDIDATES`` terms and ``MAX_INNOCENT_WORDS`` exempt words.
     """
     chosen = (
         labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic"))
