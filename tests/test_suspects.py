@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 
-from tests.support import day, frame, write_feeds
+from tests.support import day, frame, rows_of, write_feeds
 from tickloom.quality import suspects
 from tickloom.quality.queries import suspect_prices
 

@@ -117,11 +117,9 @@ def _compare(seats: DataFrame, projected: DataFrame, length: int, seats_per_task
         own, place = np.nonzero(best > -np.inf)
         return pa.table({"id": ids[own], "neighbour": ids[partners[own, place]], "similarity": best[own, place]})
 
-    count = seats.count()
-    task = F.pmod("meeting", F.lit(count // seats_per_task + 1)).alias("task")
+    task = F.pmod("meeting", F.lit(seats.count() // seats_per_task + 1)).alias("task")
     guests = seats.groupBy(task, "id").agg(F.collect_set("meeting").alias("meetings"))
-    seated = lookup_join(guests, projected.select("id", "packed"), "id", count, seats_per_task)
-    return seated.groupBy("task").applyInArrow(hold_meetings, _MATCH_SCHEMA)
+    return guests.join(projected.drop("signs"), "id").groupBy("task").applyInArrow(hold_meetings, _MATCH_SCHEMA)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

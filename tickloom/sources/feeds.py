@@ -73,7 +73,10 @@ def is_data_root(spark: SparkSession, folder: str) -> bool:
 def stored_rows(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame | None:
     """The dataset's table if ``folder`` is a data root, where one that was never loaded is empty; otherwise None."""
     table = Table.under(spark, folder, dataset)
-    return table.read() if table.commits() or is_data_root(spark, folder) else None
+    if table.commits():
+        return table.read()
+    has_feed = Folder(spark, folder).exists(f"{dataset.feed}.parquet")
+    return None if has_feed or not is_data_root(spark, folder) else table.read()
 
 
 def current_rows(spark: SparkSession, source_dir: str, dataset: Dataset, *, null_keys: bool = False) -> DataFrame:
