@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tickloom").setLevel(options.log_level)
     if options.command is None:
         for name, query in all_queries().items():
-            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+            print(f"{name:28} {query.__doc__.splitlines()[0]}")
         return 0
     return options.command(get_session(options.master), options) or 0
 
