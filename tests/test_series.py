@@ -95,8 +95,8 @@ def test_an_unreadable_page_rejects_its_batch_for_its_own_dataset_only(spark, tm
     loads = prepare_series_loads(rows, catalog, SERIES_LATEST, str(tmp_path))
     assert [outcome.status for outcome in loads["fx.spot"].run()] == ["success", "failed", "success"]
     assert [outcome.status for outcome in loads["macro/new"].run()] == ["success", "success"]
-    assert rows_of(loads["fx.spot"].table.read()) == [("007", january(1), 2.0, "A rate", "fx")]
-    assert rows_of(loads["macro/new"].table.read()) == [("7", january(1), 4.0, "Output", "gdp")]
+    assert rows_of(loads["fx.spot"].table.read()) == [("007", january(1), 2.0, "A rate", "fx", 2022)]
+    assert rows_of(loads["macro/new"].table.read()) == [("7", january(1), 4.0, "Output", "gdp", 2022)]
 
 
 def test_an_open_vintage_is_closed_by_its_revision(spark, tmp_path):

@@ -147,6 +147,7 @@ SERIES_LATEST = Dataset(
     selector={"kind": "latest"},
     schema=columns("series_code string, date date, value double, series_name string, category string"),
     key=("series_code", "date"),
+    split_by=YEAR,
 )
 
 SERIES_VINTAGES = Dataset(
@@ -158,6 +159,7 @@ SERIES_VINTAGES = Dataset(
         realtime_start date, realtime_end date"""
     ),
     key=("series_code", "date", "realtime_start"),
+    split_by=YEAR,
 )
 
 SERIES_DATASETS = (SERIES_LATEST, SERIES_VINTAGES)

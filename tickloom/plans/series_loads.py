@@ -48,12 +48,12 @@ def prepare_series_loads(
     described = F.when(unreadable, F.format_string("unreadable %s in response %d", PROBLEM, "seq"))
     wanted = (F.col("has_value") & in_range("date", start, end)).alias("wanted")
     kept = ["dataset", *declared.columns, *OBSERVATION_ORDER, wanted, described.alias(PROBLEM)]
-    rows = materialize(parsed.select(*kept), "observations", split_by=["batch"])
+    rows = materialize(parsed.select(*kept, F.hash("dataset").alias("shelf")), "observations", ["batch", "shelf"])
     checks = check_batches(rows, declared, F.col("wanted") | unreadable, per=["dataset"])
     return {
         dataset: Load(
             series_table(rows.sparkSession, data_root, declared, dataset),
-            rows.where((F.col("dataset") == dataset) & F.col("wanted")),
+            rows.where((F.col("shelf") == F.hash(F.lit(dataset))) & (F.col("dataset") == dataset) & F.col("wanted")),
             [check for check in checks if check.dataset == dataset],
             OBSERVATION_ORDER,
         )

@@ -32,6 +32,6 @@ def stack_series(spark: SparkSession, data_root: str, declared: Dataset) -> Data
     """The rows of all those tables as one long table, each with the name of its ``dataset``."""
     stacked = empty_frame(spark, declared.schema).select(F.lit("").alias("dataset"), "*")
     for dataset in stored_datasets(spark, data_root, declared):
-        rows = series_table(spark, data_root, declared, dataset).read()
+        rows = series_table(spark, data_root, declared, dataset).read().select(*declared.columns)
         stacked = stacked.unionByName(rows.withColumn("dataset", F.lit(dataset)))
     return stacked
