@@ -120,25 +120,47 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated window. Sorting the windows puts equal ones side by side."""
+    """How many words lie in a repeated window. Only the windows whose hash occurs twice are spelled out."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + word) for word in range(REPEAT_WINDOW)))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", *(F.get(words, start + word) for word in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_let(ordered, repeated_starts), words_covered))
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 32).bitwiseOR(at))
+        suspects = _with_twins(placed, lambda value: F.shiftright(value, 32))
+        starts = F.transform(suspects, lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+        repeated = _with_twins(F.transform(starts, spelled), lambda window: window["text"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(F.sort_array(repeated["start"]), words_covered))
+
+    return F.when(F.size(words) > REPEAT_WINDOW, _let(_window_hashes(words, REPEAT_WINDOW), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every window of ``width`` words, made from those of two windows of half the width."""
+    if width == 1:
+        return words
+    step = width // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.size(halves) - step
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, 1 + step, count), lambda a, b: F.xxhash64(a, b))
+
+    return _let(_window_hashes(words, width - step), paired)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort, occurs more than once."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    last_start = F.size(words) - REPEAT_WINDOW
-    return F.when(last_start > 0, _let(F.transform(F.sequence(F.lit(0), last_start), window), count)).otherwise(0)
+    return _let(F.sort_array(items), keep)
