@@ -88,8 +88,11 @@ def run_sql(statement: str, source_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any order; floats may differ by rounding."""
 
+    def named(kind: pa.DataType) -> str:
+        return f"list of {named(kind.value_type)}" if pa.types.is_list(kind) else str(kind).partition("[")[0]
+
     def layout(table: pa.Table) -> list[tuple[str, str]]:
-        return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
+        return [(column.name, named(column.type)) for column in table.schema]
 
     def close(one: object, other: object) -> bool:
         if isinstance(one, float) and isinstance(other, float):
