@@ -22,10 +22,12 @@ from tickloom.session import materialize
 
 _DETAILS = ("lang", "source", "n_chars")
 _COLUMNS = ("doc_id", "text", *_DETAILS)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learned from the folder's labels rejects."""
+    _use_small_batches(spark)
     return drop_toxic(docs.select(*_COLUMNS), toxicity_model(spark, sf_dir))
 
 
@@ -36,11 +38,13 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    _use_small_batches(spark)
     return drop_near_copies(docs, carry=_DETAILS).select(*_COLUMNS)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the strings of 100 or more bytes that came earlier in the corpus."""
+    _use_small_batches(spark)
     docs = docs.select(*_COLUMNS, F.isnotnull("text").alias("has_text"))
     cut = remove_repeated_strings(docs, whole_characters=True, carry=[*_DETAILS, "has_text"])
     return _edited(cut, F.when(F.col("has_text"), F.col("kept").cast("string")))
@@ -48,6 +52,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its token ids and its place in a sequence (see ``packing.assemble``)."""
+    _use_small_batches(spark)
     return pack(training_pieces(docs))
 
 
@@ -68,6 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send text to Python 4 MB at a time, unless the session says otherwise.
+
+    A batch is held several times over outside the heap, and the workers keep their memory from stage to stage.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * 2**20)
+
+
 def _edited(rows: DataFrame, text: Column) -> DataFrame:
     """The documents with their new text and length, less those of which the ``removed`` runs left no word."""
     changed = F.size("removed") > 0
