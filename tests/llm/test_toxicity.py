@@ -59,6 +59,15 @@ def test_misspelled_abuse_is_caught_but_quotations_and_look_alikes_are_not(spark
     assert all(0 < score < 1 for score in found)
 
 
+@pytest.mark.parametrize("stray", ["", 'A 27" screen. ', '"An unclosed quotation. '], ids=["none", "inch", "unclosed"])
+def test_a_stray_mark_does_not_turn_later_quotations_inside_out(spark, stray):
+    styles = ['"{}"', "“{}”", "„{}“", "»{}!«", "«{}»", "« {} »", '"¡{}!"']
+    quoted = [f"{stray}It read {style.format('you idiot')}, no less." for style in styles]
+    between = [f"{stray}{style.format('Fine')}, you idiot, is not {style.format('good')}." for style in styles]
+    found = scores(spark, BY_HAND, quoted + between)
+    assert [score >= THRESHOLD for score in found] == [False] * len(quoted) + [True] * len(between)
+
+
 def test_dropping_keeps_all_columns_and_judges_each_row_alone(spark):
     docs = documents(spark, [(1, "fine"), (1, "fine"), (1, "you idiot"), (None, "idiot!"), (None, None)])
     kept = drop_toxic(docs, BY_HAND)

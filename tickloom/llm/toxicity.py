@@ -34,14 +34,19 @@ _REPORTING = frozenset(
     "dijo llamó escribió citó palabra término insulto".split()
 )
 _SECOND_PERSON = frozenset("you your yourself dich dir dein bist tu toi vous tú eres usted".split())
-_QUOTES = frozenset('"“”„«»')
-_TOKEN = regex.compile(rf"[\p{{L}}\p{{M}}\p{{N}}]+|[{''.join(sorted(_QUOTES))}]")
+
+_OPENS, _CLOSES = _QUOTES = "“", "”"
+# Most marks open in one language and close in another, so the side on which a mark touches a word decides.
+_QUOTATION_MARK = regex.compile(
+    r"""(?P<opens> „ | « (?<![\w.,!?].) | ["“»] (?<!\w.) (?=[\w¿¡]) ) | ["“”«»]""", regex.VERBOSE
+)
+_TOKEN = regex.compile(rf"[\p{{L}}\p{{M}}\p{{N}}]+|[{_OPENS}{_CLOSES}]")
 _MAX_REMEMBERED_WORDS = 500_000
 
 
 def tokens_of(text: str) -> list[str]:
-    """The lower-cased words and the quotation marks of a text."""
-    return _TOKEN.findall(text.lower())
+    """The lower-cased words of a text and its quotation marks, each as the English opening or closing one."""
+    return _TOKEN.findall(_QUOTATION_MARK.sub(lambda mark: _OPENS if mark["opens"] else _CLOSES, text.lower()))
 
 
 @dataclass(frozen=True)
@@ -113,8 +118,9 @@ class _Scanner:
 def _context_score(tokens: list[str], at: int, quotes: list[int]) -> float:
     """Little for a term that is quoted or reported, and more than usual for one that is aimed at the reader."""
     marks_before = bisect_left(quotes, at)
-    if marks_before % 2 and marks_before < len(quotes):
-        if max(at - quotes[marks_before - 1], quotes[marks_before] - at) <= QUOTATION_WORDS:
+    if 0 < marks_before < len(quotes):
+        left, right = quotes[marks_before - 1], quotes[marks_before]
+        if (tokens[left], tokens[right]) == _QUOTES and max(at - left, right - at) <= QUOTATION_WORDS:
             return MENTIONED
     # A reporting word that introduced a finished quotation says nothing about what follows it.
     first = max(at - CONTEXT_WORDS, quotes[marks_before - 1] if marks_before else 0)
