@@ -17,6 +17,7 @@ VOLATILITY_RANGE = (0.01, 5.0)
 MIN_TIME_VALUE = 0.001
 
 _HALVINGS = 48
+_SETTLED_STEP = 1e-13
 
 # Hart's rational approximation of the normal tail, as given by West (2005); highest power first.
 _TAIL_NUMERATOR = (
@@ -57,6 +58,34 @@ def bisect(rising: Callable[[np.ndarray], np.ndarray], target: np.ndarray, low:
     return below + step / 2
 
 
+def bracketed_newton(
+    miss_and_slope: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    guesses: np.ndarray,
+    low: float,
+    high: float,
+) -> np.ndarray:
+    """For each guess that isn't NaN, the root between ``low`` and ``high`` of a rising function.
+
+    The function is given the points and the positions of the elements that haven't settled yet. A Newton step that
+    would leave the bracket, or is over half as long as the step before last, gives way to halving the bracket.
+    """
+    roots = guesses.copy()
+    rows = np.flatnonzero(~np.isnan(roots))
+    below, above = np.full(len(rows), low), np.full(len(rows), high)
+    last = before_last = above - below
+    while len(rows):
+        points = roots[rows]
+        miss, slope = miss_and_slope(points, rows)
+        below, above = np.where(miss < 0, points, below), np.where(miss < 0, above, points)
+        newton = points - miss / slope
+        trusted = (below <= newton) & (newton <= above) & (2 * np.abs(newton - points) <= before_last)
+        roots[rows] = np.where(trusted, newton, (below + above) / 2)
+        step = np.abs(roots[rows] - points)
+        moving = step > _SETTLED_STEP
+        rows, below, above, last, before_last = (values[moving] for values in (rows, below, above, step, last))
+    return roots
+
+
 @F.pandas_udf(T.DoubleType())
 def bond_yield(clean_price: pd.Series, coupon: pd.Series, years: pd.Series) -> pd.Series:
     """Yield in percent of a bond with half-yearly coupons; null if none in ``YIELD_RANGE`` gives its price."""
@@ -88,11 +117,18 @@ def implied_volatility(
     with np.errstate(all="ignore"):
         moneyness, root_time = np.log(forwards / strikes), np.sqrt(years.to_numpy())
 
-        def value(volatility: np.ndarray | float) -> np.ndarray:
-            spread = volatility * root_time
-            upper = moneyness / spread + spread / 2
-            return sign * (forwards * normal_cdf(sign * upper) - strikes * normal_cdf(sign * (upper - spread)))
-
-        solvable = (value(low) + MIN_TIME_VALUE < target) & (target < value(high))
-        solved = bisect(value, target, low, high)
-    return pd.Series(solved).where(solvable)
+        def value_and_vega(volatility: np.ndarray | float, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            side, spread = sign[rows], volatility * root_time[rows]
+            upper = moneyness[rows] / spread + spread / 2
+            value = forwards[rows] * normal_cdf(side * upper) - strikes[rows] * normal_cdf(side * (upper - spread))
+            return side * value, forwards[rows] * root_time[rows] * np.exp(-upper * upper / 2) / np.sqrt(2 * np.pi)
+
+        def miss_and_vega(volatility: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            value, vega = value_and_vega(volatility, rows)
+            return value - target[rows], vega
+
+        cheapest, dearest = (value_and_vega(bound, slice(None))[0] for bound in VOLATILITY_RANGE)
+        solvable = (cheapest + MIN_TIME_VALUE < target) & (target < dearest)
+        # From the price's point of inflection, Newton steps never overshoot (Manaster and Koehler, 1982).
+        inflection = np.clip(np.sqrt(2 * np.abs(moneyness)) / root_time, low, high)
+        return pd.Series(bracketed_newton(miss_and_vega, np.where(solvable, inflection, np.nan), low, high))
