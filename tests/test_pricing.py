@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support import current_frame, day, frame, rows_of, to_pandas
 from tickloom.bonds import curves
 from tickloom.bonds.queries import bootstrap_zero_curve, fit_treasury_curve
 from tickloom.datasets import OPTION_QUOTES, TREASURY_DAYS
-from tickloom.functions.pricing import bond_yield, normal_cdf
+from tickloom.functions.pricing import bond_yield, bracketed_newton, implied_volatility, normal_cdf
 from tickloom.options.queries import solve_implied_volatility
 from tickloom.options.volatility import smiles
 
@@ -56,6 +59,31 @@ def test_bond_yields_come_back_from_their_prices(spark):
         assert solved == (pytest.approx(wanted, abs=1e-9) if -10 <= wanted <= 100 else None)
 
 
+@pytest.mark.parametrize(("slope_error", "most_calls"), [(1.0, 12), (1e-3, 100), (-1.0, 100), (np.nan, 100)])
+def test_newton_steps_are_quick_and_survive_a_useless_slope(slope_error, most_calls):
+    cubes, calls = np.array([0.2, 8.0, 1.0, 124.0]), []
+
+    def miss_and_slope(points, rows):
+        calls.append(rows)
+        return points**3 - cubes[rows], 3 * points**2 * slope_error
+
+    roots = bracketed_newton(miss_and_slope, np.array([1.0, 1.0, np.nan, 5.0]), 0.01, 5.0)
+    np.testing.assert_allclose(roots, np.cbrt([0.2, 8.0, np.nan, 124.0]), atol=1e-11, rtol=0)
+    assert len(calls) <= most_calls
+
+
+def test_volatilities_come_back_from_their_prices_over_the_whole_range():
+    cases = []
+    for flag, strike, days, volatility in product("CP", (5, 80, 100, 130, 900), (1, 30, 1500), (0.011, 0.3, 2, 4.9)):
+        expiry = TODAY + timedelta(days)
+        quote = SimpleNamespace(cp_flag=flag, forward=100, strike_price=strike, date=TODAY, exdate=expiry)
+        price = black(quote, volatility)
+        wanted = volatility if price > black(quote, 0.01) + 0.001 else np.nan
+        cases.append((wanted, price, 100.0, float(strike), days / 365, flag == "C"))
+    wanted, *arguments = map(pd.Series, zip(*cases))
+    np.testing.assert_allclose(implied_volatility.func(*arguments), wanted, rtol=1e-8)
+
+
 def test_solved_volatilities_reprice_their_options(spark, rough_feeds):
     quotes = current_frame(rough_feeds, OPTION_QUOTES)
     quotes = quotes.query("cp_flag in ['C', 'P'] and exdate > date and strike_price > 0 and 0 < best_bid <= best_offer")
@@ -116,10 +144,16 @@ def test_the_bootstrap_recovers_the_curve_that_priced_the_bonds(spark):
         times, flows = cash_flows(coupon, term / 365.25)
         price = flows @ np.exp(np.interp(times, knots, log_discounts))
         rows.append((TODAY, TODAY + timedelta(int(term)), None, None, (1 - 2 * times[-1]) * coupon / 2, price))
+    rows += [(TODAY, TODAY + timedelta(term), None, None, 0.0, math.inf) for term in (200, 12000)]
     schema = "kycrspid int, caldt date, tdmat date, tdyld double, tdprc double, tdaccint double, tdnomprc double"
     quotes = frame(spark, schema, [(issue, *row) for issue, row in enumerate(rows)])
-    _, _, years, issues, discounts, zeros, rates = zip(*rows_of(curves.zero_curves(quotes)))
+    unpriced, *priced, beyond = rows_of(curves.zero_curves(quotes))
+    short_rate = 200 * np.expm1(forwards[0] / 2)
+    assert unpriced[3:] == pytest.approx((0, np.exp(-forwards[0] * 9 / 365.25), short_rate, short_rate, 1))
+    assert beyond[3:] == (0, None, None, None, 1)
+    _, _, years, issues, discounts, zeros, rates, rejected = zip(*priced)
     assert issues == (1, 1, 1, 1, 2, 1)
+    assert rejected == (0, 1, 0, 0, 0, 0)
     np.testing.assert_allclose(discounts, np.exp(log_discounts[1:]))
     np.testing.assert_allclose((1 + np.array(zeros) / 200) ** (-2 * np.array(years)), discounts)
     np.testing.assert_allclose(rates, 200 * np.expm1(forwards / 2))
@@ -132,9 +166,13 @@ def test_every_sound_quote_is_on_the_zero_curve(spark, medium_feeds):
 
 
 def test_damaged_quotes_neither_bend_the_zero_curve_nor_displace_sound_ones(spark, rough_feeds, medium_feeds):
-    quotes = current_frame(rough_feeds, TREASURY_DAYS).query("tdmat > caldt and tdyld > 0")
+    quotes_ahead = current_frame(rough_feeds, TREASURY_DAYS).query("tdmat > caldt")
+    quotes = quotes_ahead.query("tdyld > 0")
     undamaged = quotes.merge(current_frame(medium_feeds, TREASURY_DAYS))
-    zeros = to_pandas(bootstrap_zero_curve(spark, rough_feeds)).set_index(["caldt", "tdmat"]).zero_rate
+    curve = to_pandas(bootstrap_zero_curve(spark, rough_feeds)).set_index(["caldt", "tdmat"])
+    assert curve.rejected.any()
+    assert (curve.issues + curve.rejected).to_dict() == quotes_ahead.groupby(["caldt", "tdmat"]).size().to_dict()
+    zeros = curve.query("issues > 0").zero_rate
     gaps = (zeros - quotes.groupby(["caldt", "tdmat"]).tdyld.mean()).abs()
     assert set(zip(undamaged.caldt, undamaged.tdmat)) <= set(zeros.index)
     assert gaps.median() < 0.05

@@ -95,15 +95,23 @@ def zero_curves(treasuries: DataFrame) -> DataFrame:
 
     Rates are in percent, compounded half-yearly like the quoted yields. The forward rate is that from the
     previous maturity, and is taken as constant in between. Issues that mature together count as one portfolio.
+
+    Every quoted maturity that lies ahead has a row. ``issues`` counts the quotes that shaped it and ``rejected``
+    the others: those without a usable price, that contradict their own yield, or that cost less than their earlier
+    coupons are worth. A maturity with no sound quote is read off the curve, or has null rates beyond its end.
     """
     portfolios = (
-        _sound_quotes(treasuries)
+        _judged_quotes(treasuries)
         .groupBy("caldt", "tdmat")
-        .agg(F.count("*").alias("issues"), F.avg("price").alias("price"), F.avg("payment").alias("payment"))
+        .agg(
+            F.count_if("sound").alias("issues"),
+            F.count("*").alias("quotes"),
+            *(F.avg(F.when(F.col("sound"), F.col(name))).alias(name) for name in ("price", "payment")),
+        )
         .withColumn("years", years_between("caldt", "tdmat"))
     )
     schema = """caldt date, tdmat date, years double, issues bigint, discount_factor double, zero_rate double,
-        forward_rate double"""
+        forward_rate double, rejected bigint"""
     return _spread_by_day(portfolios).groupBy("caldt").applyInPandas(_bootstrap_day, schema)
 
 
@@ -138,8 +146,8 @@ def _fit_day(points: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(points["caldt"].iloc[0], issues.sum(), *solutions[best], fine[best], rmse)])
 
 
-def _sound_quotes(treasuries: DataFrame) -> DataFrame:
-    """Quotes with their full ``price`` and half-yearly ``payment``, less those that contradict their own yield.
+def _judged_quotes(treasuries: DataFrame) -> DataFrame:
+    """Quotes with their full ``price`` and half-yearly ``payment``, ``sound`` if those agree with their own yield.
 
     The feed doesn't state coupons. Each quote implies one, through its yield or else its accrued interest, and
     an issue's is the median of those. A wrong price must not pass, as it would bend the whole curve beyond it.
@@ -152,19 +160,36 @@ def _sound_quotes(treasuries: DataFrame) -> DataFrame:
     principal = PAR * F.exp(-rate * 2 * years)
     implied = F.coalesce(F.try_divide(price - principal, annuity), F.try_divide("tdaccint", 1 - first))
     yield_gap = 100 * F.abs(F.try_divide(payment * annuity + principal - price, price * years))
+    priced = F.coalesce((price > 0) & (price < np.inf), F.lit(False))
+    sound = priced & payment.isNotNull() & (F.coalesce(yield_gap, F.lit(0)) <= _GREATEST_YIELD_GAP)
     return (
         treasuries.withColumn("price", F.expr("if(tdnomprc > 0, tdnomprc, tdprc + tdaccint)"))
-        .where((F.col("tdmat") > F.col("caldt")) & (price > 0))
-        .withColumn("payment", F.median(implied).over(Window.partitionBy("kycrspid")))
-        .where(payment.isNotNull() & (F.coalesce(yield_gap, F.lit(0)) <= _GREATEST_YIELD_GAP))
-        .select("caldt", "tdmat", "price", F.greatest(payment, F.lit(0.0)).alias("payment"))
+        .where(F.col("tdmat") > F.col("caldt"))
+        .withColumn("payment", F.median(F.when(priced, implied)).over(Window.partitionBy("kycrspid")))
+        .select("caldt", "tdmat", "price", F.greatest(payment, F.lit(0.0)).alias("payment"), sound.alias("sound"))
     )
 
 
 def _bootstrap_day(portfolios: pd.DataFrame) -> pd.DataFrame:
+    """The curve that a day's sound portfolios give, read off at all of its maturities."""
+    knots, log_discounts = _bootstrap(portfolios[portfolios["issues"] > 0].sort_values("years"))
+    years = portfolios["years"].to_numpy()
+    log_discount = np.interp(years, knots, log_discounts, right=np.nan)
+    forward = np.append(-np.diff(log_discounts) / np.diff(knots), np.nan)[np.searchsorted(knots, years) - 1]
+    issues = portfolios["issues"].where(np.isin(years, knots), 0)
+    return portfolios[["caldt", "tdmat", "years"]].assign(
+        issues=issues,
+        discount_factor=np.exp(log_discount),
+        zero_rate=200 * np.expm1(-log_discount / years / 2),
+        forward_rate=200 * np.expm1(forward / 2),
+        rejected=portfolios["quotes"] - issues,
+    )
+
+
+def _bootstrap(portfolios: pd.DataFrame) -> tuple[list[float], list[float]]:
     """Extend the curve to each maturity in turn by the one forward rate that gives that portfolio's price."""
-    knots, log_discounts, rows = [0.0], [0.0], []
-    for bond in portfolios.sort_values("years").itertuples():
+    knots, log_discounts = [0.0], [0.0]
+    for bond in portfolios.itertuples():
         times = bond.years - 0.5 * np.arange(np.ceil(2 * bond.years))
         flows = np.full(len(times), bond.payment)
         flows[0] += PAR
@@ -173,12 +198,9 @@ def _bootstrap_day(portfolios: pd.DataFrame) -> pd.DataFrame:
         if not 0 < unexplained < np.inf:
             continue
         forward = _flat_rate(flows[~known], times[~known] - knots[-1], unexplained / np.exp(log_discounts[-1]))
-        log_discount = log_discounts[-1] - forward * (bond.years - knots[-1])
+        log_discounts.append(log_discounts[-1] - forward * (bond.years - knots[-1]))
         knots.append(bond.years)
-        log_discounts.append(log_discount)
-        zero_rate, forward_rate = 200 * np.expm1(np.array([-log_discount / bond.years, forward]) / 2)
-        rows.append((bond.caldt, bond.tdmat, bond.years, bond.issues, np.exp(log_discount), zero_rate, forward_rate))
-    return pd.DataFrame(rows)
+    return knots, log_discounts
 
 
 def _flat_rate(flows: np.ndarray, delays: np.ndarray, value: float) -> float:
