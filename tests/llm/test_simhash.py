@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from functools import reduce
 from operator import xor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, prose
@@ -49,5 +51,14 @@ def test_one_document_of_each_group_stays(spark):
     text = prose(1, 300)
     rows = [(3, text), (3, text), (4, text.replace(" ", "\n")), (None, text), (5, None), (6, ""), (7, prose(2, 300))]
     kept = by_id(simhash.drop_near_copies(documents(spark, rows), carry=["fingerprint"]))
-    assert [(row["doc_id"], row["text"]) for row in kept] == [rows[0], rows[4], rows[6], rows[3]]
+    assert [(row["doc_id"], row["text"]) for row in kept] == [rows[0], rows[4], rows[6]]
     assert {row["fingerprint"] for row in kept} == {"in the way"}
+
+
+def test_texts_under_a_shared_or_null_id_are_judged_alone_and_spread_over_tasks(spark, plain_shuffles):
+    originals = [(1, prose(0, 40)), (2, prose(1, 40)), *((None, prose(seed, 40)) for seed in range(2, 200))]
+    copies = [(2, prose(0, 40)), (None, prose(1, 40)), originals[-1]]
+    kept = simhash.drop_near_copies(documents(spark, originals + copies))
+    rows = kept.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in rows) == Counter(originals)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4

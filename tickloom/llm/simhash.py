@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import offsets_of, prefix_sums, ranges, sliced_udf
-from tickloom.llm.columns import documents_of, or_empty
+from tickloom.llm.columns import corpus_order, documents_of, or_empty
 from tickloom.llm.shuffles import salted_join
 from tickloom.operators.components import connected_components
 from tickloom.session import materialize
@@ -48,30 +48,22 @@ def find_near_copies(
     form one group. Repeated rows each get their result. Rows with a null id link like any other, and a group that
     has no other rows has a null ``component_id``.
     """
-    prints = documents_of(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, "distinct-fingerprints")
-
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("count"))
-    named = salted_join(rooted, materialize(groups, "groups"), ["root"], ["fingerprint"])
-    named = materialize(named.select("fingerprint", "component_id", F.col("copies").alias("count")), "components")
-    return salted_join(prints, named, ["fingerprint"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
+    return _groups(docs, F.col("doc_id"), shingle_words, max_distance).toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """``doc_id``, the ``carry`` columns and ``text`` of the document with the smallest id in each group.
+    """``doc_id``, the ``carry`` columns and ``text`` of exactly one row of each group, that with the smallest id.
 
-    Documents go by id: rows with a null id stay, and all rows of an id go if one of them does. Of rows with the
-    same id and text, one stays.
+    Null ids come last, and a repeated row stays once. Different texts under one id are each judged on their own,
+    and ordered by their hash. That hash is part of the join key, so a null or much-used id crowds no task.
     """
-    copies = find_near_copies(docs, shingle_words, max_distance).where("doc_id <> component_id").select("doc_id")
-    kept = documents_of(docs, carry).join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).select("carried.*", "text")
+    order = corpus_order()
+    rank = F.struct(*(column.alias(name) for name, column in order.items()))
+    copies = _groups(docs, rank, shingle_words, max_distance).where("rank <> least").select("rank.*")
+    kept = documents_of(docs, carry).withColumns(order).join(copies, list(order), "left_anti")
+    return kept.dropDuplicates(list(order)).select("carried.*", "text")
 
 
 def near_links(
@@ -114,6 +106,21 @@ def near_links(
     return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "one long, other long")
 
 
+def _groups(docs: DataFrame, rank: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row: its ``rank``, its ``fingerprint`` and the ``least`` rank that links lead to."""
+    prints = documents_of(docs).select(rank.alias("rank"), fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = materialize(prints, "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct-fingerprints")
+
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = rooted.groupBy("root").agg(F.min("rank").alias("least"), F.count("*").alias("count"))
+    named = salted_join(rooted, materialize(groups, "groups"), ["root"], ["fingerprint"])
+    named = materialize(named.select("fingerprint", "least", F.col("copies").alias("count")), "components")
+    return salted_join(prints, named, ["fingerprint"], ["rank"]).select("rank", "fingerprint", "least")
+
+
 def _segments(count: int, max_distance: int) -> list[tuple[range, int]]:
     """The bits and the radius of each segment. To exceed every radius takes ``max_distance + 1`` differing bits."""
     radius, larger = divmod(max_distance, count)
