@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import nan_to_null, quoted
+from tickloom.session import materialize
 
 # 2**14 registers put a distinct count within about 0.8% (one standard error) in 8 KiB.
 _SKETCH_BITS = 14
@@ -114,6 +115,6 @@ def first_distinct(rows: DataFrame, order_by: Sequence[str], count: int) -> Data
     repeats crowd them out is the whole table deduplicated.
     """
     order = [F.asc_nulls_last(name) for name in order_by]
-    leading = rows.orderBy(*order).limit(count * _ROWS_TRIED_PER_SAMPLE_ROW).distinct()
+    leading = materialize(rows.orderBy(*order).limit(count * _ROWS_TRIED_PER_SAMPLE_ROW).distinct(), "leading_rows")
     candidates = leading if leading.count() >= count else rows.distinct()
     return candidates.orderBy(*order).limit(count)
