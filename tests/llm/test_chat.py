@@ -74,6 +74,14 @@ def test_a_very_long_conversation_is_cut_into_bounded_rows(spark, byte_tokenizer
     assert [turn.text for part in parts for turn in part.turns] == [text for *_, text in rows]
 
 
+def test_the_conversations_of_several_rows_are_known_beforehand(spark, byte_tokenizer):
+    numbers = {1: [0, 1, 2, 3], 2: [3, 4], 3: [0] * 5, 4: [None], 5: [0, None], None: [0, 9]}
+    turns = turns_of(spark, [(conv_id, turn, "user", "hi") for conv_id, listed in numbers.items() for turn in listed])
+    rows = chat.format_conversations(turns, byte_tokenizer, turns_per_row=4).groupBy("conv_id").count().collect()
+    divided = {conv_id for (conv_id,) in chat.divided_conversations(turns, turns_per_row=4).collect()}
+    assert divided == {conv_id for conv_id, count in rows if count > 1} == {2, 3, 5, None}
+
+
 def test_no_turns_give_no_conversations(spark, byte_tokenizer):
     assert chat.read_back(chat.format_conversations(turns_of(spark, []), byte_tokenizer), byte_tokenizer).isEmpty()
 

@@ -59,11 +59,8 @@ def format_conversations(
     """
     if not tokenizer.lossless:
         raise ValueError("conversations need a tokenizer that gives their texts back unchanged")
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    block = F.call_function("div", turn, F.lit(turns_per_row))
-    columns = {"block": block, "turn": turn, "role": valid_text("role"), "text": valid_text("text")}
     return (
-        turns.select(F.col("conv_id").cast("long"), *(column.alias(name) for name, column in columns.items()))
+        _in_blocks(turns, turns_per_row)
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
         .drop("turn")
@@ -71,6 +68,13 @@ def format_conversations(
     )
 
 
+def divided_conversations(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+    """The ``conv_id`` of each conversation that is formatted as several rows. No text is read to find them."""
+    sizes = _in_blocks(turns, turns_per_row).groupBy("conv_id")
+    divided = (F.min("block") < F.max("block")) | (F.count("*") > turns_per_row)
+    return sizes.agg(divided.alias("divided")).where("divided").select("conv_id")
+
+
 def read_back(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace the ids and masks by the ``turns`` that they hold, to check what a model would see and learn.
 
@@ -80,6 +84,13 @@ def read_back(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return formatted.select("conv_id", "block", "part", turns.alias("turns"))
 
 
+def _in_blocks(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    block = F.call_function("div", turn, F.lit(turns_per_row))
+    columns = {"block": block, "turn": turn, "role": valid_text("role"), "text": valid_text("text")}
+    return turns.select(F.col("conv_id").cast("long"), *(column.alias(name) for name, column in columns.items()))
+
+
 def _format(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, learn_to_stop: bool, limit: int
 ) -> Iterator[pa.RecordBatch]:
