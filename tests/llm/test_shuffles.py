@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tickloom.llm.shuffles import salted_join, store_and_release
+from tickloom.llm.shuffles import ending_stalled_workers, salted_join, store_and_release
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, plain_shuffles):
@@ -23,3 +26,14 @@ def test_storing_a_step_leaves_the_settings_as_they_were(spark):
     stored = store_and_release(spark.range(4).groupBy(F.expr("id % 2 AS odd")).count(), "test")
     assert rows_of(stored) == [(0, 2), (1, 2)]
     assert spark.conf.get(setting) == before
+
+
+def test_a_stalled_worker_fails_its_task_instead_of_holding_up_the_job(spark):
+    def stall(batches):
+        time.sleep(100)
+        yield from batches
+
+    before = spark.conf.getAll
+    with pytest.raises(Exception, match="Python worker"), ending_stalled_workers(spark, 2):
+        spark.range(1, numPartitions=1).mapInArrow(stall, "id long").collect()
+    assert spark.conf.getAll == before

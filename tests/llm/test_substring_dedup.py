@@ -6,13 +6,14 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import without_repeated_strings
 from tests.llm.support import by_id, documents, prose
-from tickloom.llm import bwt, substring_dedup
+from tickloom.llm import anchors, bwt, substring_dedup
 from tickloom.llm.substring_dedup import remove_repeated_strings
 
 
@@ -64,6 +65,37 @@ def test_crowded_homes_are_divided_and_still_exact(spark, monkeypatch):
     assert max(largest_shards) < 2 * 4000
 
 
+def test_anchors_that_occur_once_never_become_rows(spark, monkeypatch):
+    routed, routes = [], anchors._routes
+
+    def watched(stretches, *arguments):
+        routed.extend(count for _, count in stretches.groupBy("anchor").count().collect())
+        return routes(stretches, *arguments)
+
+    monkeypatch.setattr(anchors, "_routes", watched)
+    assert_equals_brute_force(spark, [prose(n % 40, 300) for n in range(41)], 100)
+    assert min(routed) == 2
+
+
+def test_a_very_common_anchor_is_spread_over_all_buckets_and_loses_no_stretch():
+    stretches = np.zeros(9000, anchors._STRETCH)
+    stretches["source"] = np.arange(9000)
+    stretches["anchor"][:1000] = np.random.default_rng(5).integers(-(2**63), 2**63, 900)[np.arange(1000) % 900]
+    parcels = pa.Table.from_batches([anchors._parcels(part, 16) for part in np.split(stretches, [500, 5000])])
+    found = [anchors._repeated_stretches(parcels.filter(parcels["bucket"].to_numpy() == n)) for n in range(16)]
+    assert sorted(pa.concat_tables(found)["source"].to_pylist()) == [*range(100), *range(900, 9000)]
+    assert max(map(len, found)) < 9000 / 16
+
+
+@pytest.mark.parametrize("size", [2**21 - 1, 2**21])
+def test_suffixes_are_sorted_with_and_without_room_for_their_positions(size):
+    text = np.random.default_rng(6).integers(254, 256, size, np.uint8)
+    suffixes = bwt.suffix_array(text, 48)
+    prefixes = np.ndarray(size, "S48", np.resize(text, size + 47), strides=(1,))[suffixes]
+    assert (np.bincount(suffixes, minlength=size) == 1).all()
+    assert (prefixes[:-1] <= prefixes[1:]).all()
+
+
 def test_odd_ids_and_whole_characters(spark):
     rows = [(1, "éabcdefghé"), (1, "éabcdefghé"), (None, "©abcdefghè."), (2, "0123456789+"), (2, "0123456789-")]
     found = by_id(remove_repeated_strings(documents(spark, rows), 8, whole_characters=True, carry=["bytes"]))

@@ -3,6 +3,7 @@
 A *window* is the string of that length at some position. Its *anchor* is a long substring that is chosen by the
 window's content alone (a mod-minimizer; Groot Koerkamp and Pibiri, 2024), so equal windows have equal anchors, and
 neighbouring windows mostly share theirs. A window whose anchor occurs once can't be repeated and is left out.
+Most anchors are of that kind, so they are shuffled as packed *parcels*, and only repeated ones ever become rows.
 
 Each repeated anchor is sent to a *home*, named after one of the regions of text that hold it. The anchors of a
 copied passage get the same home, so the passage travels in one piece rather than once per anchor. Hashes only
@@ -11,7 +12,7 @@ route: a collision costs some work and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ MIN_WINDOW = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SCAN_BYTES = 2**18
+_TEXT_PER_TASK = 32 * 2**20
+_BUCKETS_PER_TASK = 16
+_STRETCHES_PER_SORT = 2**19
+_STRETCH = np.dtype([("anchor", "<i8"), ("source", "<i8"), ("offset", "<i4"), ("windows", "<i4")])
 
 
 def widest_slack(length: int) -> int:
@@ -39,33 +44,89 @@ def shard_candidates(sources: DataFrame, length: int, slack: int, shard_bytes: i
     A source, like a fragment of the result, is the ``bytes`` from ``start`` of the document ``order_id``,
     ``order_tie``. Anchors have ``length - slack + 1`` bytes. Fragments also have a ``home`` and a ``part``. A home
     that is too large for one shard is ``divided`` into parts, and its equal windows may then be in different ones.
+    The fragments of one part follow each other in one partition.
     """
     # Even as a fragment each, the distinct windows of one region fill at most half a shard.
     region = max(1, shard_bytes // (2 * length))
     sources = sources.withColumn("source", F.xxhash64("order_id", "order_tie", "start"))
+    long_enough = sources.where(F.length("bytes") >= length).select("source", "bytes")
+    # Shuffled bytes say little about the work of indexing them, so the number of tasks isn't left to Spark.
+    (size,) = long_enough.agg(F.sum(F.length("bytes"))).first()
+    cores = sources.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * ((size or 0) // (cores * _TEXT_PER_TASK) + 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["bytes"], _SCAN_BYTES):
-                yield _stretches(batch[rows], length, slack, region)
+        pieces = (batch[rows] for batch in batches for rows in slices(batch["bytes"], _SCAN_BYTES))
+        for stretches in _gathered(_stretches(piece, length, slack, region) for piece in pieces):
+            yield _parcels(stretches, tasks * _BUCKETS_PER_TASK)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["bytes"]):
                 yield _fragments(batch[rows], length, region)
 
-    long_enough = sources.where(F.length("bytes") >= length).select("source", "bytes")
-    stretches = long_enough.mapInArrow(scan, "anchor long, source long, offset int, windows int")
+    stretches = (
+        long_enough.mapInArrow(scan, "bucket long, unsure binary, sure binary")
+        .repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_repeated_stretches, "anchor long, source long, offset int, windows int")
+    )
     routes = _routes(store_and_release(stretches, "anchors"), length, region, shard_bytes)
     fragments = sources.join(routes, "source").mapInArrow(
         cut, "order_id long, order_tie long, start long, bytes binary, home long, parts long"
     )
     part = F.pmod(F.xxhash64("order_id", "order_tie", "start"), F.col("parts"))
-    return fragments.withColumns({"part": part, "divided": F.col("parts") > 1}).drop("parts")
+    fragments = fragments.withColumns({"part": part, "divided": F.col("parts") > 1}).drop("parts")
+    return fragments.repartition(tasks, "home", "part").sortWithinPartitions("home", "part")
+
+
+def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The stretches in arrays that are large enough to fill parcels and small enough to sort."""
+    waiting, count = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        count += len(piece)
+        if count >= _STRETCHES_PER_SORT:
+            yield np.concatenate(waiting)
+            waiting, count = [], 0
+    if count:
+        yield np.concatenate(waiting)
+
+
+def _parcels(stretches: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The stretches as at most one row of bytes per bucket.
+
+    Two stretches prove an anchor repeated, so only the first two go, as ``unsure``, to the anchor's own bucket.
+    The others are ``sure`` and are dealt evenly, which keeps a very common phrase from crowding one bucket.
+    """
+    stretches = stretches.take(np.argsort(stretches["anchor"]))
+    proven = np.zeros(len(stretches), bool)
+    proven[2:] = stretches["anchor"][2:] == stretches["anchor"][:-2]
+    unsure, sure, borders = stretches.compress(~proven), stretches.compress(proven), np.arange(buckets + 1)
+    unsure_at = np.searchsorted((((unsure["anchor"] >> 32) + 2**31) * buckets) >> 32, borders)
+    sure_at = borders * len(sure) // buckets
+    parcels = {"bucket": borders[:-1], "unsure": _packed(unsure, unsure_at), "sure": _packed(sure, sure_at)}
+    return pa.record_batch(parcels).filter(np.diff(unsure_at + sure_at) > 0)
+
+
+def _packed(stretches: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * _STRETCH.itemsize).astype(np.int32)), pa.py_buffer(stretches)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _repeated_stretches(parcels: pa.Table) -> pa.Table:
+    """A row for each stretch in a bucket's parcels whose anchor occurs more than once."""
+    unsure, sure = (np.frombuffer(b"".join(parcels[name].to_pylist()), _STRETCH) for name in ("unsure", "sure"))
+    order = np.argsort(unsure["anchor"])
+    same, repeated = np.diff(unsure["anchor"][order]) == 0, np.zeros(len(unsure), bool)
+    repeated[1:] = same
+    repeated[:-1] |= same
+    stretches = np.concatenate([unsure.take(order[repeated]), sure])
+    return pa.table({name: stretches[name].copy() for name in _STRETCH.names})
 
 
 def _routes(stretches: DataFrame, length: int, region: int, shard_bytes: int) -> DataFrame:
-    """Per source, its stretches with a repeated anchor in order, each with its home and that home's parts."""
+    """Per source, its stretches in order, each with its home and that home's parts."""
     load = F.sum(F.col("all_windows") + F.col("count") * (length - 1)).over(Window.partitionBy("home"))
     homes = (
         stretches.groupBy("anchor")
@@ -74,7 +135,6 @@ def _routes(stretches: DataFrame, length: int, region: int, shard_bytes: int) ->
             F.sum("windows").alias("all_windows"),
             F.min(F.xxhash64("source", F.floor(F.col("offset") / region))).alias("home"),
         )
-        .where("count > 1")
         .select("anchor", "count", "home", F.ceil(load / shard_bytes).alias("parts"))
     )
     routed = salted_join(stretches, store_and_release(homes, "homes"), ["anchor"], ["source", "offset"])
@@ -82,8 +142,8 @@ def _routes(stretches: DataFrame, length: int, region: int, shard_bytes: int) ->
     return store_and_release(routed.repartition("source").groupBy("source").agg(listed.alias("routes")), "routes")
 
 
-def _stretches(sources: pa.RecordBatch, length: int, slack: int, region: int) -> pa.RecordBatch:
-    """A row for each stretch of consecutive windows that have one anchor and start in one region."""
+def _stretches(sources: pa.RecordBatch, length: int, slack: int, region: int) -> np.ndarray:
+    """A record for each stretch of consecutive windows that have one anchor and start in one region."""
     data, offsets = bytes_of(sources["bytes"]), offsets_of(sources["bytes"])
     words, windows = words_at(data), np.diff(offsets) - length + 1
     anchor_at = _anchor_positions(words, length, slack)
@@ -102,14 +162,10 @@ def _stretches(sources: pa.RecordBatch, length: int, slack: int, region: int) ->
     for shift in (*range(0, last_word, 8), last_word):
         anchors = (anchors ^ words[at + shift]) * _MIX
         anchors ^= anchors >> 29
-    return pa.record_batch(
-        {
-            "anchor": anchors.view(np.int64),
-            "source": sources["source"].take(row),
-            "offset": (starts - offsets[row]).astype(np.int32),
-            "windows": sizes.astype(np.int32),
-        }
-    )
+    stretches = np.empty(len(starts), _STRETCH)
+    stretches["anchor"], stretches["source"] = anchors.view(np.int64), sources["source"].to_numpy()[row]
+    stretches["offset"], stretches["windows"] = starts - offsets[row], sizes
+    return stretches
 
 
 def _anchor_positions(words: np.ndarray, length: int, slack: int) -> np.ndarray:

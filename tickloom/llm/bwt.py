@@ -18,22 +18,36 @@ def words_at(data: np.ndarray, dtype: str = "<u8") -> np.ndarray:
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of the cyclic text, sorted by at least ``depth`` bytes, by multiplying the sorted prefix."""
-    keys, sorted_bytes = words_at(np.resize(text, len(text) + 7), ">u8").astype(np.uint64), 8
-    order = np.argsort(keys)
+    # A position shares a word with its key wherever that leaves room for two ranks.
+    position_bits = len(text).bit_length() if 3 * len(text).bit_length() <= 64 else 0
+    sorted_bytes = (64 - position_bits) // 8
+    keys = words_at(np.resize(text, len(text) + 7), ">u8").astype(np.uint64) >> (64 - 8 * sorted_bytes)
+    order, ascending = _sort(keys, position_bits)
     while sorted_bytes < depth:
-        ascending = keys[order]
         ranks = np.zeros(len(text), np.uint32)
         ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1], dtype=np.uint32)
         bits = max(1, int(ranks[order[-1]]).bit_length())
-        ranks_per_key = min(64 // bits, -(-depth // sorted_bytes))
+        ranks_per_key = min((64 - position_bits) // bits, -(-depth // sorted_bytes))
         keys = ranks.astype(np.uint64)
         for step in range(1, ranks_per_key):
             keys <<= bits
             keys |= np.roll(ranks, -step * sorted_bytes)
-        order, sorted_bytes = np.argsort(keys), sorted_bytes * ranks_per_key
+        order, ascending = _sort(keys, position_bits)
+        sorted_bytes *= ranks_per_key
     return order
 
 
+def _sort(keys: np.ndarray, spare_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys and the sorted keys. Sorting them with their positions in spare bits beats ``argsort``."""
+    if not spare_bits:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys << spare_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & (2**spare_bits - 1)).view(np.int64), packed >> spare_bits
+
+
 def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     """How many bytes each sorted suffix shares with the one before it, or ``threshold`` if at least so many.
 

@@ -20,12 +20,14 @@ from tickloom.llm.anchors import MIN_WINDOW, shard_candidates, widest_slack
 from tickloom.llm.batches import prefix_sums, ranges, rows_of, sliced_udf, true_runs
 from tickloom.llm.bwt import common_prefixes, suffix_array
 from tickloom.llm.columns import corpus_order, documents_of, or_empty
-from tickloom.llm.shuffles import store_and_release
+from tickloom.llm.shuffles import ending_stalled_workers, store_and_release
 
 MIN_LENGTH = 100
 SHARD_BYTES = 2 * 2**20
 
 _INDEX_BYTES = 2**17
+# A shard of the default size is indexed in a few seconds, so a worker that is silent for this long has stalled.
+_STALL_SECONDS = 120
 _NOWHERE = np.iinfo(np.int64).max
 _CUT = pa.struct([("removed", pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), ("kept", pa.binary())])
 
@@ -52,11 +54,9 @@ def remove_repeated_strings(
         raise ValueError(f"min_length must be from {MIN_WINDOW} to half of shard_bytes")
     order = corpus_order()
     rows = documents_of(docs, carry).withColumns({**order, "bytes": or_empty("text").cast("binary")})
-    spans = (
-        _repeated_spans(_sections(rows, min_length, shard_bytes // 2), min_length, shard_bytes)
-        .groupBy(*order)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+    with ending_stalled_workers(docs.sparkSession, _STALL_SECONDS * -(-shard_bytes // SHARD_BYTES)):
+        spans = _repeated_spans(_sections(rows, min_length, shard_bytes // 2), min_length, shard_bytes)
+    spans = spans.groupBy(*order).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     cut = sliced_udf(
         partial(_cut, whole_characters=whole_characters),
         "struct<removed: array<struct<start: long, end: long>>, kept: binary>",
@@ -86,8 +86,6 @@ def _repeated_spans(pending: DataFrame, length: int, shard_bytes: int) -> DataFr
     while True:
         found = (
             shard_candidates(pending, length, slack, shard_bytes)
-            .repartition("home", "part")
-            .sortWithinPartitions("home", "part")
             .select("home", "part", "order_id", "order_tie", "start", "bytes", "divided")
             .mapInArrow(
                 partial(_search_shards, length=length),
