@@ -86,6 +86,23 @@ def test_four_times_the_rows_take_far_less_than_sixteen_times_the_comparisons(sp
     assert compared[2400] < 6 * compared[600]
 
 
+def test_a_vector_is_sent_to_few_tasks_however_many_meetings_it_attends(spark, monkeypatch):
+    copies, guests_of = [], neighbours._guests
+
+    def count_guests(*arguments):
+        guests = guests_of(*arguments)
+        copies.append(guests.count() / 1600)
+        return guests
+
+    monkeypatch.setattr(neighbours, "_guests", count_guests)
+    monkeypatch.setattr(neighbours, "_BYTES_PER_TASK", 2**17)
+    random = np.random.default_rng(12)
+    points = unit(random.normal(size=(32, 40))[np.arange(1600) % 32] + 0.3 * random.normal(size=(1600, 40)))
+    found = neighbours.nearest_neighbours(frame(spark, VECTORS, list(enumerate(points))), 5)
+    assert_good_neighbours(to_pandas(found), pd.DataFrame(points), 1e-9)
+    assert max(copies) <= 6
+
+
 def test_clusters_are_converged_and_nearly_optimal(spark, feeds, panel):
     result = to_pandas(queries.cluster_securities(spark, feeds)).set_index("permno").sort_index()
     points, k = unit(panel.to_numpy()), min(6, len(panel))

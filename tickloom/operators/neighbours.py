@@ -6,6 +6,10 @@ since a neighbour's neighbour is likely a neighbour (Dong, Charikar and Li, 2011
 
 The search relies on that likelihood. Among vectors that are pure noise it doesn't hold, and the share of true
 neighbours found falls as their number grows.
+
+Sending vectors to meetings is the main cost. A task therefore holds the meetings of hosts from one *district* of
+similar rows, which mostly have the same guests, and vectors travel as 16-bit codes. Only a last meeting of each row
+with its very best matches gets the exact vectors.
 """
 
 from __future__ import annotations
@@ -20,15 +24,17 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import rank_within
-from tickloom.operators.vectors import to_column, to_matrix
+from tickloom.operators.vectors import sum_over_blocks, to_column, to_matrix
 from tickloom.session import materialize
 
 LIST_LENGTH = 20
 
 _ORDERINGS = 6
 _SETTLED_SHARE = 0.02
+_SPARE_FINALISTS = 2
 _BYTES_PER_TASK = 64 * 2**20
 _MATCH_SCHEMA = "id bigint, neighbour bigint, similarity double"
+_FORMS = {"code": np.dtype(np.int16), "exact": np.dtype(np.float64)}
 
 
 def nearest_neighbours(rows: DataFrame, k: int, list_length: int = LIST_LENGTH) -> DataFrame:
@@ -40,33 +46,56 @@ def nearest_neighbours(rows: DataFrame, k: int, list_length: int = LIST_LENGTH)
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count < 2:
         return rows.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    length, seats_per_task = max(k, list_length), max(1, _BYTES_PER_TASK // (8 * width))
-    projected = materialize(_project(rows, width), "projections")
+    length = max(k, list_length)
+    projected = materialize(_project(rows, count, width), "projections")
+    districts = projected.select(F.col("id").alias("host"), "district")
     seats, lists = _first_meetings(projected, 2 * length + 2), None
     # A list only ever changes for the better, so the changes die out.
     for number in itertools.count():
-        found = _compare(materialize(seats, "meetings"), projected, length, seats_per_task)
+        found = _compare(materialize(seats, "meetings"), projected, "code", width, length)
         found = found.withColumn("since", F.lit(number))
         merged = (found if lists is None else found.unionByName(lists)).groupBy("id", "neighbour")
         merged = merged.agg(F.min_by("similarity", "since").alias("similarity"), F.min("since").alias("since"))
         lists = materialize(_best(merged, length), "neighbours")
         if lists.where(F.col("since") == number).count() <= _SETTLED_SHARE * count * length:
-            return _best(lists, k).drop("since")
-        seats = _next_meetings(lists, length, number, count * length)
+            break
+        seats = _seats(_next_meetings(lists, length, number, count * length), districts)
+    finalists = _best(lists, k + _SPARE_FINALISTS).groupBy(F.col("id").alias("host"))
+    finals = finalists.agg(F.collect_list("neighbour").alias("guests")).withColumn("sitting", F.lit(0))
+    exact = _compare(materialize(_seats(finals, districts), "meetings"), projected, "exact", width, k)
+    exact = exact.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return _best(exact.withColumn("since", F.lit(number)), k).drop("since")
+
 
+def _project(rows: DataFrame, count: int, width: int) -> DataFrame:
+    """Each vector as bytes in both forms, and for each ordering the signs of 64 random projections as one number.
 
-def _project(rows: DataFrame, width: int) -> DataFrame:
-    """Each vector ``packed`` as bytes, and for each ordering the signs of 64 random projections as one number."""
+    The ``district`` is one more such number. Its directions are multiplied by the rows' covariance, so that it
+    follows what many rows have in common and not their noise. It changes no meeting, only where that is held.
+    """
+    sums = sum_over_blocks(rows, _moments, np.random.default_rng(1).normal(size=(width, 64)))
+    mean, shared = sums[1:, 0] / count, sums[1:, 1:] - np.outer(sums[1:, 0], sums[0, 1:]) / count
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = np.random.default_rng(0).normal(size=(width, 64 * _ORDERINGS))
         for batch in batches:
             vectors = to_matrix(batch["vector"])
             signs = np.packbits(vectors @ directions > 0, axis=1).view(np.int64)
-            packed = pa.array([vector.tobytes() for vector in vectors])
-            yield pa.record_batch({"id": batch["id"], "packed": packed, "signs": to_column(signs)})
+            district = np.packbits((vectors - mean) @ shared > 0, axis=1).view(">i8").ravel().astype(np.int64)
+            scale = np.iinfo(_FORMS["code"]).max / np.abs(vectors).max(axis=1, keepdims=True)
+            codes = np.rint(vectors * scale).astype(_FORMS["code"])
+            exact, code = (pa.array([vector.tobytes() for vector in form]) for form in (vectors, codes))
+            yield pa.record_batch(
+                {"id": batch["id"], "exact": exact, "code": code, "signs": to_column(signs), "district": district}
+            )
+
+    return rows.mapInArrow(project, "id bigint, exact binary, code binary, signs array<bigint>, district bigint")
+
 
-    return rows.mapInArrow(project, "id bigint, packed binary, signs array<bigint>")
+def _moments(block: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Sums of products of the entries and the projections. Line 0 and column 0 hold their plain sums."""
+    ones = np.ones((len(block), 1))
+    return np.hstack([ones, block]).T @ np.hstack([ones, block @ directions])
 
 
 def _first_meetings(projected: DataFrame, size: int) -> DataFrame:
@@ -74,7 +103,7 @@ def _first_meetings(projected: DataFrame, size: int) -> DataFrame:
     placed = projected.select("id", F.posexplode("signs").alias("ordering", "signs"))
     ranked = rank_within(placed, ["ordering"], ["signs", F.xxhash64("id", "ordering"), "id"])
     run = F.floor((F.col("rank") - 0.5) / F.col("group_size") * F.ceil(F.col("group_size") / size))
-    return ranked.select(F.xxhash64("ordering", run).alias("meeting"), "id")
+    return ranked.select(F.xxhash64("ordering", run).alias("meeting"), "id").withColumn("district", F.col("meeting"))
 
 
 def _next_meetings(lists: DataFrame, length: int, last_pass: int, links: int) -> DataFrame:
@@ -93,22 +122,37 @@ def _next_meetings(lists: DataFrame, length: int, last_pass: int, links: int) ->
         .groupBy("host", "sitting")
         .agg(F.collect_set("id").alias("guests"), F.max("since").alias("since"))
         .where(F.col("since") == last_pass)
-        .select(F.xxhash64("host", "sitting").alias("meeting"), F.expr("explode(array_append(guests, host)) AS id"))
     )
 
 
-def _compare(seats: DataFrame, projected: DataFrame, length: int, seats_per_task: int) -> DataFrame:
+def _seats(meetings: DataFrame, districts: DataFrame) -> DataFrame:
+    """A row for the host and for each guest of a meeting, which is held in the host's district."""
+    return meetings.join(districts, "host").select(
+        F.xxhash64("host", "sitting").alias("meeting"), F.expr("explode(array_append(guests, host)) AS id"), "district"
+    )
+
+
+def _guests(seats: DataFrame, vector_bytes: int) -> DataFrame:
+    """Per ``task``, the rows that it needs with their ``meetings``. A crowded district is cut into several tasks."""
+    cores = seats.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, seats.count() * vector_bytes // _BYTES_PER_TASK + 1)
+    placed = seats.repartitionByRange(tasks, "district", "meeting").withColumn("task", F.spark_partition_id())
+    return placed.groupBy("task", "id").agg(F.collect_set("meeting").alias("meetings"))
+
+
+def _compare(seats: DataFrame, projected: DataFrame, form: str, width: int, length: int) -> DataFrame:
     """Each row's best matches in the meetings of each task. A task gets a vector once, for all of its meetings."""
 
     def hold_meetings(guests: pa.Table) -> pa.Table:
         ids, visits = guests["id"].to_numpy(), guests["meetings"].combine_chunks()
-        vectors = np.frombuffer(b"".join(guests["packed"].to_pylist())).reshape(len(ids), -1)
+        vectors = np.frombuffer(b"".join(guests[form].to_pylist()), _FORMS[form]).reshape(len(ids), -1)
         meeting, guest = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
         order = np.argsort(meeting)
         partners, best = np.full((len(ids), length), -1), np.full((len(ids), length), -np.inf)
         for members in np.split(guest[order], np.flatnonzero(np.diff(meeting[order])) + 1):
-            present = vectors[members]
-            similarity = present @ present.T
+            present = vectors[members].astype(np.float64, copy=False)
+            products = present @ present.T
+            similarity = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
             np.fill_diagonal(similarity, -np.inf)
             scores = np.hstack([np.where(np.isin(partners[members], members), -np.inf, best[members]), similarity])
             others = np.hstack([partners[members], np.broadcast_to(members, similarity.shape)])
@@ -117,9 +161,8 @@ def _compare(seats: DataFrame, projected: DataFrame, length: int, seats_per_task
         own, place = np.nonzero(best > -np.inf)
         return pa.table({"id": ids[own], "neighbour": ids[partners[own, place]], "similarity": best[own, place]})
 
-    task = F.pmod("meeting", F.lit(seats.count() // seats_per_task + 1)).alias("task")
-    guests = seats.groupBy(task, "id").agg(F.collect_set("meeting").alias("meetings"))
-    return guests.join(projected.drop("signs"), "id").groupBy("task").applyInArrow(hold_meetings, _MATCH_SCHEMA)
+    guests = _guests(seats, width * _FORMS[form].itemsize)
+    return guests.join(projected.select("id", form), "id").groupBy("task").applyInArrow(hold_meetings, _MATCH_SCHEMA)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
