@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tests.support import day, frame, rows_of, write_feeds
+from tests.support import day, frame, plan_of, rows_of, write_feeds
 from tickloom.quality import suspects
 from tickloom.quality.queries import suspect_prices
 
@@ -64,6 +65,17 @@ def test_tenfold_bars_are_flagged_in_runs_at_the_ends_and_on_event_days(spark, s
     assert rows_of(found) == [("1", START + timedelta(n), "decimal_shift") for n in wrong]
 
 
+def test_a_larger_market_is_scored_by_more_tasks_that_sort_twice(spark, monkeypatch):
+    monkeypatch.setattr(suspects, "ROWS_PER_TASK", 500)
+    rows = [(permno, START + timedelta(n), 10.0, 1.0, 1.0, 9.0, 11.0) for permno in range(2000) for n in range(5)]
+    scores = suspects.stock_scores(frame(spark, DAYS, rows), frame(spark, EVENTS, []))
+    tasks = scores.groupBy(F.spark_partition_id()).agg(F.count("expected_price"))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 2 * 500
+    assert plan_of(scores).count("- Sort ") == 2
+
+
 def test_bond_trades_are_judged_by_their_own_bond_and_month(spark):
     prices = np.linspace(100, 60, 300) + np.random.default_rng(10).normal(0, 0.2, 300)
     prices[[30, 200]] *= [0.1, 1.35]

@@ -16,6 +16,7 @@ from tickloom.datasets import BOND_TRADES
 from tickloom.functions.dates import month_number
 from tickloom.functions.market import closing_price, is_dividend, is_split
 from tickloom.functions.pricing import PAR
+from tickloom.operators.joins import ROWS_PER_TASK
 from tickloom.operators.ordered import rank_within
 from tickloom.operators.profile import PERCENTILE_ACCURACY
 from tickloom.session import materialize
@@ -49,13 +50,12 @@ def stock_scores(days: DataFrame, distributions: DataFrame) -> DataFrame:
     """
     security, price, level = Window.partitionBy("permno"), F.col("price"), F.col("level")
     # Closes without a level sort behind all others, so that they take no place among a close's neighbours.
-    in_order = security.orderBy(F.isnull("level"), "date")
+    in_order = security.orderBy("no_level", "date")
     nearby, count = F.col("nearby"), F.size("nearby")
     lower, upper = F.get(nearby, F.shiftright(count - 1, 1)), F.get(nearby, F.shiftright(count, 1))
     spike = F.when(price == 0, _ZERO_PRICE_DEVIATION).otherwise(_beyond(level, lower, upper))
     usual_move = _median(F.abs(level - F.lag("level").over(in_order))).over(security)
-    last_level = F.last("level", ignorenulls=True).over(security.orderBy("date"))
-    expected_level = F.when(level.isNull(), last_level).otherwise((lower + upper) / 2)
+    expected_level = F.when(level.isNull(), F.col("last_level")).otherwise((lower + upper) / 2)
 
     excess = _beyond(F.log(price), F.log("low"), F.log("high"))
     known_excess = F.when(F.log(price * F.col("low") * F.col("high")).isNotNull(), F.coalesce(excess, F.lit(0.0)))
@@ -66,6 +66,7 @@ def stock_scores(days: DataFrame, distributions: DataFrame) -> DataFrame:
     )
     return (
         _with_levels(days, distributions)
+        .withColumn("no_level", level.isNull())
         .withColumn("nearby", F.sort_array(F.collect_list("level").over(in_order.rowsBetween(*_NEARBY))))
         .select(
             F.lit("stock_days").alias("source"),
@@ -113,7 +114,11 @@ def rank_suspects(scores: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def _with_levels(days: DataFrame, distributions: DataFrame) -> DataFrame:
-    """Add the ``price`` and its ``level``: its logarithm plus the ``basis`` that undoes splits and dividends."""
+    """Each day's ``price`` and its ``level``: its logarithm plus the ``basis`` that undoes splits and dividends.
+
+    ``last_level`` is the latest level known. A task holds its rows once for each sort, and far wider than they are
+    shuffled, so the securities are dealt over a number of tasks that follows the number of rows.
+    """
     events = distributions.groupBy("permno", "date").agg(
         F.sum(F.when(is_dividend(), F.col("divamt"))).alias("paid"),
         F.sum(F.when(is_split(), F.log1p("facshr"))).alias("split"),
@@ -126,12 +131,16 @@ def _with_levels(days: DataFrame, distributions: DataFrame) -> DataFrame:
     dividend = -F.log1p(-F.col("paid") / previous_price)
     # A split counts on its own only where the cumulative factor doesn't show it.
     split = F.when(F.col("factor") == F.lag("factor").over(so_far), F.col("split"))
+    closes = days.select("permno", "date", "vol", "low", "high", "cfacshr", closing_price().alias("price"))
+    closes = materialize(closes.join(events, ["permno", "date"], "left"), "closes")
+    tasks = max(days.sparkSession.sparkContext.defaultParallelism, closes.count() // ROWS_PER_TASK + 1)
     return (
-        days.join(events, ["permno", "date"], "left")
-        .withColumns({"price": closing_price(), "factor": factor})
+        closes.repartition(tasks, "permno")
+        .withColumn("factor", factor)
         .withColumn("shift", F.zeroifnull(dividend) + F.zeroifnull(split))
         .withColumn("basis", F.sum("shift").over(so_far) - F.log("factor"))
         .withColumn("level", F.log("price") + F.col("basis"))
+        .withColumn("last_level", F.last("level", ignorenulls=True).over(so_far))
     )
 
 
